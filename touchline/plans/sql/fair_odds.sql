@@ -1,0 +1,2 @@
+WITH rated AS (FROM elo_ratings)
+$add_prices

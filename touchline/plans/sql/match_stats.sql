@@ -1,0 +1 @@
+SELECT * EXCLUDE (result) FROM match_table

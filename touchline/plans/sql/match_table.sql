@@ -1,0 +1,2 @@
+WITH events AS (FROM timed_incidents)
+$count_matches

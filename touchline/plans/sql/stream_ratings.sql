@@ -1,0 +1 @@
+SELECT league, team, rating, appearances FROM final_ratings

@@ -1,0 +1,2 @@
+WITH log AS (FROM incidents)
+$parse_times

@@ -1,0 +1,3 @@
+SELECT * FROM stream_match_files
+UNION ALL BY NAME
+SELECT * FROM incidents
