@@ -8,19 +8,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
-_WELL_QUOTED_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_NEXT_FIELD = r'\G,("(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _INTEGER = r"\A[+-]?\d+\z"
 
 
-def is_well_quoted(line: Column) -> Column:
-    """Whether every field that opens with a quote also ends with its closing quote."""
-    return line.rlike(_WELL_QUOTED_LINE)
+def split_fields(line: Column) -> Column:
+    """The line's fields as an array, still in their quotes. Splitting stops at a broken quote."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD), 1)
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields as an array, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf"\G,({_FIELD})"), 1)
+def is_well_quoted(line: Column, fields: Column) -> Column:
+    """Whether splitting reached the line's end, so that each opening quote was closed at a field's end."""
+    return F.concat_ws(",", fields) == line
 
 
 def unquote(field: Column) -> Column:

@@ -44,16 +44,9 @@ class OutcomeModels:
 
         ``kinds`` defaults to every classifier and the ensemble.
         """
-        forecasts = (
-            F.struct(
-                F.lit(kind).alias("model_kind"),
-                F.lit(self.weights.get(kind, 1.0)).alias("weight"),
-                *(p.alias(name) for p, name in zip(unpack(kind), PROBABILITIES)),
-            )
-            for kind in kinds or (*self.classifiers, ENSEMBLE)
-        )
-        rows = self.score(features).select(*features.columns, F.inline(F.array(*forecasts)))
-        return rows.withColumn("predicted", likeliest(probability_columns()))
+        rows = one_row_per_kind(self.score(features), kinds or (*self.classifiers, ENSEMBLE), features.columns)
+        weights = F.map_from_arrays(F.lit([*self.weights, ENSEMBLE]), F.lit([*self.weights.values(), 1.0]))
+        return rows.withColumns({"weight": weights[F.col("model_kind")], "predicted": likeliest(probability_columns())})
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
         """Write everything that scoring needs.
@@ -91,6 +84,15 @@ def unpack(kind: str) -> list[Column]:
     return [F.col(kind)[n] for n in range(len(PROBABILITIES))]
 
 
+def one_row_per_kind(scored: DataFrame, kinds: Sequence[str], kept: Sequence[str]) -> DataFrame:
+    """Turn the probability arrays of ``kinds`` into rows of ``model_kind`` and three probabilities."""
+    forecasts = (
+        F.struct(F.lit(kind).alias("model_kind"), *(p.alias(name) for p, name in zip(unpack(kind), PROBABILITIES)))
+        for kind in kinds
+    )
+    return scored.select(*kept, F.inline(F.array(*forecasts)))
+
+
 def split_holdout(features: DataFrame, holdout_start: str = HOLDOUT_START) -> tuple[DataFrame, DataFrame]:
     """The training matches, which kick off before ``holdout_start``, and all others."""
     is_training = F.col("kickoff_ts") < F.lit(holdout_start).cast("timestamp_ntz")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.elo import outcome_probabilities
 from touchline.functions.numeric import comparable, share
-from touchline.functions.outcomes import OUTCOMES, PROBABILITIES, brier, likeliest, probability_columns
+from touchline.functions.outcomes import OUTCOMES, brier, likeliest, probability_columns
 from touchline.models.classifiers import Settings, TrainingSet
-from touchline.models.ensemble import ENSEMBLE, OutcomeModels, unpack
+from touchline.models.ensemble import ENSEMBLE, OutcomeModels, one_row_per_kind, unpack
 from touchline.operators.matches import MATCH_ID, filter_season
 from touchline.session import map_concurrently, small_table
 
@@ -115,10 +115,7 @@ def predictions_with_baselines(models: OutcomeModels, holdout: DataFrame) -> Dat
         "elo": F.array(*outcome_probabilities(F.col("home_elo"), F.col("away_elo"))),
         "base_rate": F.lit(list(models.base_rates)),
     }
-    labels = [*MATCH_ID, "season", "result"]
     scored = models.score(holdout).withColumns(baselines)
-    return (
-        scored.unpivot(labels, [*models.classifiers, ENSEMBLE, *baselines], "model_name", "forecast")
-        .select("model_name", *labels, *(p.alias(name) for p, name in zip(unpack("forecast"), PROBABILITIES)))
-        .withColumn("predicted", likeliest([comparable(p) for p in probability_columns()]))
-    )
+    rows = one_row_per_kind(scored, [*models.classifiers, ENSEMBLE, *baselines], [*MATCH_ID, "season", "result"])
+    predicted = likeliest([comparable(p) for p in probability_columns()])
+    return rows.withColumnRenamed("model_kind", "model_name").withColumn("predicted", predicted)

@@ -1,5 +1,7 @@
 """Data-quality reports on deliveries and on the incident feed."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,11 @@ from touchline.functions.incidents import CALLED_OFF, GOAL_STEMS, SIDES, counter
 from touchline.functions.outcomes import match_result
 from touchline.functions.time import parse_event_time, season_label
 from touchline.operators.matches import MATCH_ID, MATCH_KEY, TEAMS, match_events
-from touchline.operators.skew import join_splittable
+from touchline.operators.skew import join_splittable, sorted_aggregate
+from touchline.session import materialize
 from touchline.sources.match_files import FEED_COLUMNS, INCIDENT_COLUMNS, is_match_file, league_of, parse_lines, with_header
 
-_LOWER, _UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_BLOCK = 32
 
 
 def _copies_if(condition: Column) -> Column:
@@ -60,44 +63,61 @@ def audit_match_files(files: DataFrame) -> DataFrame:
 def audit_incident_feed(incidents: DataFrame) -> DataFrame:
     """Per match, the feed defects that bend its counters: repeats, gaps, bad times, names, call-offs.
 
-    The log is reduced in stages (distinct rows, incident numbers, matches), so that no match is
-    ever gathered in one place.
+    The log is first reduced to one bit per incident number. Only where a block of numbers has more
+    rows than bits can a row repeat or a number be reused, so only those rows are compared.
     """
-    identified = incidents.where(F.col("match_id").isNotNull())
-    totals = {
-        "n_rows": F.sum("count"),
-        "in_play_rows": _copies_if(is_in_play()),
-        "repeated_rows": F.sum(F.col("count") - 1),
-        "bad_time_rows": _copies_if(parse_event_time(F.col("event_time")).isNull()),
+    number = F.col("incident_number").cast("bigint")
+    log = incidents.where(F.col("match_id").isNotNull()).withColumn("block", F.coalesce(F.floor(number / _BLOCK), F.lit(-1)))
+    counts = {
+        "n_rows": F.count("*"),
+        "in_play_rows": F.count_if(is_in_play()),
+        "bad_time_rows": F.count_if(parse_event_time(F.col("event_time")).isNull()),
+        "call_offs": F.count_if(F.col("incident") == CALLED_OFF),
     }
-    numbers = (
-        identified.groupBy(*INCIDENT_COLUMNS)
-        .count()
-        .groupBy(*MATCH_ID, "incident_number")
-        .agg(
-            *(value.alias(name) for name, value in totals.items()),
-            (F.min("incident") != F.max("incident")).alias("reused"),
-            F.bool_or(F.col("incident").eqNullSafe(CALLED_OFF)).alias("called_off"),
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("incident_number", _BLOCK))
+    pieces = materialize(
+        log.groupBy(*MATCH_ID, "block", *TEAMS).agg(
+            *(value.alias(name) for name, value in counts.items()), F.max(number).alias("top"), F.bit_or(bit).alias("bits")
+        )
+    )
+    totals = [*(F.sum(name).alias(name) for name in counts), F.max("top").alias("top")]
+    blocks = pieces.groupBy(*MATCH_ID, "block").agg(*totals, F.zeroifnull(F.bit_count(F.bit_or("bits"))).alias("numbers"))
+    carried = F.sum(F.when(F.col("block") >= 0, F.col("numbers")).otherwise(0))
+    crowded = blocks.where(F.col("n_rows") > F.col("numbers")).select(*MATCH_ID, "block")
+    pairs = pieces.groupBy(*MATCH_ID).agg(F.count_distinct(*TEAMS).alias("team_pairs"))
+    return (
+        blocks.groupBy(*MATCH_ID)
+        .agg(*totals, carried.alias("numbers"))
+        .join(pairs, list(MATCH_ID))
+        .join(_repeats(join_splittable(log, crowded, [*MATCH_ID, "block"], "semi")), list(MATCH_ID), "left")
+        .fillna(0, ["repeated_rows", "reused_numbers"])
+        .select(
+            *(*MATCH_ID, "n_rows", "in_play_rows", "repeated_rows", "bad_time_rows"),
+            (F.greatest(F.col("top") + 1, F.lit(0)) - F.col("numbers")).alias("missing_numbers"),
+            *("reused_numbers", "team_pairs"),
+            (F.col("call_offs") > 0).alias("called_off"),
         )
     )
-    number = F.col("incident_number")
-    expected_numbers = F.greatest(F.max(number).cast("bigint") + 1, F.lit(0))
-    matches = numbers.groupBy(*MATCH_ID).agg(
-        *(F.sum(name).alias(name) for name in totals),
-        (expected_numbers - F.count_if(number >= 0)).alias("missing_numbers"),
-        F.count_if(number.isNotNull() & F.col("reused")).alias("reused_numbers"),
-        F.bool_or("called_off").alias("called_off"),
+
+
+def _repeats(incidents: DataFrame) -> DataFrame:
+    """Per match: ``repeated_rows``, and ``reused_numbers`` that stand for more than one incident."""
+    numbers = sorted_aggregate(
+        incidents.groupBy(*INCIDENT_COLUMNS).count(),
+        [*MATCH_ID, "incident_number"],
+        F.sum(F.col("count") - 1).alias("repeats"),
+        (F.min("incident") != F.max("incident")).alias("reused"),
     )
-    pairs = identified.select(*MATCH_ID, *TEAMS).dropna().distinct().groupBy(*MATCH_ID).count()
-    return matches.join(pairs, list(MATCH_ID), "left").select(
-        *MATCH_ID, *totals, "missing_numbers", "reused_numbers", F.zeroifnull("count").alias("team_pairs"), "called_off"
+    return numbers.groupBy(*MATCH_ID).agg(
+        F.sum("repeats").alias("repeated_rows"),
+        F.count_if(F.col("incident_number").isNotNull() & F.col("reused")).alias("reused_numbers"),
     )
 
 
 def incident_vocabulary(incidents: DataFrame) -> DataFrame:
     """Every incident value with its use, its counter, and whether only spelling keeps it uncounted."""
     incident = F.col("incident")
-    tidied = F.translate(F.trim(incident), _LOWER, _UPPER)
+    tidied = F.translate(F.trim(incident), ascii_lowercase, ascii_uppercase)
     return (
         incidents.where(incident.isNotNull())
         .groupBy("incident", *MATCH_ID)
@@ -119,7 +139,7 @@ def repeated_row_impact(incidents: DataFrame) -> DataFrame:
         for name, value in zip(("home_goals", "away_goals", "result"), (*goals, match_result(*goals)))
     )
     return (
-        match_events(counted)
+        match_events(counted.where((F.col("count") > 1) | is_incident(GOAL_STEMS)))
         .withColumn("season", season_label(F.col("event_ts")))
         .groupBy(*MATCH_KEY)
         .agg(F.sum(F.when(F.col("season").isNotNull(), F.col("count") - 1)).alias("surplus"), *scores)

@@ -10,6 +10,7 @@ from touchline.functions.betting import BET_RULES, SAFE_BET_THRESHOLD, best_offe
 from touchline.functions.elo import fair_odds
 from touchline.functions.outcomes import pick, probability_columns
 from touchline.operators.odds import PRICE_LINE, SELECTION, closing_prices
+from touchline.operators.skew import sorted_aggregate
 
 BET = ("bet_rule", *SELECTION)
 OPEN_STATES = ("requested", "accepted")
@@ -47,7 +48,7 @@ def fixture_safe_bets(
 
 def best_bets(safe: DataFrame, *carried: str) -> DataFrame:
     """One bet per rule, match and outcome, at the best qualifying price, with the ``carried`` columns."""
-    return safe.groupBy(*BET).agg(best_offer(*carried).alias("best")).select(*BET, "best.*")
+    return sorted_aggregate(safe, BET, best_offer(*carried).alias("best")).select(*BET, "best.*")
 
 
 def bet_orders(safe: DataFrame, ledger: DataFrame, stake: Decimal | float = 1) -> DataFrame:

@@ -9,7 +9,7 @@ from touchline.functions.numeric import comparable, is_finite
 from touchline.functions.outcomes import PROBABILITIES, likeliest, probability_columns
 from touchline.operators.blending import MAX_MEMBERS, fit_blend
 from touchline.operators.matches import MATCH_ID
-from touchline.operators.skew import join_splittable
+from touchline.operators.skew import join_splittable, sorted_aggregate
 from touchline.session import materialize, small_table
 
 SUM_TOLERANCE = 1e-6
@@ -37,11 +37,10 @@ def prematch_forecasts(forecasts: DataFrame, usable: DataFrame) -> DataFrame:
     """Per model and usable match, the last valid forecast issued strictly before kick-off."""
     matches = usable.select(*MATCH_ID, "season", "result", "kickoff_ts")
     keys = ["model_name", *MATCH_ID, "season", "result"]
+    valid = join_splittable(forecasts.where(_defect().isNull()), matches, MATCH_ID)
+    in_time = valid.where(F.col("issued_at") < F.col("kickoff_ts"))
     return (
-        join_splittable(forecasts.where(_defect().isNull()), matches, MATCH_ID)
-        .where(F.col("issued_at") < F.col("kickoff_ts"))
-        .groupBy(*keys)
-        .agg(F.max(F.struct("issued_at", "forecast_id", *PROBABILITIES)).alias("latest"))
+        sorted_aggregate(in_time, keys, F.max(F.struct("issued_at", "forecast_id", *PROBABILITIES)).alias("latest"))
         .select(*keys, *(f"latest.{name}" for name in ("forecast_id", *PROBABILITIES)))
         .withColumn("predicted", likeliest(probability_columns()))
     )

@@ -12,7 +12,8 @@ from touchline.functions.incidents import COUNTERS, is_in_play
 from touchline.functions.outcomes import league_points, match_result
 from touchline.functions.time import parse_event_time, season_end_year, season_label
 from touchline.operators.ordered import ordered
-from touchline.operators.skew import join_splittable
+from touchline.operators.skew import join_splittable, sorted_aggregate
+from touchline.session import materialize
 
 MATCH_ID = ("league", "match_id")
 TEAMS = ("home_team", "away_team")
@@ -22,6 +23,7 @@ RESULT_COLUMNS = (*MATCH_KEY, "kickoff_ts", "result")
 LEAGUE_SEASON = ("league", "season")
 LEAGUE_TEAM = ("league", "team")
 KEY_ORDER = ("match_id", *TEAMS, "season")
+UNREADABLE_TIME = "unreadable_time"
 
 # The two replay orders. Ids rise only roughly with time, so anything predictive needs the second.
 SEASON_ORDER = ("season", "match_id", *TEAMS)
@@ -66,40 +68,26 @@ def match_events(incidents: DataFrame) -> DataFrame:
     return with_event_ts(incidents.where(is_in_play() & _names_a_match()))
 
 
-def unusable_events(incidents: DataFrame) -> DataFrame:
-    """The in-play incidents that no match counts, with the ``reason``."""
-    unreadable = parse_event_time(F.col("event_time")).isNull()
-    reason = (
-        F.when(F.col("event_time").isNull(), "missing_time")
-        .when(unreadable, "unreadable_time")
-        .when(~_names_a_match(), "missing_key")
-    )
-    return incidents.where(is_in_play() & (~_names_a_match() | unreadable)).withColumn("reason", reason)
-
-
-def require_readable_times(incidents: DataFrame) -> None:
-    """Fail if any in-play incident carries text that is not a time."""
-    offenders = unusable_events(incidents).where(F.col("reason") == "unreadable_time")
-    example = offenders.select(*MATCH_ID, "event_time").first()
-    if example is not None:
-        raise ValueError(f"Unreadable in-play time {example.event_time!r} in {example.league} match {example.match_id}")
-
-
 def match_stats(events: DataFrame) -> DataFrame:
     """Kick-off time and the 22 counters per match, teams and season, from ``match_events`` rows.
 
     A single partially aggregated shuffle, in batch and on a stream. Events without a time fall
     into groups of their own that are dropped afterwards; filtering first would parse twice.
     """
-    counts = (F.count_if(F.col("incident") == code).alias(name) for name, code in COUNTERS.items())
-    return (
-        events.groupBy(*MATCH_ID, *TEAMS, season_end_year(F.col("event_ts")).alias("season_end"))
-        .agg(F.min("event_ts").alias("kickoff_ts"), *counts)
-        .where(F.col("kickoff_ts").isNotNull())
-        .select(*MATCH_ID, *TEAMS, season_label(F.col("kickoff_ts")).alias("season"), "kickoff_ts", *COUNTERS)
+    return _as_matches(_tally(events).where(F.col("kickoff_ts").isNotNull()))
+
+
+def _tally(events: DataFrame, *further_keys: str) -> DataFrame:
+    counters = (F.count_if(F.col("incident") == code).alias(name) for name, code in COUNTERS.items())
+    return events.groupBy(*MATCH_ID, *TEAMS, season_end_year(F.col("event_ts")).alias("season_end"), *further_keys).agg(
+        F.min("event_ts").alias("kickoff_ts"), F.count("*").alias("n_rows"), *counters
     )
 
 
+def _as_matches(tallies: DataFrame) -> DataFrame:
+    return tallies.select(*MATCH_ID, *TEAMS, season_label(F.col("kickoff_ts")).alias("season"), "kickoff_ts", *COUNTERS)
+
+
 def with_result(matches: DataFrame) -> DataFrame:
     return matches.withColumn("result", match_result(F.col("home_goals"), F.col("away_goals")))
 
@@ -113,15 +101,32 @@ def match_table(incidents: DataFrame) -> DataFrame:
     return with_result(match_stats(match_events(incidents)))
 
 
+def match_table_and_rejects(incidents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The match table, and the in-play incidents that it cannot count, each with its ``reason``.
+
+    Both come from one scan: a rejected row passes through the aggregation as a group of its own.
+    """
+    reason = (
+        F.when(F.col("event_time").isNull(), "missing_time")
+        .when(F.col("event_ts").isNull(), UNREADABLE_TIME)
+        .when(~_names_a_match(), "missing_key")
+        .otherwise("")
+    )
+    is_rejected = F.col("reason") != ""
+    # Counted rows get blanks rather than nulls, which would bypass Spark's fast aggregation map.
+    blanks = {"event_time": "", "incident": "", "incident_number": 0, "match_minute": 0}
+    details = {f"rejected_{name}": F.when(is_rejected, F.col(name)).otherwise(blank) for name, blank in blanks.items()}
+    events = with_event_ts(filter_in_play(incidents)).withColumn("reason", reason).withColumns(details)
+    tallies = materialize(_tally(events, "reason", *details))
+    rejects = tallies.where(is_rejected).withColumnsRenamed(dict(zip(details, blanks)))
+    return with_result(_as_matches(tallies.where(~is_rejected))), rejects.select(*MATCH_ID, *TEAMS, *blanks, "reason", "n_rows")
+
+
 def usable_matches(matches: DataFrame) -> DataFrame:
     """The matches that their league and id name unambiguously and that have two different teams."""
-    details = [name for name in matches.columns if name not in MATCH_ID]
-    return (
-        matches.groupBy(*MATCH_ID)
-        .agg(F.count("*").alias("versions"), *(F.any_value(name).alias(name) for name in details))
-        .where((F.col("versions") == 1) & (F.col("home_team") != F.col("away_team")))
-        .select(*matches.columns)
-    )
+    details = (F.any_value(name).alias(name) for name in matches.columns if name not in MATCH_ID)
+    by_id = sorted_aggregate(matches, MATCH_ID, F.count("*").alias("versions"), *details)
+    return by_id.where((F.col("versions") == 1) & (F.col("home_team") != F.col("away_team"))).select(*matches.columns)
 
 
 def unusable_matches(matches: DataFrame) -> DataFrame:
@@ -169,7 +174,9 @@ def filter_season(matches: DataFrame, season: str) -> DataFrame:
 def first_matches(matches: DataFrame, count: int = 400) -> DataFrame:
     """The first ``count`` matches in key order, across leagues, numbered by ``row_no``."""
     order = (*KEY_ORDER, "league")
-    return matches.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
+    listed = F.sort_array(F.collect_list(F.struct(*order, F.struct(*matches.columns).alias("match"))))
+    numbered = matches.orderBy(*order).limit(count).agg(listed.alias("rows")).select(F.posexplode("rows"))
+    return numbered.select((F.col("pos") + 1).alias("row_no"), "col.match.*")
 
 
 def distinct_seasons(matches: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from touchline.functions.numeric import comparable, is_finite
 from touchline.functions.outcomes import OUTCOME_NAMES, OUTCOMES, PROBABILITIES, probability_columns
 from touchline.operators.matches import LEAGUE_SEASON, MATCH_ID
 from touchline.operators.ordered import aggregate_with_quantiles, ordered
-from touchline.operators.skew import join_splittable
+from touchline.operators.skew import join_splittable, sorted_aggregate
 
 SELECTION = (*MATCH_ID, "outcome")
 PRICE_LINE = (*MATCH_ID, "bookmaker", "outcome")
@@ -49,7 +49,7 @@ def quotes_before(quotes: DataFrame, matches: DataFrame, deadline: str = "kickof
 def current_quotes(quotes: DataFrame) -> DataFrame:
     """Each bookmaker's latest quote per match and outcome. Further columns must describe the match."""
     carried = (F.any_value(name).alias(name) for name in quotes.columns if name not in QUOTE_COLUMNS)
-    latest = quotes.groupBy(*PRICE_LINE).agg(F.max(F.struct(*QUOTE_ORDER, "book_odds")).alias("latest"), *carried)
+    latest = sorted_aggregate(quotes, PRICE_LINE, F.max(F.struct(*QUOTE_ORDER, "book_odds")).alias("latest"), *carried)
     return latest.select("*", "latest.*").drop("latest")
 
 
@@ -102,7 +102,7 @@ def market_consensus(closing: DataFrame) -> DataFrame:
 
 def best_odds(current: DataFrame) -> DataFrame:
     """Per match and outcome: how many ``bookmakers`` quote it, and the best of their prices."""
-    board = current.groupBy(*SELECTION).agg(F.count("*").alias("bookmakers"), best_offer("quoted_at").alias("best"))
+    board = sorted_aggregate(current, SELECTION, F.count("*").alias("bookmakers"), best_offer("quoted_at").alias("best"))
     return board.select(*SELECTION, "bookmakers", "best.*")
 
 

@@ -95,7 +95,8 @@ class OrderedGroups:
         return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(_SLICE))
 
     def _window(self, *partition: str) -> WindowSpec:
-        return Window.partitionBy(*partition).orderBy(*self.order)
+        # Spark sorts quickly only on the first key, and a league tells few rows apart.
+        return Window.partitionBy(*sorted(partition, key=lambda name: name == "league")).orderBy(*self.order)
 
     def _apply(self, to_whole: Transform, to_sliced: Transform) -> OrderedGroups:
         sliced = None if self.sliced is None else to_sliced(self.sliced)

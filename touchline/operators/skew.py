@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.session import materialize
@@ -12,6 +13,7 @@ from touchline.session import materialize
 GROUP_LIMIT_SETTING = "spark.touchline.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 1_000_000
 MAX_BROADCAST_KEYS = 100_000
+_HASH = "_key_hash"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -50,9 +52,31 @@ def join_splittable(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     """Join ``rows`` to a lookup with one row per key, such that Spark can split a hot key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no
-    later step relies on that partitioning. Joining on the keys packed into one value ensures both.
-    Packed nulls are equal to each other, so the keys of ``lookup`` must not be null.
+    later step relies on that partitioning. A hash as an extra join key ensures both.
     """
-    packed = F.struct(*keys)
-    right = lookup.withColumn("_key", packed).drop(*keys)
-    return rows.withColumn("_key", packed).join(right, "_key", how).drop("_key")
+    left, right = (side.withColumn(_HASH, F.xxhash64(*keys)) for side in (rows, lookup))
+    joined = left.join(right, [_HASH, *keys], how)
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns])).drop(_HASH)
+
+
+def sorted_aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy`` for aggregates over text or structs, which Spark computes by sorting.
+
+    The sort is quick only where the first key tells rows apart, and a league does not. So a hash of
+    all keys leads. Rows are still aggregated partially before the shuffle.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias(_HASH), *keys).agg(*aggregates).drop(_HASH)
+
+
+def drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row within each Arrow batch, without a shuffle.
+
+    Streaming joins and de-duplication have no partial step of their own, so a flood of copies
+    would otherwise all travel to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

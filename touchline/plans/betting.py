@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from touchline.functions.betting import BET_RULES, SAFE_BET_THRESHOLD
 from touchline.operators import bets, ledger, odds
 from touchline.operators.matches import MATCH_ID
-from touchline.operators.skew import join_splittable
 from touchline.plans.inputs import Inputs, Leagues, in_arrival_order
 from touchline.session import materialize, output_folder, run_concurrently
 from touchline.sources.keyed_table import KeyedTable
@@ -65,7 +64,7 @@ def load_bet_updates(updates: DataFrame, ledger_dir: str) -> DataFrame:
     spark = updates.sparkSession
     history = KeyedTable(spark, f"{ledger_dir}/history", ["update_id"], updates.schema)
     history.upsert(updates.distinct())
-    rebuilt = ledger.bet_ledger(join_splittable(history.read(), updates.select("bet_id").distinct(), ["bet_id"], "semi"))
+    rebuilt = ledger.bet_ledger(history.rows_of(updates, by=["bet_id"]))
     stored = KeyedTable(spark, f"{ledger_dir}/ledger", ["bet_id"], rebuilt.schema)
     stored.upsert(rebuilt)
     return stored.read()

@@ -26,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Match files are a few kilobytes each; the default of 4 MB packs only 32 into a task.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Jobs share their heaviest stages; a larger cache lets them share the compiled code too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 # Spark hides names that start with "_" or ".", and cannot address names with these characters.
 _UNSAFE_IN_NAMES = re.compile(r"\A[_.]|[%:/\\*?\[\]{}=\x00-\x1f]")
+_EMPTY_NAME = "%"
 
 
 def safe_name(name: str) -> str:
-    """``name`` as a file name that Spark will list. Percent-decoding gives the original back."""
-    return _UNSAFE_IN_NAMES.sub(lambda unsafe: f"%{ord(unsafe.group()):02X}", name)
+    """``name`` as a file name that Spark will list. ``original_name`` undoes it."""
+    return _UNSAFE_IN_NAMES.sub(lambda unsafe: f"%{ord(unsafe.group()):02X}", name) or _EMPTY_NAME
 
 
 def escape_glob(path: str) -> str:
@@ -25,15 +26,19 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def path_below(spark: SparkSession, folder: str) -> Column:
-    """In a file scan: the current file's path relative to ``folder``, with ``safe_name`` undone."""
-    depth = sum(1 for part in FileSystem(spark, folder).uri(folder).split("/") if part)
-    relative_uri = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", "")
-    return _percent_decode(_percent_decode(relative_uri))
+def original_name(uri_part: Column) -> Column:
+    """A piece of a scanned file's URI, with the URI's escapes and then those of ``safe_name`` undone."""
+
+    def decode(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
+    return F.when(uri_part == quote(_EMPTY_NAME), "").when(uri_part.contains("%"), decode(decode(uri_part))).otherwise(uri_part)
 
-def _percent_decode(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+def path_below(spark: SparkSession, folder: str) -> Column:
+    """In a file scan: the current file's original path relative to ``folder``."""
+    depth = sum(1 for part in FileSystem(spark, folder).uri(folder).split("/") if part)
+    return original_name(F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", ""))
 
 
 class FileSystem:

@@ -52,9 +52,15 @@ class KeyedTable:
             return self._empty
         return self._overlay(layers).where(~F.col(_REMOVED)).select(*self._empty.columns)
 
-    def rows_of(self, others: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows of the keys that occur in ``others``."""
-        return join_splittable(self.read(before), others.select(*self.keys).distinct(), self.keys, "semi")
+    def rows_of(self, others: DataFrame, by: Sequence[str] | None = None, before: int | None = None) -> DataFrame:
+        """The stored rows that share their keys, or the columns ``by``, with a row of ``others``.
+
+        Ids rise with time, so the range of ids in ``others`` lets Parquet skip most of the history.
+        """
+        wanted, stored = others.select(*(by or self.keys)), self.read(before)
+        for name in _ids(wanted):
+            stored = stored.where(F.col(name).between(*wanted.agg(F.min(name), F.max(name)).first()))
+        return join_splittable(stored, wanted.distinct(), wanted.columns, "semi")
 
     def upsert(self, rows: DataFrame, covered: DataFrame | None = None, load: int | None = None) -> None:
         """Replace the rows of every key in ``rows``; keys found only in ``covered`` are deleted.
@@ -76,6 +82,7 @@ class KeyedTable:
         folder = f"{self.path}/{load:012d}"
         if len(live) >= MAX_LOADS_PER_READ:
             change = self._overlay([*map(self._read_load, live), change])
+            change = change.sortWithinPartitions(*_ids(change.select(*self.keys)), *self.keys)
             folder += _CUMULATIVE
         change.write.mode("overwrite").parquet(folder)
         FileSystem(self.spark, self.path).touch(f"{folder}/{_MARKER}")
@@ -108,5 +115,9 @@ class KeyedTable:
         return join_splittable(oldest, winners, self.keys, "anti").unionByName(changes.drop("_layer"))
 
 
+def _ids(rows: DataFrame) -> list[str]:
+    return [name for name, sql_type in rows.dtypes if sql_type == "bigint"]
+
+
 def _load_number(folder_name: str) -> int:
     return int(folder_name.removesuffix(_CUMULATIVE))

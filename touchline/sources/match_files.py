@@ -12,15 +12,18 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from touchline.functions.csv import is_well_quoted, parse_integer, split_fields, unquote
-from touchline.session import small_table
+from touchline.operators.skew import join_splittable
+from touchline.session import materialize, small_table
 from touchline.sources.filesystem import FileSystem, escape_glob, path_below, safe_name
 from touchline.sources.tables import SCHEMAS
 
 DEFAULT_LEAGUES = ("ENG", "FRA", "SPA")
+WHOLE_FILE_BYTES = 16 * 2**20
 
 # The feed's header names, in their usual order, and the columns that they become.
 FEED_COLUMNS = {
@@ -68,10 +71,10 @@ def parse_lines(files: DataFrame) -> DataFrame:
     rejected line its ``reject_reason`` and the ``line`` itself.
     """
     carried = [name for name in files.columns if name != "file_text"]
-    body = F.regexp_replace("file_text", _FILE_HEAD, "")
+    body = F.replace(F.regexp_replace("file_text", _FILE_HEAD, ""), F.lit("\r\n"), F.lit("\n"))
     lines = (
         with_header(files.where(is_match_file(F.col("file_path"))))
-        .select(*carried, "places", F.size("header").alias("width"), F.split(body, r"\r?\n").alias("lines"))
+        .select(*carried, "places", F.size("header").alias("width"), F.split(body, "\n").alias("lines"))
         .select(*carried, "places", "width", F.explode("lines").alias("line"))
         .where(F.col("line") != "")
     )
@@ -81,7 +84,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
 def _parse_fields(lines: DataFrame, carried: Sequence[str]) -> DataFrame:
     picked = {name: F.get("fields", F.col("places")[n] - 1) for n, name in enumerate(FEED_COLUMNS.values())}
     numbers = {f"parsed_{name}": parse_integer(F.col(name), INCIDENT_TYPES[name]) for name in _INTEGER_COLUMNS}
-    reason = F.when(~is_well_quoted(F.col("line")), "unclosed_quote")
+    reason = F.when(~is_well_quoted(F.col("line"), F.col("fields")), "unclosed_quote")
     reason = reason.when(F.size("fields") > F.col("width"), "too_many_fields")
     for name in _INTEGER_COLUMNS:
         reason = reason.when(F.col(name).isNotNull() & F.col(f"parsed_{name}").isNull(), f"bad_{name}")
@@ -124,30 +127,54 @@ def check_league_folders(spark: SparkSession, data_dir: str, leagues: Sequence[s
     return folders
 
 
-def read_match_files(spark: SparkSession, data_dir: str, leagues: Sequence[str] = DEFAULT_LEAGUES) -> DataFrame:
-    """The parsed lines of every CSV file directly inside the folders of ``leagues``, in one scan."""
+def read_match_files(
+    spark: SparkSession, data_dir: str, leagues: Sequence[str] = DEFAULT_LEAGUES, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The parsed lines of every CSV file directly inside the folders of ``leagues``.
+
+    A file is read as one value, which keeps its lines with their header without a shuffle. Only a
+    file above ``whole_file_bytes`` is split over tasks and joined to its header.
+    """
     folders = check_league_folders(spark, data_dir, leagues)
     if not folders:
         return parse_lines(small_table(spark, [], "file_path string, file_text string"))
-    texts = spark.read.schema("value string").text(
-        [escape_glob(folder) for folder in folders], wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True
-    )
-    return parse_lines(_as_files(texts, data_dir))
+    files = _csv_files(spark.read).load([escape_glob(folder) for folder in folders])
+    is_large = F.col("length") > whole_file_bytes
+    lines = parse_lines(_as_delivery(files.where(~is_large), data_dir))
+    large = [escape_glob(path) for (path,) in files.where(is_large).select("path").collect()]
+    return lines.unionByName(_parse_large_files(spark, large, data_dir)) if large else lines
 
 
 def stream_match_files(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The parsed lines of all league folders as a stream; each file is read once, when it lands."""
-    reader = spark.readStream.schema("value string")
+    # A file that is moved in keeps its old modification time and must not be skipped for its age.
+    reader = _csv_files(spark.readStream).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file that is moved in keeps its old modification time and must not be skipped for its age.
-    reader = reader.option("maxFileAge", "36500d")
-    texts = reader.text(escape_glob(str(data_dir)), wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return parse_lines(_as_files(texts, data_dir))
+    return parse_lines(_as_delivery(reader.load(escape_glob(str(data_dir))), data_dir))
 
 
-def _as_files(texts: DataFrame, data_dir: str) -> DataFrame:
-    return texts.select(path_below(texts.sparkSession, data_dir).alias("file_path"), F.col("value").alias("file_text"))
+def _csv_files(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.format("binaryFile").schema(schema).options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+
+
+def _as_delivery(files: DataFrame, data_dir: str) -> DataFrame:
+    file_path = path_below(files.sparkSession, data_dir)
+    return files.select(file_path.alias("file_path"), F.col("content").cast("string").alias("file_text"))
+
+
+def _parse_large_files(spark: SparkSession, paths: Sequence[str], data_dir: str) -> DataFrame:
+    lines = spark.read.text(list(paths), lineSep="\n").select(
+        path_below(spark, data_dir).alias("file_path"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    lines = materialize(lines.where(is_match_file(F.col("file_path")) & (F.col("line") != "")))
+    heads = lines.groupBy("file_path").agg(F.min("position").alias("head"), F.min_by("line", "position").alias("file_text"))
+    layouts = with_header(heads).select("file_path", "head", "places", F.size("header").alias("width"))
+    body = join_splittable(lines, layouts, ["file_path"]).where(F.col("position") != F.col("head"))
+    return _parse_fields(body, ["file_path"])
 
 
 def unpack_delivery(files: DataFrame, data_dir: str) -> list[str]:

@@ -23,6 +23,7 @@ from touchline.operators.odds import (
     quotes_before,
     valid_quotes,
 )
+from touchline.operators.skew import drop_nearby_copies
 from touchline.session import materialize, run_concurrently
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.sinks import quarantine
@@ -64,11 +65,25 @@ def raise_safe_bet_alerts(
     threshold: float = SAFE_BET_THRESHOLD,
     rules: Sequence[str] = BET_RULES,
 ) -> DataFrame:
-    """Log one alert per quote that makes a fixture a safe bet. Only the ids of alerts are kept as state."""
+    """Log one alert per quote that makes a fixture a safe bet.
+
+    The log itself remembers what has been raised, however late a repeat comes. Joining batch by
+    batch lets Spark split a popular fixture's quotes, which it cannot do in a stateful stream.
+    """
     prices = materialize(priced_fixtures.select(*MATCH_ID, "scheduled_at", *PROBABILITIES))
-    safe = safe_bets(compare_odds(quotes_before(quotes, prices, "scheduled_at")), threshold, rules)
-    alerts = safe.select("quote_id", *PRICE_LINE, "quoted_at", "book_odds", "p_model", "model_odds", "bet_rule")
-    return append_stream(alerts.dropDuplicates(["quote_id"]), folder, "alerts", interval)
+
+    def alerts_for(offers: DataFrame) -> DataFrame:
+        safe = safe_bets(compare_odds(quotes_before(offers, prices, "scheduled_at")), threshold, rules)
+        return safe.select("quote_id", *PRICE_LINE, "quoted_at", "book_odds", "p_model", "model_odds", "bet_rule")
+
+    log = KeyedTable(quotes.sparkSession, f"{folder}/alerts", ["quote_id"], alerts_for(quotes).schema)
+
+    def apply(arrived: DataFrame, batch: int) -> None:
+        alerts = materialize(alerts_for(arrived).distinct())
+        log.upsert(alerts.join(log.rows_of(alerts, before=batch), "quote_id", "anti"), load=batch)
+
+    for_each_batch(quotes, folder, apply, interval)
+    return log.read()
 
 
 def pair_goals_with_quotes(incidents: DataFrame, quotes: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
@@ -78,13 +93,14 @@ def pair_goals_with_quotes(incidents: DataFrame, quotes: DataFrame, folder: str,
     own cell and the next. So a goal meets only nearby quotes, however busy its match is.
     """
     goal_cell = clock_cell(F.col("goal_ts"), REACTION_SECONDS)
+    reported = live_events(incidents.where(is_incident(GOAL_STEMS))).select(*MATCH_ID, "incident", "event_ts")
     goals = (
-        live_events(incidents.where(is_incident(GOAL_STEMS)))
-        .select(*MATCH_ID, "incident", F.col("event_ts").alias("goal_ts"))
+        drop_nearby_copies(reported.withColumnRenamed("event_ts", "goal_ts"))
         .dropDuplicates()
         .withColumn("cell", F.explode(F.array(goal_cell, goal_cell + 1)))
     )
-    offers = valid_quotes(quotes).select(*QUOTE_COLUMNS, clock_cell(F.col("quoted_at"), REACTION_SECONDS).alias("cell"))
+    offers = drop_nearby_copies(valid_quotes(quotes).select(*QUOTE_COLUMNS))
+    offers = offers.withColumn("cell", clock_cell(F.col("quoted_at"), REACTION_SECONDS))
     pairs = (
         goals.join(offers, [*MATCH_ID, "cell"])
         .withColumn("lag_seconds", seconds_between(F.col("goal_ts"), F.col("quoted_at")))
