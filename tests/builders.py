@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from touchline.sources.tables import SCHEMAS
+from touchline.sources.tables import SCHEMAS, ddl
 
 KICKOFF = datetime(2020, 9, 19, 18, 0)
 HEADER = '"RBallID","HomeTeam","AwayTeam","Timestamp","Incident","IncidentNumber","Minute"'
@@ -33,15 +33,19 @@ RESULTS = {
 }
 
 
+def _columns(schema: str | dict[str, str]) -> dict[str, str]:
+    return SCHEMAS[schema] if isinstance(schema, str) else schema
+
+
 def arrow_table(schema: str | dict[str, str], rows) -> pa.Table:
     """Rows, as dicts or tuples, under the name of an input table or a column-to-type mapping."""
-    columns = SCHEMAS[schema] if isinstance(schema, str) else schema
+    columns = _columns(schema)
     records = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows]
     return pa.Table.from_pylist(records, pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()]))
 
 
 def frame(spark, schema: str | dict[str, str], rows):
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), ddl(_columns(schema)))
 
 
 def add_rows(tables_dir: Path, **tables) -> Path:

@@ -1,4 +1,5 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from tests.awkward_tables import write_awkward_tables
 from touchline.operators.skew import GROUP_LIMIT_SETTING
 from touchline.session import get_session
+from touchline.sources.filesystem import FileSystem
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +61,22 @@ def configure(spark):
 def limit_groups(configure):
     """Make groups above a few rows count as too large for one task."""
     return lambda rows: configure(GROUP_LIMIT_SETTING, rows)
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """A block in which a job dies after writing a load to the named table, before committing it."""
+    commit = FileSystem.touch
+
+    @contextmanager
+    def block(table: str):
+        def touch(filesystem, path):
+            if table in path:
+                raise InterruptedError("stopped by the test")
+            commit(filesystem, path)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(FileSystem, "touch", touch)
+            yield
+
+    return block

@@ -37,11 +37,11 @@ def season_label(moment: Column) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """``end`` minus ``start`` in seconds, fractions included."""
-    return F.timestamp_diff("MICROSECOND", start, end) / 1e6
+    """``end`` minus ``start`` in seconds, fractions included. ``timestampdiff`` would apply the zone."""
+    return (end - start).cast("decimal(18,6)").cast("double")
 
 
 def clock_cell(moment: Column, seconds: int) -> Column:
     """The number of the ``seconds``-long stretch of the clock that holds ``moment``."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.floor(seconds_between(epoch, moment) / seconds)
+    elapsed = moment - F.lit("0001-01-01").cast("timestamp_ntz")
+    return F.floor(elapsed.cast("bigint") / seconds)

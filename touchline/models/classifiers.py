@@ -33,7 +33,7 @@ Settings = Mapping[str, Any]
 DEFAULT_SETTINGS: Mapping[str, Settings] = {
     "logistic": {"regParam": 0.05, "maxIter": 30, "tol": 1e-5},
     "forest": {"numTrees": 50, "maxDepth": 5, "minInstancesPerNode": 20, "featureSubsetStrategy": "onethird"},
-    "boosted": {"maxIter": 10, "maxDepth": 2, "stepSize": 0.1, "minInstancesPerNode": 40},
+    "boosted": {"maxIter": 8, "maxDepth": 3, "stepSize": 0.1, "minInstancesPerNode": 40},
     "neural": {"hidden": 6, "maxIter": 10},
 }
 KINDS = tuple(DEFAULT_SETTINGS)

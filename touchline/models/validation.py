@@ -23,7 +23,7 @@ MIN_TRAINING_MATCHES = 100
 SEARCH_GRID: Mapping[str, Sequence[Settings]] = {
     "logistic": [{"regParam": strength} for strength in (0.005, 0.05, 0.5)],
     "forest": [{"maxDepth": depth} for depth in (3, 5, 7)],
-    "boosted": [{"maxDepth": depth} for depth in (1, 2)],
+    "boosted": [{"maxDepth": depth} for depth in (2, 3)],
     "neural": [{"hidden": 6, "maxIter": 10}, {"hidden": 12, "maxIter": 25}],
 }
 

@@ -6,6 +6,7 @@ All operators take usable matches, where a league and match id name exactly one
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from touchline.operators.ratings import elo_ratings
 from touchline.operators.skew import join_splittable
 
 FORM_MATCHES = 5
-CONGESTION_HOURS = 336
+CONGESTION_PERIOD = timedelta(days=14)
 FORM_MEASURES = ("form_matches", "form_points", "form_goal_diff")
 TEAM_FEATURES = ("elo", *FORM_MEASURES, *(f"avg_{name}" for name in STATISTICS))
 FEATURES = tuple(f"{side}_{name}" for name in TEAM_FEATURES for side in SIDES)
@@ -84,7 +85,7 @@ def schedule_context(usable: DataFrame) -> DataFrame:
     sliding time window into a running sum.
     """
     kickoff = F.col("kickoff_ts")
-    expiry = F.timestamp_add("HOUR", F.lit(CONGESTION_HOURS), kickoff)
+    expiry = kickoff + F.lit(CONGESTION_PERIOD)
     enters_and_leaves = F.stack(F.lit(2), kickoff, F.lit(1), expiry, F.lit(-1)).alias("moment", "change")
     events = team_sides(usable).select(*_SIDE_ID, "season", "points", enters_and_leaves)
 

@@ -3,6 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Standard CSV. Spark's defaults would escape quotes with a backslash, trim spaces and drop NULs.
+CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as stored, so that later steps do not recompute it."""
@@ -28,9 +37,7 @@ def restore_league(stored: DataFrame) -> DataFrame:
 
 def write_report(rows: DataFrame, path: str) -> None:
     """Write CSV with a header, quoted the way spreadsheets expect."""
-    rows.write.mode("overwrite").csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    rows.write.mode("overwrite").csv(path, **CSV_DIALECT)
 
 
 def quarantine(rows: DataFrame, output_dir: str, name: str) -> None:
