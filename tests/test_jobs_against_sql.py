@@ -32,6 +32,7 @@ SPLITTING_JOBS = {
     "bookmaker_margins": 3,
     "backtest_bets": 20,
     "backtest_roi": 20,
+    "priced_matches": 5,
     "warm_start_ratings": 5,
     "prematch_features": 5,
 }

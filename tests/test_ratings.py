@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import permutations
 from statistics import fmean
 
 import pytest
@@ -144,6 +145,8 @@ def test_fitted_home_advantage_balances_the_results_or_stops_at_a_limit(spark):
 @pytest.mark.parametrize("limit", [1_000_000, 10], ids=["in_tasks", "with_joins"])
 def test_schedule_adjusted_ratings_solve_their_equations(spark, limit_groups, limit):
     rows = shuffled_divisions(self_play=0) + [result(1000 + n, "2019-2020", "X", "Y", "H", "DUEL") for n in range(3000)]
+    busy = [pair for pair in permutations("ABCDE", 2) for _ in range(12 if "A" in pair else 3)]
+    rows += [result(n, "2019-2020", home, away, "H" if home < away else "D", "BUSY") for n, (home, away) in enumerate(busy)]
     limit_groups(limit)
     solved = schedule_adjusted_ratings(frame(spark, RESULTS, rows)).collect()
     rating = {(row.league, row.season, row.team): row.rating for row in solved}

@@ -40,25 +40,28 @@ def undeliverable_lines(lines: DataFrame) -> DataFrame:
     return rejected_lines(lines).unionByName(described)
 
 
-def newer_than_stored(winners: DataFrame, store: DataFrame) -> DataFrame:
-    """The winning lines, less those of matches that the store holds from the same or a newer file."""
-    stored = _newest_origin(store.where(F.col("file_path").isNotNull()), "stored")
+def newer_than_stored(winners: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The winning lines, less those of matches already ``delivered`` in the same or a newer file."""
+    stored = _newest_origin(delivered, "stored")
     compared = join_splittable(winners, stored, MATCH_ID, "left")
     return compared.where(F.col("stored").isNull() | (F.struct(*ORIGIN) > F.col("stored"))).drop("stored")
 
 
-def merge_summary(archive: DataFrame, store: DataFrame) -> DataFrame:
-    """Per match of the merged ``store``: its size, its file and what happened to it since ``archive``."""
-    matches = (
-        store.where(F.col("match_id").isNotNull())
-        .groupBy(*MATCH_ID, "file_path")
-        .agg(F.count("*").alias("n_rows"), F.count_if(is_incident(GOAL_STEMS)).alias("goal_rows"))
-    )
-    archived = archive.select(*MATCH_ID).distinct().withColumn("archived", F.lit(True))
-    action = F.when(F.col("file_path").isNull(), "kept").when(F.col("archived"), "replaced").otherwise("inserted")
-    return matches.join(archived, list(MATCH_ID), "left").select(
-        *MATCH_ID, action.alias("merge_action"), "n_rows", "goal_rows", "file_path"
-    )
+def merge_summary(archive: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per match of the store: what happened to it, its size now, and the file it came from.
+
+    The store is ``archive`` with the ``delivered`` matches laid over it. Counting each part before
+    laying one over the other shuffles matches instead of incidents.
+    """
+
+    def sizes(incidents: DataFrame, name: str, *described: str) -> DataFrame:
+        size = F.struct(F.count("*").alias("n_rows"), F.count_if(is_incident(GOAL_STEMS)).alias("goal_rows"))
+        return incidents.where(F.col("match_id").isNotNull()).groupBy(*MATCH_ID, *described).agg(size.alias(name))
+
+    both = sizes(archive, "old").join(sizes(delivered, "new", "file_path"), list(MATCH_ID), "full")
+    action = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted").otherwise("replaced")
+    merged = both.withColumn("now", F.coalesce("new", "old"))
+    return merged.select(*MATCH_ID, action.alias("merge_action"), "now.*", "file_path")
 
 
 def match_changes(old: DataFrame, new: DataFrame) -> DataFrame:

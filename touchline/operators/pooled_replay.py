@@ -23,7 +23,7 @@ from touchline.operators.pools import team_pools
 from touchline.operators.rating_lists import first_appearances, season_regression, seed_newcomers
 from touchline.operators.replay import as_steps, rate_steps, snapshot_steps
 from touchline.operators.skew import join_splittable
-from touchline.session import materialize
+from touchline.session import save_step
 
 _POOL = ("league", "pool")
 _PLACE = "place_in_league"
@@ -35,10 +35,10 @@ class PooledReplay:
 
     def __init__(self, matches: DataFrame, start: DataFrame, order: Sequence[str]) -> None:
         self._start = start
-        self._pools = materialize(team_pools(matches, LEAGUE_SEASON))
+        self._pools = save_step(team_pools(matches, LEAGUE_SEASON))
         numbered = match_order(matches, order).withColumnRenamed("match_no", _PLACE)
         hosts = self._pools.withColumnRenamed("team", "home_team")
-        self._matches = materialize(join_splittable(numbered, hosts, [*LEAGUE_SEASON, "home_team"]))
+        self._matches = save_step(join_splittable(numbered, hosts, [*LEAGUE_SEASON, "home_team"]))
         self._seasons = sorted(season for (season,) in self._pools.select("season").distinct().collect())
 
     def run(self, params: EloParams) -> tuple[DataFrame, DataFrame]:
@@ -52,17 +52,17 @@ class PooledReplay:
             leagues = matches.select("league").distinct()
             opening = _open_season(join_splittable(ratings, leagues, ["league"], "semi"), matches, params)
             members = filter_season(self._pools, season).drop("season")
-            opening = materialize(opening.join(members, list(LEAGUE_TEAM), "left"))
+            opening = save_step(opening.join(members, list(LEAGUE_TEAM), "left"))
 
             steps = as_steps(matches, opening.where(F.col("pool").isNotNull()))
             idle = opening.where(F.col("pool").isNull()).drop("pool")
             idle = idle.withColumns({"season": F.lit(season), "first_rating": F.col("rating"), "appearances": F.lit(0)})
-            closing = materialize(self._snapshot(steps, within_season).unionByName(idle))
+            closing = save_step(self._snapshot(steps, within_season).unionByName(idle))
 
             rated.append(self._rate(steps, within_season))
             snapshots.append(closing)
             resting = join_splittable(ratings, leagues, ["league"], "anti")
-            ratings = materialize(resting.unionByName(closing.select(*ratings.columns)))
+            ratings = save_step(resting.unionByName(closing.select(*ratings.columns)))
         return reduce(DataFrame.unionByName, rated), reduce(DataFrame.unionByName, snapshots)
 
     @staticmethod

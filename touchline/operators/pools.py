@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchline.operators.batches import keyed_rows, to_batches
 from touchline.operators.matches import LEAGUE_TEAM, TEAMS
 from touchline.operators.skew import by_group_size, join_splittable
-from touchline.session import materialize
+from touchline.session import materialize, save_step
 
 
 def team_pools(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,7 +69,7 @@ def _contract(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     teams = links.select(*keys, F.explode(F.array("high", "low")).alias("team")).distinct()
     edges = links.where(F.col("high") != F.col("low"))
     while not _are_stars(edges, keys):
-        edges = materialize(_small_star(materialize(_large_star(edges, keys)), keys))
+        edges = save_step(_small_star(save_step(_large_star(edges, keys)), keys))
     centres = edges.withColumnRenamed("high", "team")
     return teams.join(centres, [*keys, "team"], "left").select(*keys, "team", F.coalesce("low", "team").alias("pool"))
 

@@ -91,28 +91,26 @@ def _arranged(steps: DataFrame, group: Sequence[str], order: Sequence[str]) -> D
 def rate_steps(steps: DataFrame, group: Sequence[str], order: Sequence[str], params: EloParams) -> DataFrame:
     """The matches with ``match_no`` in their group and the pre-match ``home_elo`` and ``away_elo``."""
     kept = [name for name in steps.columns if name != "entry_rating"]
+    schema = StructType([steps.schema[name] for name in kept])
+    schema = schema.add("match_no", "long").add("home_elo", "double").add("away_elo", "double")
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, book, played = None, RatingBook(params), 0
         for batch in batches:
-            numbers, before = [], []
+            added = []
             for key, season, home_team, away_team, score, entry_rating in keyed_rows([batch], group, _STEP):
                 if key != current:
                     current, book, played = key, RatingBook(params), 0
                 if season is None:
-                    before.append((book.enter(home_team, entry_rating), None))
+                    book.enter(home_team, entry_rating)
                 else:
-                    before.append(book.play(season, home_team, away_team, score))
                     played += 1
-                numbers.append(played)
-            rated = batch.select(kept).append_column("match_no", pa.array(numbers, pa.int64()))
-            for place, name in enumerate(("home_elo", "away_elo")):
-                rated = rated.append_column(name, pa.array([pair[place] for pair in before], pa.float64()))
-            yield rated
+                    added.append((played, *book.play(season, home_team, away_team, score)))
+            if added:
+                matches = batch.select(kept).filter(batch["season"].is_valid())
+                yield pa.record_batch([*matches.columns, *map(pa.array, zip(*added))], names=schema.names)
 
-    schema = StructType([steps.schema[name] for name in kept])
-    schema = schema.add("match_no", "long").add("home_elo", "double").add("away_elo", "double")
-    return _arranged(steps, group, order).mapInArrow(rate, schema).where(F.col("season").isNotNull())
+    return _arranged(steps, group, order).mapInArrow(rate, schema)
 
 
 def snapshot_steps(steps: DataFrame, group: Sequence[str], order: Sequence[str], params: EloParams) -> DataFrame:

@@ -21,7 +21,7 @@ from touchline.functions.incidents import SIDES
 from touchline.functions.outcomes import home_score
 from touchline.operators.matches import LEAGUE_SEASON, TEAMS
 from touchline.operators.skew import by_group_size, join_splittable
-from touchline.session import materialize
+from touchline.session import save_step
 
 TOLERANCE = 1e-6
 _TEAM = (*LEAGUE_SEASON, "team")
@@ -75,11 +75,11 @@ def _solve_one_season(pairings: pa.Table, params: EloParams) -> pa.Table:
 
 
 def _solve_with_joins(pairings: DataFrame, params: EloParams) -> DataFrame:
-    pairings = materialize(pairings)
+    pairings = save_step(pairings)
     initial = F.lit(float(params.initial_rating))
     sides = pairings.select(*LEAGUE_SEASON, F.explode(F.array(*TEAMS)).alias("team"), "meetings")
     teams = sides.groupBy(*_TEAM).agg(F.sum("meetings").alias("played"))
-    teams = materialize(teams.withColumns({"rating": initial, "settled": initial}))
+    teams = save_step(teams.withColumns({"rating": initial, "settled": initial}))
 
     momentum, steps, tolerance = _pace(teams.agg(F.max("played")).first()[0], params)
     stepped = F.col("rating") + F.col("residual") / _curvature(F.col("played"), params)
@@ -87,7 +87,7 @@ def _solve_with_joins(pairings: DataFrame, params: EloParams) -> DataFrame:
     for _ in range(steps):
         residual = initial + params.k_factor * F.col("earned") - F.col("rating")
         scored = teams.join(_earned(pairings, teams, params), list(_TEAM)).withColumn("residual", residual)
-        teams = materialize(scored.withColumns(advance).drop("earned"))
+        teams = save_step(scored.withColumns(advance).drop("earned"))
         if teams.agg(F.max(F.abs("residual"))).first()[0] <= tolerance:
             return teams.select(*_TEAM, "played", F.col("tried").alias("rating"))
     raise ArithmeticError("Season ratings did not converge")

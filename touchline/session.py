@@ -70,6 +70,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def save_step(rows: DataFrame) -> DataFrame:
+    """Write one step of a loop to the shared folder and read it back.
+
+    A checkpoint keeps the size estimate of its plan. Joins multiply estimates, so within a dozen
+    steps they have millions of digits and planning stalls. A written table has its real size.
+    """
+    path = output_folder(rows.sparkSession, None, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A handful of summary rows, or none, as a table. Literals need no Python worker to be read."""
     empty = spark.createDataFrame([], schema).limit(0)
