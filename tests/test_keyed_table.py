@@ -34,21 +34,21 @@ def test_a_committed_load_number_is_not_applied_again(spark, tmp_path):
 
 def test_an_unfinished_load_is_invisible_and_is_replaced(spark, tmp_path):
     table = table_at(spark, tmp_path)
-    frame(spark, SCHEMA, [(1, "half written")]).write.parquet(str(tmp_path / "000000000000"))
+    frame(spark, SCHEMA, [(1, "half written")]).write.parquet(str(tmp_path / "000000000000-0"))
     assert rows_of(table.read()) == []
     table.upsert(frame(spark, SCHEMA, [(2, "whole")]))
     assert rows_of(table.read()) == [(2, "whole")]
 
 
 def test_many_loads_equal_a_dictionary_and_are_folded_together(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_LOADS_PER_READ", 3)
+    monkeypatch.setattr(keyed_table, "LOADS_PER_FOLD", 3)
     rng = random.Random(0)
     expected = {key: "base" for key in range(8)}
     table = table_at(spark, tmp_path, frame(spark, SCHEMA, expected.items()))
-    for load in range(9):
+    for load in range(10):
         *written, deleted = rng.sample(range(12), 3)
         expected |= dict.fromkeys(written, str(load))
         expected.pop(deleted, None)
         table.upsert(frame(spark, SCHEMA, [(key, str(load)) for key in written]), frame(spark, SCHEMA, [(deleted, "")]))
         assert rows_of(table.read()) == sorted(expected.items(), key=repr)
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 3
+    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2

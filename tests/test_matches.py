@@ -1,11 +1,11 @@
 import pytest
 
-from tests.builders import add_rows, frame, incident
+from tests.builders import KICKOFF, add_rows, frame, incident, quote
 from tests.comparing import assert_same_rows
 from touchline.functions.incidents import COUNTERS
 from touchline.operators.matches import match_table, usable_matches
 from touchline.plans import matches as jobs
-from touchline.sources.tables import SchemaError, conform
+from touchline.sources.tables import SchemaError, check_schema, read_table
 
 
 def matches_of(spark, *rows):
@@ -77,4 +77,10 @@ def test_a_job_can_be_limited_to_some_leagues(spark, awkward_dir):
 def test_missing_and_mistyped_columns_are_named(spark):
     rows = frame(spark, "incidents", []).drop("incident", "match_id").withColumnRenamed("event_time", "match_id")
     with pytest.raises(SchemaError, match="match_id should be bigint but is string.*incident should be string but is missing"):
-        conform(rows, "incidents")
+        check_schema(rows, "incidents")
+
+
+def test_times_stay_zoneless_in_a_session_that_would_give_them_a_zone(spark, tmp_path, configure):
+    configure("spark.sql.parquet.inferTimestampNTZ.enabled", False)
+    add_rows(tmp_path, odds_quotes=[quote(1, 2.0, minutes=0)])
+    assert read_table(spark, str(tmp_path), "odds_quotes").toArrow()["quoted_at"].to_pylist() == [KICKOFF]

@@ -9,6 +9,7 @@ from tests.builders import HEADER, KICKOFF, add_rows, bet_update, csv_text, feed
 from tests.comparing import assert_same_rows, run_sql
 from touchline.plans import live
 from touchline.plans.folders import watch_league_folders
+from touchline.sources.tables import BATCH_LIMIT_SETTING
 
 # Job -> its SQL, the tables that it streams, and the stored table at whose commit it is stopped.
 STREAMS = {
@@ -53,9 +54,11 @@ def test_waves_stops_and_replays_do_not_change_the_result(spark, tmp_path, stop_
     assert_same_rows(run(), run_sql(sql, tables_dir))
 
 
-def test_each_landed_file_is_ingested_exactly_once(spark, tmp_path):
+def test_each_landed_file_is_ingested_exactly_once(spark, tmp_path, configure):
+    configure(BATCH_LIMIT_SETTING, 1)
+
     def land(files):
-        table = watch_league_folders(spark, write_files(tmp_path / "data", files), str(tmp_path / "job"), files_per_batch=1)
+        table = watch_league_folders(spark, write_files(tmp_path / "data", files), str(tmp_path / "job"))
         return sorted((row.file_path, row.league) for row in table.collect())
 
     assert land({"AAA/a b.csv": csv_text(incident())}) == [("AAA/a b.csv", "AAA")]
@@ -64,6 +67,7 @@ def test_each_landed_file_is_ingested_exactly_once(spark, tmp_path):
     later = {"BBB/copy.csv": csv_text(incident()), "AAA/old/a.csv": csv_text(incident()), "AAA/bad.csv": f"{HEADER}\nx"}
     land(later)
     assert land({}) == [("AAA/a b.csv", "AAA"), ("BBB/copy.csv", "BBB")]
+    assert (tmp_path / "job/checkpoint/commits/3").exists()
     assert [row.file_path for row in spark.read.parquet(str(tmp_path / "job/quarantine/lines")).collect()] == ["AAA/bad.csv"]
 
 

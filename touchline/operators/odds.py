@@ -60,7 +60,8 @@ def closing_prices(quotes: DataFrame, matches: DataFrame, deadline: str = "kicko
 
 def closing_odds(quotes: DataFrame, usable: DataFrame) -> DataFrame:
     """Each price line's history before kick-off: opening and closing price, and how often it moved."""
-    offered = quotes_before(quotes, usable.select(*MATCH_ID, "season", "kickoff_ts")).drop("kickoff_ts").distinct()
+    once = valid_quotes(quotes).select(*QUOTE_COLUMNS).distinct()
+    offered = quotes_before(once, usable.select(*MATCH_ID, "season", "kickoff_ts")).drop("kickoff_ts")
     moves = ordered(offered, PRICE_LINE, QUOTE_ORDER).trailing(1, {"previous_odds": F.max("book_odds")}).rows()
     last = F.max(F.struct(*QUOTE_ORDER, "book_odds"))
     return moves.groupBy(*PRICE_LINE).agg(

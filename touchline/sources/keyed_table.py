@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,22 @@ from touchline.operators.skew import join_splittable
 from touchline.session import small_table
 from touchline.sources.filesystem import FileSystem
 
-MAX_LOADS_PER_READ = 16
+LOADS_PER_FOLD = 8
 _MARKER = "_COMMITTED"
-_CUMULATIVE = "-cumulative"
 _REMOVED = "is_removed"
 
 
+class _Load(NamedTuple):
+    """A folder of changes. It includes all earlier loads of a lower level."""
+
+    number: int
+    level: int
+
+    @property
+    def folder(self) -> str:
+        return f"{self.number:012d}-{self.level}"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which each load replaces all rows of the keys that it names.
@@ -45,7 +56,7 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before load number ``before``."""
-        layers = [self._read_load(name) for name in self._live_loads(before)]
+        layers = [self._read_load(load) for load in self._live_loads(before)]
         if self.base is not None:
             layers.insert(0, self.base.withColumn(_REMOVED, F.lit(False)))
         if not layers:
@@ -58,8 +69,9 @@ class KeyedTable:
         Ids rise with time, so the range of ids in ``others`` lets Parquet skip most of the history.
         """
         wanted, stored = others.select(*(by or self.keys)), self.read(before)
-        for name in _ids(wanted):
-            stored = stored.where(F.col(name).between(*wanted.agg(F.min(name), F.max(name)).first()))
+        for name in _id_columns(wanted):
+            lowest, highest = wanted.agg(F.min(name), F.max(name)).first()
+            stored = stored.where(F.col(name).between(lowest, highest))
         return join_splittable(stored, wanted.distinct(), wanted.columns, "semi")
 
     def upsert(self, rows: DataFrame, covered: DataFrame | None = None, load: int | None = None) -> None:
@@ -69,21 +81,24 @@ class KeyedTable:
         which makes a replayed batch harmless.
         """
         live = self._live_loads()
-        latest = _load_number(live[-1]) if live else -1
-        if load is None:
-            load = latest + 1
-        elif load <= latest:
+        latest = live[-1].number if live else -1
+        if load is not None and load <= latest:
             return
-
         change = rows.select(*self._empty.columns, F.lit(False).alias(_REMOVED))
         if covered is not None:
             removals = covered.select(*self.keys, F.lit(True).alias(_REMOVED))
             change = change.unionByName(removals, allowMissingColumns=True)
-        folder = f"{self.path}/{load:012d}"
-        if len(live) >= MAX_LOADS_PER_READ:
-            change = self._overlay([*map(self._read_load, live), change])
-            change = change.sortWithinPartitions(*_ids(change.select(*self.keys)), *self.keys)
-            folder += _CUMULATIVE
+        self._commit(change, latest + 1 if load is None else load, live)
+
+    def _commit(self, change: DataFrame, number: int, live: Sequence[_Load]) -> None:
+        """Write a load. Full levels fold into it like carried digits, so reads open few folders."""
+        level = 0
+        while sum(load.level == level for load in live) >= LOADS_PER_FOLD - 1:
+            level += 1
+        if level > 0:
+            change = self._overlay([*(self._read_load(load) for load in live if load.level < level), change])
+            change = change.sortWithinPartitions(*_id_columns(change.select(*self.keys)), *self.keys)
+        folder = f"{self.path}/{_Load(number, level).folder}"
         change.write.mode("overwrite").parquet(folder)
         FileSystem(self.spark, self.path).touch(f"{folder}/{_MARKER}")
 
@@ -91,17 +106,18 @@ class KeyedTable:
     def _empty(self) -> DataFrame:
         return small_table(self.spark, [], self.schema)
 
-    def _live_loads(self, before: int | None = None) -> list[str]:
-        """Committed loads in order, from the latest one that includes all its predecessors."""
-        markers = FileSystem(self.spark, self.path).glob(self.path, f"*/{_MARKER}")
-        names = [marker.split("/")[0] for marker in markers]
-        names = [name for name in names if before is None or _load_number(name) < before]
-        first = max((place for place, name in enumerate(names) if name.endswith(_CUMULATIVE)), default=0)
-        return names[first:]
+    def _live_loads(self, before: int | None = None) -> list[_Load]:
+        """The committed loads that no later one includes, oldest first."""
+        live: list[_Load] = []
+        for marker in FileSystem(self.spark, self.path).glob(self.path, f"*/{_MARKER}"):
+            load = _Load(*map(int, marker.split("/")[0].split("-")))
+            if before is None or load.number < before:
+                live = [earlier for earlier in live if earlier.level >= load.level] + [load]
+        return live
 
-    def _read_load(self, name: str) -> DataFrame:
+    def _read_load(self, load: _Load) -> DataFrame:
         schema = StructType(list(self._empty.schema)).add(_REMOVED, "boolean")
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{load.folder}")
 
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
         """Each key's rows from the last layer that names it. The first, largest layer is only probed."""
@@ -115,9 +131,5 @@ class KeyedTable:
         return join_splittable(oldest, winners, self.keys, "anti").unionByName(changes.drop("_layer"))
 
 
-def _ids(rows: DataFrame) -> list[str]:
+def _id_columns(rows: DataFrame) -> list[str]:
     return [name for name, sql_type in rows.dtypes if sql_type == "bigint"]
-
-
-def _load_number(folder_name: str) -> int:
-    return int(folder_name.removesuffix(_CUMULATIVE))

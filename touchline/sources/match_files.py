@@ -20,7 +20,7 @@ from touchline.functions.csv import is_well_quoted, parse_integer, split_fields,
 from touchline.operators.skew import join_splittable
 from touchline.session import materialize, small_table
 from touchline.sources.filesystem import FileSystem, escape_glob, path_below, safe_name
-from touchline.sources.tables import SCHEMAS
+from touchline.sources.tables import SCHEMAS, file_stream_reader
 
 DEFAULT_LEAGUES = ("ENG", "FRA", "SPA")
 WHOLE_FILE_BYTES = 16 * 2**20
@@ -145,13 +145,10 @@ def read_match_files(
     return lines.unionByName(_parse_large_files(spark, large, data_dir)) if large else lines
 
 
-def stream_match_files(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The parsed lines of all league folders as a stream; each file is read once, when it lands."""
-    # A file that is moved in keeps its old modification time and must not be skipped for its age.
-    reader = _csv_files(spark.readStream).option("maxFileAge", "36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return parse_lines(_as_delivery(reader.load(escape_glob(str(data_dir))), data_dir))
+def stream_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed lines of all league folders as a stream; each file is read once, whole, when it lands."""
+    files = _csv_files(file_stream_reader(spark)).load(escape_glob(str(data_dir)))
+    return parse_lines(_as_delivery(files, data_dir))
 
 
 def _csv_files(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:

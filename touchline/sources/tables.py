@@ -9,9 +9,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from touchline.sources.filesystem import FileSystem, escape_glob
 
+BATCH_LIMIT_SETTING = "spark.touchline.maxBatchBytes"
+DEFAULT_BATCH_LIMIT = 256 * 2**30
+
 SCHEMAS = {
     "incidents": {
         "league": "string",
@@ -77,9 +81,9 @@ def ddl(schema: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {sql_type}" for name, sql_type in schema.items())
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """The declared columns of ``table``, in order. Fails on a missing or mistyped one."""
-    found = dict(rows.dtypes)
+def check_schema(rows: DataFrame, table: str) -> None:
+    """Fail unless ``rows`` has every column of ``table`` with its type. Zoned timestamps pass."""
+    found = {name: "timestamp_ntz" if sql_type == "timestamp" else sql_type for name, sql_type in rows.dtypes}
     problems = [
         f"{name} should be {sql_type} but is {found.get(name, 'missing')}"
         for name, sql_type in SCHEMAS[table].items()
@@ -87,22 +91,32 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     ]
     if problems:
         raise SchemaError(f"Table {table}: " + "; ".join(problems))
-    return rows.select(*SCHEMAS[table])
 
 
 def read_table(spark: SparkSession, tables_dir: str, table: str, leagues: Sequence[str] | None = None) -> DataFrame:
     """One input table, checked against its schema and, if asked, limited to some leagues."""
-    rows = conform(spark.read.parquet(f"{tables_dir}/{table}.parquet"), table)
+    path = f"{tables_dir}/{table}.parquet"
+    rows = spark.read.parquet(path)
+    check_schema(rows, table)
+    if any(sql_type == "timestamp" for _, sql_type in rows.dtypes):
+        rows = spark.read.schema(ddl(SCHEMAS[table])).parquet(path)
+    rows = rows.select(*SCHEMAS[table])
     return rows if leagues is None else rows.where(F.col("league").isin(list(leagues)))
 
 
-def stream_table(spark: SparkSession, tables_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog in bounded batches and never skips a file for its age."""
+    batch_bytes = spark.conf.get(BATCH_LIMIT_SETTING, str(DEFAULT_BATCH_LIMIT))
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """One input table as a stream that picks up each of its files exactly once."""
     path = f"{tables_dir}/{table}.parquet"
-    if not FileSystem(spark, path).is_folder(path):
+    filesystem = FileSystem(spark, path)
+    if not filesystem.exists(path):
+        raise FileNotFoundError(f"There is no table {path}")
+    if not filesystem.is_folder(path):
         # The file source accepts a folder or a pattern, so name a single file by a pattern.
         path = f"{escape_glob(str(tables_dir))}/{{{table}.parquet}}"
-    reader = spark.readStream.schema(ddl(SCHEMAS[table]))
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path).select(*SCHEMAS[table])
+    return file_stream_reader(spark).schema(ddl(SCHEMAS[table])).parquet(path).select(*SCHEMAS[table])

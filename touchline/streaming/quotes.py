@@ -44,7 +44,7 @@ def maintain_best_odds(quotes: DataFrame, folder: str, interval: str | None = No
     board = KeyedTable(spark, f"{folder}/odds_board", SELECTION, best_odds(quotes).schema)
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        offers = valid_quotes(arrived).select(*QUOTE_COLUMNS)
+        offers = materialize(current_quotes(valid_quotes(arrived).select(*QUOTE_COLUMNS)))
         latest = materialize(current_quotes(current.rows_of(offers, before=batch).unionByName(offers)))
         run_concurrently(
             spark,
