@@ -32,6 +32,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     played = [_match(rng, match_id, rng.choice([2018, 2021, 2023])) for match_id in rng.sample(range(-5, 400), 150)]
     played += [{**played[1], "league": "TWIN"}, {**played[2], "home_team": "Respelt"}]
+    played += [{**played[4], "league": "HOT", "match_id": 450, "home_team": "E\u0301LAN", "away_team": "Pad"}]
     played += [{**played[3], "match_id": 2**40, "at": datetime(2022, 7, 31, 23, 30)}]
     coming = [_match(rng, match_id, rng.choice([2023, 2025])) for match_id in range(1000, 1030)]
     for fixture in coming[:12]:
@@ -49,9 +50,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "odds_quotes": _damaged(rng, [_quote(rng, n, popular) for n in range(4000)], {"quote_id", "received_at"}),
         "fixtures": [_with_nulls(rng, row, {"league", "match_id"}) for row in fixtures],
         "forecasts": _damaged(rng, [_forecast(rng, n, popular) for n in range(2500)], {"forecast_id", "model_name"}),
-        "model_weights": [{"model_name": n, "weight": w} for n, w in zip(MODELS + ["elm"], [3.0, 1.0, 0.5, math.nan, 2.0])],
+        "model_weights": [
+            {"model_name": n, "weight": w} for n, w in zip(MODELS + ["elm"], [3.0, 1.0, 0.5, math.nan, 2.0])
+        ],
         "imported_ratings": [{"league": league, "team": team, "rating": rng.choice(ratings)} for league, team in teams],
-        "bet_updates": _damaged(rng, [_update(rng, n, popular) for n in range(900)], {"update_id", "bet_id", "updated_at"}),
+        "bet_updates": _damaged(
+            rng, [_update(rng, n, popular) for n in range(900)], {"update_id", "bet_id", "updated_at"}
+        ),
     }
 
 
@@ -79,7 +84,9 @@ def _match(rng: random.Random, match_id: int, year: int) -> dict:
 
 
 def _incidents(rng: random.Random, match: dict, count: int) -> list[dict]:
-    rows = [{**match, "event_time": feed_time(match["at"]), "incident": "Begin", "incident_number": 0, "match_minute": 1}]
+    rows = [
+        {**match, "event_time": feed_time(match["at"]), "incident": "Begin", "incident_number": 0, "match_minute": 1}
+    ]
     for _ in range(count):
         minute = rng.choice([-1, 0, 1, 1, 2, 15, 16, 21, 45, 46, 66, 75, 76, 95])
         moment = match["at"] + timedelta(minutes=minute, seconds=rng.choice([0, 0, 1, 30]))
@@ -112,7 +119,10 @@ def _files(rng: random.Random, played: list[dict]) -> list[dict]:
         match_file("HOT/z copy.csv", files[0]["file_text"]),
         match_file("EMPTY/nothing.csv", ""),
         match_file("EMPTY/header.csv", HEADER),
-        *(match_file(path, HEADER + "\n" + csv_line(annulled)) for path in ("HOT/a.txt", "HOT/old/a.csv", "a.csv", "HOT/a.CSV")),
+        *(
+            match_file(path, HEADER + "\n" + csv_line(annulled))
+            for path in ("HOT/a.txt", "HOT/old/a.csv", "a.csv", "HOT/a.CSV")
+        ),
     ]
 
 

@@ -22,10 +22,9 @@ def run_sql(name: str, tables_dir) -> pa.Table:
         return pa.table(connection.sql(duckdb_sql(name)))
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
 def _same_value(found, expected, tolerance: float) -> bool:
@@ -40,5 +39,9 @@ def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table
     found, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (found, expected))
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows instead of {expected.num_rows}"
-    for row, wanted in zip(_sorted_rows(found), _sorted_rows(expected)):
-        assert row == wanted or all(_same_value(*pair, tolerance) for pair in zip(row, wanted)), f"{row} != {wanted}"
+    found, expected = _sorted(found), _sorted(expected)
+    for name, column, wanted in zip(found.column_names, found.columns, expected.columns):
+        if column.equals(wanted):
+            continue
+        for row, pair in enumerate(zip(column.to_pylist(), wanted.to_pylist())):
+            assert _same_value(*pair, tolerance), f"{name} should be {pair[1]!r} in {found.slice(row, 1).to_pylist()}"

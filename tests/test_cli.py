@@ -20,13 +20,26 @@ def test_help_lists_every_job():
 
 def test_options_reach_the_job(spark, run, tmp_path):
     add_rows(tmp_path, incidents=[incident(), incident(league="BBB")])
-    run("final_ratings", tmp_path, "--leagues", "BBB", "--k-factor", 10, "--home-advantage", 0, "--save-to", tmp_path / "out")
+    run(
+        "final_ratings",
+        tmp_path,
+        "--leagues",
+        "BBB",
+        "--k-factor",
+        10,
+        "--home-advantage",
+        0,
+        "--save-to",
+        tmp_path / "out",
+    )
     saved = spark.read.parquet(str(tmp_path / "out")).collect()
     assert sorted((row.league, row.rating) for row in saved) == [("BBB", 1495), ("BBB", 1505)]
 
 
 def test_merging_reports_the_written_paths(run, tmp_path, capsys):
-    data_dir = write_files(tmp_path / "data", {f"{league}/a.csv": csv_text(incident()) for league in ("ENG", "FRA", "SPA")})
+    data_dir = write_files(
+        tmp_path / "data", {f"{league}/a.csv": csv_text(incident()) for league in ("ENG", "FRA", "SPA")}
+    )
     run("merge_league_folders", data_dir, "--output-dir", tmp_path)
     assert capsys.readouterr().out.splitlines() == [f"{n}\t{tmp_path}/{n}_combined.csv" for n in ("ENG", "FRA", "SPA")]
 

@@ -14,8 +14,8 @@ from tests.builders import frame, incident
 from tests.comparing import assert_same_rows, run_sql
 from touchline.functions.incidents import COUNTERS
 from touchline.operators import sketches
-from touchline.operators.backtest import bootstrap_roi
 from touchline.operators.blending import minimise_on_simplex
+from touchline.operators.bootstrap import bootstrap_roi
 from touchline.plans import forecasts, markets, matches
 
 
@@ -51,7 +51,9 @@ def test_fitted_ensemble_weights_reach_the_lowest_brier_score(spark, awkward_dir
     for row in run_sql("prematch_forecasts", awkward_dir).to_pylist():
         if row["season"] < "2023-2024" and row["model_name"] in members:
             forecast = np.array([row["p_home"], row["p_draw"], row["p_away"]])
-            by_match[row["league"], row["match_id"]][row["model_name"]] = forecast - np.eye(3)["HDA".index(row["result"])]
+            by_match[
+                row["league"], row["match_id"]
+            ][row["model_name"]] = forecast - np.eye(3)["HDA".index(row["result"])]
     complete = [match for match in by_match.values() if len(match) == len(members)]
     errors = np.array([np.concatenate([match[member] for match in complete]) for member in members])
     gram = errors @ errors.T / len(complete)
@@ -66,20 +68,33 @@ def test_fitted_ensemble_weights_reach_the_lowest_brier_score(spark, awkward_dir
 def test_bootstrap_interval_matches_plain_resampling_whatever_the_partitioning(spark):
     rng = np.random.default_rng(4)
     sizes = {"FEW": 29, "SOME": 30, "MANY": 600}
-    profits = {league: [rng.choice([-1, -1, 1.3, 2.9], rng.integers(1, 4)) for _ in range(n)] for league, n in sizes.items()}
-    rows = [("value", league, n, float(p)) for league, group in profits.items() for n, match in enumerate(group) for p in match]
+    profits = {
+        league: [rng.choice([-1, -1, 1.3, 2.9], rng.integers(1, 4)) for _ in range(n)] for league, n in sizes.items()
+    }
+    rows = [
+        ("value", league, n, float(p))
+        for league, group in profits.items()
+        for n, match in enumerate(group)
+        for p in match
+    ]
     bets = frame(spark, {"bet_rule": "string", "league": "string", "match_id": "bigint", "profit": "double"}, rows)
     found = bootstrap_roi(bets)
     assert_same_rows(found, bootstrap_roi(bets.repartition(7)))
 
     for row in found.collect():
         totals, counts = np.array([(match.sum(), len(match)) for match in profits[row.league]]).T
-        assert (row.matches, row.bets, row.roi) == (len(totals), counts.sum(), pytest.approx(totals.sum() / counts.sum()))
+        assert (row.matches, row.bets, row.roi) == (
+            len(totals),
+            counts.sum(),
+            pytest.approx(totals.sum() / counts.sum()),
+        )
         if row.league == "FEW":
             assert (row.roi_low, row.roi_high) == (None, None)
             continue
         draws = rng.integers(0, row.matches, (20_000, row.matches))
-        q01, q05, q95, q99 = np.quantile(totals[draws].sum(axis=1) / counts[draws].sum(axis=1), [0.01, 0.05, 0.95, 0.99])
+        q01, q05, q95, q99 = np.quantile(
+            totals[draws].sum(axis=1) / counts[draws].sum(axis=1), [0.01, 0.05, 0.95, 0.99]
+        )
         assert q01 <= row.roi_low <= q05 and q95 <= row.roi_high <= q99
 
 
@@ -87,7 +102,11 @@ def test_feed_coverage_is_exact_for_small_groups(spark, awkward_dir):
     seen = defaultdict(list)
     for row in run_sql("live_events", awkward_dir).to_pylist():
         if row["incident"] in COUNTERS.values():
-            for scope, league, season in (("season", row["league"], row["season"]), ("league", row["league"], "all"), ("overall", "all", "all")):
+            for scope, league, season in (
+                ("season", row["league"], row["season"]),
+                ("league", row["league"], "all"),
+                ("overall", "all", "all"),
+            ):
                 seen[scope, row["incident"], league, season].append((row["league"], row["match_id"]))
     found = matches.approx_feed_coverage(spark, str(awkward_dir)).collect()
     assert sorted(map(tuple, found)) == sorted((*group, len(ids), len(set(ids))) for group, ids in seen.items())

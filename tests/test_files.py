@@ -30,7 +30,9 @@ def assert_incidents(found, *rows):
 
 def test_only_csv_files_directly_in_a_requested_folder_are_read(spark, tmp_path):
     files = {"AAA/Cup 1.csv": csv_text(GOAL, GOAL), "AAA/copy.csv": csv_text(GOAL, GOAL), "AAA/b.csv": csv_text(CORNER)}
-    strays = dict.fromkeys(["AAA/notes.txt", "AAA/old/a.csv", "AAA/x.csv/a.csv", "BBB/a.csv", "a.csv"], csv_text(CORNER))
+    strays = dict.fromkeys(
+        ["AAA/notes.txt", "AAA/old/a.csv", "AAA/x.csv/a.csv", "BBB/a.csv", "a.csv"], csv_text(CORNER)
+    )
     lines = read_match_files(spark, write_files(tmp_path / "my [data] 100%", files | strays), ["AAA"])
     assert_incidents(accepted_lines(lines), *[GOAL] * 4, CORNER)
     assert {row.file_path for row in lines.collect()} == set(files)
@@ -89,7 +91,10 @@ def test_a_rerun_replaces_only_the_requested_tables(spark, tmp_path):
     write_files(data, {"AAA/a.csv": csv_text(CORNER), "CCC/a.csv": HEADER})
     merge_league_folders(spark, str(data), ["AAA", "CCC"], out)
     assert_incidents(load_leagues(spark, out, list(paths)), CORNER, {**GOAL, "league": "BBB"})
-    assert {entry.name for entry in Path(out).iterdir()} == {"quarantine", *(Path(path).name for path in paths.values())}
+    assert {entry.name for entry in Path(out).iterdir()} == {
+        "quarantine",
+        *(Path(path).name for path in paths.values()),
+    }
 
 
 def test_a_table_can_be_named_and_has_the_feed_header(spark, tmp_path):
@@ -102,7 +107,9 @@ def test_a_table_can_be_named_and_has_the_feed_header(spark, tmp_path):
 
 def test_two_leagues_cannot_share_a_table(spark, tmp_path):
     with pytest.raises(ValueError, match="share"):
-        write_combined(frame(spark, "incidents", [GOAL]), str(tmp_path), ["AAA", "BBB"], {"AAA": "x.csv", "BBB": "x.csv"})
+        write_combined(
+            frame(spark, "incidents", [GOAL]), str(tmp_path), ["AAA", "BBB"], {"AAA": "x.csv", "BBB": "x.csv"}
+        )
 
 
 def test_a_combined_table_may_be_a_single_file(spark, tmp_path):
@@ -112,7 +119,9 @@ def test_a_combined_table_may_be_a_single_file(spark, tmp_path):
         load_leagues(spark, folder, ["A B", "ZZZ"])
 
 
-_TEXT = st.none() | st.text('a ,"\\\n\r\t#é́﻿\0\U0001f600', min_size=1, max_size=6) | st.sampled_from(["null", '""', "\\N"])
+_TEXT = (
+    st.none() | st.text('a ,"\\\n\r\t#é́﻿\0\U0001f600', min_size=1, max_size=6) | st.sampled_from(["null", '""', "\\N"])
+)
 _LEAGUE = st.sampled_from(["AAA", "007", "a/b", "_x", ".y", "50% +", "é*[1]", "k=v", ""])
 _NUMBER = st.none() | st.integers(-(2**31), 2**31 - 1)
 

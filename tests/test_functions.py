@@ -64,7 +64,9 @@ def _number(top):
     return st.builds(lambda value, width: str(value).zfill(width), st.integers(0, top), st.sampled_from([1, 2, 2, 2]))
 
 
-_NEAR_TIMES = st.builds("{}/{}/{} {}:{}:{}".format, _number(13), _number(32), st.integers(990, 2100), *map(_number, (25, 60, 60)))
+_NEAR_TIMES = st.builds(
+    "{}/{}/{} {}:{}:{}".format, _number(13), _number(32), st.integers(990, 2100), *map(_number, (25, 60, 60))
+)
 
 
 @few_examples
@@ -110,20 +112,26 @@ def test_forecast_scores_and_ties(spark):
     schema = {"p_home": "double", "p_draw": "double", "p_away": "double", "result": "string"}
     forecast, result = probability_columns(), F.col("result")
     rows = [(0.4, 0.4, 0.2, "D"), (0.2, 0.4, 0.4, "H"), (0.0, 0.0, 1.0, "H")]
-    predicted, briers, losses = zip(*evaluate(spark, schema, rows, likeliest(forecast), brier(forecast, result), log_loss(forecast, result)))
+    predicted, briers, losses = zip(
+        *evaluate(spark, schema, rows, likeliest(forecast), brier(forecast, result), log_loss(forecast, result))
+    )
     assert predicted == ("H", "D", "A")
     assert briers == pytest.approx((0.56, 0.96, 2.0))
     assert losses == pytest.approx((0.916291, 1.609438, 34.538776))
 
 
 @few_examples
-@given(st.lists(st.lists(st.text('ab ,"é\\', max_size=6), min_size=2, max_size=5), min_size=30, max_size=30), st.booleans())
+@given(
+    st.lists(st.lists(st.text('ab ,"é\\', max_size=6), min_size=2, max_size=5), min_size=30, max_size=30), st.booleans()
+)
 def test_splitting_undoes_csv_quoting(spark, records, quote_all):
     text = io.StringIO()
     csv.writer(text, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL).writerows(records)
     fields = split_fields(F.col("line"))
     lines = [(line,) for line in text.getvalue().splitlines()]
-    found = evaluate(spark, {"line": "string"}, lines, F.transform(fields, unquote), is_well_quoted(F.col("line"), fields))
+    found = evaluate(
+        spark, {"line": "string"}, lines, F.transform(fields, unquote), is_well_quoted(F.col("line"), fields)
+    )
     assert found == [([value or None for value in record], True) for record in records]
 
 

@@ -1,5 +1,6 @@
 """Every job whose result SQL can state, compared with that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tests.builders import add_rows
 from tests.comparing import assert_same_rows, run_sql
 from touchline.cli import table_jobs
+from touchline.operators.skew import GROUP_LIMIT_SETTING
 from touchline.session import map_concurrently
 from touchline.sources.tables import SCHEMAS
 
@@ -32,32 +34,40 @@ SPLITTING_JOBS = {
     "bookmaker_margins": 3,
     "backtest_bets": 20,
     "backtest_roi": 20,
+    "bankroll_backtest": 10,
     "priced_matches": 5,
     "warm_start_ratings": 5,
     "prematch_features": 5,
 }
+CASES = [
+    *((name, "generated") for name in EXACT_JOBS),
+    *((name, "awkward") for name in EXACT_JOBS),
+    *((name, "awkward_with_hot_groups_split") for name in SPLITTING_JOBS),
+]
 
 
-def check(spark, name, tables_dir):
-    found = JOBS[name](spark, str(tables_dir)).toArrow()
-    assert_same_rows(found, run_sql(SAME_RESULT_AS.get(name, name), tables_dir))
-    return found.num_rows
-
-
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_generated_tables(spark, data_root, name):
-    assert check(spark, name, data_root / "sf0.01") > 0
+@pytest.fixture(scope="module")
+def results(request, spark, data_root, awkward_dir):
+    """Each selected case's Spark and SQL result. The jobs are small, so several run at a time."""
 
+    def compute(name, tables):
+        session = spark.newSession()
+        if tables == "awkward_with_hot_groups_split":
+            session.conf.set(GROUP_LIMIT_SETTING, SPLITTING_JOBS[name])
+        tables_dir = data_root / "sf0.01" if tables == "generated" else awkward_dir
+        return JOBS[name](session, str(tables_dir)).toArrow(), run_sql(SAME_RESULT_AS.get(name, name), tables_dir)
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert check(spark, name, awkward_dir) > 0
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(compute, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SPLITTING_JOBS)
-def test_with_hot_groups_split(spark, awkward_dir, limit_groups, name):
-    limit_groups(SPLITTING_JOBS[name])
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize("name, tables", CASES)
+def test_job_equals_its_sql(results, name, tables):
+    found, expected = results.pop((name, tables)).result()
+    assert_same_rows(found, expected)
+    assert found.num_rows > 0
 
 
 def test_every_job_returns_no_rows_for_empty_tables(spark, tmp_path):

@@ -1,7 +1,10 @@
+import unicodedata
+from collections import Counter, defaultdict
+
 import pytest
 
 from tests.builders import KICKOFF, add_rows, frame, incident, quote
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from touchline.functions.incidents import COUNTERS
 from touchline.operators.matches import match_table, usable_matches
 from touchline.plans import matches as jobs
@@ -48,7 +51,11 @@ def test_rows_that_cannot_be_counted_are_quarantined(spark, tmp_path):
     assert (tmp_path / "out/matches/league=AAA").is_dir()
 
     quarantined = spark.read.parquet(str(tmp_path / "out/quarantine/incidents"))
-    assert {row.reason: row.n_rows for row in quarantined.collect()} == {"missing_key": 1, "missing_time": 1, "unreadable_time": 2}
+    assert {row.reason: row.n_rows for row in quarantined.collect()} == {
+        "missing_key": 1,
+        "missing_time": 1,
+        "unreadable_time": 2,
+    }
     assert_same_rows(quarantined.drop("reason", "n_rows"), frame(spark, "incidents", bad).distinct())
 
 
@@ -63,11 +70,31 @@ def test_strict_mode_fails_only_on_an_unreadable_time_in_play(spark, tmp_path):
 
 def test_unusable_matches_are_quarantined_with_the_reason(spark, tmp_path):
     split = [incident(match_id=2), incident(match_id=2, home_team="northport")]
-    add_rows(tmp_path, incidents=[incident(), incident(league="BBB"), *split, incident(match_id=3, away_team="Northport")])
+    add_rows(
+        tmp_path, incidents=[incident(), incident(league="BBB"), *split, incident(match_id=3, away_team="Northport")]
+    )
     usable = jobs.usable_matches(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
     assert sorted((row.league, row.match_id) for row in usable.collect()) == [("AAA", 101), ("BBB", 101)]
     quarantined = spark.read.parquet(str(tmp_path / "out/quarantine/matches")).collect()
-    assert sorted((row.match_id, row.reason) for row in quarantined) == [(2, "split_match")] * 2 + [(3, "team_plays_itself")]
+    assert sorted(
+        (row.match_id, row.reason) for row in quarantined
+    ) == [(2, "split_match")] * 2 + [(3, "team_plays_itself")]
+
+
+@pytest.mark.parametrize("source", ["awkward", "generated"])
+def test_name_variants_equal_grouping_by_normalised_name(spark, awkward_dir, data_root, source):
+    tables_dir = awkward_dir if source == "awkward" else data_root / "sf0.01"
+    clubs = defaultdict(Counter)
+    for side in run_sql("match_sides", tables_dir).to_pylist():
+        clubs[side["league"], *unicodedata.normalize("NFKC", side["team"]).casefold().split()][side["team"]] += 1
+    expected = [
+        (league, team, appearances, max(sorted(spellings), key=spellings.get), len(spellings))
+        for (league, *_), spellings in clubs.items()
+        for team, appearances in spellings.items()
+        if len(spellings) > 1
+    ]
+    assert expected
+    assert sorted(map(tuple, jobs.team_name_variants(spark, str(tables_dir)).collect())) == sorted(expected)
 
 
 def test_a_job_can_be_limited_to_some_leagues(spark, awkward_dir):
@@ -76,7 +103,9 @@ def test_a_job_can_be_limited_to_some_leagues(spark, awkward_dir):
 
 def test_missing_and_mistyped_columns_are_named(spark):
     rows = frame(spark, "incidents", []).drop("incident", "match_id").withColumnRenamed("event_time", "match_id")
-    with pytest.raises(SchemaError, match="match_id should be bigint but is string.*incident should be string but is missing"):
+    with pytest.raises(
+        SchemaError, match="match_id should be bigint but is string.*incident should be string but is missing"
+    ):
         check_schema(rows, "incidents")
 
 

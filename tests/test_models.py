@@ -63,7 +63,9 @@ def test_every_kind_predicts_every_holdout_match_about_as_well_as_elo(trained, e
     holdout = elo[elo["held_out"]]
     assert set(trained["model_kind"]) == {*KINDS, "ensemble"}
     for _, rows in trained.groupby("model_kind"):
-        assert sorted(map(tuple, rows[[*MATCH, "result"]].values)) == sorted(map(tuple, holdout[[*MATCH, "result"]].values))
+        assert sorted(map(tuple, rows[[*MATCH, "result"]].values)) == sorted(
+            map(tuple, holdout[[*MATCH, "result"]].values)
+        )
         assert_are_forecasts(rows)
         assert brier(rows) <= brier(holdout) + 0.03
 
@@ -102,11 +104,31 @@ def test_every_priced_fixture_gets_a_prediction(spark, tables, trained, model_di
     assert_are_forecasts(predictions.toPandas())
 
 
+def test_model_bets_rest_on_the_ensemble_probabilities(spark, tables, trained, model_dir, tmp_path):
+    bets = modelling.find_model_bets(spark, str(tables), model_dir, str(tmp_path), rules=["value"]).collect()
+    predictions = {row.match_id: row for row in spark.read.parquet(str(tmp_path / "predictions")).collect()}
+    assert bets
+    for bet in bets:
+        assert bet.p_model == predictions[bet.match_id][P["HDA".index(bet.outcome)]]
+        assert bet.p_model * bet.book_odds >= 1.1 - 1e-9
+
+
+def test_the_model_backtest_equals_betting_by_hand(spark, tables, trained, model_dir):
+    offers = run_sql("closing_odds", tables).to_pandas().merge(trained[trained["model_kind"] == "ensemble"], on=MATCH)
+    p_model = offers[P].to_numpy()[np.arange(len(offers)), offers["outcome"].map("HDA".index)]
+    best = offers[p_model * offers["book_odds"] >= 1.1].groupby([*MATCH, "outcome", "result"], as_index=False).max()
+    profit = np.where(best["outcome"] == best["result"], best["book_odds"] - 1, -1).sum()
+    report = modelling.model_backtest(spark, str(tables), model_dir).where("bet_rule = 'value'").toPandas()
+    assert (report["bets"].sum(), report["profit"].sum()) == (len(best), pytest.approx(profit))
+
+
 def test_a_fixture_has_the_features_that_it_would_have_as_the_next_match(spark, awkward_dir):
     usable = Inputs(spark, str(awkward_dir)).usable()
     last = usable.groupBy("league").agg(F.max_by("match_id", F.struct("kickoff_ts", "match_id")).alias("match_id"))
     history = usable.join(last, MATCH, "anti")
-    fixtures = usable.join(last, MATCH).select(*MATCH, "home_team", "away_team", F.col("kickoff_ts").alias("scheduled_at"))
+    fixtures = usable.join(last, MATCH).select(
+        *MATCH, "home_team", "away_team", F.col("kickoff_ts").alias("scheduled_at")
+    )
     expected = prematch_features(usable).join(last, MATCH).select(*MATCH, *FEATURES)
     assert_same_rows(fixture_features(price_fixtures(fixtures, history), history), expected)
 
@@ -114,7 +136,9 @@ def test_a_fixture_has_the_features_that_it_would_have_as_the_next_match(spark,
 def test_no_feature_knows_its_own_match_or_a_later_one(spark, awkward_dir):
     usable = Inputs(spark, str(awkward_dir), ["HOT"]).usable()
     pivot = usable.orderBy("kickoff_ts", "match_id").collect()[40]
-    place, cut = F.struct("kickoff_ts", "match_id"), F.struct(F.lit(str(pivot.kickoff_ts)).cast("timestamp_ntz"), F.lit(pivot.match_id).cast("bigint"))
+    place, cut = F.struct("kickoff_ts", "match_id"), F.struct(
+        F.lit(str(pivot.kickoff_ts)).cast("timestamp_ntz"), F.lit(pivot.match_id).cast("bigint")
+    )
     rigged = with_result(usable.withColumn("away_goals", F.when(place >= cut, 9).otherwise(F.col("away_goals"))))
     honest, altered = (prematch_features(rows).select(*MATCH, "kickoff_ts", *FEATURES) for rows in (usable, rigged))
     assert_same_rows(altered.where(place <= cut), honest.where(place <= cut))
@@ -123,7 +147,9 @@ def test_no_feature_knows_its_own_match_or_a_later_one(spark, awkward_dir):
 
 def test_cross_validation_walks_forward(spark, features, elo):
     folds = validation.cross_validate(features).collect()
-    assert sorted(row.season for row in folds) == [s for s in sorted(set(elo["season"])) if (elo["season"] < s).sum() >= 100]
+    assert sorted(row.season for row in folds) == [
+        s for s in sorted(set(elo["season"])) if (elo["season"] < s).sum() >= 100
+    ]
     for fold in folds:
         tested = elo[elo["season"] == fold.season]
         assert (fold.train_matches, fold.test_matches) == ((elo["season"] < fold.season).sum(), len(tested))
@@ -132,7 +158,9 @@ def test_cross_validation_walks_forward(spark, features, elo):
 
 
 def test_tuning_rejects_a_model_too_stiff_to_learn(features):
-    tuned = validation.tune(features, {"logistic": [{"regParam": 1000.0}, {"regParam": 0.05}], "neural": [{"hidden": 3}]})
+    tuned = validation.tune(
+        features, {"logistic": [{"regParam": 1000.0}, {"regParam": 0.05}], "neural": [{"hidden": 3}]}
+    )
     assert validation.best_settings(tuned) == {"logistic": {"regParam": 0.05}, "neural": {"hidden": 3}}
     assert {row.folds for row in tuned.collect()} == {2}
 

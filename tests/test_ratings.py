@@ -108,8 +108,12 @@ def test_ratings_average_1500_without_self_play(spark):
 
 
 def test_a_rating_list_with_another_mean(spark):
-    listed = frame(spark, "imported_ratings", [("AAA", "T1", 1600.0), ("AAA", "T2", 1500.0), ("AAA", "T3", float("nan"))])
-    fixtures = frame(spark, "fixtures", [("AAA", 2, "T1", "New", None), ("AAA", 1, "T3", None, None), ("BBB", 3, "T1", "T1", None)])
+    listed = frame(
+        spark, "imported_ratings", [("AAA", "T1", 1600.0), ("AAA", "T2", 1500.0), ("AAA", "T3", float("nan"))]
+    )
+    fixtures = frame(
+        spark, "fixtures", [("AAA", 2, "T1", "New", None), ("AAA", 1, "T3", None, None), ("BBB", 3, "T1", "T1", None)]
+    )
     means = rating_lists.league_mean_rating(listed, fixtures).collect()
     assert sorted(map(tuple, means)) == [("AAA", 2, 1550.0), ("BBB", 0, 1500.0)]
     assert sorted(row.regressed_rating for row in rating_lists.season_regression(listed).collect()) == [1510, 1590]
@@ -118,7 +122,9 @@ def test_a_rating_list_with_another_mean(spark):
 
 
 def test_probabilities_that_do_not_sum_to_one_fail_the_job(spark):
-    broken = spark.range(1).selectExpr("'AAA' AS league", "id AS match_id", "0.5D AS p_home", "0.5D AS p_draw", "id + 0.5D AS p_away")
+    broken = spark.range(1).selectExpr(
+        "'AAA' AS league", "id AS match_id", "0.5D AS p_home", "0.5D AS p_draw", "id + 0.5D AS p_away"
+    )
     with pytest.raises(Exception, match="AAA match 0 do not sum to 1"):
         pricing.require_unit_total(broken).collect()
 
@@ -146,7 +152,9 @@ def test_fitted_home_advantage_balances_the_results_or_stops_at_a_limit(spark):
 def test_schedule_adjusted_ratings_solve_their_equations(spark, limit_groups, limit):
     rows = shuffled_divisions(self_play=0) + [result(1000 + n, "2019-2020", "X", "Y", "H", "DUEL") for n in range(3000)]
     busy = [pair for pair in permutations("ABCDE", 2) for _ in range(12 if "A" in pair else 3)]
-    rows += [result(n, "2019-2020", home, away, "H" if home < away else "D", "BUSY") for n, (home, away) in enumerate(busy)]
+    rows += [
+        result(n, "2019-2020", home, away, "H" if home < away else "D", "BUSY") for n, (home, away) in enumerate(busy)
+    ]
     limit_groups(limit)
     solved = schedule_adjusted_ratings(frame(spark, RESULTS, rows)).collect()
     rating = {(row.league, row.season, row.team): row.rating for row in solved}
@@ -171,4 +179,9 @@ def test_pools_follow_chains_of_any_length(spark, limit_groups, limit):
     limit_groups(limit)
     found = rating_pools(frame(spark, RESULTS, rows + [result(1, "2020-2021", "Hub", "C000", "D", "BBB")])).collect()
     pools = Counter((row.league, row.pool_name, row.pool_teams, row.pool_matches) for row in found)
-    assert pools == {("AAA", "C000", 150, 149): 150, ("AAA", "Hub", 21, 21): 21, ("AAA", "Solo", 1, 1): 1, ("BBB", "C000", 2, 1): 2}
+    assert pools == {
+        ("AAA", "C000", 150, 149): 150,
+        ("AAA", "Hub", 21, 21): 21,
+        ("AAA", "Solo", 1, 1): 1,
+        ("BBB", "C000", 2, 1): 2,
+    }

@@ -22,7 +22,9 @@ def rows(spark, limit_groups):
         for key, size in sizes.items()
         for step in rng.sample(range(1000), size)
     ]
-    return frame(spark, {"key": "string", "step": "int", "amount": "bigint", "part": "string", "level": "double"}, records)
+    return frame(
+        spark, {"key": "string", "step": "int", "amount": "bigint", "part": "string", "level": "double"}, records
+    )
 
 
 def test_only_groups_above_the_limit_are_set_apart(rows):
@@ -41,7 +43,11 @@ def test_a_hot_group_is_cut_into_even_slices(rows):
 def test_running_totals_equal_a_plain_window(rows, include_current, within):
     amount, order = F.col("amount"), [F.desc("step")]
     found = ordered(rows, ["key"], order).running({"total": amount}, {"peak": amount}, include_current, within).rows()
-    window = Window.partitionBy("key", *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, include_current - 1)
+    window = (
+        Window.partitionBy("key", *within)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, include_current - 1)
+    )
     plain = {"total": F.zeroifnull(F.sum(amount).over(window)), "peak": F.max(amount).over(window)}
     assert_same_rows(found, rows.withColumns(plain))
 

@@ -17,7 +17,10 @@ def test_a_delivery_applied_twice_or_after_a_stop_gives_the_same_store(spark, aw
     with stop_at_commit("incidents"):
         ingest.upsert_match_files(spark, str(awkward_dir), str(tmp_path))
     for _ in range(2):
-        assert_same_rows(ingest.upsert_match_files(spark, str(awkward_dir), str(tmp_path)), run_sql("upsert_match_files", awkward_dir))
+        assert_same_rows(
+            ingest.upsert_match_files(spark, str(awkward_dir), str(tmp_path)),
+            run_sql("upsert_match_files", awkward_dir),
+        )
     reasons = {row.reject_reason for row in spark.read.parquet(str(tmp_path / "quarantine/lines")).collect()}
     assert {"missing_match_id", "unclosed_quote"} <= reasons
 
@@ -42,7 +45,9 @@ def test_rerating_removes_an_annulled_league_and_then_has_nothing_to_do(spark, t
     annulment = match_file("AAA/a.csv", csv_text(incident(match_minute=0)))
     tables = str(add_rows(tmp_path, incidents=[incident(), incident(league="BBB")], match_files=[annulment]))
     first = ingest.rerate_after_corrections(spark, tables, str(tmp_path / "out")).collect()
-    assert {(row.league, row.new_rating is None, row.moved) for row in first} == {("AAA", True, True), ("BBB", False, False)}
+    assert {
+        (row.league, row.new_rating is None, row.moved) for row in first
+    } == {("AAA", True, True), ("BBB", False, False)}
     second = ingest.rerate_after_corrections(spark, tables, str(tmp_path / "out")).collect()
     assert {(row.league, row.moved) for row in second} == {("BBB", False)}
 
@@ -63,7 +68,9 @@ def test_the_whole_chain_can_be_run_again_in_the_same_folder(spark, awkward_dir,
     assert_same_rows(priced, run_sql("files_to_odds", awkward_dir))
     binned = spark.read.parquet(str(tmp_path / "rating_histogram")).groupBy().sum("n").first()[0]
     assert binned == 2 * priced.count() == 2 * spark.read.parquet(str(tmp_path / "matches")).count()
-    assert spark.read.parquet(str(tmp_path / "probability_summary")).count() == 4 * priced.select("league").distinct().count()
+    assert spark.read.parquet(
+        str(tmp_path / "probability_summary")
+    ).count() == 4 * priced.select("league").distinct().count()
 
 
 def test_the_league_report_writes_all_its_tables(spark, awkward_dir, tmp_path):
@@ -96,11 +103,14 @@ def test_every_quote_is_either_valid_or_quarantined(spark, awkward_dir, tmp_path
     betting.find_safe_bets(spark, str(awkward_dir), output_dir=str(tmp_path))
     quarantined = {row.quote_id for row in spark.read.parquet(str(tmp_path / "quarantine/quotes")).collect()}
     valid = set(run_sql("valid_quotes", awkward_dir)["quote_id"].to_pylist())
-    assert quarantined == {row.quote_id for row in Inputs(spark, str(awkward_dir)).table("odds_quotes").collect()} - valid
+    assert quarantined == {
+        row.quote_id for row in Inputs(spark, str(awkward_dir)).table("odds_quotes").collect()
+    } - valid
 
 
 @pytest.mark.parametrize(
-    "job, report", [(markets.backtest_roi, "backtest_roi.csv"), (betting.betting_performance_report, "betting_performance.csv")]
+    "job, report",
+    [(markets.backtest_roi, "backtest_roi.csv"), (betting.betting_performance_report, "betting_performance.csv")],
 )
 def test_csv_reports_hold_the_result(spark, awkward_dir, tmp_path, job, report):
     result = job(spark, str(awkward_dir), output_dir=str(tmp_path))

@@ -68,13 +68,17 @@ def test_each_landed_file_is_ingested_exactly_once(spark, tmp_path, configure):
     land(later)
     assert land({}) == [("AAA/a b.csv", "AAA"), ("BBB/copy.csv", "BBB")]
     assert (tmp_path / "job/checkpoint/commits/3").exists()
-    assert [row.file_path for row in spark.read.parquet(str(tmp_path / "job/quarantine/lines")).collect()] == ["AAA/bad.csv"]
+    assert [
+        row.file_path for row in spark.read.parquet(str(tmp_path / "job/quarantine/lines")).collect()
+    ] == ["AAA/bad.csv"]
 
 
 def test_a_late_row_joins_two_sessions_at_exactly_twenty_minutes(spark, tmp_path):
     def arrive(*minutes):
         add_rows(tmp_path, incidents=[incident(event_time=feed_time(KICKOFF + timedelta(minutes=m))) for m in minutes])
-        return sorted(row.n_rows for row in live.stream_feed_sessions(spark, str(tmp_path), str(tmp_path / "job")).collect())
+        return sorted(
+            row.n_rows for row in live.stream_feed_sessions(spark, str(tmp_path), str(tmp_path / "job")).collect()
+        )
 
     assert arrive(0, 40, 40) == [1, 2]
     assert arrive(20) == [4]
@@ -94,7 +98,10 @@ def test_the_best_price_falls_but_not_because_of_a_late_old_quote(spark, tmp_pat
 def test_a_voided_bet_takes_its_exposure_row_away(spark, tmp_path):
     def arrive(update):
         add_rows(tmp_path, bet_updates=[update])
-        return [(row.outcome, row.payout) for row in live.stream_bet_exposure(spark, str(tmp_path), str(tmp_path / "job")).collect()]
+        return [
+            (row.outcome, row.payout)
+            for row in live.stream_bet_exposure(spark, str(tmp_path), str(tmp_path / "job")).collect()
+        ]
 
     add_rows(tmp_path, fixtures=[("AAA", 101, None, None, None)])
     assert arrive(bet_update(1, 7, "accepted", 0)) == [("H", 25)]

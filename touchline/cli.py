@@ -12,7 +12,19 @@ from typing import Any, get_type_hints
 from pyspark.sql import DataFrame
 
 from touchline.functions.elo import EloParams
-from touchline.plans import analysis, betting, folders, forecasts, ingest, live, markets, matches, modelling, ratings, stages
+from touchline.plans import (
+    analysis,
+    betting,
+    folders,
+    forecasts,
+    ingest,
+    live,
+    markets,
+    matches,
+    modelling,
+    ratings,
+    stages,
+)
 from touchline.session import get_session
 
 _OPTION_KINDS: dict[Any, dict[str, Any]] = {
@@ -49,7 +61,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in {**_jobs_in([folders], "data_dir"), **table_jobs()}.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         command.set_defaults(job=job)
         command.add_argument("--save-to", help="write the result to this new Parquet folder instead of showing it")
         _add_parameters(command, job)
@@ -77,7 +91,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, save_to = arguments.pop("job"), arguments.pop("save_to")
     if "params" in inspect.signature(job).parameters:
-        arguments["params"] = EloParams(**{constant.name: arguments.pop(constant.name) for constant in fields(EloParams)})
+        arguments["params"] = EloParams(
+            **{constant.name: arguments.pop(constant.name) for constant in fields(EloParams)}
+        )
     result = job(get_session(), **arguments)
     if not isinstance(result, DataFrame):
         for league, path in result.items():

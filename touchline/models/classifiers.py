@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -42,6 +42,7 @@ SEED = 7
 # Trees cannot subtract, so the one difference that matters most is handed to them.
 _INPUTS = {**{name: name for name in FEATURES}, "elo_gap": "home_elo - away_elo"}
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 20_000, 1_000_000
+_CONSTANT_DEVIATION = 1e-9
 
 
 @dataclass(frozen=True)
@@ -55,29 +56,18 @@ class TrainingSet:
 
     @classmethod
     def of(cls, features: DataFrame) -> TrainingSet | None:
-        """Standardise each input, a missing value becoming the mean. None if a result never occurs."""
-        moments = (F.struct(F.avg(F.expr(value)), F.stddev_pop(F.expr(value))) for value in _INPUTS.values())
+        """Prepare rows of the feature table for fitting. None if one of the results never occurs."""
         shares = F.array(*(share(F.col("result") == outcome) for outcome in OUTCOMES))
+        moments = (F.struct(F.avg(value), F.stddev_pop(value)) for value in map(F.expr, _INPUTS.values()))
         matches, base_rates, *spreads = features.agg(F.count("*"), shares, *moments).first()
         if not all(base_rates):
             return None
-
-        # Nine digits hide the order of summation, so equal data give equal models.
-        scaled = ", ".join(
-            f"coalesce(({value} - ({mean or 0:.8e})) / {spread if spread and spread > 1e-9 else 1:.8e}, 0) AS scaled_{name}"
-            for (name, value), (mean, spread) in zip(_INPUTS.items(), spreads)
-        )
-        preparation = PipelineModel(
-            [
-                SQLTransformer(statement=f"SELECT *, {scaled} FROM __THIS__"),
-                VectorAssembler(inputCols=[f"scaled_{name}" for name in _INPUTS], outputCol="features"),
-            ]
-        )
-        cores = features.sparkSession.sparkContext.defaultParallelism
-        partitions = max(min(math.ceil(matches / _MIN_PARTITION_ROWS), cores), math.ceil(matches / _MAX_PARTITION_ROWS))
-        arranged = features.repartition(partitions, *MATCH_ID).sortWithinPartitions(*MATCH_ID)
+        preparation = _standardiser(spreads)
+        # A fixed arrangement makes the forest's and the trees' random draws repeatable.
+        arranged = features.repartition(_partitions(features, matches), *MATCH_ID).sortWithinPartitions(*MATCH_ID)
         label = pick(F.col("result"), (0.0, 1.0, 2.0)).alias("label")
-        return cls(preparation, materialize(preparation.transform(arranged).select(label, "features")), matches, base_rates)
+        vectors = materialize(preparation.transform(arranged).select(label, "features"))
+        return cls(preparation, vectors, matches, base_rates)
 
     def fit(self, kind: str, settings: Settings | None = None) -> PipelineModel:
         """Fit one kind of classifier; ``settings`` override its defaults."""
@@ -111,6 +101,32 @@ class TrainingSet:
         return PipelineModel(map_concurrently(self.vectors.sparkSession, fit, questions))
 
 
+def _standardiser(spreads: Sequence[tuple[float | None, float | None]]) -> PipelineModel:
+    """Centre and scale each input by its mean and deviation; a missing value becomes the mean.
+
+    MLlib's imputer refuses a column without values, which a short history produces.
+    """
+    columns = []
+    for (name, value), (mean, deviation) in zip(_INPUTS.items(), spreads):
+        centre = mean or 0.0
+        scale = deviation if deviation and deviation > _CONSTANT_DEVIATION else 1.0
+        # Nine digits hide the order of summation, so equal data give equal models.
+        columns.append(f"coalesce(({value} - ({centre:.8e})) / {scale:.8e}, 0) AS scaled_{name}")
+    return PipelineModel(
+        [
+            SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__"),
+            VectorAssembler(inputCols=[f"scaled_{name}" for name in _INPUTS], outputCol="features"),
+        ]
+    )
+
+
+def _partitions(features: DataFrame, matches: int) -> int:
+    """Enough partitions to use all cores, but none so small that scheduling outweighs an iteration."""
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(math.ceil(matches / _MIN_PARTITION_ROWS), cores)
+    return max(worthwhile, math.ceil(matches / _MAX_PARTITION_ROWS))
+
+
 def _outputs(name: str) -> dict[str, str]:
     return {"probabilityCol": f"{name}_vector", "rawPredictionCol": f"{name}_raw", "predictionCol": f"{name}_class"}
 

@@ -35,9 +35,10 @@ class OutcomeModels:
         scored = self.preparation.transform(features)
         for classifier in self.classifiers.values():
             scored = classifier.transform(scored)
-        scored = scored.select(*features.columns, *(predicted_probabilities(kind).alias(kind) for kind in self.classifiers))
-        blended = (sum(weight * F.col(kind)[n] for kind, weight in self.weights.items()) for n in range(len(PROBABILITIES)))
-        return scored.withColumn(ENSEMBLE, F.array(*(F.least(p, F.lit(1.0)) for p in blended)))
+        forecasts = (predicted_probabilities(kind).alias(kind) for kind in self.classifiers)
+        weighted = ([weight * p for p in unpack(kind)] for kind, weight in self.weights.items())
+        blended = (F.least(sum(parts), F.lit(1.0)) for parts in zip(*weighted))
+        return scored.select(*features.columns, *forecasts).withColumn(ENSEMBLE, F.array(*blended))
 
     def predict(self, features: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
         """One row per input row and ``model_kind``, with ``weight``, probabilities and ``predicted``.
@@ -117,17 +118,23 @@ def fit_ensemble(
     """Fit all four kinds on the matches before ``holdout_start`` and weigh them by stacking."""
     training, _ = split_holdout(features, holdout_start)
     models, weights = run_concurrently(
-        features.sparkSession, lambda: fit_models(training, KINDS, settings), lambda: _stacking_weights(training, settings)
+        features.sparkSession,
+        lambda: fit_models(training, KINDS, settings),
+        lambda: _stacking_weights(training, settings),
     )
-    return models and replace(models, weights=weights or models.weights, holdout_start=holdout_start)
+    return None if models is None else replace(models, weights=weights, holdout_start=holdout_start)
 
 
-def _stacking_weights(training: DataFrame, settings: Mapping[str, Settings] | None) -> dict[str, float] | None:
+def _stacking_weights(training: DataFrame, settings: Mapping[str, Settings] | None) -> dict[str, float]:
     """The blend that best predicts the last training season from models that have not seen it.
 
-    One season is a small sample, so the result is pulled halfway toward equal weights.
+    One season is a small sample, so the result is pulled halfway toward equal weights. With too
+    little history for such a trial, the weights are equal.
     """
+    equal = 1 / len(KINDS)
     is_last = F.col("season") == training.agg(F.max("season")).first()[0]
     trial = fit_models(training.where(~is_last), KINDS, settings)
-    blend = trial and fit_blend(trial.score(training.where(is_last)), [unpack(kind) for kind in KINDS])
-    return blend and {kind: (weight + trial.weights[kind]) / 2 for kind, weight in zip(KINDS, blend.weights)}
+    if trial is None:
+        return dict.fromkeys(KINDS, equal)
+    blend = fit_blend(trial.score(training.where(is_last)), [unpack(kind) for kind in KINDS])
+    return {kind: (weight + equal) / 2 for kind, weight in zip(KINDS, blend.weights)}

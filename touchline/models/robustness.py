@@ -45,7 +45,10 @@ def _with_degradation(scores: DataFrame, case: str) -> DataFrame:
         return F.max(F.when(F.col(case) == _UNTOUCHED, F.col(name))).over(Window.partitionBy("model_kind"))
 
     return scores.withColumns(
-        {"brier_increase": F.col("brier") - untouched("brier"), "accuracy_drop": untouched("accuracy") - F.col("accuracy")}
+        {
+            "brier_increase": F.col("brier") - untouched("brier"),
+            "accuracy_drop": untouched("accuracy") - F.col("accuracy"),
+        }
     )
 
 
@@ -70,7 +73,11 @@ def permutation_importance(models: OutcomeModels, holdout: DataFrame) -> DataFra
     scores = _with_degradation(score_predictions(models.predict(cases), ["model_kind", "feature_name"]), "feature_name")
     reliance = Window.partitionBy("model_kind").orderBy(comparable(F.col("brier_increase")).desc(), "feature_name")
     return scores.where(F.col("feature_name") != _UNTOUCHED).select(
-        *("model_kind", "feature_name", "matches", "brier_increase", "accuracy_drop"),
+        "model_kind",
+        "feature_name",
+        "matches",
+        "brier_increase",
+        "accuracy_drop",
         F.row_number().over(reliance).alias("importance_rank"),
     )
 

@@ -5,15 +5,30 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.incidents import CALLED_OFF, GOAL_STEMS, SIDES, counter_name, is_counted, is_in_play, is_incident
+from touchline.functions.incidents import (
+    CALLED_OFF,
+    GOAL_STEMS,
+    SIDES,
+    counter_name,
+    is_counted,
+    is_in_play,
+    is_incident,
+)
 from touchline.functions.outcomes import match_result
 from touchline.functions.time import parse_event_time, season_label
-from touchline.operators.matches import MATCH_ID, MATCH_KEY, TEAMS, match_events
+from touchline.operators.matches import LEAGUE_TEAM, MATCH_ID, MATCH_KEY, TEAMS, match_events
 from touchline.operators.skew import join_splittable, sorted_aggregate
 from touchline.session import materialize
-from touchline.sources.match_files import FEED_COLUMNS, INCIDENT_COLUMNS, is_match_file, league_of, parse_lines, with_header
+from touchline.sources.match_files import (
+    FEED_COLUMNS,
+    INCIDENT_COLUMNS,
+    is_match_file,
+    league_of,
+    parse_lines,
+    with_header,
+)
 
-_BLOCK = 32
+_NUMBERS_PER_BLOCK = 32
 
 
 def _copies_if(condition: Column) -> Column:
@@ -52,7 +67,11 @@ def audit_match_files(files: DataFrame) -> DataFrame:
         .select(
             "file_path",
             verdict.alias("verdict"),
-            *("accepted_rows", "rejected_rows", "missing_columns", "unknown_columns", "reordered"),
+            "accepted_rows",
+            "rejected_rows",
+            "missing_columns",
+            "unknown_columns",
+            "reordered",
             F.nullif("original", "file_path").alias("copy_of"),
         )
     )
@@ -66,37 +85,37 @@ def audit_incident_feed(incidents: DataFrame) -> DataFrame:
     The log is first reduced to one bit per incident number. Only where a block of numbers has more
     rows than bits can a row repeat or a number be reused, so only those rows are compared.
     """
-    number = F.col("incident_number").cast("bigint")
-    log = incidents.where(F.col("match_id").isNotNull()).withColumn("block", F.coalesce(F.floor(number / _BLOCK), F.lit(-1)))
-    counts = {
-        "n_rows": F.count("*"),
-        "in_play_rows": F.count_if(is_in_play()),
-        "bad_time_rows": F.count_if(parse_event_time(F.col("event_time")).isNull()),
-        "call_offs": F.count_if(F.col("incident") == CALLED_OFF),
-    }
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("incident_number", _BLOCK))
-    pieces = materialize(
-        log.groupBy(*MATCH_ID, "block", *TEAMS).agg(
-            *(value.alias(name) for name, value in counts.items()), F.max(number).alias("top"), F.bit_or(bit).alias("bits")
-        )
-    )
-    totals = [*(F.sum(name).alias(name) for name in counts), F.max("top").alias("top")]
-    blocks = pieces.groupBy(*MATCH_ID, "block").agg(*totals, F.zeroifnull(F.bit_count(F.bit_or("bits"))).alias("numbers"))
-    carried = F.sum(F.when(F.col("block") >= 0, F.col("numbers")).otherwise(0))
-    crowded = blocks.where(F.col("n_rows") > F.col("numbers")).select(*MATCH_ID, "block")
+    block = F.coalesce(F.floor(F.col("incident_number") / _NUMBERS_PER_BLOCK), F.lit(-1))
+    log = incidents.where(F.col("match_id").isNotNull()).withColumn("block", block)
+    pieces = materialize(_tally_blocks(log))
+
+    totals = [F.sum(name).alias(name) for name in ("n_rows", "in_play_rows", "bad_time_rows")]
+    totals += [F.max(name).alias(name) for name in ("called_off", "top_number")]
+    distinct_numbers = F.zeroifnull(F.bit_count(F.bit_or("number_bits"))).alias("numbers")
+    blocks = pieces.groupBy(*MATCH_ID, "block").agg(*totals, distinct_numbers)
+
+    expected = F.greatest(F.max("top_number") + 1, F.lit(0))
+    present = F.sum(F.when(F.col("block") >= 0, F.col("numbers")).otherwise(0))
+    matches = blocks.groupBy(*MATCH_ID).agg(*totals, (expected - present).alias("missing_numbers"))
     pairs = pieces.groupBy(*MATCH_ID).agg(F.count_distinct(*TEAMS).alias("team_pairs"))
-    return (
-        blocks.groupBy(*MATCH_ID)
-        .agg(*totals, carried.alias("numbers"))
-        .join(pairs, list(MATCH_ID))
-        .join(_repeats(join_splittable(log, crowded, [*MATCH_ID, "block"], "semi")), list(MATCH_ID), "left")
-        .fillna(0, ["repeated_rows", "reused_numbers"])
-        .select(
-            *(*MATCH_ID, "n_rows", "in_play_rows", "repeated_rows", "bad_time_rows"),
-            (F.greatest(F.col("top") + 1, F.lit(0)) - F.col("numbers")).alias("missing_numbers"),
-            *("reused_numbers", "team_pairs"),
-            (F.col("call_offs") > 0).alias("called_off"),
-        )
+    crowded = blocks.where(F.col("n_rows") > F.col("numbers")).select(*MATCH_ID, "block")
+    repeats = _repeats(join_splittable(log, crowded, crowded.columns, "semi"))
+
+    counts = ["n_rows", "in_play_rows", "repeated_rows", "bad_time_rows", "missing_numbers", "reused_numbers"]
+    audited = matches.join(pairs, list(MATCH_ID)).join(repeats, list(MATCH_ID), "left")
+    return audited.fillna(0, counts).select(*MATCH_ID, *counts, "team_pairs", "called_off")
+
+
+def _tally_blocks(log: DataFrame) -> DataFrame:
+    """Per match, pair of teams and block of incident numbers: counts, and which numbers occur."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("incident_number", _NUMBERS_PER_BLOCK))
+    return log.groupBy(*MATCH_ID, "block", *TEAMS).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(is_in_play()).alias("in_play_rows"),
+        F.count_if(parse_event_time(F.col("event_time")).isNull()).alias("bad_time_rows"),
+        F.bool_or(F.col("incident").eqNullSafe(CALLED_OFF)).alias("called_off"),
+        F.max("incident_number").cast("bigint").alias("top_number"),
+        F.bit_or(bit).alias("number_bits"),
     )
 
 
@@ -145,3 +164,17 @@ def repeated_row_impact(incidents: DataFrame) -> DataFrame:
         .agg(F.sum(F.when(F.col("season").isNotNull(), F.col("count") - 1)).alias("surplus"), *scores)
         .where(F.col("surplus") > 0)
     )
+
+
+def team_name_variants(matches: DataFrame) -> DataFrame:
+    """The teams spelt in several ways that differ only in case, spacing or Unicode form.
+
+    A name is a team's identity, so each spelling collects a rating and a form of its own.
+    ``usual_name`` is the spelling with the most ``appearances``.
+    """
+    sides = matches.select("league", F.explode(F.array(*TEAMS)).alias("team"))
+    loosely = F.collate(F.trim(F.regexp_replace("team", r"\s+", " ")), "UNICODE_CI")
+    names = materialize(sides.groupBy(*LEAGUE_TEAM).agg(F.count("*").alias("appearances"))).withColumn("name", loosely)
+    usual = F.min_by("team", F.struct(-F.col("appearances"), "team"))
+    clubs = names.groupBy("league", "name").agg(usual.alias("usual_name"), F.count("*").alias("spellings"))
+    return names.join(clubs.where(F.col("spellings") > 1), ["league", "name"]).drop("name")

@@ -1,32 +1,31 @@
-"""Backtests of the safe-bet rules, at a stake of 1 per bet."""
+"""Backtests of the safe-bet rules. Unless said otherwise, each bet has a stake of 1."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from itertools import groupby, islice, product
-from operator import itemgetter
+from collections.abc import Sequence
+from itertools import product
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.betting import BET_RULES, SAFE_BET_THRESHOLD, check_bet_rules, leaning_rule, odds_gap, unit_profit
+from touchline.functions.betting import (
+    BET_RULES,
+    SAFE_BET_THRESHOLD,
+    check_bet_rules,
+    leaning_rule,
+    odds_gap,
+    unit_profit,
+)
 from touchline.functions.numeric import ratio
-from touchline.functions.outcomes import pick
-from touchline.operators.batches import keyed_rows
+from touchline.functions.outcomes import OUTCOMES, pick
 from touchline.operators.bets import BET, best_bets, compare_odds, safe_bets
-from touchline.operators.matches import KICKOFF_ORDER
+from touchline.operators.matches import KICKOFF_ORDER, LEAGUE_SEASON
 from touchline.operators.odds import SELECTION, closing_prices
 from touchline.operators.ordered import OrderedGroups, ordered
-from touchline.session import materialize
 
 MONEY_DECIMALS = 6
-MIN_BOOTSTRAP_MATCHES = 30
 RULE_LEAGUE = ("bet_rule", "league")
 RULE_SEASON = (*RULE_LEAGUE, "season")
-_DRAWS_PER_BLOCK = 1 << 17
 
 
 def placed_bets(safe: DataFrame) -> DataFrame:
@@ -34,7 +33,10 @@ def placed_bets(safe: DataFrame) -> DataFrame:
     won = F.col("outcome") == F.col("result")
     return best_bets(safe, "season", "kickoff_ts", "result").select(
         *BET,
-        *("season", "kickoff_ts", "bookmaker", "book_odds"),
+        "season",
+        "kickoff_ts",
+        "bookmaker",
+        "book_odds",
         won.alias("won"),
         unit_profit(won, F.col("book_odds")).alias("profit"),
     )
@@ -47,7 +49,12 @@ def _in_betting_order(bets: DataFrame, keys: Sequence[str]) -> OrderedGroups:
 def _returns() -> list[Column]:
     """Aggregates: bets, winners, profit and return on investment. Rows without a profit are no bets."""
     bets, profit = F.count("profit"), F.round(F.coalesce(F.sum("profit"), F.lit(0.0)), MONEY_DECIMALS)
-    return [bets.alias("bets"), F.count_if("won").alias("won"), profit.alias("profit"), ratio(profit, bets).alias("roi")]
+    return [
+        bets.alias("bets"),
+        F.count_if("won").alias("won"),
+        profit.alias("profit"),
+        ratio(profit, bets).alias("roi"),
+    ]
 
 
 def backtest_bets(bets: DataFrame) -> DataFrame:
@@ -61,7 +68,9 @@ def backtest_roi(bets: DataFrame) -> DataFrame:
     history = _in_betting_order(bets.drop("bookmaker", "book_odds"), RULE_SEASON)
     balances = history.running({"balance": F.col("profit")}).running(maxima={"peak": F.col("balance")}).rows()
     drawdown = F.greatest("peak", F.lit(0.0)) - F.col("balance")
-    return balances.groupBy(*RULE_SEASON).agg(*_returns(), F.round(F.max(drawdown), MONEY_DECIMALS).alias("max_drawdown"))
+    return balances.groupBy(*RULE_SEASON).agg(
+        *_returns(), F.round(F.max(drawdown), MONEY_DECIMALS).alias("max_drawdown")
+    )
 
 
 def backtest_forecasts(priced: DataFrame, quotes: DataFrame, threshold: float = SAFE_BET_THRESHOLD) -> DataFrame:
@@ -96,59 +105,26 @@ def bet_threshold_sweep(compared: DataFrame, threshold_pcts: Sequence[int] = ran
     return settled.groupBy("league", "bet_rule", "threshold_pct").agg(*_returns())
 
 
-def bootstrap_roi(bets: DataFrame, replicates: int = 1000, confidence: float = 0.95, seed: int = 0) -> DataFrame:
-    """Per rule and league, the ROI with an interval from resampling whole matches.
+def bankroll_backtest(safe: DataFrame, kelly_share: float = 0.25, max_stake: float = 0.05) -> DataFrame:
+    """Per league and season, a bankroll that backs each value bet with a share of its Kelly stake.
 
-    This is the Poisson bootstrap: each match enters each replicate a Poisson(1) number of times.
-    Matches are then independent of each other, so every task sums its own share and only totals
-    per replicate are shuffled. Draws are hashes of the match, so retries and reruns repeat them.
+    Stakes are fractions of the bankroll before the match, at most ``max_stake`` each. Growth then
+    multiplies, so its logarithm is a running sum. ``max_drawdown`` is the share lost from a peak.
     """
-    matches = bets.groupBy(*RULE_LEAGUE, "match_id").agg(F.count("*").alias("bets"), F.sum("profit").alias("profit"))
-    matches = materialize(matches)
-    totals = matches.groupBy(*RULE_LEAGUE).agg(
-        F.sum("bets").alias("bets"),
-        F.count("*").alias("matches"),
-        (F.round(F.sum("profit"), MONEY_DECIMALS) / F.sum("bets")).alias("roi"),
-    )
-    # Ranges keep a small league in one task, which then emits its totals once, and split a large one.
-    shares = (
-        matches.repartitionByRange(*RULE_LEAGUE, "match_id")
-        .sortWithinPartitions(*RULE_LEAGUE)
-        .select(*RULE_LEAGUE, F.xxhash64("league", "match_id", F.lit(seed)).alias("ticket"), "bets", "profit")
-        .mapInArrow(
-            lambda batches: _resample(batches, replicates),
-            "bet_rule string, league string, replicate long, bets double, profit double",
-        )
+    if not (kelly_share > 0 and 0 < max_stake < 1 / len(OUTCOMES)):
+        raise ValueError("Stakes must be positive and leave something even if all three outcomes are backed")
+    bets = best_bets(safe.where(F.col("bet_rule") == "value"), "season", "kickoff_ts", "result", "edge")
+    stake = F.least(kelly_share * F.col("edge") / (F.col("book_odds") - 1), F.lit(max_stake))
+    gain = stake * unit_profit(F.col("outcome") == F.col("result"), F.col("book_odds"))
+    matches = bets.groupBy(*LEAGUE_SEASON, *KICKOFF_ORDER).agg(
+        F.count("*").alias("bets"), F.sum(stake).alias("staked"), F.log1p(F.sum(gain)).alias("growth")
     )
-    tail = (1 - confidence) / 2
-    intervals = (
-        shares.groupBy(*RULE_LEAGUE, "replicate")
-        .agg(ratio(F.sum("profit"), F.sum("bets")).alias("roi"))
-        .groupBy(*RULE_LEAGUE)
-        .agg(F.percentile("roi", [tail, 1 - tail]).alias("interval"))
-    )
-    interval = F.when(F.col("matches") >= MIN_BOOTSTRAP_MATCHES, F.col("interval"))
-    return totals.join(intervals, list(RULE_LEAGUE)).select(
-        *totals.columns, interval[0].alias("roi_low"), interval[1].alias("roi_high")
+    history = ordered(matches, LEAGUE_SEASON, KICKOFF_ORDER)
+    levels = history.running({"level": F.col("growth")}).running(maxima={"peak": F.col("level")}).rows()
+    deepest_fall = F.max(F.greatest("peak", F.lit(0.0)) - F.col("level"))
+    return levels.groupBy(*LEAGUE_SEASON).agg(
+        F.sum("bets").alias("bets"),
+        (F.sum("staked") / F.sum("bets")).alias("mean_stake"),
+        F.sum("growth").alias("log_growth"),
+        (1 - F.exp(-deepest_fall)).alias("max_drawdown"),
     )
-
-
-def _resample(batches: Iterator[pa.RecordBatch], replicates: int) -> Iterator[pa.RecordBatch]:
-    block_size = max(1, _DRAWS_PER_BLOCK // replicates)
-    for key, rows in groupby(keyed_rows(batches, RULE_LEAGUE, ("ticket", "bets", "profit")), itemgetter(0)):
-        totals = np.zeros((2, replicates))
-        while block := list(islice(rows, block_size)):
-            _, tickets, bets, profits = zip(*block)
-            totals += np.array([bets, profits]) @ _poisson_draws(np.array(tickets, dtype=np.int64), replicates)
-        labels = [pa.repeat(value, replicates) for value in key]
-        yield pa.record_batch([*labels, np.arange(replicates), *totals], names=[*RULE_LEAGUE, "replicate", "bets", "profit"])
-
-
-def _poisson_draws(tickets: np.ndarray, replicates: int) -> np.ndarray:
-    """A Poisson(1) count per ticket and replicate, from the SplitMix64 stream that the ticket seeds."""
-    steps = np.arange(1, replicates + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    bits = tickets.view(np.uint64)[:, None] + steps
-    bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
-    return np.searchsorted((cumulative * 2.0**64).astype(np.uint64), bits).astype(float)

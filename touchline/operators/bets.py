@@ -6,7 +6,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.betting import BET_RULES, SAFE_BET_THRESHOLD, best_offer, check_bet_rules, leaning_rule, odds_gap
+from touchline.functions.betting import (
+    BET_RULES,
+    SAFE_BET_THRESHOLD,
+    best_offer,
+    check_bet_rules,
+    leaning_rule,
+    odds_gap,
+)
 from touchline.functions.elo import fair_odds
 from touchline.functions.outcomes import pick, probability_columns
 from touchline.operators.odds import PRICE_LINE, SELECTION, closing_prices
@@ -30,7 +37,9 @@ def compare_odds(offers: DataFrame) -> DataFrame:
     )
 
 
-def safe_bets(compared: DataFrame, threshold: float = SAFE_BET_THRESHOLD, rules: Sequence[str] = BET_RULES) -> DataFrame:
+def safe_bets(
+    compared: DataFrame, threshold: float = SAFE_BET_THRESHOLD, rules: Sequence[str] = BET_RULES
+) -> DataFrame:
     """The compared prices that differ from the model's by ``threshold`` or more, with their ``bet_rule``."""
     check_bet_rules(threshold, rules)
     odds = F.col("model_odds"), F.col("book_odds")
@@ -39,11 +48,16 @@ def safe_bets(compared: DataFrame, threshold: float = SAFE_BET_THRESHOLD, rules:
 
 
 def fixture_safe_bets(
-    priced_fixtures: DataFrame, quotes: DataFrame, threshold: float = SAFE_BET_THRESHOLD, rules: Sequence[str] = BET_RULES
+    priced_fixtures: DataFrame,
+    quotes: DataFrame,
+    threshold: float = SAFE_BET_THRESHOLD,
+    rules: Sequence[str] = BET_RULES,
 ) -> DataFrame:
     """The safe bets among each bookmaker's latest prices for the fixtures. Older prices never count."""
     safe = safe_bets(compare_odds(closing_prices(quotes, priced_fixtures, "scheduled_at")), threshold, rules)
-    return safe.select(*PRICE_LINE, "scheduled_at", "quote_id", "book_odds", "p_model", "model_odds", "edge", "bet_rule")
+    return safe.select(
+        *PRICE_LINE, "scheduled_at", "quote_id", "book_odds", "p_model", "model_odds", "edge", "bet_rule"
+    )
 
 
 def best_bets(safe: DataFrame, *carried: str) -> DataFrame:

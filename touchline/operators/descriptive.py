@@ -99,7 +99,14 @@ def season_headlines(trends: DataFrame, performance: DataFrame, split: DataFrame
         .join(venues, list(LEAGUE_SEASON))
         .select(
             *LEAGUE_SEASON,
-            *("matches", "home_win_rate", "goals_per_match", "teams", "leader", "leader_points"),
-            *("best_home_team", "best_away_team", "win_rate_spread"),
+            "matches",
+            "home_win_rate",
+            "goals_per_match",
+            "teams",
+            "leader",
+            "leader_points",
+            "best_home_team",
+            "best_away_team",
+            "win_rate_spread",
         )
     )

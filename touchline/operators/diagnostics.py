@@ -1,12 +1,14 @@
 """Checks on ratings and prices: distributions, sum-to-one and calibration."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.elo import DEFAULT_ELO, EloParams, outcome_probabilities
 from touchline.functions.numeric import comparable, share
-from touchline.functions.outcomes import PROBABILITIES, each_outcome, pick, probability_columns
-from touchline.operators.matches import LEAGUE_SEASON
-from touchline.operators.ordered import aggregate_with_quantiles
+from touchline.functions.outcomes import PROBABILITIES, brier, each_outcome, pick, probability_columns
+from touchline.operators.matches import KICKOFF_ORDER, LEAGUE_SEASON, RESULT_COLUMNS
+from touchline.operators.ordered import aggregate_with_quantiles, ordered
+from touchline.operators.ratings import elo_ratings
 from touchline.operators.skew import join_splittable
 from touchline.session import materialize
 
@@ -74,3 +76,29 @@ def price_calibration(priced: DataFrame, bins: int = 10) -> DataFrame:
         F.avg("p").alias("mean_probability"),
         share(F.col("outcome") == F.col("result")).alias("observed_rate"),
     )
+
+
+def replay_order_impact(usable: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
+    """Per league and season, what replaying by match id instead of by kick-off does to the ratings.
+
+    ``leaky_matches`` counts the matches that the id order rates after a match played later.
+    """
+    by_id = elo_ratings(usable.select(*RESULT_COLUMNS), params).withColumnsRenamed(
+        {"match_no": "id_no", "home_elo": "id_home_elo", "away_elo": "id_away_elo"}
+    )
+    both = elo_ratings(by_id, params, KICKOFF_ORDER)
+    replayed = ordered(both, ["league"], ["id_no"]).running(maxima={"latest_seen": F.col("kickoff_ts")}).rows()
+
+    def mean_brier(prefix: str) -> Column:
+        forecast = outcome_probabilities(F.col(f"{prefix}home_elo"), F.col(f"{prefix}away_elo"), params)
+        return F.avg(brier(forecast, F.col("result")))
+
+    home_shift, away_shift = (F.abs(F.col(f"id_{name}") - F.col(name)) for name in ("home_elo", "away_elo"))
+    return replayed.groupBy(*LEAGUE_SEASON).agg(
+        F.count("*").alias("matches"),
+        F.count_if(F.col("latest_seen") > F.col("kickoff_ts")).alias("leaky_matches"),
+        F.avg((home_shift + away_shift) / 2).alias("mean_rating_shift"),
+        F.max(F.greatest(home_shift, away_shift)).alias("max_rating_shift"),
+        mean_brier("id_").alias("id_order_brier"),
+        mean_brier("").alias("kickoff_order_brier"),
+    )

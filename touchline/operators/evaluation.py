@@ -131,7 +131,9 @@ def benchmark_against_market(predictions: DataFrame, priced: DataFrame, consensu
         rows.select(*MATCH_ID, *PROBABILITIES).withColumnsRenamed(prefixed(source))
         for source, rows in (("elo", priced), ("market", consensus))
     )
-    matches = join_splittable(predictions.withColumnsRenamed(prefixed("model")), elo.join(market, list(MATCH_ID)), MATCH_ID)
+    matches = join_splittable(
+        predictions.withColumnsRenamed(prefixed("model")), elo.join(market, list(MATCH_ID)), MATCH_ID
+    )
     scores = (
         F.avg(score(probability_columns(f"{source}_"), F.col("result"))).alias(f"{source}_{name}")
         for name, score in (("brier", brier), ("log_loss", log_loss))

@@ -93,7 +93,9 @@ def schedule_context(usable: DataFrame) -> DataFrame:
     season_so_far = {"season_played": is_match.cast("int"), "season_points": F.when(is_match, F.col("points"))}
     context = (
         ordered(events, LEAGUE_TEAM, ["moment", F.desc("change"), "match_id"])
-        .running({"matches_14d": F.col("change")}, {"previous": F.when(is_match, F.col("moment"))}, include_current=False)
+        .running(
+            {"matches_14d": F.col("change")}, {"previous": F.when(is_match, F.col("moment"))}, include_current=False
+        )
         .running(season_so_far, include_current=False, within=["season"])
         .rows()
     )

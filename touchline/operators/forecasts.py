@@ -13,7 +13,9 @@ from touchline.operators.skew import join_splittable, sorted_aggregate
 from touchline.session import materialize, small_table
 
 SUM_TOLERANCE = 1e-6
-_WEIGHTS_SCHEMA = "model_name string, train_matches bigint, model_brier double, fitted_weight double, blend_brier double"
+_WEIGHTS_SCHEMA = (
+    "model_name string, train_matches bigint, model_brier double, fitted_weight double, blend_brier double"
+)
 
 
 def _defect() -> Column:
@@ -48,7 +50,9 @@ def prematch_forecasts(forecasts: DataFrame, usable: DataFrame) -> DataFrame:
 
 def _weighted(predictions: DataFrame, weights: DataFrame) -> DataFrame:
     """The predictions of models with a finite positive weight, with that ``weight``."""
-    return join_splittable(predictions, weights.where((F.col("weight") > 0) & is_finite(F.col("weight"))), ["model_name"])
+    return join_splittable(
+        predictions, weights.where((F.col("weight") > 0) & is_finite(F.col("weight"))), ["model_name"]
+    )
 
 
 def ensemble_probabilities(predictions: DataFrame, weights: DataFrame) -> DataFrame:
@@ -87,5 +91,8 @@ def fit_ensemble_weights(predictions: DataFrame, weights: DataFrame, before_seas
     blend = fit_blend(complete, [[F.col(name) for name in targets] for targets in columns.values()])
     if blend is None:
         return small_table(spark, [], _WEIGHTS_SCHEMA)
-    rows = [(name, blend.matches, own, weight, blend.brier) for name, own, weight in zip(members, blend.member_briers, blend.weights)]
+    rows = [
+        (name, blend.matches, own, weight, blend.brier)
+        for name, own, weight in zip(members, blend.member_briers, blend.weights)
+    ]
     return small_table(spark, rows, _WEIGHTS_SCHEMA)

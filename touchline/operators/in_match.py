@@ -25,6 +25,10 @@ def _turn_within_second(stems: tuple[str, ...]) -> Column:
     return 2 * number + is_incident(stems, "away").cast("int")
 
 
+def _side_of(turn: Column) -> Column:
+    return F.get(F.lit(list(SIDES)), F.pmod(turn, 2).cast("int"))
+
+
 def goal_timing(incidents: DataFrame) -> DataFrame:
     """Goals per league, season and quarter of an hour; the last band includes added time."""
     band = F.least(F.ceil(F.col("match_minute") / BAND_MINUTES), F.lit(BANDS))
@@ -40,7 +44,11 @@ def goal_timing(incidents: DataFrame) -> DataFrame:
         match_events(incidents)
         .withColumns({"band": band, "scorer": scorer})
         .groupBy("league", season_end_year(F.col("event_ts")))
-        .agg(season_label(F.min("event_ts")).alias("season"), F.count("scorer").alias("goals"), F.array(*bands).alias("bands"))
+        .agg(
+            season_label(F.min("event_ts")).alias("season"),
+            F.count("scorer").alias("goals"),
+            F.array(*bands).alias("bands"),
+        )
         .where(F.col("season").isNotNull())
     )
     return (
@@ -55,8 +63,8 @@ def score_progression(incidents: DataFrame, usable: DataFrame) -> DataFrame:
     order = ["match_minute", "event_ts", "turn"]
     goals = _timed_events(incidents, GOAL_STEMS).withColumn("turn", _turn_within_second(GOAL_STEMS))
     # Goals that tie in the order belong to one side and are taken as one swing of the lead.
-    by_away = F.pmod("turn", F.lit(2)) == 1
-    swings = goals.groupBy(*MATCH_ID, *order).count().withColumn("swing", F.col("count") * F.when(by_away, -1).otherwise(1))
+    direction = F.when(_side_of(F.col("turn")) == "home", 1).otherwise(-1)
+    swings = goals.groupBy(*MATCH_ID, *order).count().withColumn("swing", F.col("count") * direction)
     tracked = ordered(swings, MATCH_ID, order).running({"lead": F.col("swing"), "scored": F.col("count")}).rows()
 
     after, before = F.col("lead"), F.col("lead") - F.col("swing")
@@ -85,20 +93,22 @@ def possession_and_injuries(incidents: DataFrame, usable: DataFrame) -> DataFram
     event of each second can earn any, so the log is first reduced to one row per second.
     """
     injuries = [f"{side}_injuries" for side in SIDES]
+    last_turn = F.max(F.when(is_incident(POSSESSION_STEMS), _turn_within_second(POSSESSION_STEMS)))
     seconds = (
         _timed_events(incidents, POSSESSION_STEMS + INJURY_STEMS)
-        .groupBy(*MATCH_ID, clock_cell(F.col("event_ts"), 1).alias("second"))
+        .groupBy(*MATCH_ID, (-clock_cell(F.col("event_ts"), 1)).alias("age"))
         .agg(
-            F.pmod(F.max(F.when(is_incident(POSSESSION_STEMS), _turn_within_second(POSSESSION_STEMS))), 2).alias("holder"),
+            _side_of(last_turn).alias("holder"),
             *(F.count_if(is_incident(INJURY_STEMS, side)).alias(name) for side, name in zip(SIDES, injuries)),
         )
     )
-    countdown = {"next_countdown": F.when(F.col("holder").isNotNull(), -F.col("second"))}
-    followed = ordered(seconds, MATCH_ID, [F.desc("second")]).running(maxima=countdown, include_current=False).rows()
+    # In order of age, the next ball event in time is the oldest of those that came before.
+    ball_age = F.when(F.col("holder").isNotNull(), F.col("age"))
+    followed = ordered(seconds, MATCH_ID, ["age"]).running(maxima={"next_age": ball_age}, include_current=False).rows()
 
-    spell = F.least(F.coalesce(-F.col("next_countdown") - F.col("second"), F.lit(0)), F.lit(LONGEST_SPELL_SECONDS))
+    spell = F.least(F.zeroifnull(F.col("age") - F.col("next_age")), F.lit(LONGEST_SPELL_SECONDS))
     totals = followed.groupBy(*MATCH_ID).agg(
-        *(F.sum(F.when(F.col("holder") == n, spell)).alias(f"{side}_seconds") for n, side in enumerate(SIDES)),
+        *(F.sum(F.when(F.col("holder") == side, spell)).alias(f"{side}_seconds") for side in SIDES),
         *(F.sum(name).alias(name) for name in injuries),
     )
     home, away = F.col("home_seconds"), F.col("away_seconds")

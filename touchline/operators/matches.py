@@ -104,7 +104,8 @@ def match_table(incidents: DataFrame) -> DataFrame:
 def match_table_and_rejects(incidents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The match table, and the in-play incidents that it cannot count, each with its ``reason``.
 
-    Both come from one scan: a rejected row passes through the aggregation as a group of its own.
+    Both come from one scan: a rejected row passes through the aggregation as a group of its own,
+    so it is listed once, and ``n_rows`` says how often it occurred.
     """
     reason = (
         F.when(F.col("event_time").isNull(), "missing_time")
@@ -118,8 +119,9 @@ def match_table_and_rejects(incidents: DataFrame) -> tuple[DataFrame, DataFrame]
     details = {f"rejected_{name}": F.when(is_rejected, F.col(name)).otherwise(blank) for name, blank in blanks.items()}
     events = with_event_ts(filter_in_play(incidents)).withColumn("reason", reason).withColumns(details)
     tallies = materialize(_tally(events, "reason", *details))
+    matches = with_result(_as_matches(tallies.where(~is_rejected)))
     rejects = tallies.where(is_rejected).withColumnsRenamed(dict(zip(details, blanks)))
-    return with_result(_as_matches(tallies.where(~is_rejected))), rejects.select(*MATCH_ID, *TEAMS, *blanks, "reason", "n_rows")
+    return matches, rejects.select(*MATCH_ID, *TEAMS, *blanks, "reason", "n_rows")
 
 
 def usable_matches(matches: DataFrame) -> DataFrame:

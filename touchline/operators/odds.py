@@ -87,11 +87,14 @@ def full_books(closing: DataFrame) -> DataFrame:
 def bookmaker_margins(closing: DataFrame) -> DataFrame:
     """The distribution of each bookmaker's overround by league and season; 1 means no margin."""
     keys = [*LEAGUE_SEASON, "bookmaker"]
-    aggregates = [F.count("*").alias("books")]
-    aggregates += [measure("overround").alias(f"{measure.__name__}_overround") for measure in (F.mean, F.min, F.max)]
-    margins = aggregate_with_quantiles(
-        full_books(closing).select(*keys, "overround"), keys, "overround", {"median_overround": 0.5}, aggregates
-    )
+    aggregates = [
+        F.count("*").alias("books"),
+        F.avg("overround").alias("mean_overround"),
+        F.min("overround").alias("min_overround"),
+        F.max("overround").alias("max_overround"),
+    ]
+    books = full_books(closing).select(*keys, "overround")
+    margins = aggregate_with_quantiles(books, keys, "overround", {"median_overround": 0.5}, aggregates)
     return margins.select(*keys, "books", "mean_overround", "median_overround", "min_overround", "max_overround")
 
 
@@ -103,7 +106,9 @@ def market_consensus(closing: DataFrame) -> DataFrame:
 
 def best_odds(current: DataFrame) -> DataFrame:
     """Per match and outcome: how many ``bookmakers`` quote it, and the best of their prices."""
-    board = sorted_aggregate(current, SELECTION, F.count("*").alias("bookmakers"), best_offer("quoted_at").alias("best"))
+    board = sorted_aggregate(
+        current, SELECTION, F.count("*").alias("bookmakers"), best_offer("quoted_at").alias("best")
+    )
     return board.select(*SELECTION, "bookmakers", "best.*")
 
 

@@ -44,7 +44,8 @@ def priced_matches(matches: DataFrame, params: EloParams = DEFAULT_ELO) -> DataF
 
 def kickoff_prices(usable: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
     """Usable matches rated and priced in true time order, so that no price knows a later result."""
-    return with_fair_odds(with_probabilities(elo_ratings(usable.select(*RESULT_COLUMNS), params, KICKOFF_ORDER), params))
+    rated = elo_ratings(usable.select(*RESULT_COLUMNS), params, KICKOFF_ORDER)
+    return with_fair_odds(with_probabilities(rated, params))
 
 
 def _with_team_ratings(fixtures: DataFrame, ratings: DataFrame, how: str) -> DataFrame:
@@ -61,7 +62,9 @@ def price_fixtures(fixtures: DataFrame, usable: DataFrame, params: EloParams = D
     unrated team counts as a newcomer. Fixtures never affect one another.
     """
     ratings = materialize(latest_ratings(season_end_ratings(usable, params, KICKOFF_ORDER)))
-    leagues = ratings.groupBy("league").agg(F.avg("rating").alias("mean"), F.max("league_season").alias("league_season"))
+    leagues = ratings.groupBy("league").agg(
+        F.avg("rating").alias("mean"), F.max("league_season").alias("league_season")
+    )
     known = fixtures.dropna(subset=[*TEAMS, "scheduled_at"]).withColumn("season", season_label(F.col("scheduled_at")))
     rated = _with_team_ratings(join_splittable(known, leagues, ["league"], "left"), ratings, "left")
 
@@ -73,7 +76,8 @@ def price_fixtures(fixtures: DataFrame, usable: DataFrame, params: EloParams = D
         .alias(name)
         for name in ("home_elo", "away_elo")
     ]
-    return with_fair_odds(with_probabilities(rated.select(*MATCH_ID, *TEAMS, "scheduled_at", "season", *current), params))
+    rated = rated.select(*MATCH_ID, *TEAMS, "scheduled_at", "season", *current)
+    return with_fair_odds(with_probabilities(rated, params))
 
 
 def fixture_rating_scenarios(fixtures: DataFrame, ratings: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:

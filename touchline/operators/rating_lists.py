@@ -43,7 +43,9 @@ def season_regression(ratings: DataFrame, params: EloParams = DEFAULT_ELO) -> Da
 
 def first_appearances(matches: DataFrame, position: str) -> DataFrame:
     """Per league and team, its ``arrival``: the earliest ``position`` it occurs at, home before away."""
-    sides = matches.select("league", F.col(position).alias("position"), F.posexplode(F.array(*TEAMS)).alias("turn", "team"))
+    sides = matches.select(
+        "league", F.col(position).alias("position"), F.posexplode(F.array(*TEAMS)).alias("turn", "team")
+    )
     named = sides.where(F.col("team").isNotNull())
     return named.groupBy(*LEAGUE_TEAM).agg(F.min(F.struct("position", "turn")).alias("arrival"))
 

@@ -86,7 +86,9 @@ def final_ratings(matches: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFr
 
 def warm_start_ratings(matches: DataFrame, start: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
     """Replay history from a rating list: each team's ``start_rating``, last ``rating`` and ``appearances``."""
-    before_any_season = start.withColumns({"season": F.lit(""), "first_rating": F.col("rating"), "appearances": F.lit(0)})
+    before_any_season = start.withColumns(
+        {"season": F.lit(""), "first_rating": F.col("rating"), "appearances": F.lit(0)}
+    )
     snapshots = season_end_ratings(matches, params, start=start).unionByName(before_any_season)
     return snapshots.groupBy(*LEAGUE_TEAM).agg(
         F.min_by("first_rating", "season").alias("start_rating"),
@@ -110,7 +112,9 @@ def rating_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> D
     both = old.select(*LEAGUE_TEAM, F.col("rating").alias("old_rating")).join(
         new.select(*LEAGUE_TEAM, F.col("rating").alias("new_rating")), list(LEAGUE_TEAM), "full"
     )
-    return both.withColumn("moved", F.coalesce(F.abs(F.col("new_rating") - F.col("old_rating")) > tolerance, F.lit(True)))
+    return both.withColumn(
+        "moved", F.coalesce(F.abs(F.col("new_rating") - F.col("old_rating")) > tolerance, F.lit(True))
+    )
 
 
 def score_candidates(matches: DataFrame, candidates: Sequence[EloParams]) -> DataFrame:

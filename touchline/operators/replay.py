@@ -85,7 +85,11 @@ def from_steps(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _arranged(steps: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each group in one partition, entries first and then its matches in order."""
-    return steps.repartition(*group).sortWithinPartitions(*group, *order).withColumn("score", home_score(F.col("result")))
+    return (
+        steps.repartition(*group)
+        .sortWithinPartitions(*group, *order)
+        .withColumn("score", home_score(F.col("result")))
+    )
 
 
 def rate_steps(steps: DataFrame, group: Sequence[str], order: Sequence[str], params: EloParams) -> DataFrame:

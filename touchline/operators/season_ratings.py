@@ -83,7 +83,11 @@ def _solve_with_joins(pairings: DataFrame, params: EloParams) -> DataFrame:
 
     momentum, steps, tolerance = _pace(teams.agg(F.max("played")).first()[0], params)
     stepped = F.col("rating") + F.col("residual") / _curvature(F.col("played"), params)
-    advance = {"tried": F.col("rating"), "rating": stepped + momentum * (stepped - F.col("settled")), "settled": stepped}
+    advance = {
+        "tried": F.col("rating"),
+        "rating": stepped + momentum * (stepped - F.col("settled")),
+        "settled": stepped,
+    }
     for _ in range(steps):
         residual = initial + params.k_factor * F.col("earned") - F.col("rating")
         scored = teams.join(_earned(pairings, teams, params), list(_TEAM)).withColumn("residual", residual)

@@ -18,7 +18,9 @@ def approx_feed_coverage(incidents: DataFrame, log_sketch_size: int = 13) -> Dat
     Theta sketches are built once per season and merged upward. They are exact up to
     ``2 ** log_sketch_size`` matches, about 1% off beyond, and ignore repeats and row order.
     """
-    events = with_event_ts(incidents.where(is_in_play() & F.col("match_id").isNotNull() & is_counted(F.col("incident"))))
+    events = with_event_ts(
+        incidents.where(is_in_play() & F.col("match_id").isNotNull() & is_counted(F.col("incident")))
+    )
     seasons = events.groupBy("incident", "league", season_end_year(F.col("event_ts"))).agg(
         F.min("event_ts").alias("first_seen"),
         F.count("*").alias("n_rows"),
@@ -26,7 +28,9 @@ def approx_feed_coverage(incidents: DataFrame, log_sketch_size: int = 13) -> Dat
     )
     dated = seasons.where(F.col("first_seen").isNotNull()).withColumn("season", season_label(F.col("first_seen")))
     matches = F.theta_sketch_estimate(F.theta_union_agg("sketch", log_sketch_size))
-    coverage = roll_up_seasons(dated, ["incident"], "overall", F.sum("n_rows").alias("n_rows"), matches.alias("matches"))
+    coverage = roll_up_seasons(
+        dated, ["incident"], "overall", F.sum("n_rows").alias("n_rows"), matches.alias("matches")
+    )
     return coverage.select("scope", "incident", *LEAGUE_SEASON, "n_rows", "matches")
 
 
@@ -42,7 +46,9 @@ def approx_quote_quantiles(
         .select("quote_id", "bookmaker", "book_odds", delay)
         .distinct()
         .groupBy("bookmaker")
-        .agg(F.count("*").alias("n"), *(F.percentile_approx(name, fractions, accuracy).alias(name) for name in measures))
+        .agg(
+            F.count("*").alias("n"), *(F.percentile_approx(name, fractions, accuracy).alias(name) for name in measures)
+        )
     )
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("pct", "estimate")
     long = bookmakers.unpivot(["bookmaker", "n"], list(measures), "measure", "estimates").select("*", by_percent)

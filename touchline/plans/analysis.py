@@ -11,10 +11,14 @@ from touchline.session import materialize, output_folder, run_concurrently
 from touchline.sources.sinks import write_table
 
 
-def league_analysis_report(spark: SparkSession, tables_dir: str, leagues: Leagues = None, output_dir: str | None = None) -> DataFrame:
+def league_analysis_report(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, output_dir: str | None = None
+) -> DataFrame:
     """Write the league and team report tables, and return a headline row per league season."""
     output_dir = output_folder(spark, output_dir, "league_analysis_report")
-    matches = materialize(Inputs(spark, tables_dir, leagues).matches().select(*RESULT_COLUMNS, "home_goals", "away_goals"))
+    matches = materialize(
+        Inputs(spark, tables_dir, leagues).matches().select(*RESULT_COLUMNS, "home_goals", "away_goals")
+    )
     trends, performance, split, *_ = run_concurrently(
         spark,
         lambda: write_table(descriptive.league_trends(matches), f"{output_dir}/league_trends"),
@@ -68,7 +72,9 @@ def possession_and_injuries(spark: SparkSession, tables_dir: str, leagues: Leagu
     return in_match.possession_and_injuries(inputs.table("incidents"), inputs.usable())
 
 
-def team_form(spark: SparkSession, tables_dir: str, leagues: Leagues = None, size: int = features.FORM_MATCHES) -> DataFrame:
+def team_form(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, size: int = features.FORM_MATCHES
+) -> DataFrame:
     """Each team's form over its previous matches, as known before every kick-off."""
     return features.team_form(Inputs(spark, tables_dir, leagues).usable(), size)
 

@@ -50,7 +50,9 @@ def queue_bet_orders(
     inputs = Inputs(spark, tables_dir)
     safe = bets.fixture_safe_bets(inputs.fixture_prices(), inputs.table("odds_quotes"), threshold, rules)
     wanted = bets.bet_orders(safe, ledger.bet_states(inputs.table("bet_updates")), stake)
-    orders = KeyedTable(spark, f"{output_folder(spark, output_dir, 'queue_bet_orders')}/orders", bets.BET, wanted.schema)
+    orders = KeyedTable(
+        spark, f"{output_folder(spark, output_dir, 'queue_bet_orders')}/orders", bets.BET, wanted.schema
+    )
     orders.upsert(wanted.join(orders.read(), list(bets.BET), "anti"))
     return orders.read()
 

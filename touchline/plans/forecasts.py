@@ -15,7 +15,9 @@ def _predictions(inputs: Inputs) -> DataFrame:
     return forecasts.prematch_forecasts(inputs.table("forecasts"), inputs.usable())
 
 
-def prematch_forecasts(spark: SparkSession, tables_dir: str, leagues: Leagues = None, output_dir: str | None = None) -> DataFrame:
+def prematch_forecasts(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, output_dir: str | None = None
+) -> DataFrame:
     """Each model's last valid forecast before kick-off. Invalid forecasts are quarantined."""
     inputs = Inputs(spark, tables_dir, leagues)
     invalid = forecasts.invalid_forecasts(inputs.table("forecasts"))
@@ -29,7 +31,9 @@ def ensemble_probabilities(spark: SparkSession, tables_dir: str, leagues: League
     return forecasts.ensemble_probabilities(_predictions(inputs), inputs.table("model_weights"))
 
 
-def fit_ensemble_weights(spark: SparkSession, tables_dir: str, leagues: Leagues = None, before_season: str = "2023-2024") -> DataFrame:
+def fit_ensemble_weights(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, before_season: str = "2023-2024"
+) -> DataFrame:
     """Learn the blend of the models that best predicts the seasons before ``before_season``."""
     inputs = Inputs(spark, tables_dir, leagues)
     return forecasts.fit_ensemble_weights(_predictions(inputs), inputs.table("model_weights"), before_season)

@@ -21,7 +21,9 @@ from touchline.sources.tables import stream_table
 from touchline.streaming import bets, incidents, quotes
 
 
-def stream_match_files(spark: SparkSession, tables_dir: str, output_dir: str | None = None, waves: int = 2) -> DataFrame:
+def stream_match_files(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, waves: int = 2
+) -> DataFrame:
     """Land a delivery in league folders in order of arrival, ingesting each wave's files exactly once."""
     output_dir = output_folder(spark, output_dir, "stream_match_files")
 
@@ -36,31 +38,41 @@ def stream_match_files(spark: SparkSession, tables_dir: str, output_dir: str | N
     return land(last)
 
 
-def stream_match_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None) -> DataFrame:
+def stream_match_table(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep match counters and results up to date from the incident feed."""
     folder = output_folder(spark, output_dir, "stream_match_table")
     return incidents.maintain_match_table(stream_table(spark, tables_dir, "incidents"), folder, interval)
 
 
-def stream_ratings(spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None) -> DataFrame:
+def stream_ratings(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep every team's Elo rating current, also when late rows change an earlier result."""
     folder = output_folder(spark, output_dir, "stream_ratings")
     return incidents.maintain_ratings(stream_table(spark, tables_dir, "incidents"), folder, interval)
 
 
-def stream_attack_windows(spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None) -> DataFrame:
+def stream_attack_windows(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Track each side's attacking pressure in sliding ten-minute windows."""
     folder = output_folder(spark, output_dir, "stream_attack_windows")
     return incidents.maintain_attack_windows(stream_table(spark, tables_dir, "incidents"), folder, interval)
 
 
-def stream_feed_sessions(spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None) -> DataFrame:
+def stream_feed_sessions(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Split each match's feed into unbroken stretches, to reveal outages that leave counters short."""
     folder = output_folder(spark, output_dir, "stream_feed_sessions")
     return incidents.maintain_feed_sessions(stream_table(spark, tables_dir, "incidents"), folder, interval)
 
 
-def stream_best_odds(spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None) -> DataFrame:
+def stream_best_odds(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep a live board of the best current price for every match and outcome."""
     folder = output_folder(spark, output_dir, "stream_best_odds")
     return quotes.maintain_best_odds(stream_table(spark, tables_dir, "odds_quotes"), folder, interval)
@@ -80,13 +92,17 @@ def stream_safe_bet_alerts(
     return quotes.raise_safe_bet_alerts(feed, prices, folder, interval, threshold, rules)
 
 
-def stream_goal_quotes(spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None) -> DataFrame:
+def stream_goal_quotes(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Pair live goals with the prices quoted just after them, to see how fast bookmakers react."""
     feeds = (stream_table(spark, tables_dir, table) for table in ("incidents", "odds_quotes"))
     return quotes.pair_goals_with_quotes(*feeds, output_folder(spark, output_dir, "stream_goal_quotes"), interval)
 
 
-def stream_bet_exposure(spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None) -> DataFrame:
+def stream_bet_exposure(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Track the money at risk on each coming fixture as bets are accepted, amended and voided."""
     feed, fixtures = stream_table(spark, tables_dir, "bet_updates"), Inputs(spark, tables_dir).table("fixtures")
     return bets.maintain_bet_exposure(feed, fixtures, output_folder(spark, output_dir, "stream_bet_exposure"), interval)

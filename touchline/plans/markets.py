@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.betting import BET_RULES, SAFE_BET_THRESHOLD
 from touchline.functions.outcomes import PROBABILITIES
-from touchline.operators import backtest, bets, forecasts, odds, sketches
+from touchline.operators import backtest, bets, bootstrap, forecasts, odds, sketches
 from touchline.operators.matches import MATCH_ID
 from touchline.plans.inputs import Inputs, Leagues
 from touchline.session import materialize, output_folder, run_concurrently
@@ -27,7 +27,9 @@ def _placed(inputs: Inputs, threshold: float) -> DataFrame:
     return backtest.placed_bets(bets.safe_bets(_compared(inputs), threshold))
 
 
-def closing_odds(spark: SparkSession, tables_dir: str, leagues: Leagues = None, output_dir: str | None = None) -> DataFrame:
+def closing_odds(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, output_dir: str | None = None
+) -> DataFrame:
     """Each bookmaker's opening and closing price and how often it moved. Invalid quotes are quarantined."""
     inputs, output_dir = Inputs(spark, tables_dir, leagues), output_folder(spark, output_dir, "closing_odds")
     quotes = inputs.table("odds_quotes")
@@ -77,7 +79,9 @@ def safe_bets(
     return safe.select(*odds.PRICE_LINE, "bet_rule", "season", "p_model", "model_odds", "book_odds", "edge")
 
 
-def backtest_bets(spark: SparkSession, tables_dir: str, leagues: Leagues = None, threshold: float = SAFE_BET_THRESHOLD) -> DataFrame:
+def backtest_bets(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, threshold: float = SAFE_BET_THRESHOLD
+) -> DataFrame:
     """Backtest the safe bets one by one, with the running profit per rule and league."""
     return backtest.backtest_bets(_placed(Inputs(spark, tables_dir, leagues), threshold))
 
@@ -100,12 +104,29 @@ def bet_threshold_sweep(spark: SparkSession, tables_dir: str, leagues: Leagues =
     return backtest.bet_threshold_sweep(_compared(Inputs(spark, tables_dir, leagues)))
 
 
-def bootstrap_roi(spark: SparkSession, tables_dir: str, leagues: Leagues = None, threshold: float = SAFE_BET_THRESHOLD) -> DataFrame:
+def bootstrap_roi(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, threshold: float = SAFE_BET_THRESHOLD
+) -> DataFrame:
     """A 95% interval around each backtest ROI, to tell skill from luck."""
-    return backtest.bootstrap_roi(_placed(Inputs(spark, tables_dir, leagues), threshold))
+    return bootstrap.bootstrap_roi(_placed(Inputs(spark, tables_dir, leagues), threshold))
 
 
-def ensemble_backtest(spark: SparkSession, tables_dir: str, leagues: Leagues = None, threshold: float = SAFE_BET_THRESHOLD) -> DataFrame:
+def bankroll_backtest(
+    spark: SparkSession,
+    tables_dir: str,
+    leagues: Leagues = None,
+    threshold: float = SAFE_BET_THRESHOLD,
+    kelly_share: float = 0.25,
+    max_stake: float = 0.05,
+) -> DataFrame:
+    """Backtest the value bets with stakes sized by their edge: bankroll growth and worst drawdown."""
+    safe = bets.safe_bets(_compared(Inputs(spark, tables_dir, leagues)), threshold)
+    return backtest.bankroll_backtest(safe, kelly_share, max_stake)
+
+
+def ensemble_backtest(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, threshold: float = SAFE_BET_THRESHOLD
+) -> DataFrame:
     """Backtest the safe-bet rules on the blended outside forecasts instead of the Elo prices."""
     inputs = Inputs(spark, tables_dir, leagues)
     usable = materialize(inputs.usable().select(*MATCH_ID, "season", "kickoff_ts", "result"))

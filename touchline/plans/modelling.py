@@ -10,17 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.betting import BET_RULES, SAFE_BET_THRESHOLD
 from touchline.models import robustness, validation
 from touchline.models.ensemble import ENSEMBLE, HOLDOUT_START, OutcomeModels, fit_ensemble, fit_models, split_holdout
-from touchline.operators import evaluation, features, pricing
-from touchline.operators.matches import LEAGUE_SEASON
+from touchline.operators import backtest, bets, evaluation, features, pricing
+from touchline.operators.matches import LEAGUE_SEASON, MATCH_ID
 from touchline.plans.inputs import Inputs, Leagues
 from touchline.session import materialize, output_folder, run_concurrently, small_table
 from touchline.sources.sinks import write_table
 
 _FORECAST = "p_home double, p_draw double, p_away double, predicted string"
 _MATCH = "league string, match_id bigint, season string, result string"
-_FIXTURE = "league string, match_id bigint, home_elo double, away_elo double, home_form_points bigint, away_form_points bigint"
+_FIXTURE = (
+    "league string, match_id bigint, home_elo double, away_elo double, home_form_points bigint, away_form_points bigint"
+)
 _SCORES = "matches bigint, accuracy double, brier double"
 _DEGRADATION = "brier_increase double, accuracy_drop double"
 
@@ -40,7 +43,9 @@ def _saved_ensemble(spark: SparkSession, model_dir: str | None, table: DataFrame
     return OutcomeModels.load(spark, model_dir)
 
 
-def prematch_features(spark: SparkSession, tables_dir: str, leagues: Leagues = None, output_dir: str | None = None) -> DataFrame:
+def prematch_features(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, output_dir: str | None = None
+) -> DataFrame:
     """Write the model input: ratings, form and recent averages of both sides, all known before kick-off."""
     table = features.prematch_features(Inputs(spark, tables_dir, leagues).usable())
     return write_table(table, f"{output_folder(spark, output_dir, 'prematch_features')}/features")
@@ -51,7 +56,9 @@ def feature_correlations(spark: SparkSession, tables_dir: str, leagues: Leagues
     return features.feature_correlations(features.prematch_features(Inputs(spark, tables_dir, leagues).usable()))
 
 
-def outcome_model(spark: SparkSession, tables_dir: str, kind: str = "logistic", holdout_start: str = HOLDOUT_START) -> DataFrame:
+def outcome_model(
+    spark: SparkSession, tables_dir: str, kind: str = "logistic", holdout_start: str = HOLDOUT_START
+) -> DataFrame:
     """Fit one kind of model on the matches before ``holdout_start`` and predict all later ones."""
     training, holdout = split_holdout(_feature_table(Inputs(spark, tables_dir).usable()), holdout_start)
     model = fit_models(training, [kind])
@@ -85,7 +92,11 @@ def cross_validate(spark: SparkSession, tables_dir: str, kind: str = "logistic")
 
 
 def tune_outcome_models(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, holdout_start: str = HOLDOUT_START, folds: int = 2
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    holdout_start: str = HOLDOUT_START,
+    folds: int = 2,
 ) -> DataFrame:
     """Search each kind's settings on walk-forward folds before the holdout, and save the scores.
 
@@ -115,7 +126,9 @@ def train_ensemble(
     return OutcomeModels.load(spark, model_dir).predict(holdout).select(*nothing.columns)
 
 
-def evaluate_models(spark: SparkSession, tables_dir: str, model_dir: str | None = None, output_dir: str | None = None) -> DataFrame:
+def evaluate_models(
+    spark: SparkSession, tables_dir: str, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Compare the saved models on their holdout with the Elo prices, base rates and the accuracy target.
 
     Also writes precision and recall per model and outcome. Without ``model_dir`` it trains first.
@@ -123,7 +136,9 @@ def evaluate_models(spark: SparkSession, tables_dir: str, model_dir: str | None
     table = _feature_table(Inputs(spark, tables_dir).usable())
     models = _saved_ensemble(spark, model_dir, table)
     if models is None:
-        return small_table(spark, [], f"model_kind string, league string, season string, {_SCORES}, meets_target boolean")
+        return small_table(
+            spark, [], f"model_kind string, league string, season string, {_SCORES}, meets_target boolean"
+        )
     _, holdout = split_holdout(table, models.holdout_start)
     predictions = materialize(validation.predictions_with_baselines(models, holdout))
     comparison = (
@@ -140,20 +155,55 @@ def evaluate_models(spark: SparkSession, tables_dir: str, model_dir: str | None
     return stored
 
 
-def predict_fixtures(spark: SparkSession, tables_dir: str, model_dir: str | None = None, output_dir: str | None = None) -> DataFrame:
+def predict_fixtures(
+    spark: SparkSession, tables_dir: str, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Score the coming fixtures with the saved ensemble. Without ``model_dir`` it trains one first."""
     inputs = Inputs(spark, tables_dir)
     usable = materialize(inputs.usable())
     models, fixtures = run_concurrently(
         spark,
-        lambda: OutcomeModels.load(spark, model_dir) if model_dir else _saved_ensemble(spark, None, _feature_table(usable)),
-        lambda: materialize(features.fixture_features(pricing.price_fixtures(inputs.table("fixtures"), usable), usable)),
+        lambda: OutcomeModels.load(spark, model_dir) if model_dir else _saved_ensemble(
+            spark, None, _feature_table(usable)
+        ),
+        lambda: materialize(
+            features.fixture_features(pricing.price_fixtures(inputs.table("fixtures"), usable), usable)
+        ),
     )
     nothing = small_table(spark, [], f"{_FIXTURE}, {_FORECAST}")
     predictions = nothing if models is None else models.predict(fixtures, [ENSEMBLE]).select(*nothing.columns)
     return write_table(predictions, f"{output_folder(spark, output_dir, 'predict_fixtures')}/predictions")
 
 
+def find_model_bets(
+    spark: SparkSession,
+    tables_dir: str,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+    threshold: float = SAFE_BET_THRESHOLD,
+    rules: Sequence[str] = BET_RULES,
+) -> DataFrame:
+    """List the current prices that are safe bets by the saved ensemble instead of by the Elo prices."""
+    inputs, output_dir = Inputs(spark, tables_dir), output_folder(spark, output_dir, "find_model_bets")
+    priced = predict_fixtures(spark, tables_dir, model_dir, output_dir).join(inputs.table("fixtures"), list(MATCH_ID))
+    safe = bets.fixture_safe_bets(priced, inputs.table("odds_quotes"), threshold, rules)
+    return write_table(safe, f"{output_dir}/model_bets")
+
+
+def model_backtest(
+    spark: SparkSession, tables_dir: str, model_dir: str | None = None, threshold: float = SAFE_BET_THRESHOLD
+) -> DataFrame:
+    """Backtest the safe-bet rules on the saved ensemble's predictions for its holdout matches."""
+    inputs = Inputs(spark, tables_dir)
+    table = _feature_table(inputs.usable())
+    models = _saved_ensemble(spark, model_dir, table)
+    priced = small_table(spark, [], f"{_MATCH}, kickoff_ts timestamp_ntz, {_FORECAST}")
+    if models is not None:
+        _, holdout = split_holdout(table, models.holdout_start)
+        priced = materialize(models.predict(holdout, [ENSEMBLE]).select(*priced.columns))
+    return backtest.backtest_forecasts(priced, inputs.table("odds_quotes"), threshold)
+
+
 def feature_importance(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Rank the features by how much each model's holdout score suffers when they are shuffled.
 

@@ -25,22 +25,30 @@ def priced_matches(
     return write_by_league(priced, f"{output_folder(spark, output_dir, 'priced_matches')}/priced_matches")
 
 
-def kickoff_prices(spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO) -> DataFrame:
+def kickoff_prices(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO
+) -> DataFrame:
     """Rate and price the usable matches in true time order, so that none sees a later result."""
     return Inputs(spark, tables_dir, leagues).kickoff_prices(params)
 
 
-def price_fixtures(spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO) -> DataFrame:
+def price_fixtures(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO
+) -> DataFrame:
     """Probabilities and fair odds for the coming fixtures, from current ratings."""
     return Inputs(spark, tables_dir, leagues).fixture_prices(params)
 
 
-def final_ratings(spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO) -> DataFrame:
+def final_ratings(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO
+) -> DataFrame:
     """Every team's rating and rank after its league's last match."""
     return ratings.final_ratings(Inputs(spark, tables_dir, leagues).matches(), params)
 
 
-def filter_season(spark: SparkSession, tables_dir: str, leagues: Leagues = None, season: str = "2018-2019") -> DataFrame:
+def filter_season(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, season: str = "2018-2019"
+) -> DataFrame:
     """One season's matches with the ratings that they inherited from all earlier seasons."""
     score = ("home_goals", "away_goals", "result")
     history = Inputs(spark, tables_dir, leagues).matches().where(F.col("season") <= season)
@@ -48,7 +56,9 @@ def filter_season(spark: SparkSession, tables_dir: str, leagues: Leagues = None,
     return matches.filter_season(rated, season).select(*matches.MATCH_KEY, "match_no", *score, "home_elo", "away_elo")
 
 
-def warm_start_ratings(spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO) -> DataFrame:
+def warm_start_ratings(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO
+) -> DataFrame:
     """Replay match history starting from the imported rating list instead of from nothing."""
     inputs = Inputs(spark, tables_dir, leagues)
     start = rating_lists.finite_ratings(inputs.table("imported_ratings"))
@@ -82,24 +92,32 @@ def league_mean_rating(spark: SparkSession, tables_dir: str, leagues: Leagues =
     return rating_lists.league_mean_rating(inputs.table("imported_ratings"), inputs.table("fixtures"))
 
 
-def season_regression(spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO) -> DataFrame:
+def season_regression(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO
+) -> DataFrame:
     """Roll the imported rating list into a new season."""
     return rating_lists.season_regression(Inputs(spark, tables_dir, leagues).table("imported_ratings"), params)
 
 
-def seed_rating(spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO) -> DataFrame:
+def seed_rating(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO
+) -> DataFrame:
     """A first rating for each scheduled team that the imported list lacks."""
     inputs = Inputs(spark, tables_dir, leagues)
     return rating_lists.seed_rating(inputs.table("imported_ratings"), inputs.table("fixtures"), params)
 
 
-def fixture_rating_scenarios(spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO) -> DataFrame:
+def fixture_rating_scenarios(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO
+) -> DataFrame:
     """Price each fixture from the imported list, and show the ratings after each possible result."""
     inputs = Inputs(spark, tables_dir, leagues)
     return pricing.fixture_rating_scenarios(inputs.table("fixtures"), inputs.table("imported_ratings"), params)
 
 
-def schedule_adjusted_ratings(spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO) -> DataFrame:
+def schedule_adjusted_ratings(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO
+) -> DataFrame:
     """Rate teams from each whole season at once, allowing for the strength of their opponents."""
     return season_ratings.schedule_adjusted_ratings(Inputs(spark, tables_dir, leagues).usable(), params)
 
@@ -129,6 +147,15 @@ def probability_summary(spark: SparkSession, tables_dir: str, leagues: Leagues =
     return diagnostics.probability_summary(pricing.with_probabilities(Inputs(spark, tables_dir, leagues).rated()))
 
 
-def price_calibration(spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO) -> DataFrame:
+def price_calibration(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO
+) -> DataFrame:
     """Check whether outcomes happen as often as the Elo probabilities say."""
     return diagnostics.price_calibration(Inputs(spark, tables_dir, leagues).kickoff_prices(params))
+
+
+def replay_order_impact(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO
+) -> DataFrame:
+    """Show how much replaying by match id instead of by kick-off shifts ratings and leaks the future."""
+    return diagnostics.replay_order_impact(Inputs(spark, tables_dir, leagues).usable(), params)

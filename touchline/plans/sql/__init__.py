@@ -25,7 +25,9 @@ def duckdb_sql(name: str) -> str:
         result = pending.pop()
         uses[result] = [table for table in _TABLE_NAME.findall(texts[result]) if table in texts]
         pending += [table for table in uses[result] if table not in uses]
-    parts = (f"{result} AS MATERIALIZED (\n{_expand(result, texts)})" for result in TopologicalSorter(uses).static_order())
+    parts = (
+        f"{result} AS MATERIALIZED (\n{_expand(result, texts)})" for result in TopologicalSorter(uses).static_order()
+    )
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
 

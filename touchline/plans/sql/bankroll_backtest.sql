@@ -1,0 +1,20 @@
+WITH matches AS (
+    SELECT league, season, kickoff_ts, match_id, count(*) AS n, sum(stake) AS staked, 1 + sum(stake * profit) AS factor
+    FROM (
+        SELECT *, least(0.25e0 * edge / (book_odds - 1), 0.05e0) AS stake
+        FROM backtest_bets JOIN safe_bets USING (bet_rule, league, match_id, outcome, season, bookmaker, book_odds)
+    )
+    WHERE bet_rule = 'value'
+    GROUP BY ALL
+),
+bankrolls AS (
+    SELECT *, product(factor) OVER (PARTITION BY league, season ORDER BY kickoff_ts, match_id) AS bankroll FROM matches
+),
+peaks AS (
+    SELECT *, greatest(1, max(bankroll) OVER (PARTITION BY league, season ORDER BY kickoff_ts, match_id)) AS peak
+    FROM bankrolls
+)
+SELECT league, season, sum(n)::BIGINT AS bets, sum(staked) / sum(n) AS mean_stake, ln(product(factor)) AS log_growth,
+    max(1 - bankroll / peak) AS max_drawdown
+FROM peaks
+GROUP BY league, season

@@ -26,7 +26,9 @@ def union_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matches.union_events(inputs.table("incidents"), delivered)
 
 
-def write_combined(spark: SparkSession, tables_dir: str, leagues: Leagues = None, output_dir: str | None = None) -> DataFrame:
+def write_combined(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, output_dir: str | None = None
+) -> DataFrame:
     """Export the incident log as combined CSV tables, and count the rows that each one holds."""
     output_dir = output_folder(spark, output_dir, "write_combined")
     written = combined.write_combined(Inputs(spark, tables_dir).table("incidents"), output_dir, leagues)
@@ -69,28 +71,38 @@ def match_order(spark: SparkSession, tables_dir: str, leagues: Leagues = None) -
     return matches.match_order(Inputs(spark, tables_dir, leagues).matches().select(*matches.MATCH_KEY))
 
 
-def elo_ratings(spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO) -> DataFrame:
+def elo_ratings(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO
+) -> DataFrame:
     """Each match with both teams' ratings before it."""
     return Inputs(spark, tables_dir, leagues).rated(params)
 
 
-def expected_score(spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO) -> DataFrame:
+def expected_score(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO
+) -> DataFrame:
     """Each rated match with the score that its home side was expected to make."""
     expected = elo.expected_score(F.col("home_elo"), F.col("away_elo"), params.home_advantage)
     return elo_ratings(spark, tables_dir, leagues, params).withColumn("expected_score", expected)
 
 
-def elo_update(spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO) -> DataFrame:
+def elo_update(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO
+) -> DataFrame:
     """Each rated match with both sides' ratings after it."""
     after = elo.elo_update(F.col("home_elo"), F.col("away_elo"), F.col("result"), params)
     return elo_ratings(spark, tables_dir, leagues, params).withColumns(after)
 
 
-def outcome_probabilities(spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO) -> DataFrame:
+def outcome_probabilities(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO
+) -> DataFrame:
     """Each rated match with its home, draw and away probability."""
     return pricing.with_probabilities(elo_ratings(spark, tables_dir, leagues, params), params)
 
 
-def fair_odds(spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO) -> DataFrame:
+def fair_odds(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO
+) -> DataFrame:
     """Each rated match with its probabilities and their margin-free decimal odds."""
     return pricing.with_fair_odds(outcome_probabilities(spark, tables_dir, leagues, params))

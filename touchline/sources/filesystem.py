@@ -32,7 +32,11 @@ def original_name(uri_part: Column) -> Column:
     def decode(text: Column) -> Column:
         return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
-    return F.when(uri_part == quote(_EMPTY_NAME), "").when(uri_part.contains("%"), decode(decode(uri_part))).otherwise(uri_part)
+    return (
+        F.when(uri_part == quote(_EMPTY_NAME), "")
+        .when(uri_part.contains("%"), decode(decode(uri_part)))
+        .otherwise(uri_part)
+    )
 
 
 def path_below(spark: SparkSession, folder: str) -> Column:

@@ -128,7 +128,10 @@ def check_league_folders(spark: SparkSession, data_dir: str, leagues: Sequence[s
 
 
 def read_match_files(
-    spark: SparkSession, data_dir: str, leagues: Sequence[str] = DEFAULT_LEAGUES, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    leagues: Sequence[str] = DEFAULT_LEAGUES,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The parsed lines of every CSV file directly inside the folders of ``leagues``.
 
@@ -168,7 +171,9 @@ def _parse_large_files(spark: SparkSession, paths: Sequence[str], data_dir: str)
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
     lines = materialize(lines.where(is_match_file(F.col("file_path")) & (F.col("line") != "")))
-    heads = lines.groupBy("file_path").agg(F.min("position").alias("head"), F.min_by("line", "position").alias("file_text"))
+    heads = lines.groupBy("file_path").agg(
+        F.min("position").alias("head"), F.min_by("line", "position").alias("file_text")
+    )
     layouts = with_header(heads).select("file_path", "head", "places", F.size("header").alias("width"))
     body = join_splittable(lines, layouts, ["file_path"]).where(F.col("position") != F.col("head"))
     return _parse_fields(body, ["file_path"])

@@ -16,7 +16,9 @@ _TOTALS = {"bets": "bigint", "staked": "decimal(22,2)", "payout": "decimal(32,4)
 _EXPOSURE_SCHEMA = f"league string, match_id bigint, outcome string, {ddl(_TOTALS)}"
 
 
-def maintain_bet_exposure(updates: DataFrame, fixtures: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
+def maintain_bet_exposure(
+    updates: DataFrame, fixtures: DataFrame, folder: str, interval: str | None = None
+) -> DataFrame:
     """Keep the money at risk per coming fixture and outcome.
 
     For each bet in a batch, what its stored state contributed is withdrawn and what its new state
@@ -45,7 +47,9 @@ def maintain_bet_exposure(updates: DataFrame, fixtures: DataFrame, folder: str,
 
 def _contributions(states: DataFrame, sign: int) -> DataFrame:
     amounts = (F.lit(1), F.col("stake"), F.col("stake") * F.col("taken_odds"))
-    return states.where("is_live").select(*SELECTION, *((sign * amount).alias(name) for amount, name in zip(amounts, _TOTALS)))
+    return states.where("is_live").select(
+        *SELECTION, *((sign * amount).alias(name) for amount, name in zip(amounts, _TOTALS))
+    )
 
 
 def _summed(rows: DataFrame) -> DataFrame:

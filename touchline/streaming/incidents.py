@@ -85,7 +85,8 @@ def maintain_ratings(
 
 def live_events(incidents: DataFrame) -> DataFrame:
     """In-play incidents with a match id and a readable ``event_ts``. Team names play no role."""
-    return with_event_ts(incidents.where(is_in_play() & F.col("match_id").isNotNull())).where(F.col("event_ts").isNotNull())
+    identified = incidents.where(is_in_play() & F.col("match_id").isNotNull())
+    return with_event_ts(identified).where(F.col("event_ts").isNotNull())
 
 
 def maintain_attack_windows(incidents: DataFrame, folder: str, interval: str | None = None) -> DataFrame:

@@ -86,7 +86,9 @@ def raise_safe_bet_alerts(
     return log.read()
 
 
-def pair_goals_with_quotes(incidents: DataFrame, quotes: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
+def pair_goals_with_quotes(
+    incidents: DataFrame, quotes: DataFrame, folder: str, interval: str | None = None
+) -> DataFrame:
     """Log each goal with the prices quoted in the two minutes after it, whichever arrives first.
 
     The streams are joined on the match and a two-minute cell of the clock, a goal standing in its

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.session import materialize
 from touchline.sources.keyed_table import KeyedTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 # Without watermarks, state grows with the history. RocksDB keeps it on disk instead of the heap.
+# A session that names a state store of its own keeps all its settings.
 _STATE_SETTINGS = {
     _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    _CHANGELOG_SETTING: "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_STARTING = Lock()
 
 
 def for_each_batch(
@@ -27,7 +31,9 @@ def for_each_batch(
     _run(stream, stream.writeStream.outputMode("update").foreachBatch(apply), folder, interval)
 
 
-def upsert_stream(stream: DataFrame, folder: str, name: str, keys: Sequence[str], interval: str | None = None) -> DataFrame:
+def upsert_stream(
+    stream: DataFrame, folder: str, name: str, keys: Sequence[str], interval: str | None = None
+) -> DataFrame:
     """Mirror a streaming aggregate in the stored table ``name`` and return that table."""
     table = KeyedTable(stream.sparkSession, f"{folder}/{name}", keys, stream.schema)
     # Materializing runs the batch even when its load is skipped, which commits its state.
@@ -44,18 +50,26 @@ def append_stream(stream: DataFrame, folder: str, name: str, interval: str | Non
 
 def _run(stream: DataFrame, writer: DataStreamWriter, folder: str, interval: str | None) -> None:
     """Process what has arrived and stop, or with an ``interval`` like "1 minute" keep running."""
-    conf = stream.sparkSession.conf
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    # A query copies the session's settings when it starts, so these are needed only until then.
-    lent = {name: value for name, value in _STATE_SETTINGS.items() if conf.get(name, None) is None}
-    try:
-        for name, value in lent.items():
-            conf.set(name, value)
+    with _disk_backed_state(stream.sparkSession):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
-    finally:
-        for name in lent:
-            conf.unset(name)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings while a query starts and takes its own copy of them."""
+    with _STARTING:
+        lent = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        if _STATE_STORE_SETTING not in lent:
+            lent = {}
+        try:
+            for name, value in lent.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)
