@@ -105,6 +105,12 @@ def test_a_table_can_be_named_and_has_the_feed_header(spark, tmp_path):
     assert part.read_text().splitlines()[0] == HEADER.replace('"', "")
 
 
+def test_a_table_name_cannot_reach_outside_the_output_folder(spark, tmp_path):
+    write_files(tmp_path, {"top/precious.txt": "keep"})
+    write_combined(frame(spark, "incidents", [GOAL]), str(tmp_path / "top/out"), names={"AAA": ".."})
+    assert {entry.name for entry in (tmp_path / "top").iterdir()} == {"precious.txt", "out"}
+
+
 def test_two_leagues_cannot_share_a_table(spark, tmp_path):
     with pytest.raises(ValueError, match="share"):
         write_combined(

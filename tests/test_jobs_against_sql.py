@@ -1,7 +1,6 @@
 """Every job whose result SQL can state, compared with that SQL in DuckDB."""
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib.resources import files
 
 import pytest
 
@@ -9,14 +8,13 @@ from tests.builders import add_rows
 from tests.comparing import assert_same_rows, run_sql
 from touchline.cli import table_jobs
 from touchline.operators.skew import GROUP_LIMIT_SETTING
+from touchline.plans.sql import sql_files
 from touchline.session import map_concurrently
 from touchline.sources.tables import SCHEMAS
 
 JOBS = table_jobs()
 SAME_RESULT_AS = {"stream_match_table": "match_table"}
-EXACT_JOBS = [
-    name for name in JOBS if files("touchline.plans.sql").joinpath(f"{SAME_RESULT_AS.get(name, name)}.sql").is_file()
-]
+EXACT_JOBS = [name for name in JOBS if SAME_RESULT_AS.get(name, name) in sql_files()]
 
 # Jobs with a separate way for groups too large for one task, and a limit that sends rows down it.
 SPLITTING_JOBS = {

@@ -10,6 +10,8 @@ from tests.builders import RESULTS, frame, result
 from tests.comparing import assert_same_rows
 from touchline.functions.elo import DEFAULT_ELO, EloParams
 from touchline.operators import diagnostics, pricing, rating_lists, ratings
+from touchline.operators.matches import SEASON_ORDER
+from touchline.operators.pooled_replay import cut_into_blocks
 from touchline.operators.pools import rating_pools
 from touchline.operators.rating_fits import fit_pricing_constants
 from touchline.operators.season_ratings import schedule_adjusted_ratings
@@ -95,6 +97,27 @@ def test_replay_by_pools_equals_the_single_task_replay(spark, limit_groups, para
     assert_same_rows(ratings.elo_ratings(matches, params), whole)
 
 
+def test_one_connected_season_is_cut_into_bounded_blocks_without_changing_a_rating(spark, limit_groups):
+    rng = random.Random(8)
+    teams = ["Hot"] * 4 + list("ABCDEFGH")
+    rows = [result(n, "2020-2021", *rng.choices(teams, k=2), rng.choice("HDA")) for n in range(55)]
+    matches = frame(spark, RESULTS, rows)
+    start = frame(
+        spark, "imported_ratings", [("AAA", "A", 1800.0), *(("IDLE", f"T{n}", 1400.0 + n) for n in range(12))]
+    )
+
+    def replay():
+        return ratings.elo_ratings(matches).toArrow(), ratings.warm_start_ratings(matches, start).toArrow()
+
+    whole = replay()
+    assert max(
+        row["count"] for row in cut_into_blocks(matches, SEASON_ORDER, 10).groupBy("block").count().collect()
+    ) == 10
+    limit_groups(1)
+    for found, expected in zip(replay(), whole):
+        assert_same_rows(found, expected)
+
+
 def test_candidates_score_the_same_by_pools(spark, limit_groups):
     matches = frame(spark, RESULTS, shuffled_divisions(self_play=0))
     whole = ratings.score_candidates(matches, [DEFAULT_ELO, UNUSUAL]).toArrow()

@@ -56,7 +56,7 @@ def rating_shift(home: Rating, away: Rating, score: Rating, params: EloParams =
 
 def regressed(rating: Rating, league_mean: Rating, params: EloParams = DEFAULT_ELO) -> Rating:
     """A rating after the summer break, pulled toward its league's mean."""
-    return league_mean + (1.0 - params.regression) * (rating - league_mean)
+    return rating - params.regression * (rating - league_mean)
 
 
 def newcomer_rating(league_mean: Rating, params: EloParams = DEFAULT_ELO) -> Rating:

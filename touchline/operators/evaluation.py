@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.numeric import comparable, ratio, share
 from touchline.functions.outcomes import PROBABILITIES, brier, each_outcome, log_loss, pick, probability_columns
 from touchline.operators.features import FORM_MATCHES
-from touchline.operators.matches import LEAGUE_SEASON, MATCH_ID
-from touchline.operators.skew import join_splittable
+from touchline.operators.matches import LEAGUE_SEASON, MATCH_ID, join_to_matches
 
 ACCURACY_TARGET = 0.6
 CLOSE_GAP, LOPSIDED_GAP = 50, 150
@@ -89,7 +88,7 @@ def stress_slices(predictions: DataFrame, rated: DataFrame, experience: DataFram
     }
     fitting = F.array_compact(F.array(*(F.when(fits, name) for name, fits in slices.items())))
     matches = rated.join(experience, list(MATCH_ID)).select(*MATCH_ID, fitting.alias("slices"))
-    sliced = join_splittable(predictions, matches, MATCH_ID).withColumn("slice_name", F.explode("slices"))
+    sliced = join_to_matches(predictions, matches).withColumn("slice_name", F.explode("slices"))
     return score_predictions(sliced, ["model_name", "slice_name"])
 
 
@@ -131,9 +130,7 @@ def benchmark_against_market(predictions: DataFrame, priced: DataFrame, consensu
         rows.select(*MATCH_ID, *PROBABILITIES).withColumnsRenamed(prefixed(source))
         for source, rows in (("elo", priced), ("market", consensus))
     )
-    matches = join_splittable(
-        predictions.withColumnsRenamed(prefixed("model")), elo.join(market, list(MATCH_ID)), MATCH_ID
-    )
+    matches = join_to_matches(predictions.withColumnsRenamed(prefixed("model")), elo.join(market, list(MATCH_ID)))
     scores = (
         F.avg(score(probability_columns(f"{source}_"), F.col("result"))).alias(f"{source}_{name}")
         for name, score in (("brier", brier), ("log_loss", log_loss))

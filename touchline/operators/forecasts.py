@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.numeric import comparable, is_finite
 from touchline.functions.outcomes import PROBABILITIES, likeliest, probability_columns
 from touchline.operators.blending import MAX_MEMBERS, fit_blend
-from touchline.operators.matches import MATCH_ID
+from touchline.operators.matches import MATCH_ID, join_to_matches
 from touchline.operators.skew import join_splittable, sorted_aggregate
 from touchline.session import materialize, small_table
 
@@ -39,7 +39,7 @@ def prematch_forecasts(forecasts: DataFrame, usable: DataFrame) -> DataFrame:
     """Per model and usable match, the last valid forecast issued strictly before kick-off."""
     matches = usable.select(*MATCH_ID, "season", "result", "kickoff_ts")
     keys = ["model_name", *MATCH_ID, "season", "result"]
-    valid = join_splittable(forecasts.where(_defect().isNull()), matches, MATCH_ID)
+    valid = join_to_matches(forecasts.where(_defect().isNull()), matches)
     in_time = valid.where(F.col("issued_at") < F.col("kickoff_ts"))
     return (
         sorted_aggregate(in_time, keys, F.max(F.struct("issued_at", "forecast_id", *PROBABILITIES)).alias("latest"))

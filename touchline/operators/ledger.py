@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.betting import is_accepted_bet, is_well_formed_bet
 from touchline.functions.numeric import comparable, ratio
-from touchline.operators.matches import LEAGUE_SEASON, MATCH_ID
+from touchline.operators.matches import LEAGUE_SEASON, MATCH_ID, join_to_matches
 from touchline.operators.odds import PRICE_LINE
 from touchline.operators.skew import join_splittable
 
@@ -44,7 +44,7 @@ def settle_bets(states: DataFrame, usable: DataFrame) -> DataFrame:
     profit = F.when(F.col("settlement") == "won", stake * (F.col("taken_odds") - 1)).when(
         F.col("settlement") == "lost", -stake
     )
-    matched = join_splittable(states, usable.select(*MATCH_ID, "season", "result"), MATCH_ID, "left")
+    matched = join_to_matches(states, usable.select(*MATCH_ID, "season", "result"), "left")
     return matched.withColumn("settlement", settlement).withColumn("profit", profit.cast("decimal(22,4)"))
 
 
@@ -91,4 +91,4 @@ def with_liveness(states: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Add ``is_live``: whether the bet stands, is well formed and rides on a coming fixture."""
     scheduled = fixtures.select(*MATCH_ID, F.lit(True).alias("is_live"))
     is_live = F.col("is_live").isNotNull() & is_accepted_bet() & is_well_formed_bet()
-    return join_splittable(states, scheduled, MATCH_ID, "left").withColumn("is_live", is_live)
+    return join_to_matches(states, scheduled, "left").withColumn("is_live", is_live)

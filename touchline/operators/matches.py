@@ -141,6 +141,15 @@ def unusable_matches(matches: DataFrame) -> DataFrame:
     return labelled.where(F.col("reason").isNotNull())
 
 
+def join_to_matches(feed: DataFrame, matches: DataFrame, how: str = "inner") -> DataFrame:
+    """Give each row of a feed (quotes, forecasts, bets) the columns of its match.
+
+    Both sides grow with the data, and a feed full of repeats is far larger than its files, so
+    neither is ever broadcast. Spark splits the rows of a popular match over several tasks.
+    """
+    return join_splittable(feed, matches.hint("merge"), MATCH_ID, how)
+
+
 def team_sides(matches: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
     """Two rows per match, one from each team's view.
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from touchline.functions.betting import best_offer
 from touchline.functions.numeric import comparable, is_finite
 from touchline.functions.outcomes import OUTCOME_NAMES, OUTCOMES, PROBABILITIES, probability_columns
-from touchline.operators.matches import LEAGUE_SEASON, MATCH_ID
+from touchline.operators.matches import LEAGUE_SEASON, MATCH_ID, join_to_matches
 from touchline.operators.ordered import aggregate_with_quantiles, ordered
-from touchline.operators.skew import join_splittable, sorted_aggregate
+from touchline.operators.skew import sorted_aggregate
 
 SELECTION = (*MATCH_ID, "outcome")
 PRICE_LINE = (*MATCH_ID, "bookmaker", "outcome")
@@ -42,7 +42,7 @@ def invalid_quotes(quotes: DataFrame) -> DataFrame:
 
 def quotes_before(quotes: DataFrame, matches: DataFrame, deadline: str = "kickoff_ts") -> DataFrame:
     """The valid quotes set strictly before their match's ``deadline``, with the match's columns."""
-    offered = join_splittable(valid_quotes(quotes).select(*QUOTE_COLUMNS), matches, MATCH_ID)
+    offered = join_to_matches(valid_quotes(quotes).select(*QUOTE_COLUMNS), matches)
     return offered.where(F.col("quoted_at") < F.col(deadline))
 
 

@@ -5,6 +5,9 @@ through the league's mean, and that mean does not depend on how ratings develop:
 points between two teams, except that a team playing itself loses an amount fixed by the result.
 So each season is opened with table operations (regress everyone, seed the newcomers), and then
 all of its pools are replayed in parallel.
+
+A pool that is itself too large is cut into consecutive blocks. These are replayed in parallel too,
+again and again, until each starts from the ratings that the blocks before it end with.
 """
 
 from __future__ import annotations
@@ -13,65 +16,60 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.elo import EloParams, rating_shift
 from touchline.functions.outcomes import home_score
-from touchline.operators.matches import LEAGUE_SEASON, LEAGUE_TEAM, filter_season, match_order
+from touchline.operators.matches import LEAGUE_SEASON, LEAGUE_TEAM, TEAMS, filter_season, match_order
 from touchline.operators.pools import team_pools
 from touchline.operators.rating_lists import first_appearances, season_regression, seed_newcomers
 from touchline.operators.replay import as_steps, rate_steps, snapshot_steps
 from touchline.operators.skew import join_splittable
 from touchline.session import save_step
 
-_POOL = ("league", "pool")
+_BLOCK = ("league", "pool", "block")
 _PLACE = "place_in_league"
 _AFTER_BOTH_SIDES = 2
+_SETTLED = 1e-11
 
 
 class PooledReplay:
-    """Matches cut into pools once, ready to be replayed under any constants."""
+    """Matches cut once into blocks of at most ``limit``, ready to be replayed under any constants."""
 
-    def __init__(self, matches: DataFrame, start: DataFrame, order: Sequence[str]) -> None:
+    def __init__(self, matches: DataFrame, start: DataFrame, order: Sequence[str], limit: int) -> None:
         self._start = start
-        self._pools = save_step(team_pools(matches, LEAGUE_SEASON))
-        numbered = match_order(matches, order).withColumnRenamed("match_no", _PLACE)
-        hosts = self._pools.withColumnRenamed("team", "home_team")
-        self._matches = save_step(join_splittable(numbered, hosts, [*LEAGUE_SEASON, "home_team"]))
-        self._seasons = sorted(season for (season,) in self._pools.select("season").distinct().collect())
+        self._matches = save_step(cut_into_blocks(matches, order, limit))
+        extents = self._matches.groupBy("season").agg(F.max("block"))
+        self._last_blocks = dict(sorted(extents.collect()))
 
     def run(self, params: EloParams) -> tuple[DataFrame, DataFrame]:
         """The rated matches and the season-end snapshots, as the single-task replay gives them."""
         within_season = replace(params, regression=0.0)
-        ratings = self._start
-        rated = [self._rate(as_steps(self._matches.limit(0)), within_season)]
-        snapshots = [self._snapshot(as_steps(self._matches.limit(0)), within_season)]
-        for season in self._seasons:
+        nothing = as_steps(self._matches.limit(0))
+        ratings, rated, snapshots = self._start, [_rate(nothing, params)], [_close(nothing, params)]
+        for season, last_block in self._last_blocks.items():
             matches = filter_season(self._matches, season)
             leagues = matches.select("league").distinct()
-            opening = _open_season(join_splittable(ratings, leagues, ["league"], "semi"), matches, params)
-            members = filter_season(self._pools, season).drop("season")
-            opening = save_step(opening.join(members, list(LEAGUE_TEAM), "left"))
-
-            steps = as_steps(matches, opening.where(F.col("pool").isNotNull()))
-            idle = opening.where(F.col("pool").isNull()).drop("pool")
-            idle = idle.withColumns({"season": F.lit(season), "first_rating": F.col("rating"), "appearances": F.lit(0)})
-            closing = save_step(self._snapshot(steps, within_season).unionByName(idle))
+            opening = save_step(_open_season(join_splittable(ratings, leagues, ["league"], "semi"), matches, params))
+            steps = as_steps(matches, _block_entries(matches, opening, within_season, last_block))
+            closing = save_step(_with_idle_teams(_close(steps, within_season), opening, season))
 
-            rated.append(self._rate(steps, within_season))
+            rated.append(_rate(steps, within_season))
             snapshots.append(closing)
             resting = join_splittable(ratings, leagues, ["league"], "anti")
             ratings = save_step(resting.unionByName(closing.select(*ratings.columns)))
         return reduce(DataFrame.unionByName, rated), reduce(DataFrame.unionByName, snapshots)
 
-    @staticmethod
-    def _rate(steps: DataFrame, params: EloParams) -> DataFrame:
-        return rate_steps(steps, _POOL, [_PLACE], params).withColumn("match_no", F.col(_PLACE)).drop(_PLACE, "pool")
 
-    @staticmethod
-    def _snapshot(steps: DataFrame, params: EloParams) -> DataFrame:
-        return snapshot_steps(steps, _POOL, [_PLACE], params).drop("pool")
+def cut_into_blocks(matches: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
+    """Add each match's place in its league, its season's ``pool``, and its ``block`` (0 in a small pool)."""
+    numbered = match_order(matches, order).withColumnRenamed("match_no", _PLACE)
+    hosts = save_step(team_pools(matches, LEAGUE_SEASON)).withColumnRenamed("team", "home_team")
+    pooled = join_splittable(numbered, hosts, [*LEAGUE_SEASON, "home_team"])
+    sized = join_splittable(pooled, pooled.groupBy(*LEAGUE_SEASON, "pool").count(), [*LEAGUE_SEASON, "pool"])
+    block = F.when(F.col("count") > limit, F.floor(F.col(_PLACE) / limit)).otherwise(0)
+    return sized.withColumn("block", block).drop("count")
 
 
 def _open_season(ratings: DataFrame, matches: DataFrame, params: EloParams) -> DataFrame:
@@ -84,3 +82,48 @@ def _open_season(ratings: DataFrame, matches: DataFrame, params: EloParams) -> D
     )
     newcomers = seed_newcomers(known, first_appearances(matches, _PLACE), params, drifts)
     return known.unionByName(newcomers.select(*known.columns))
+
+
+def _block_entries(matches: DataFrame, opening: DataFrame, params: EloParams, last_block: int) -> DataFrame:
+    """The rating with which each team enters each block that it plays in.
+
+    The first guess is its opening rating. A pass replays all blocks and hands each closing rating
+    on to the team's next block. Every pass makes one more block exact; as old results fade from a
+    rating, the entries often stop changing long before all blocks have had their turn.
+    """
+    members = matches.select(*_BLOCK, F.explode(F.array(*TEAMS)).alias("team")).distinct()
+    previous = F.lag("block").over(Window.partitionBy(*LEAGUE_TEAM).orderBy("block"))
+    entries = members.withColumn("previous", previous).join(opening, list(LEAGUE_TEAM))
+    for _ in range(last_block):
+        closings = snapshot_steps(as_steps(matches, entries), _BLOCK, [_PLACE], params)
+        handed_on = closings.select(*LEAGUE_TEAM, F.col("block").alias("previous"), F.col("rating").alias("handed_on"))
+        entries = save_step(entries.join(handed_on, [*LEAGUE_TEAM, "previous"], "left"))
+        is_settled = entries.where(F.abs(F.col("handed_on") - F.col("rating")) > _SETTLED).isEmpty()
+        entries = entries.withColumn("rating", F.coalesce("handed_on", "rating")).drop("handed_on")
+        if is_settled:
+            break
+    return entries.drop("previous")
+
+
+def _rate(steps: DataFrame, params: EloParams) -> DataFrame:
+    rated = rate_steps(steps, _BLOCK, [_PLACE], params)
+    return rated.withColumn("match_no", F.col(_PLACE)).drop(_PLACE, "pool", "block")
+
+
+def _close(steps: DataFrame, params: EloParams) -> DataFrame:
+    """The season-end snapshot of the teams that played."""
+    return (
+        snapshot_steps(steps, _BLOCK, [_PLACE], params)
+        .groupBy(*LEAGUE_SEASON, "team")
+        .agg(
+            F.min_by("first_rating", "block").alias("first_rating"),
+            F.max_by("rating", "block").alias("rating"),
+            F.sum("appearances").alias("appearances"),
+        )
+    )
+
+
+def _with_idle_teams(closing: DataFrame, opening: DataFrame, season: str) -> DataFrame:
+    everyone = opening.withColumnRenamed("rating", "first_rating").withColumn("season", F.lit(season))
+    joined = everyone.join(closing.select(*LEAGUE_TEAM, "rating", "appearances"), list(LEAGUE_TEAM), "left")
+    return joined.withColumn("rating", F.coalesce("rating", "first_rating")).fillna(0, ["appearances"])

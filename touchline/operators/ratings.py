@@ -32,7 +32,7 @@ _STREAMING_ALLOWANCE = 10
 def _plan(matches: DataFrame, start: DataFrame | None, order: Sequence[str]) -> tuple[DataFrame, PooledReplay | None]:
     limit = _STREAMING_ALLOWANCE * group_limit(matches.sparkSession)
     small, large = split_by_size(as_steps(matches, start), ["league"], limit)
-    return small, None if large is None else PooledReplay(*from_steps(large), order)
+    return small, None if large is None else PooledReplay(*from_steps(large), order, limit)
 
 
 def _results(matches: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -119,7 +119,7 @@ def rate_steps(steps: DataFrame, group: Sequence[str], order: Sequence[str], par
 
 def snapshot_steps(steps: DataFrame, group: Sequence[str], order: Sequence[str], params: EloParams) -> DataFrame:
     """Per group, season and team known by then: ``first_rating``, closing ``rating``, ``appearances``."""
-    columns = {name: "string" for name in (*group, "season", "team")}
+    columns = dict(steps.select(*group, "season").dtypes) | {"team": "string"}
     columns |= {"first_rating": "double", "rating": "double", "appearances": "long"}
 
     def snapshots(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -55,7 +55,7 @@ def _pace(most_played: int, params: EloParams) -> tuple[float, int, float]:
 
 def _solve_one_season(pairings: pa.Table, params: EloParams) -> pa.Table:
     sides = pa.concat_arrays([pairings[name].combine_chunks() for name in TEAMS]).dictionary_encode()
-    teams, codes = sides.dictionary, sides.indices.to_numpy()
+    teams, codes = sides.dictionary.cast(pa.string()), sides.indices.to_numpy()
     home, away = np.split(codes, 2)
     meetings, scored = pairings["meetings"].to_numpy(), pairings["scored"].to_numpy()
     played = np.bincount(codes, np.tile(meetings, 2)).astype(np.int64)
@@ -67,7 +67,7 @@ def _solve_one_season(pairings: pa.Table, params: EloParams) -> pa.Table:
         earned = np.bincount(codes, np.concatenate([surprise, -surprise]))
         residual = params.initial_rating + params.k_factor * earned - rating
         if np.abs(residual).max() <= tolerance:
-            keys = {name: pa.repeat(pairings[name][0], len(teams)) for name in LEAGUE_SEASON}
+            keys = {name: pa.repeat(pairings[name][0].as_py(), len(teams)) for name in LEAGUE_SEASON}
             return pa.table({**keys, "team": teams, "played": played, "rating": rating})
         stepped = rating + residual / _curvature(played, params)
         rating, settled = stepped + momentum * (stepped - settled), stepped

@@ -1,35 +1,36 @@
 """The exact jobs restated in DuckDB SQL, as an independent check of the Spark code.
 
-Each file is one SELECT over the input tables and over the results of other files, which it names
-like tables. ``$name`` pastes another file in, for a fragment that reads the caller's own CTEs.
+There is one folder per module of jobs, and ``shared`` holds intermediate results. Each file is one
+SELECT over the input tables and over the results of other files, which it names like tables.
+``$name`` pastes in one of the ``fragments``, which read the caller's own CTEs.
 """
 
 import re
+from functools import cache
 from graphlib import TopologicalSorter
-from importlib.resources import files
+from pathlib import Path
 
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 _FRAGMENT = re.compile(r"\$(\w+)")
 
 
+@cache
+def sql_files() -> dict[str, str]:
+    """The text of every file, by name."""
+    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/*.sql")}
+
+
 def duckdb_sql(name: str) -> str:
     """One self-contained statement that computes the result called ``name``."""
-    texts = {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in files(__name__).iterdir()
-        if file.name.endswith(".sql")
-    }
     uses: dict[str, list[str]] = {}
     pending = [name]
     while pending:
         result = pending.pop()
-        uses[result] = [table for table in _TABLE_NAME.findall(texts[result]) if table in texts]
+        uses[result] = [table for table in _TABLE_NAME.findall(sql_files()[result]) if table in sql_files()]
         pending += [table for table in uses[result] if table not in uses]
-    parts = (
-        f"{result} AS MATERIALIZED (\n{_expand(result, texts)})" for result in TopologicalSorter(uses).static_order()
-    )
+    parts = (f"{result} AS MATERIALIZED (\n{_expand(result)})" for result in TopologicalSorter(uses).static_order())
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
 
-def _expand(name: str, texts: dict[str, str]) -> str:
-    return _FRAGMENT.sub(lambda fragment: _expand(fragment.group(1), texts), texts[name])
+def _expand(name: str) -> str:
+    return _FRAGMENT.sub(lambda fragment: _expand(fragment.group(1)), sql_files()[name])

@@ -21,7 +21,7 @@ checked AS (
         coalesce(known <> list_sort(known), false) AS reordered,
         nullif(min(file_path) OVER (PARTITION BY split_part(file_path, '/', 1), file_text), file_path) AS copy_of
     FROM match_files LEFT JOIN headers USING (file_path) LEFT JOIN counts USING (file_path)
-    WHERE regexp_full_match(file_path, '[^/]+/[^/]*\.csv')
+    WHERE regexp_full_match(file_path, '[^/]+/[^/]+\.csv')
 )
 SELECT file_path, coalesce(verdict, 'ignored') AS verdict, checked.* EXCLUDE (file_path, verdict)
 FROM match_files LEFT JOIN checked USING (file_path)

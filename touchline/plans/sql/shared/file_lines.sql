@@ -6,7 +6,7 @@ WITH numbered AS (
         FROM (
             SELECT *, regexp_split_to_array(regexp_replace(file_text, '^\x{FEFF}', ''), '\r?\n') AS parts
             FROM match_files
-            WHERE regexp_full_match(file_path, '[^/]+/[^/]*\.csv')
+            WHERE regexp_full_match(file_path, '[^/]+/[^/]+\.csv')
         )
     )
     WHERE line <> ''

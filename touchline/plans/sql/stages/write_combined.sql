@@ -1 +1 @@
-SELECT league, league || '_combined.csv' AS table_name, count(*) AS n_rows FROM incidents GROUP BY league
+SELECT league, league || '_combined.csv' AS table_name, count(*) AS n_rows FROM merge_leagues GROUP BY league

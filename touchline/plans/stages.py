@@ -19,19 +19,22 @@ def read_match_files(spark: SparkSession, tables_dir: str, leagues: Leagues = No
     return match_files.read_match_files(spark, *unpack(Inputs(spark, tables_dir, leagues)))
 
 
+def _delivered(inputs: Inputs) -> DataFrame:
+    return match_files.accepted_lines(match_files.parse_lines(inputs.table("match_files")), "file_path")
+
+
 def union_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The incident log and the delivered lines stacked by column name; only the latter have a file."""
     inputs = Inputs(spark, tables_dir)
-    delivered = match_files.accepted_lines(match_files.parse_lines(inputs.table("match_files")), "file_path")
-    return matches.union_events(inputs.table("incidents"), delivered)
+    return matches.union_events(inputs.table("incidents"), _delivered(inputs))
 
 
 def write_combined(
     spark: SparkSession, tables_dir: str, leagues: Leagues = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the incident log as combined CSV tables, and count the rows that each one holds."""
+    """Write the delivered lines as combined CSV tables, and count the rows that each one holds."""
     output_dir = output_folder(spark, output_dir, "write_combined")
-    written = combined.write_combined(Inputs(spark, tables_dir).table("incidents"), output_dir, leagues)
+    written = combined.write_combined(_delivered(Inputs(spark, tables_dir)), output_dir, leagues)
     sizes = combined.load_leagues(spark, output_dir, list(written)).groupBy("league").agg(F.count("*").alias("n_rows"))
     return sizes.select("league", F.concat("league", F.lit(combined.SUFFIX)).alias("table_name"), "n_rows")
 

@@ -66,7 +66,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     """The folder a job writes to: the requested one, or a new one inside the shared folder."""
-    if requested is not None:
+    if requested:
         return str(requested).rstrip("/")
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex}"
 

@@ -46,7 +46,7 @@ _FILE_HEAD = r"\A\uFEFF?(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
 def is_match_file(file_path: Column) -> Column:
     """Whether the path is exactly ``<league>/<name>.csv``."""
-    return file_path.rlike(r"\A[^/]+/[^/]*\.csv\z")
+    return file_path.rlike(r"\A[^/]+/[^/]+\.csv\z")
 
 
 def league_of(file_path: Column) -> Column:
@@ -155,7 +155,7 @@ def stream_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _csv_files(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    schema = "path string, modificationTime timestamp_ltz, length bigint, content binary"
     return reader.format("binaryFile").schema(schema).options(pathGlobFilter="*.csv", recursiveFileLookup=True)
 
 

@@ -95,7 +95,7 @@ def check_schema(rows: DataFrame, table: str) -> None:
 
 def read_table(spark: SparkSession, tables_dir: str, table: str, leagues: Sequence[str] | None = None) -> DataFrame:
     """One input table, checked against its schema and, if asked, limited to some leagues."""
-    path = f"{tables_dir}/{table}.parquet"
+    path = escape_glob(f"{tables_dir}/{table}.parquet")
     rows = spark.read.parquet(path)
     check_schema(rows, table)
     if any(sql_type == "timestamp" for _, sql_type in rows.dtypes):
@@ -116,7 +116,7 @@ def stream_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     filesystem = FileSystem(spark, path)
     if not filesystem.exists(path):
         raise FileNotFoundError(f"There is no table {path}")
-    if not filesystem.is_folder(path):
-        # The file source accepts a folder or a pattern, so name a single file by a pattern.
-        path = f"{escape_glob(str(tables_dir))}/{{{table}.parquet}}"
-    return file_stream_reader(spark).schema(ddl(SCHEMAS[table])).parquet(path).select(*SCHEMAS[table])
+    # The file source accepts a folder or a pattern, so a single file is named by a pattern.
+    name = f"{table}.parquet" if filesystem.is_folder(path) else f"{{{table}.parquet}}"
+    reader = file_stream_reader(spark).schema(ddl(SCHEMAS[table]))
+    return reader.parquet(f"{escape_glob(str(tables_dir))}/{name}").select(*SCHEMAS[table])
