@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from touchline.session import materialize
+from touchline.session import default_settings, materialize
 from touchline.sources.keyed_table import KeyedTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -19,6 +18,7 @@ _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_SETTINGS = {
     _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _STARTING = Lock()
@@ -51,25 +51,13 @@ def append_stream(stream: DataFrame, folder: str, name: str, interval: str | Non
 def _run(stream: DataFrame, writer: DataStreamWriter, folder: str, interval: str | None) -> None:
     """Process what has arrived and stop, or with an ``interval`` like "1 minute" keep running."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    with _disk_backed_state(stream.sparkSession):
-        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    spark = stream.sparkSession
+    # A query copies the session's settings when it starts, so they are needed only until then.
+    with _STARTING:
+        has_own_store = spark.conf.get(_STATE_STORE_SETTING, None) is not None
+        with default_settings(spark, {} if has_own_store else _STATE_SETTINGS):
+            query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the state settings while a query starts and takes its own copy of them."""
-    with _STARTING:
-        lent = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-        if _STATE_STORE_SETTING not in lent:
-            lent = {}
-        try:
-            for name, value in lent.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name in lent:
-                spark.conf.unset(name)
