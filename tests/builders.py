@@ -53,7 +53,9 @@ def add_rows(tables_dir: Path, **tables) -> Path:
     for name, rows in tables.items():
         folder = tables_dir / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+        part = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+        pq.write_table(arrow_table(name, rows), folder / ".landing")
+        (folder / ".landing").rename(part)
     return tables_dir
 
 

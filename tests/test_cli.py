@@ -44,6 +44,13 @@ def test_merging_reports_the_written_paths(run, tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == [f"{n}\t{tmp_path}/{n}_combined.csv" for n in ("ENG", "FRA", "SPA")]
 
 
+def test_imported_folders_feed_the_table_jobs(run, tmp_path, capsys):
+    data_dir = write_files(tmp_path / "data", {"AAA/a.csv": csv_text(incident())})
+    run("import_league_folders", data_dir, "--leagues", "AAA", "--output-dir", tmp_path / "tables")
+    run("final_ratings", tmp_path / "tables")
+    assert "1511.60" in capsys.readouterr().out
+
+
 def test_unnamed_output_goes_to_the_shared_folder(spark):
     assert output_folder(spark, None, "job").startswith(spark.conf.get(CHECKPOINT_SETTING) + "/job-")
 

@@ -51,9 +51,8 @@ def test_fitted_ensemble_weights_reach_the_lowest_brier_score(spark, awkward_dir
     for row in run_sql("prematch_forecasts", awkward_dir).to_pylist():
         if row["season"] < "2023-2024" and row["model_name"] in members:
             forecast = np.array([row["p_home"], row["p_draw"], row["p_away"]])
-            by_match[
-                row["league"], row["match_id"]
-            ][row["model_name"]] = forecast - np.eye(3)["HDA".index(row["result"])]
+            happened = np.eye(3)["HDA".index(row["result"])]
+            by_match[row["league"], row["match_id"]][row["model_name"]] = forecast - happened
     complete = [match for match in by_match.values() if len(match) == len(members)]
     errors = np.array([np.concatenate([match[member] for match in complete]) for member in members])
     gram = errors @ errors.T / len(complete)

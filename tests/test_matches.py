@@ -76,9 +76,8 @@ def test_unusable_matches_are_quarantined_with_the_reason(spark, tmp_path):
     usable = jobs.usable_matches(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
     assert sorted((row.league, row.match_id) for row in usable.collect()) == [("AAA", 101), ("BBB", 101)]
     quarantined = spark.read.parquet(str(tmp_path / "out/quarantine/matches")).collect()
-    assert sorted(
-        (row.match_id, row.reason) for row in quarantined
-    ) == [(2, "split_match")] * 2 + [(3, "team_plays_itself")]
+    reasons = sorted((row.match_id, row.reason) for row in quarantined)
+    assert reasons == [(2, "split_match"), (2, "split_match"), (3, "team_plays_itself")]
 
 
 @pytest.mark.parametrize("source", ["awkward", "generated"])

@@ -110,9 +110,8 @@ def test_one_connected_season_is_cut_into_bounded_blocks_without_changing_a_rati
         return ratings.elo_ratings(matches).toArrow(), ratings.warm_start_ratings(matches, start).toArrow()
 
     whole = replay()
-    assert max(
-        row["count"] for row in cut_into_blocks(matches, SEASON_ORDER, 10).groupBy("block").count().collect()
-    ) == 10
+    blocks = cut_into_blocks(matches, SEASON_ORDER, 10).groupBy("block").count().collect()
+    assert max(row["count"] for row in blocks) == 10
     limit_groups(1)
     for found, expected in zip(replay(), whole):
         assert_same_rows(found, expected)

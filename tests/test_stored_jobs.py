@@ -7,7 +7,6 @@ import pytest
 from tests.builders import add_rows, bet_update, csv_text, frame, incident, match_file
 from tests.comparing import assert_same_rows, run_sql
 from touchline.operators.bets import safe_bets
-from touchline.operators.matches import MATCH_ID
 from touchline.plans import analysis, betting, ingest, markets, ratings
 from touchline.plans.inputs import Inputs
 from touchline.sources.keyed_table import KeyedTable
@@ -21,6 +20,8 @@ def test_a_delivery_applied_twice_or_after_a_stop_gives_the_same_store(spark, aw
             ingest.upsert_match_files(spark, str(awkward_dir), str(tmp_path)),
             run_sql("upsert_match_files", awkward_dir),
         )
+    store = ingest.incident_store(Inputs(spark, str(awkward_dir)).table("incidents"), str(tmp_path))
+    assert_same_rows(store.read().drop("delivered_at"), run_sql("merged_incidents", awkward_dir))
     reasons = {row.reject_reason for row in spark.read.parquet(str(tmp_path / "quarantine/lines")).collect()}
     assert {"missing_match_id", "unclosed_quote"} <= reasons
 
@@ -37,17 +38,15 @@ def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, awkw
     changes = ingest.refresh_match_table(spark, str(awkward_dir), str(tmp_path))
     assert {row.change_kind for row in changes.collect()} == {"inserted", "updated", "deleted"}
     assert ingest.refresh_match_table(spark, str(awkward_dir), str(tmp_path)).count() == 0
-    stored = KeyedTable(spark, str(tmp_path / "matches"), MATCH_ID, Inputs(spark, str(awkward_dir)).matches().schema)
-    assert_same_rows(stored.read(), run_sql("merged_matches", awkward_dir))
+    assert_same_rows(KeyedTable.open(spark, str(tmp_path / "matches")).read(), run_sql("merged_matches", awkward_dir))
 
 
 def test_rerating_removes_an_annulled_league_and_then_has_nothing_to_do(spark, tmp_path):
     annulment = match_file("AAA/a.csv", csv_text(incident(match_minute=0)))
     tables = str(add_rows(tmp_path, incidents=[incident(), incident(league="BBB")], match_files=[annulment]))
     first = ingest.rerate_after_corrections(spark, tables, str(tmp_path / "out")).collect()
-    assert {
-        (row.league, row.new_rating is None, row.moved) for row in first
-    } == {("AAA", True, True), ("BBB", False, False)}
+    outcomes = {(row.league, row.new_rating is None, row.moved) for row in first}
+    assert outcomes == {("AAA", True, True), ("BBB", False, False)}
     second = ingest.rerate_after_corrections(spark, tables, str(tmp_path / "out")).collect()
     assert {(row.league, row.moved) for row in second} == {("BBB", False)}
 
@@ -68,9 +67,8 @@ def test_the_whole_chain_can_be_run_again_in_the_same_folder(spark, awkward_dir,
     assert_same_rows(priced, run_sql("files_to_odds", awkward_dir))
     binned = spark.read.parquet(str(tmp_path / "rating_histogram")).groupBy().sum("n").first()[0]
     assert binned == 2 * priced.count() == 2 * spark.read.parquet(str(tmp_path / "matches")).count()
-    assert spark.read.parquet(
-        str(tmp_path / "probability_summary")
-    ).count() == 4 * priced.select("league").distinct().count()
+    summary = spark.read.parquet(str(tmp_path / "probability_summary"))
+    assert summary.count() == 4 * priced.select("league").distinct().count()
 
 
 def test_the_league_report_writes_all_its_tables(spark, awkward_dir, tmp_path):

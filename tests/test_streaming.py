@@ -1,15 +1,30 @@
 """Streams fed in shuffled waves, restarted between them and stopped mid-batch, against batch SQL."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import timedelta
 
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.builders import HEADER, KICKOFF, add_rows, bet_update, csv_text, feed_time, incident, quote, write_files
+from tests.builders import (
+    HEADER,
+    KICKOFF,
+    add_rows,
+    bet_update,
+    csv_text,
+    feed_time,
+    frame,
+    incident,
+    quote,
+    write_files,
+)
 from tests.comparing import assert_same_rows, run_sql
 from touchline.plans import live
 from touchline.plans.folders import watch_league_folders
-from touchline.sources.tables import BATCH_LIMIT_SETTING
+from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.tables import BATCH_LIMIT_SETTING, SchemaError
 
 # Job -> its SQL, the tables that it streams, and the stored table at whose commit it is stopped.
 STREAMS = {
@@ -68,9 +83,39 @@ def test_each_landed_file_is_ingested_exactly_once(spark, tmp_path, configure):
     land(later)
     assert land({}) == [("AAA/a b.csv", "AAA"), ("BBB/copy.csv", "BBB")]
     assert (tmp_path / "job/checkpoint/commits/3").exists()
-    assert [
-        row.file_path for row in spark.read.parquet(str(tmp_path / "job/quarantine/lines")).collect()
-    ] == ["AAA/bad.csv"]
+    quarantined = spark.read.parquet(str(tmp_path / "job/quarantine/lines"))
+    assert [row.file_path for row in quarantined.collect()] == ["AAA/bad.csv"]
+
+
+def test_a_stream_refuses_a_table_that_lacks_a_column(spark, tmp_path):
+    frame(spark, "incidents", [incident()]).drop("incident").write.parquet(str(tmp_path / "incidents.parquet"))
+    with pytest.raises(SchemaError, match="incident should be string"):
+        live.stream_match_table(spark, str(tmp_path))
+
+
+def test_a_stream_with_an_interval_keeps_running_while_others_read_its_table(spark, tmp_path):
+    def wait_for_goals(expected):
+        for _ in range(300):
+            with suppress(FileNotFoundError):
+                if KeyedTable.open(spark, str(tmp_path / "job/matches")).read().first().home_goals == expected:
+                    return
+            time.sleep(0.2)
+        pytest.fail(f"The stored table never reached {expected} goals")
+
+    add_rows(tmp_path, incidents=[incident()])
+    settings = spark.conf.getAll
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(live.stream_match_table, spark, str(tmp_path), str(tmp_path / "job"), "1 second")
+        try:
+            wait_for_goals(1)
+            add_rows(tmp_path, incidents=[incident()])
+            wait_for_goals(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result().count() == 1
+    assert spark.conf.getAll == settings
 
 
 def test_a_late_row_joins_two_sessions_at_exactly_twenty_minutes(spark, tmp_path):

@@ -50,6 +50,7 @@ def audit_match_files(files: DataFrame) -> DataFrame:
         F.size(unknown).alias("unknown_columns"),
         (present != F.array_sort(present)).alias("reordered"),
     )
+    headers = materialize(headers)
     originals = headers.groupBy("league", "digest").agg(F.min("file_path").alias("original"))
     line_counts = (
         parse_lines(files)

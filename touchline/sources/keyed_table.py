@@ -47,6 +47,16 @@ class KeyedTable:
     schema: StructType | str
     base: DataFrame | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """An existing table, with the keys and columns that its loads were written with."""
+        loads = _live_loads(spark, path)
+        if not loads:
+            raise FileNotFoundError(f"{path} holds no committed load")
+        schema = spark.read.parquet(f"{path}/{loads[-1].folder}").schema
+        columns = StructType([field for field in schema if field.name != _REMOVED])
+        return cls(spark, path, schema[_REMOVED].metadata["keys"], columns)
+
     @classmethod
     def starting_from(cls, rows: DataFrame, path: str, keys: Sequence[str]) -> KeyedTable:
         """The table at ``path``, with ``rows`` as its first load unless it has one already."""
@@ -56,7 +66,7 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before load number ``before``."""
-        layers = [self._read_load(load) for load in self._live_loads(before)]
+        layers = [self._read_load(load) for load in _live_loads(self.spark, self.path, before)]
         if self.base is not None:
             layers.insert(0, self.base.withColumn(_REMOVED, F.lit(False)))
         if not layers:
@@ -80,7 +90,7 @@ class KeyedTable:
         A stream passes its batch id as ``load``: a number that is already committed is skipped,
         which makes a replayed batch harmless.
         """
-        live = self._live_loads()
+        live = _live_loads(self.spark, self.path)
         latest = live[-1].number if live else -1
         if load is not None and load <= latest:
             return
@@ -99,22 +109,13 @@ class KeyedTable:
             change = self._overlay([*(self._read_load(load) for load in live if load.level < level), change])
             change = change.sortWithinPartitions(*_id_columns(change.select(*self.keys)), *self.keys)
         folder = f"{self.path}/{_Load(number, level).folder}"
-        change.write.mode("overwrite").parquet(folder)
+        change.withMetadata(_REMOVED, {"keys": list(self.keys)}).write.mode("overwrite").parquet(folder)
         FileSystem(self.spark, self.path).touch(f"{folder}/{_MARKER}")
 
     @cached_property
     def _empty(self) -> DataFrame:
         return small_table(self.spark, [], self.schema)
 
-    def _live_loads(self, before: int | None = None) -> list[_Load]:
-        """The committed loads that no later one includes, oldest first."""
-        live: list[_Load] = []
-        for marker in FileSystem(self.spark, self.path).glob(self.path, f"*/{_MARKER}"):
-            load = _Load(*map(int, marker.split("/")[0].split("-")))
-            if before is None or load.number < before:
-                live = [earlier for earlier in live if earlier.level >= load.level] + [load]
-        return live
-
     def _read_load(self, load: _Load) -> DataFrame:
         schema = StructType(list(self._empty.schema)).add(_REMOVED, "boolean")
         return self.spark.read.schema(schema).parquet(f"{self.path}/{load.folder}")
@@ -131,5 +132,15 @@ class KeyedTable:
         return join_splittable(oldest, winners, self.keys, "anti").unionByName(changes.drop("_layer"))
 
 
+def _live_loads(spark: SparkSession, path: str, before: int | None = None) -> list[_Load]:
+    """The committed loads that no later one includes, oldest first."""
+    live: list[_Load] = []
+    for marker in FileSystem(spark, path).glob(path, f"*/{_MARKER}"):
+        load = _Load(*map(int, marker.split("/")[0].split("-")))
+        if before is None or load.number < before:
+            live = [earlier for earlier in live if earlier.level >= load.level] + [load]
+    return live
+
+
 def _id_columns(rows: DataFrame) -> list[str]:
     return [name for name, sql_type in rows.dtypes if sql_type == "bigint"]

@@ -116,7 +116,10 @@ def stream_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     filesystem = FileSystem(spark, path)
     if not filesystem.exists(path):
         raise FileNotFoundError(f"There is no table {path}")
+    is_folder = filesystem.is_folder(path)
+    if not is_folder or filesystem.holds_file(path, ".parquet"):
+        check_schema(spark.read.parquet(escape_glob(path)), table)
     # The file source accepts a folder or a pattern, so a single file is named by a pattern.
-    name = f"{table}.parquet" if filesystem.is_folder(path) else f"{{{table}.parquet}}"
+    name = f"{table}.parquet" if is_folder else f"{{{table}.parquet}}"
     reader = file_stream_reader(spark).schema(ddl(SCHEMAS[table]))
     return reader.parquet(f"{escape_glob(str(tables_dir))}/{name}").select(*SCHEMAS[table])

@@ -71,7 +71,8 @@ def maintain_ratings(
         touched = changed.groupBy("league").agg(F.min("season").alias("since"))
         is_stale = F.col("season") >= F.col("since")
         kept = join_splittable(snapshots.read(before=batch), touched, ["league"]).where(~is_stale).drop("since")
-        to_replay = join_splittable(results.read(), touched, ["league"]).where(is_stale)
+        recent = results.read().where(F.col("season") >= changed.agg(F.min("season")).first()[0])
+        to_replay = join_splittable(recent, touched, ["league"]).where(is_stale)
         replayed = materialize(continue_ratings(kept, to_replay, params))
         run_concurrently(
             spark,
