@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import add_rows, feed_time, incident
+from tests.builders import add_rows, feed_time, frame, incident
 from tests.comparing import assert_same_rows, run_sql
 from touchline.functions.outcomes import PROBABILITIES
 from touchline.models import robustness, validation
@@ -78,6 +78,11 @@ def test_the_ensemble_is_the_weighted_mean_of_its_members(trained):
     assert np.abs((means - blend[P]).to_numpy()).max() < 1e-9
 
 
+def test_a_model_fitted_alone_predicts_as_it_does_inside_the_ensemble(spark, tables, trained):
+    alone = modelling.outcome_model_boosted(spark, str(tables))
+    assert_same_rows(alone, spark.createDataFrame(trained[trained["model_kind"] == "boosted"][alone.columns]))
+
+
 def test_the_holdout_never_affects_the_fit_and_saved_models_equal_fresh_ones(spark, trained, features):
     training, holdout = split_holdout(features)
     tampered = holdout.withColumns({"result": F.lit("A"), "home_elo": F.lit(9000.0)})
@@ -203,6 +208,16 @@ def test_training_works_when_no_team_has_any_history(spark, tmp_path):
     assert_are_forecasts(predictions)
 
 
+def test_training_uses_the_winners_of_a_saved_search(spark, tmp_path):
+    add_rows(tmp_path, incidents=three_matches_and_a_holdout(["GOAL1", "GOAL2", "F1"]))
+    scores = [("logistic", '{"regParam": 0.7}', True), ("logistic", '{"regParam": 9.0}', False)]
+    schema = {"model_kind": "string", "settings": "string", "is_best": "boolean"}
+    frame(spark, schema, scores).write.parquet(str(tmp_path / "tuning"))
+    modelling.train_ensemble(spark, str(tmp_path), str(tmp_path / "models"), tuning_dir=str(tmp_path))
+    (logistic,) = OutcomeModels.load(spark, str(tmp_path / "models")).classifiers["logistic"].stages
+    assert logistic.getRegParam() == 0.7
+
+
 def test_there_are_no_predictions_when_training_lacks_a_result(spark, tmp_path):
     add_rows(tmp_path, incidents=three_matches_and_a_holdout(["GOAL1", "GOAL2", "GOAL2"]))
     assert modelling.outcome_model_forest(spark, str(tmp_path)).count() == 0

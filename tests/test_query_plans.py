@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from touchline.operators.features import fixture_features
 from touchline.plans import analysis, markets, matches, stages
+from touchline.plans.inputs import Inputs
 
 
 @pytest.fixture
@@ -44,3 +46,15 @@ def test_closing_prices_are_aggregated_rather_than_windowed(plan_of):
     plan = plan_of(markets.market_consensus)
     assert "partial_max" in plan and "received_at" not in plan
     assert not re.search("Window|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def test_a_feed_is_never_broadcast_however_small_its_files_are(plan_of):
+    assert "Broadcast" not in plan_of(markets.compare_odds)
+
+
+def test_a_teams_last_matches_are_picked_before_the_shuffle_too(plan_of):
+    def features_of_fixtures(spark, tables_dir):
+        inputs = Inputs(spark, tables_dir)
+        return fixture_features(inputs.fixture_prices(), inputs.usable())
+
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(features_of_fixtures))

@@ -9,6 +9,7 @@ from tests.comparing import assert_same_rows, run_sql
 from touchline.operators.bets import safe_bets
 from touchline.plans import analysis, betting, ingest, markets, ratings
 from touchline.plans.inputs import Inputs
+from touchline.sources.filesystem import FileSystem
 from touchline.sources.keyed_table import KeyedTable
 
 
@@ -61,7 +62,17 @@ def test_season_ratings_resume_after_a_stop_wherever_the_runs_are_cut(spark, awk
         assert_same_rows(run(cut), run_sql("resume_season_ratings", awkward_dir))
 
 
-def test_the_whole_chain_can_be_run_again_in_the_same_folder(spark, awkward_dir, tmp_path):
+def test_the_whole_chain_can_be_stopped_and_run_again_in_the_same_folder(spark, awkward_dir, tmp_path, monkeypatch):
+    publish = FileSystem.rename
+
+    def publish_all_but_one(filesystem, source, target):
+        if "HOT" in target:
+            raise InterruptedError
+        publish(filesystem, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FileSystem, "rename", publish_all_but_one)
+        ingest.files_to_odds(spark, str(awkward_dir), output_dir=str(tmp_path))
     for _ in range(2):
         priced = ingest.files_to_odds(spark, str(awkward_dir), output_dir=str(tmp_path))
     assert_same_rows(priced, run_sql("files_to_odds", awkward_dir))

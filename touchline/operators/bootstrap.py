@@ -21,7 +21,7 @@ MIN_BOOTSTRAP_MATCHES = 30
 _DRAWS_PER_BLOCK = 1 << 17
 
 
-def bootstrap_roi(bets: DataFrame, replicates: int = 1000, confidence: float = 0.95, seed: int = 0) -> DataFrame:
+def bootstrap_roi(bets: DataFrame, replicates: int = 2000, confidence: float = 0.95, seed: int = 0) -> DataFrame:
     """Per rule and league, the ROI with an interval from resampling whole matches.
 
     This is the Poisson bootstrap: each match enters each replicate a Poisson(1) number of times.

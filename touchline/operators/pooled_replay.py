@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ _AFTER_BOTH_SIDES = 2
 _SETTLED = 1e-11
 
 
+class Replayed(NamedTuple):
+    rated: DataFrame
+    snapshots: DataFrame
+
+
 class PooledReplay:
     """Matches cut once into blocks of at most ``limit``, ready to be replayed under any constants."""
 
@@ -43,7 +49,7 @@ class PooledReplay:
         extents = self._matches.groupBy("season").agg(F.max("block"))
         self._last_blocks = dict(sorted(extents.collect()))
 
-    def run(self, params: EloParams) -> tuple[DataFrame, DataFrame]:
+    def run(self, params: EloParams) -> Replayed:
         """The rated matches and the season-end snapshots, as the single-task replay gives them."""
         within_season = replace(params, regression=0.0)
         nothing = as_steps(self._matches.limit(0))
@@ -59,7 +65,7 @@ class PooledReplay:
             snapshots.append(closing)
             resting = join_splittable(ratings, leagues, ["league"], "anti")
             ratings = save_step(resting.unionByName(closing.select(*ratings.columns)))
-        return reduce(DataFrame.unionByName, rated), reduce(DataFrame.unionByName, snapshots)
+        return Replayed(reduce(DataFrame.unionByName, rated), reduce(DataFrame.unionByName, snapshots))
 
 
 def cut_into_blocks(matches: DataFrame, order: Sequence[str], limit: int) -> DataFrame:

@@ -30,6 +30,7 @@ _STREAMING_ALLOWANCE = 10
 
 
 def _plan(matches: DataFrame, start: DataFrame | None, order: Sequence[str]) -> tuple[DataFrame, PooledReplay | None]:
+    """The steps of the leagues that fit one task each, and the replay of all larger ones, if any."""
     limit = _STREAMING_ALLOWANCE * group_limit(matches.sparkSession)
     small, large = split_by_size(as_steps(matches, start), ["league"], limit)
     return small, None if large is None else PooledReplay(*from_steps(large), order, limit)
@@ -46,7 +47,7 @@ def elo_ratings(matches: DataFrame, params: EloParams = DEFAULT_ELO, order: Sequ
     """
     steps, pooled = _plan(matches, None, order)
     rated = rate_steps(steps, ["league"], order, params)
-    return rated if pooled is None else rated.unionByName(pooled.run(params)[0])
+    return rated if pooled is None else rated.unionByName(pooled.run(params).rated)
 
 
 def season_end_ratings(
@@ -61,7 +62,7 @@ def season_end_ratings(
     """
     steps, pooled = _plan(_results(matches, order), start, order)
     snapshots = snapshot_steps(steps, ["league"], order, params)
-    return snapshots if pooled is None else snapshots.unionByName(pooled.run(params)[1])
+    return snapshots if pooled is None else snapshots.unionByName(pooled.run(params).snapshots)
 
 
 def latest_ratings(snapshots: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def score_candidates(matches: DataFrame, candidates: Sequence[EloParams]) -> Dat
 
     def score_pooled(index: int) -> DataFrame:
         forecast = outcome_probabilities(F.col("home_elo"), F.col("away_elo"), candidates[index])
-        rated, _ = pooled.run(candidates[index])
+        rated = pooled.run(candidates[index]).rated
         return rated.groupBy("league", F.lit(index).alias("candidate")).agg(
             F.count("*").alias("matches"), F.avg(brier(forecast, F.col("result"))).alias("brier")
         )
