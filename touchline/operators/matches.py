@@ -20,6 +20,7 @@ TEAMS = ("home_team", "away_team")
 MATCH_KEY = (*MATCH_ID, *TEAMS, "season")
 MATCH_COLUMNS = (*MATCH_KEY, "kickoff_ts", *COUNTERS, "result")
 RESULT_COLUMNS = (*MATCH_KEY, "kickoff_ts", "result")
+SCORE_COLUMNS = (*RESULT_COLUMNS, "home_goals", "away_goals")
 LEAGUE_SEASON = ("league", "season")
 LEAGUE_TEAM = ("league", "team")
 KEY_ORDER = ("match_id", *TEAMS, "season")

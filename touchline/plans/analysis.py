@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import descriptive, features, in_match
-from touchline.operators.matches import RESULT_COLUMNS, usable_matches
+from touchline.operators.matches import SCORE_COLUMNS, usable_matches
 from touchline.plans.inputs import Inputs, Leagues
 from touchline.session import materialize, output_folder, run_concurrently
 from touchline.sources.sinks import write_table
@@ -16,9 +16,7 @@ def league_analysis_report(
 ) -> DataFrame:
     """Write the league and team report tables, and return a headline row per league season."""
     output_dir = output_folder(spark, output_dir, "league_analysis_report")
-    matches = materialize(
-        Inputs(spark, tables_dir, leagues).matches().select(*RESULT_COLUMNS, "home_goals", "away_goals")
-    )
+    matches = materialize(Inputs(spark, tables_dir, leagues).matches().select(*SCORE_COLUMNS))
     trends, performance, split, *_ = run_concurrently(
         spark,
         lambda: write_table(descriptive.league_trends(matches), f"{output_dir}/league_trends"),
@@ -63,27 +61,27 @@ def goal_timing(spark: SparkSession, tables_dir: str, leagues: Leagues = None) -
 def score_progression(spark: SparkSession, tables_dir: str, leagues: Leagues = None) -> DataFrame:
     """How each match's score developed: first goal, half-time lead, largest leads and comebacks."""
     inputs = Inputs(spark, tables_dir, leagues)
-    return in_match.score_progression(inputs.table("incidents"), inputs.usable())
+    return in_match.score_progression(inputs.table("incidents"), inputs.usable_scores())
 
 
 def possession_and_injuries(spark: SparkSession, tables_dir: str, leagues: Leagues = None) -> DataFrame:
     """Each match's possession share and injury counts, derived from the incident log."""
     inputs = Inputs(spark, tables_dir, leagues)
-    return in_match.possession_and_injuries(inputs.table("incidents"), inputs.usable())
+    return in_match.possession_and_injuries(inputs.table("incidents"), inputs.usable_scores())
 
 
 def team_form(
     spark: SparkSession, tables_dir: str, leagues: Leagues = None, size: int = features.FORM_MATCHES
 ) -> DataFrame:
     """Each team's form over its previous matches, as known before every kick-off."""
-    return features.team_form(Inputs(spark, tables_dir, leagues).usable(), size)
+    return features.team_form(Inputs(spark, tables_dir, leagues).usable_scores(), size)
 
 
 def schedule_context(spark: SparkSession, tables_dir: str, leagues: Leagues = None) -> DataFrame:
     """Each side's rest, fixture congestion and season so far, before every match."""
-    return features.schedule_context(Inputs(spark, tables_dir, leagues).usable())
+    return features.schedule_context(Inputs(spark, tables_dir, leagues).usable_scores())
 
 
 def head_to_head(spark: SparkSession, tables_dir: str, leagues: Leagues = None) -> DataFrame:
     """The two teams' record against each other as it stood before every match."""
-    return features.head_to_head(Inputs(spark, tables_dir, leagues).usable())
+    return features.head_to_head(Inputs(spark, tables_dir, leagues).usable_scores())

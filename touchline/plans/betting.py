@@ -88,7 +88,7 @@ def _settled(inputs: Inputs, usable: DataFrame) -> DataFrame:
 def settle_bets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settle every tracked bet against the match results."""
     inputs = Inputs(spark, tables_dir)
-    return _settled(inputs, inputs.usable()).select(
+    return _settled(inputs, inputs.usable_scores()).select(
         "bet_id", *MATCH_ID, "outcome", "stake", "taken_odds", "season", "result", "settlement", "profit"
     )
 
@@ -96,7 +96,7 @@ def settle_bets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def betting_performance_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Settle the tracked bets and report long-term profit and ROI per league and season."""
     inputs, output_dir = Inputs(spark, tables_dir), output_folder(spark, output_dir, "betting_performance_report")
-    settled = write_table(_settled(inputs, inputs.usable()), f"{output_dir}/settled_bets")
+    settled = write_table(_settled(inputs, inputs.usable_scores()), f"{output_dir}/settled_bets")
     report = materialize(ledger.betting_performance(settled))
     run_concurrently(
         spark,
@@ -109,5 +109,5 @@ def betting_performance_report(spark: SparkSession, tables_dir: str, output_dir:
 def closing_line_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether placed bets beat the same bookmaker's closing odds, an early sign of lasting profit."""
     inputs = Inputs(spark, tables_dir)
-    usable = materialize(inputs.usable().select(*MATCH_ID, "season", "kickoff_ts", "result"))
+    usable = materialize(inputs.usable_scores())
     return ledger.closing_line_value(_settled(inputs, usable), odds.closing_prices(inputs.table("odds_quotes"), usable))

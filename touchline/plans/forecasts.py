@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import evaluation, features, forecasts, odds, pricing
-from touchline.operators.matches import RESULT_COLUMNS
 from touchline.plans.inputs import Inputs, Leagues
 from touchline.session import materialize, output_folder
 from touchline.sources.sinks import quarantine
 
 
 def _predictions(inputs: Inputs) -> DataFrame:
-    return forecasts.prematch_forecasts(inputs.table("forecasts"), inputs.usable())
+    return forecasts.prematch_forecasts(inputs.table("forecasts"), inputs.usable_scores())
 
 
 def prematch_forecasts(
@@ -57,7 +56,7 @@ def confidence_thresholds(spark: SparkSession, tables_dir: str, leagues: Leagues
 def stress_slices(spark: SparkSession, tables_dir: str, leagues: Leagues = None) -> DataFrame:
     """Each model's scores on hard matches: close, lopsided, little history, early in the season."""
     inputs = Inputs(spark, tables_dir, leagues)
-    usable = materialize(inputs.usable().select(*RESULT_COLUMNS, "home_goals", "away_goals"))
+    usable = materialize(inputs.usable_scores())
     predictions = forecasts.prematch_forecasts(inputs.table("forecasts"), usable)
     return evaluation.stress_slices(predictions, pricing.kickoff_prices(usable), features.match_experience(usable))
 
@@ -65,7 +64,7 @@ def stress_slices(spark: SparkSession, tables_dir: str, leagues: Leagues = None)
 def benchmark_against_market(spark: SparkSession, tables_dir: str, leagues: Leagues = None) -> DataFrame:
     """Each model against the Elo prices and the bookmakers' consensus, on the very same matches."""
     inputs = Inputs(spark, tables_dir, leagues)
-    usable = materialize(inputs.usable().select(*RESULT_COLUMNS))
+    usable = materialize(inputs.usable_scores())
     predictions = forecasts.prematch_forecasts(inputs.table("forecasts"), usable)
     consensus = odds.market_consensus(odds.closing_prices(inputs.table("odds_quotes"), usable))
     return evaluation.benchmark_against_market(predictions, pricing.kickoff_prices(usable), consensus)

@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from touchline.functions.elo import DEFAULT_ELO, EloParams
-from touchline.operators.matches import RESULT_COLUMNS, match_table, usable_matches
+from touchline.operators.matches import RESULT_COLUMNS, SCORE_COLUMNS, match_table, usable_matches
 from touchline.operators.pricing import kickoff_prices, price_fixtures
 from touchline.operators.ratings import elo_ratings
 from touchline.sources.tables import SCHEMAS, read_table
@@ -32,15 +32,19 @@ class Inputs:
     def usable(self) -> DataFrame:
         return usable_matches(self.matches())
 
+    def usable_scores(self) -> DataFrame:
+        """The usable matches with goals as their only counters, which is all that most jobs need."""
+        return usable_matches(self.matches().select(*SCORE_COLUMNS))
+
     def rated(self, params: EloParams = DEFAULT_ELO) -> DataFrame:
         """Results with pre-match ratings, replayed by season and match id."""
         return elo_ratings(self.matches().select(*RESULT_COLUMNS), params)
 
     def kickoff_prices(self, params: EloParams = DEFAULT_ELO) -> DataFrame:
-        return kickoff_prices(self.usable(), params)
+        return kickoff_prices(self.usable_scores(), params)
 
     def fixture_prices(self, params: EloParams = DEFAULT_ELO) -> DataFrame:
-        return price_fixtures(self.table("fixtures"), self.usable(), params)
+        return price_fixtures(self.table("fixtures"), self.usable_scores(), params)
 
 
 def in_arrival_order(rows: DataFrame, arrival: Column, parts: int) -> list[DataFrame]:

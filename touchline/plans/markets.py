@@ -16,7 +16,7 @@ from touchline.sources.sinks import quarantine, write_report
 
 
 def _closing_prices(inputs: Inputs) -> DataFrame:
-    return odds.closing_prices(inputs.table("odds_quotes"), inputs.usable())
+    return odds.closing_prices(inputs.table("odds_quotes"), inputs.usable_scores())
 
 
 def _compared(inputs: Inputs) -> DataFrame:
@@ -35,7 +35,7 @@ def closing_odds(
     quotes = inputs.table("odds_quotes")
     closing, _ = run_concurrently(
         spark,
-        lambda: odds.closing_odds(quotes, inputs.usable()),
+        lambda: odds.closing_odds(quotes, inputs.usable_scores()),
         lambda: quarantine(odds.invalid_quotes(quotes), output_dir, "quotes"),
     )
     return closing
@@ -129,7 +129,7 @@ def ensemble_backtest(
 ) -> DataFrame:
     """Backtest the safe-bet rules on the blended outside forecasts instead of the Elo prices."""
     inputs = Inputs(spark, tables_dir, leagues)
-    usable = materialize(inputs.usable().select(*MATCH_ID, "season", "kickoff_ts", "result"))
+    usable = materialize(inputs.usable_scores())
     predictions = forecasts.prematch_forecasts(inputs.table("forecasts"), usable)
     blended = forecasts.ensemble_probabilities(predictions, inputs.table("model_weights"))
     priced = usable.join(blended.select(*MATCH_ID, *PROBABILITIES), list(MATCH_ID))

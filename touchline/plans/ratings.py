@@ -119,7 +119,7 @@ def schedule_adjusted_ratings(
     spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO
 ) -> DataFrame:
     """Rate teams from each whole season at once, allowing for the strength of their opponents."""
-    return season_ratings.schedule_adjusted_ratings(Inputs(spark, tables_dir, leagues).usable(), params)
+    return season_ratings.schedule_adjusted_ratings(Inputs(spark, tables_dir, leagues).usable_scores(), params)
 
 
 def rating_pools(spark: SparkSession, tables_dir: str, leagues: Leagues = None) -> DataFrame:
@@ -129,7 +129,7 @@ def rating_pools(spark: SparkSession, tables_dir: str, leagues: Leagues = None)
 
 def rating_parameter_sweep(spark: SparkSession, tables_dir: str, leagues: Leagues = None) -> DataFrame:
     """Find the update factor, home advantage and season regression that predict each league best."""
-    return rating_fits.rating_parameter_sweep(Inputs(spark, tables_dir, leagues).usable())
+    return rating_fits.rating_parameter_sweep(Inputs(spark, tables_dir, leagues).usable_scores())
 
 
 def fit_pricing_constants(spark: SparkSession, tables_dir: str, leagues: Leagues = None) -> DataFrame:
@@ -158,4 +158,4 @@ def replay_order_impact(
     spark: SparkSession, tables_dir: str, leagues: Leagues = None, params: EloParams = DEFAULT_ELO
 ) -> DataFrame:
     """Show how much replaying by match id instead of by kick-off shifts ratings and leaks the future."""
-    return diagnostics.replay_order_impact(Inputs(spark, tables_dir, leagues).usable(), params)
+    return diagnostics.replay_order_impact(Inputs(spark, tables_dir, leagues).usable_scores(), params)
