@@ -1,25 +1,22 @@
-"""Pools: the sets of teams connected by chains of matches (connected components)."""
+"""Pools: the sets of teams connected by chains of matches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.batches import keyed_rows, to_batches
+from touchline.operators.components import connected_components
 from touchline.operators.matches import LEAGUE_TEAM, TEAMS
-from touchline.operators.skew import by_group_size, join_splittable
-from touchline.session import materialize, save_step
+from touchline.operators.skew import join_splittable
+from touchline.session import materialize
 
 
 def team_pools(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and ``team``, its ``pool``, named after the pool's first team. Keys are text."""
-    links = matches.select(*keys, F.greatest(*TEAMS).alias("high"), F.least(*TEAMS).alias("low")).distinct()
-    return by_group_size(links, keys, lambda small: _union_find(small, keys), lambda large: _contract(large, keys))
+    links = matches.select(*keys, F.greatest(*TEAMS).alias("high"), F.least(*TEAMS).alias("low"))
+    return connected_components(links, keys).toDF(*keys, "team", "pool")
 
 
 def rating_pools(matches: DataFrame) -> DataFrame:
@@ -33,68 +30,3 @@ def rating_pools(matches: DataFrame) -> DataFrame:
     return join_splittable(members, sizes, ["league", "pool"]).select(
         *LEAGUE_TEAM, F.col("pool").alias("pool_name"), "pool_teams", "pool_matches"
     )
-
-
-def _union_find(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def pools(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for key, rows in groupby(keyed_rows(batches, keys, ("high", "low")), itemgetter(0)):
-            parent: dict[str, str] = {}
-            for _, high, low in rows:
-                first, second = sorted((_root(parent, high), _root(parent, low)))
-                parent[second] = first
-            for team in parent:
-                yield *key, team, _root(parent, team)
-
-    names = [*keys, "team", "pool"]
-    return (
-        links.repartition(*keys)
-        .sortWithinPartitions(*keys)
-        .mapInArrow(lambda batches: to_batches(pools(batches), names), ", ".join(f"{name} string" for name in names))
-    )
-
-
-def _root(parent: dict[str, str], team: str) -> str:
-    while (above := parent.setdefault(team, team)) != team:
-        parent[team] = parent[above]
-        team = above
-    return team
-
-
-def _contract(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Alternate large-star and small-star steps until every pool is a star around its first team.
-
-    After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of
-    passes grows with the logarithm of a pool's size, however long its chains are.
-    """
-    teams = links.select(*keys, F.explode(F.array("high", "low")).alias("team")).distinct()
-    edges = links.where(F.col("high") != F.col("low"))
-    while not _are_stars(edges, keys):
-        edges = save_step(_small_star(save_step(_large_star(edges, keys)), keys))
-    centres = edges.withColumnRenamed("high", "team")
-    return teams.join(centres, [*keys, "team"], "left").select(*keys, "team", F.coalesce("low", "team").alias("pool"))
-
-
-def _lowest_neighbours(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return edges.groupBy(*keys, "high").agg(F.min("low").alias("lowest"))
-
-
-def _large_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Move each edge's lower end on to that team's own lowest neighbour."""
-    onward = _lowest_neighbours(edges, keys).withColumnRenamed("high", "low")
-    moved = join_splittable(edges, onward, [*keys, "low"], "left")
-    return moved.select(*keys, "high", F.coalesce("lowest", "low").alias("low")).distinct()
-
-
-def _small_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Link each team and its lower neighbours to the lowest of them."""
-    ends = join_splittable(edges, _lowest_neighbours(edges, keys), [*keys, "high"]).select(
-        *keys, F.explode(F.array("high", "low")).alias("high"), F.col("lowest").alias("low")
-    )
-    return ends.where(F.col("high") != F.col("low")).distinct()
-
-
-def _are_stars(edges: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether every team with a lower neighbour has no other edge."""
-    ends = edges.select(*keys, F.posexplode(F.array("low", "high")).alias("is_high", "team"))
-    degrees = ends.groupBy(*keys, "team").agg(F.count("*").alias("edges"), F.max("is_high").alias("is_high"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("edges") > 1)).isEmpty()

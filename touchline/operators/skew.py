@@ -12,6 +12,8 @@ from touchline.session import materialize
 
 GROUP_LIMIT_SETTING = "spark.touchline.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 1_000_000
+BROADCAST_LIMIT_SETTING = "spark.touchline.maxBroadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 MAX_BROADCAST_KEYS = 100_000
 _HASH = "_key_hash"
 
@@ -48,6 +50,23 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], whole: Transform, spread
     return whole(small) if large is None else whole(small).unionByName(spread(large))
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measure ``lookup`` and mark it for broadcast if it is within the limit; else its join shuffles.
+
+    Columns hold text, values of fixed width or arrays of such values. ``lookup`` is read twice, so
+    it should be a stored table or a cheap view of one.
+    """
+    row_bytes = F.lit(64 + 8 * len(lookup.columns)).cast("bigint")
+    for name, sql_type in lookup.dtypes:
+        if sql_type.startswith("array"):
+            row_bytes += 8 * F.zeroifnull(F.array_size(name)).cast("bigint")
+        elif sql_type in ("string", "binary"):
+            row_bytes += F.zeroifnull(F.octet_length(name))
+    total = lookup.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return F.broadcast(lookup) if total <= limit else lookup.hint("merge")
+
+
 def join_splittable(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a lookup with one row per key, such that Spark can split a hot key.
 

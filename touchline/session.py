@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.sources.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+# Frees the shuffle files of an action when it ends, instead of at some later garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -91,15 +95,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def save_step(rows: DataFrame) -> DataFrame:
-    """Write one step of a loop to the shared folder and read it back.
+def save_step(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write one step of a job to a new table in ``folder``, or the shared folder, and read it back.
 
     A checkpoint keeps the size estimate of its plan. Joins multiply estimates, so within a dozen
     steps they have millions of digits and planning stalls. A written table has its real size.
     """
-    path = output_folder(rows.sparkSession, None, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = f"{folder or shared_dir(spark)}/step-{uuid.uuid4().hex}"
+    with default_settings(spark, RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a ``save_step`` whose tables are removed when the block ends."""
+    shared = shared_dir(spark)
+    with FileSystem(spark, shared).staging_folder(shared) as folder:
+        yield partial(save_step, folder=folder)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType | str) -> DataFrame:

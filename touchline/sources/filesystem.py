@@ -52,9 +52,13 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(str(path)).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """``path`` in full, with scheme and authority."""
+        return self._fs.makeQualified(self._path(str(path))).toString()
+
     def uri(self, path: str) -> str:
-        """``path`` in full, with scheme and authority, and percent-encoded."""
-        return quote(self._fs.makeQualified(self._path(str(path))).toString(), safe="/:@")
+        """``path`` in full and percent-encoded."""
+        return quote(self.qualified(path), safe="/:@")
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
