@@ -1,0 +1,59 @@
+"""Counting a whole corpus into a hashed table of fixed size."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from touchline.operators.batches import keyed_rows
+from touchline.session import RELEASE_SHUFFLES, default_settings
+
+PAGE_CELLS = 2**15
+FAN_IN = 1024
+_PAGES = "page bigint, counts binary"
+
+Increments = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[np.ndarray, np.ndarray | int]]]
+
+
+def tally(rows: DataFrame, increments: Increments, n_cells: int) -> np.ndarray:
+    """The table of ``n_cells`` exact sums of all ``(cells, amounts)`` that ``increments`` finds in ``rows``.
+
+    Each task sums into a table of its own and passes it on as compressed pages. These are added up
+    in two levels, ``FAN_IN`` tasks at a time and then overall, so a frequent cell makes no hot key.
+    """
+    n_pages = math.ceil(n_cells / PAGE_CELLS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(n_pages * PAGE_CELLS, np.int64)
+        for cells, amounts in increments(batches):
+            np.add.at(table, cells, amounts)
+        yield from (_pack(page, counts) for page, counts in enumerate(table.reshape(n_pages, -1)) if counts.any())
+
+    pages = rows.mapInArrow(count, _PAGES).withColumn("group", F.floor(F.spark_partition_id() / FAN_IN))
+    for keys in (["page", "group"], ["page"]):
+        pages = pages.repartition(*keys).sortWithinPartitions("page").mapInArrow(_add_pages, _PAGES)
+    total = np.zeros((n_pages, PAGE_CELLS), np.int64)
+    with default_settings(rows.sparkSession, RELEASE_SHUFFLES):
+        for page, counts in pages.select("page", "counts").collect():
+            total[page] = _unpack(counts)
+    return total.ravel()[:n_cells]
+
+
+def _add_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (page,), parts in groupby(keyed_rows(batches, ["page"], ["counts"]), itemgetter(0)):
+        yield _pack(page, sum(_unpack(counts) for _, counts in parts))
+
+
+def _pack(page: int, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"page": [page], "counts": [pa.compress(counts.tobytes(), "zstd", asbytes=True)]})
+
+
+def _unpack(counts: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(counts, 8 * PAGE_CELLS, "zstd"), np.int64)
