@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the generated tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -66,6 +68,19 @@ def limit_groups(configure):
     return lambda rows: configure(GROUP_LIMIT_SETTING, rows)
 
 
+@pytest.fixture
+def count_jobs(spark):
+    """The number of Spark jobs that an action runs."""
+
+    def count(action) -> int:
+        scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+        before = scheduler.numTotalJobs()
+        action()
+        return scheduler.numTotalJobs() - before
+
+    return count
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """A block in which a job dies after writing a load to the named table, before committing it."""

@@ -1,16 +1,24 @@
 """Raw match files and combined tables. The damaged lines here are made up for the tests."""
 
+import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from tests.builders import HEADER, arrow_table, csv_line, csv_text, frame, incident, match_file, write_files
+from tests.builders import HEADER, add_rows, arrow_table, csv_line, csv_text, frame, incident, match_file, write_files
 from tests.comparing import assert_same_rows
 from touchline.operators.matches import union_events
-from touchline.plans.folders import merge_league_folders, price_league_folders
-from touchline.sources.combined import load_leagues, write_combined
+from touchline.plans.folders import (
+    import_combined_tables,
+    merge_league_folders,
+    price_league_folders,
+    watch_league_folders,
+)
+from touchline.plans.ingest import merge_all_columns
+from touchline.sources.combined import REPLACED, load_leagues, read_back, write_combined
 from touchline.sources.match_files import accepted_lines, read_match_files, rejected_lines, unpack_delivery
 
 GOAL, CORNER = incident("GOAL1"), incident("CR2", match_id=102)
@@ -58,14 +66,26 @@ def test_damaged_lines_are_quarantined_with_file_and_reason(spark, tmp_path):
     assert_incidents(load_leagues(spark, str(tmp_path / "out"), ["AAA"]), GOAL)
 
 
-def test_a_large_file_is_split_over_tasks_with_the_same_result(spark, tmp_path, configure):
-    lines = ["﻿", HEADER, *DAMAGED, "", *(csv_line(incident(incident_number=n % 150)) for n in range(300))]
-    data_dir = write_files(tmp_path, {"AAA/large [1].csv": "\r\n".join(lines), "AAA/small.csv": csv_text(CORNER)})
-    whole = read_match_files(spark, data_dir, ["AAA"]).toArrow()
-    configure("spark.sql.files.maxPartitionBytes", 2000)
-    split = read_match_files(spark, data_dir, ["AAA"], whole_file_bytes=1000)
-    assert_same_rows(split, whole)
-    assert (accepted_lines(split).count(), rejected_lines(split).count()) == (301, len(DAMAGED))
+@pytest.mark.parametrize(("ending", "spoilt"), [("", 0), ("\r", 1)], ids=["no_line_end", "bare_carriage_return"])
+def test_a_large_file_is_split_over_tasks_with_the_same_result(spark, tmp_path, ending, spoilt):
+    lines = ["\ufeff", HEADER, *DAMAGED, "", *(csv_line(incident(incident_number=n % 150)) for n in range(300))]
+    files = {"AAA/large [1].csv": "\r\n".join(lines) + ending, "AAA/small.csv": csv_text(CORNER)}
+    whole = read_match_files(spark, write_files(tmp_path, files), ["AAA"]).toArrow()
+    for piece_bytes in (7, 1000):
+        assert_same_rows(split := read_match_files(spark, str(tmp_path), ["AAA"], piece_bytes), whole)
+    assert (accepted_lines(split).count(), rejected_lines(split).count()) == (301 - spoilt, len(DAMAGED) + spoilt)
+
+
+def test_no_file_is_lost_for_its_name_and_an_unreadable_one_is_reported(spark, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "2020%2F21_d.csv", "Ligue%201_e.csv", "f 18:00.csv", "g+h.csv"]
+    data_dir = write_files(tmp_path / "data", {f"_A%41/{name}": csv_text(GOAL) for name in names})
+    os.mkfifo(tmp_path / "data/_A%41/pipe.csv")
+    lines = read_match_files(spark, data_dir, ["_A%41"])
+    streamed = watch_league_folders(spark, data_dir, str(tmp_path / "job"))
+    for incidents in (accepted_lines(lines, "file_path"), streamed):
+        assert sorted(incidents.select("league", "file_path").collect()) == [("_A%41", f"_A%41/{n}") for n in sorted(names)]
+    for rejected in (rejected_lines(lines), spark.read.parquet(str(tmp_path / "job/quarantine/lines"))):
+        assert rejected.drop("batch").collect() == [("_A%41/pipe.csv", None, "unreadable_file")]
 
 
 @pytest.mark.parametrize("files", [{}, {"FRA/notes.txt": "x", "FRA/old/a.csv": HEADER}], ids=["missing", "without_csv"])
@@ -93,6 +113,7 @@ def test_a_rerun_replaces_only_the_requested_tables(spark, tmp_path):
     assert_incidents(load_leagues(spark, out, list(paths)), CORNER, {**GOAL, "league": "BBB"})
     assert {entry.name for entry in Path(out).iterdir()} == {
         "quarantine",
+        REPLACED,
         *(Path(path).name for path in paths.values()),
     }
 
@@ -137,7 +158,52 @@ _NUMBER = st.none() | st.integers(-(2**31), 2**31 - 1)
 def test_combined_tables_lose_nothing(spark, tmp_path_factory, rows):
     folder = str(tmp_path_factory.mktemp("combined"))
     leagues = write_combined(frame(spark, "incidents", rows).coalesce(2), folder)
-    assert_incidents(load_leagues(spark, folder, list(leagues)), *rows)
+    for load in (load_leagues, read_back):
+        assert_incidents(load(spark, folder, list(leagues)), *rows)
+
+
+def test_a_rerun_takes_one_job_however_many_leagues_there_are(spark, tmp_path, count_jobs):
+    rows = frame(spark, "incidents", [incident(league=f"L{n}") for n in range(30)]).coalesce(1)
+    assert [count_jobs(lambda: write_combined(rows, str(tmp_path))) for _ in range(2)] == [1, 1]
+
+
+def test_foreign_tables_are_read_by_their_own_headers_and_bad_lines_set_aside(spark, tmp_path):
+    times = ["2021-03-14 02:30:00", "2021-03-14T02:30:00", "3/14/2021 2:30:00"]
+    times += ["2021-03-14t02:30:00", "2021-3-14 02:30:00", "2021-02-30 02:30:00", "0000-03-14 02:30:00", ""]
+    files = {
+        "AAA_combined.csv": "\ufeffDesk,Minute,HomeTeam\r\nx,5.00,\"Two\nlines\"\r\nx,45+2,A\r\nx,5.5,A\r\nx,1,A,B\r\nx,7\r\n",
+        "BBB_combined.csv/1.csv": "Minute,Timestamp\n" + "".join(f"{n},{text}\n" for n, text in enumerate(times)),
+        "BBB_combined.csv/2.csv": "RBallID,Minute\n9.0,99\n9,9,9\n",
+    }
+    found = import_combined_tables(spark, write_files(tmp_path / "in", files), ["AAA", "BBB"], str(tmp_path))
+    assert sorted(found.select("league", "match_minute", "match_id", "home_team", "event_ts").collect()) == [
+        *(("AAA", 5, None, "Two\nlines", None), ("AAA", 7, None, None, None)),
+        *(("BBB", n, None, None, datetime(2021, 3, 14, 2, 30) if n < 3 else None) for n in range(len(times))),
+        ("BBB", 99, 9, None, None),
+    ]
+    rejected = spark.read.parquet(str(tmp_path / "quarantine/lines")).collect()
+    assert sorted((Path(row.file_path).name, row.reject_reason) for row in rejected) == [
+        ("2.csv", "too_many_fields"),
+        *(("AAA_combined.csv", reason) for reason in ("bad_match_minute", "bad_match_minute", "too_many_fields")),
+    ]
+    assert sorted(spark.read.parquet(str(tmp_path / "unreadable_times")).collect()) == [("AAA", 0), ("BBB", 4)]
+
+
+def test_all_columns_are_kept_in_order_of_first_appearance(spark, tmp_path):
+    files = {
+        "_A/b.csv": 'Note,Minute,Late\n"say ""hi""",+5\nx,bad\n',
+        "_A/a.csv": "Minute,,Desk,Minute\n05,lost,,9\n",
+        "BBB/only_header.csv": "Desk\n",
+        "CCC/empty.csv": "",
+    }
+    tables = add_rows(tmp_path, match_files=[match_file(*file) for file in files.items()])
+    assert sorted(merge_all_columns(spark, str(tables), output_dir=str(tmp_path / "out")).collect()) == [
+        ("BBB", "Desk", 1, 1, 0, 0, 0),
+        *(("_A", "Desk", 2, 1, 2, 0, 0), ("_A", "Late", 4, 1, 2, 0, 0)),
+        *(("_A", "Minute", 1, 2, 2, 2, 1), ("_A", "Note", 3, 1, 2, 1, 1)),
+    ]
+    written = {line for part in tmp_path.glob("out/*A_combined.csv/*.csv") for line in part.read_text().splitlines()}
+    assert written == {'"Minute","Desk","Note","Late"', '"5","","",""', '"5","","say ""hi""",""'}
 
 
 def test_a_delivery_cannot_write_outside_its_folder(spark, tmp_path):

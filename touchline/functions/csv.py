@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _NEXT_FIELD = r'\G,("(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _INTEGER = r"\A[+-]?\d+\z"
+_WHOLE_NUMBER = r"\A([+-]?\d+)(?:\.0+)?\z"
 
 
 def split_fields(line: Column) -> Column:
@@ -31,3 +32,14 @@ def unquote(field: Column) -> Column:
 def parse_integer(text: Column, sql_type: str) -> Column:
     """Digits with an optional sign as ``sql_type``; null for anything else and on overflow."""
     return F.when(text.rlike(_INTEGER), text.try_cast(sql_type))
+
+
+def parse_whole_number(text: Column, sql_type: str) -> Column:
+    """As ``parse_integer``, but a point and zeros may follow, as tools write a column that has nulls."""
+    return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast(sql_type)
+
+
+def quoted_line(values: Column) -> Column:
+    """An array of texts as one line, every field in quotes. Null is empty."""
+    doubled = F.transform(values, lambda value: F.replace(value, F.lit('"'), F.lit('""')))
+    return F.concat(F.lit('"'), F.array_join(doubled, '","', ""), F.lit('"\n'))

@@ -1,8 +1,14 @@
 """Feed timestamps and football seasons. Times have no zone, so the session's zone never matters."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FEED_TIME_FORMAT = "M/d/yyyy H:mm:ss"
+COMMON_TIME_FORMATS = (FEED_TIME_FORMAT, "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss")
+
 _PADDED_TIME = r"\A\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d:\d\d\z"
 _ANY_TIME = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d:\d\d)\z"
 
@@ -25,6 +31,23 @@ def parse_event_time(text: Column) -> Column:
     return iso.try_cast("timestamp_ntz")
 
 
+def as_feed_time(text: Column, formats: Sequence[str]) -> Column:
+    """Read a time by the first of these Spark patterns that fits, and write it as the feed does; else null."""
+
+    def read(pattern: str) -> Column:
+        if pattern == FEED_TIME_FORMAT:
+            return parse_event_time(text)
+        # Read as UTC, whose clock has no gaps. Spark would accept quoted letters in either case.
+        instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+        moment = F.lit("1970-01-01").cast("timestamp_ntz") + F.unix_seconds(instant).cast("interval second")
+        for letters in re.findall("'([^']+)'", pattern):
+            moment = F.when(text.contains(letters), moment)
+        return moment
+
+    iso = F.coalesce(*map(read, formats), F.lit(None)).cast("string")
+    return F.regexp_replace(iso, r"\A(\d{4})-(\d\d)-(\d\d)", "$2/$3/$1")
+
+
 def season_end_year(moment: Column) -> Column:
     """The calendar year in which the season holding ``moment`` ends."""
     return F.year(F.date_add(moment.cast("date"), _DAYS_FROM_SEASON_START_TO_NEW_YEAR))

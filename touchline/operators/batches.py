@@ -1,11 +1,15 @@
 """Conversions between Arrow batches and Python rows, for the few steps that run inside tasks."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, islice
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 ROWS_PER_BATCH = 10_000
+BYTES_PER_BATCH = 2 * 2**20
 
 
 def values(batch: pa.RecordBatch, column: str) -> list:
@@ -24,3 +28,20 @@ def to_batches(rows: Iterator[tuple], names: Sequence[str]) -> Iterator[pa.Recor
     """Pack a stream of tuples of text, integers and floats into batches."""
     while chunk := list(islice(rows, ROWS_PER_BATCH)):
         yield pa.record_batch([pa.array(column) for column in zip(*chunk)], names=list(names))
+
+
+def flat_map(rows: DataFrame, rows_of: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
+    """All that ``rows_of`` yields when given each row's columns by name. Binary values bound a batch's size."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made, size = [], 0
+        for row in chain.from_iterable(rows_of(**given) for batch in batches for given in batch.to_pylist()):
+            made.append(row)
+            size += sum(len(value) for value in row.values() if isinstance(value, bytes))
+            if size >= BYTES_PER_BATCH or len(made) >= ROWS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(made, arrow_schema)
+                made, size = [], 0
+        yield pa.RecordBatch.from_pylist(made, arrow_schema)
+
+    return rows.mapInArrow(run, schema)

@@ -35,7 +35,7 @@ def write_combined(
     """Write the delivered lines as combined CSV tables, and count the rows that each one holds."""
     output_dir = output_folder(spark, output_dir, "write_combined")
     written = combined.write_combined(_delivered(Inputs(spark, tables_dir)), output_dir, leagues)
-    sizes = combined.load_leagues(spark, output_dir, list(written)).groupBy("league").agg(F.count("*").alias("n_rows"))
+    sizes = combined.read_back(spark, output_dir, list(written)).groupBy("league").agg(F.count("*").alias("n_rows"))
     return sizes.select("league", F.concat("league", F.lit(combined.SUFFIX)).alias("table_name"), "n_rows")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import quote
 
 from pyspark.sql import Column, SparkSession
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 # Spark hides names that start with "_" or ".", and cannot address names with these characters.
 _UNSAFE_IN_NAMES = re.compile(r"\A[_.]|[%:/\\*?\[\]{}=\x00-\x1f]")
-_EMPTY_NAME = "%"
+EMPTY_NAME = "%"
 
 
 def safe_name(name: str) -> str:
     """``name`` as a file name that Spark will list. ``original_name`` undoes it."""
-    return _UNSAFE_IN_NAMES.sub(lambda unsafe: f"%{ord(unsafe.group()):02X}", name) or _EMPTY_NAME
+    return _UNSAFE_IN_NAMES.sub(lambda unsafe: f"%{ord(unsafe.group()):02X}", name) or EMPTY_NAME
 
 
 def escape_glob(path: str) -> str:
@@ -33,18 +33,12 @@ def original_name(uri_part: Column) -> Column:
         return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
     return (
-        F.when(uri_part == quote(_EMPTY_NAME), "")
+        F.when(uri_part == quote(EMPTY_NAME), "")
         .when(uri_part.contains("%"), decode(decode(uri_part)))
         .otherwise(uri_part)
     )
 
 
-def path_below(spark: SparkSession, folder: str) -> Column:
-    """In a file scan: the current file's original path relative to ``folder``."""
-    depth = sum(1 for part in FileSystem(spark, folder).uri(folder).split("/") if part)
-    return original_name(F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", ""))
-
-
 class FileSystem:
     """The Hadoop file system that holds ``path``, with the session's credentials."""
 
@@ -56,10 +50,6 @@ class FileSystem:
         """``path`` in full, with scheme and authority."""
         return self._fs.makeQualified(self._path(str(path))).toString()
 
-    def uri(self, path: str) -> str:
-        """``path`` in full and percent-encoded."""
-        return quote(self.qualified(path), safe="/:@")
-
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -85,8 +75,12 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def write(self, path: str, content: bytes) -> None:
+        with closing(self._fs.create(self._path(path))) as stream:
+            stream.write(content)
+
     def touch(self, path: str) -> None:
-        self._fs.create(self._path(path)).close()
+        self.write(path, b"")
 
     def rename(self, source: str, target: str) -> None:
         if not self._fs.rename(self._path(source), self._path(target)):

@@ -57,12 +57,8 @@ class KeyedTable:
         columns = StructType([field for field in schema if field.name != _REMOVED])
         return cls(spark, path, schema[_REMOVED].metadata["keys"], columns)
 
-    @classmethod
-    def starting_from(cls, rows: DataFrame, path: str, keys: Sequence[str]) -> KeyedTable:
-        """The table at ``path``, with ``rows`` as its first load unless it has one already."""
-        table = cls(rows.sparkSession, path, keys, rows.schema)
-        table.upsert(rows, load=0)
-        return table
+    def exists(self) -> bool:
+        return bool(_live_loads(self.spark, self.path))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before load number ``before``."""

@@ -6,24 +6,20 @@ rows of ``file_path`` and ``file_text``, and from there share one way of reading
 
 from __future__ import annotations
 
-import posixpath
-import uuid
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from touchline.functions.csv import is_well_quoted, parse_integer, split_fields, unquote
 from touchline.operators.skew import join_splittable
-from touchline.session import materialize, small_table
-from touchline.sources.filesystem import FileSystem, escape_glob, path_below, safe_name
-from touchline.sources.tables import SCHEMAS, file_stream_reader
+from touchline.session import materialize
+from touchline.sources.filesystem import FileSystem, escape_glob
+from touchline.sources.league_folders import PIECE_BYTES, LeagueFolders, lay_out
+from touchline.sources.tables import SCHEMAS, batch_limit, file_stream_reader
 
 DEFAULT_LEAGUES = ("ENG", "FRA", "SPA")
-WHOLE_FILE_BYTES = 16 * 2**20
 
 # The feed's header names, in their usual order, and the columns that they become.
 FEED_COLUMNS = {
@@ -39,6 +35,7 @@ FEED_COLUMNS = {
 INCIDENT_TYPES = SCHEMAS["incidents"]
 INCIDENT_COLUMNS = tuple(INCIDENT_TYPES)
 _INTEGER_COLUMNS = [name for name in FEED_COLUMNS.values() if INCIDENT_TYPES[name] != "string"]
+INTEGER_HEADERS = [header for header, name in FEED_COLUMNS.items() if name in _INTEGER_COLUMNS]
 
 # A byte-order mark, empty lines, and then the header line.
 _FILE_HEAD = r"\A\uFEFF?(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
@@ -64,43 +61,54 @@ def with_header(files: DataFrame) -> DataFrame:
     return files.withColumn("header", names).withColumn("places", places)
 
 
-def parse_lines(files: DataFrame) -> DataFrame:
+def parse_lines(files: DataFrame, keep_fields: bool = False) -> DataFrame:
     """One row per data line of the match files among ``files``, aligned by each file's header.
 
     The result has the incident columns, the other columns of ``files`` except the text, and for a
-    rejected line its ``reject_reason`` and the ``line`` itself.
+    rejected line its ``reject_reason`` and the ``line`` itself. A file without text, which could not be
+    read, is one rejected row. ``keep_fields`` adds the ``header`` and all of a line's ``fields``.
     """
-    carried = [name for name in files.columns if name != "file_text"]
+    carried = [name for name in files.columns if name != "file_text"] + ["header"] * keep_fields
     body = F.replace(F.regexp_replace("file_text", _FILE_HEAD, ""), F.lit("\r\n"), F.lit("\n"))
     lines = (
         with_header(files.where(is_match_file(F.col("file_path"))))
         .select(*carried, "places", F.size("header").alias("width"), F.split(body, "\n").alias("lines"))
-        .select(*carried, "places", "width", F.explode("lines").alias("line"))
-        .where(F.col("line") != "")
+        .select(*carried, "places", "width", F.explode_outer("lines").alias("line"))
+        .where(~F.col("line").eqNullSafe(""))
+        .withColumns({"league": league_of(F.col("file_path")), "fields": split_fields(F.col("line"))})
     )
-    return _parse_fields(lines, carried)
+    defect = (
+        F.when(F.col("line").isNull(), "unreadable_file")
+        .when(~is_well_quoted(F.col("line"), F.col("fields")), "unclosed_quote")
+        .when(F.size("fields") > F.col("width"), "too_many_fields")
+    )
+    return parse_fields(lines, carried + ["fields"] * keep_fields, defect, unquote, parse_integer)
 
 
-def _parse_fields(lines: DataFrame, carried: Sequence[str]) -> DataFrame:
+def parse_fields(
+    lines: DataFrame,
+    carried: Sequence[str],
+    defect: Column,
+    text_of: Callable[[Column], Column],
+    number_of: Callable[[Column, str], Column],
+) -> DataFrame:
+    """Pick the incident columns from ``fields`` by ``places``. A bad number extends the ``when`` chain ``defect``."""
     picked = {name: F.get("fields", F.col("places")[n] - 1) for n, name in enumerate(FEED_COLUMNS.values())}
-    numbers = {f"parsed_{name}": parse_integer(F.col(name), INCIDENT_TYPES[name]) for name in _INTEGER_COLUMNS}
-    reason = F.when(~is_well_quoted(F.col("line"), F.col("fields")), "unclosed_quote")
-    reason = reason.when(F.size("fields") > F.col("width"), "too_many_fields")
+    numbers = {f"parsed_{name}": number_of(F.col(name), INCIDENT_TYPES[name]) for name in _INTEGER_COLUMNS}
     for name in _INTEGER_COLUMNS:
-        reason = reason.when(F.col(name).isNotNull() & F.col(f"parsed_{name}").isNull(), f"bad_{name}")
+        defect = defect.when(F.col(name).isNotNull() & F.col(f"parsed_{name}").isNull(), f"bad_{name}")
     record = F.struct(
-        league_of(F.col("file_path")).alias("league"),
+        "league",
         *(F.col(f"parsed_{name}" if name in _INTEGER_COLUMNS else name).alias(name) for name in picked),
         "reject_reason",
         F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line"),
     )
     # Passing the record through a generator keeps later filters from repeating the splitting.
     return (
-        lines.withColumn("fields", split_fields(F.col("line")))
-        .withColumns(picked)
-        .withColumns({name: unquote(F.col(name)) for name in picked})
+        lines.withColumns(picked)
+        .withColumns({name: text_of(F.col(name)) for name in picked})
         .withColumns(numbers)
-        .withColumn("reject_reason", reason)
+        .withColumn("reject_reason", defect)
         .select(*carried, F.inline(F.array(record)))
     )
 
@@ -115,94 +123,50 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("reject_reason").isNotNull()).select("file_path", "line", "reject_reason")
 
 
-def check_league_folders(spark: SparkSession, data_dir: str, leagues: Sequence[str]) -> list[str]:
-    """The folders of ``leagues``. Fails if one is missing or holds no CSV file."""
-    filesystem = FileSystem(spark, data_dir)
-    folders = [f"{data_dir}/{safe_name(league)}" for league in dict.fromkeys(leagues)]
-    for folder in folders:
-        if not filesystem.is_folder(folder):
-            raise FileNotFoundError(f"There is no league folder {folder}")
-        if not filesystem.holds_file(folder, ".csv"):
-            raise FileNotFoundError(f"The league folder {folder} holds no CSV file")
-    return folders
+def read_file_texts(
+    spark: SparkSession, data_dir: str, leagues: Sequence[str] = DEFAULT_LEAGUES, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """Every CSV file directly inside the folders of ``leagues``, in pieces. Fails if a league has none."""
+    folders = LeagueFolders.at(spark, data_dir)
+    files = folders.list_files(spark, leagues)
+    found = {league for (league,) in files.select(league_of(F.col("file_path"))).distinct().collect()}
+    if lacking := [league for league in leagues if league not in found]:
+        raise FileNotFoundError(f"In {data_dir}, the folders of {lacking} are missing or hold no CSV file")
+    return folders.read(files, piece_bytes)
 
 
 def read_match_files(
-    spark: SparkSession,
-    data_dir: str,
-    leagues: Sequence[str] = DEFAULT_LEAGUES,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, data_dir: str, leagues: Sequence[str] = DEFAULT_LEAGUES, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
-    """The parsed lines of every CSV file directly inside the folders of ``leagues``.
-
-    A file is read as one value, which keeps its lines with their header without a shuffle. Only a
-    file above ``whole_file_bytes`` is split over tasks and joined to its header.
-    """
-    folders = check_league_folders(spark, data_dir, leagues)
-    if not folders:
-        return parse_lines(small_table(spark, [], "file_path string, file_text string"))
-    files = _csv_files(spark.read).load([escape_glob(folder) for folder in folders])
-    is_large = F.col("length") > whole_file_bytes
-    lines = parse_lines(_as_delivery(files.where(~is_large), data_dir))
-    large = [escape_glob(path) for (path,) in files.where(is_large).select("path").collect()]
-    return lines.unionByName(_parse_large_files(spark, large, data_dir)) if large else lines
-
-
-def stream_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed lines of all league folders as a stream; each file is read once, whole, when it lands."""
-    files = _csv_files(file_stream_reader(spark)).load(escape_glob(str(data_dir)))
-    return parse_lines(_as_delivery(files, data_dir))
+    """The parsed lines of every CSV file directly inside the folders of ``leagues``."""
+    return parse_lines(read_file_texts(spark, data_dir, leagues, piece_bytes))
 
 
-def _csv_files(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
-    schema = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-    return reader.format("binaryFile").schema(schema).options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+def read_delivery_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All league folders as a delivery table, in which a file was delivered when it was last modified."""
+    folders = LeagueFolders.at(spark, data_dir)
+    files = folders.list_files(spark, folders.leagues())
+    arrivals = files.select("file_path", F.col("modified_at").alias("delivered_at"))
+    return join_splittable(folders.read(files), arrivals, ["file_path"])
 
 
-def _as_delivery(files: DataFrame, data_dir: str) -> DataFrame:
-    file_path = path_below(files.sparkSession, data_dir)
-    return files.select(file_path.alias("file_path"), F.col("content").cast("string").alias("file_text"))
+def stream_arrivals(spark: SparkSession, folders: LeagueFolders, log_dir: str) -> DataFrame:
+    """The files that have landed in the league folders, as a stream that names each exactly once.
 
-
-def _parse_large_files(spark: SparkSession, paths: Sequence[str], data_dir: str) -> DataFrame:
-    lines = spark.read.text(list(paths), lineSep="\n").select(
-        path_below(spark, data_dir).alias("file_path"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-    lines = materialize(lines.where(is_match_file(F.col("file_path")) & (F.col("line") != "")))
-    heads = lines.groupBy("file_path").agg(
-        F.min("position").alias("head"), F.min_by("line", "position").alias("file_text")
-    )
-    layouts = with_header(heads).select("file_path", "head", "places", F.size("header").alias("width"))
-    body = join_splittable(lines, layouts, ["file_path"]).where(F.col("position") != F.col("head"))
-    return _parse_fields(body, ["file_path"])
+    Spark's file source would skip some names. So new files are first entered in the table ``log_dir``,
+    one part per batch of bounded size, and the file source follows that table.
+    """
+    FileSystem(spark, log_dir).make_folder(log_dir)
+    files = folders.list_files(spark, folders.leagues())
+    new = materialize(files.join(spark.read.schema(files.schema).parquet(escape_glob(log_dir)), "file_path", "anti"))
+    n_files, n_bytes = new.agg(F.count("*"), F.sum("size")).first()
+    if n_files:
+        n_batches = min(n_files, math.ceil((n_bytes or 1) / batch_limit(spark)))
+        new.repartitionByRange(n_batches, "modified_at", "file_path").write.mode("append").parquet(log_dir)
+    return file_stream_reader(spark).option("maxFilesPerTrigger", 1).schema(files.schema).parquet(escape_glob(log_dir))
 
 
 def unpack_delivery(files: DataFrame, data_dir: str) -> list[str]:
-    """Lay a delivery table out as files below ``data_dir``; returns the leagues with match files.
-
-    Tasks write the files, each under a hidden name first. So a reader never sees half a file, and
-    a retried task puts the same content in the same place.
-    """
-    spark = files.sparkSession
-    filesystem = FileSystem(spark, data_dir)
-    filesystem.make_folder(str(data_dir))
-    root_uri = filesystem.uri(data_dir).replace("s3a:", "s3:", 1)
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, root = pyarrow.fs.FileSystem.from_uri(root_uri)
-        for batch in batches:
-            for file_path, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
-                path = posixpath.join(root, *map(safe_name, file_path.split("/")))
-                hidden = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.tmp")
-                target.create_dir(posixpath.dirname(path))
-                with target.open_output_stream(hidden) as stream:
-                    stream.write(text.as_buffer())
-                target.move(hidden, path)
-            yield batch.select(["file_path"])
-
-    addressable = files.where(F.col("file_path").rlike(r"\A[^/]++(?:/[^/]++)*+\z"))
-    written = addressable.select("file_path", "file_text").mapInArrow(write_files, "file_path string")
-    leagues = written.where(is_match_file(F.col("file_path"))).select(league_of(F.col("file_path"))).distinct()
-    return sorted(league for (league,) in leagues.collect())
+    """Lay a delivery table out as files below ``data_dir``; returns the leagues with match files."""
+    written = lay_out(files, data_dir).where(is_match_file(F.col("file_path")))
+    return sorted(league for (league,) in written.select(league_of(F.col("file_path"))).distinct().collect())

@@ -104,10 +104,27 @@ def read_table(spark: SparkSession, tables_dir: str, table: str, leagues: Sequen
     return rows if leagues is None else rows.where(F.col("league").isin(list(leagues)))
 
 
+def table_files(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """The ``path``, ``length`` and time ``modified`` (microseconds) of a table's files. No data is read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(escape_glob(f"{tables_dir}/{table}.parquet"))
+    return files.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
+
+
+def rows_modified_since(spark: SparkSession, tables_dir: str, table: str, modified: int) -> DataFrame:
+    """The rows of the files that are no older than a time of ``table_files``. Older files are not opened."""
+    rows = spark.read.parquet(escape_glob(f"{tables_dir}/{table}.parquet"))
+    return rows.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(modified)))
+
+
+def batch_limit(spark: SparkSession) -> int:
+    """The most bytes of input in one batch of a stream."""
+    return int(spark.conf.get(BATCH_LIMIT_SETTING, str(DEFAULT_BATCH_LIMIT)))
+
+
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader that works off a backlog in bounded batches and never skips a file for its age."""
-    batch_bytes = spark.conf.get(BATCH_LIMIT_SETTING, str(DEFAULT_BATCH_LIMIT))
-    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    """A reader that never skips a file for its age."""
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 def stream_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -121,5 +138,5 @@ def stream_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
         check_schema(spark.read.parquet(escape_glob(path)), table)
     # The file source accepts a folder or a pattern, so a single file is named by a pattern.
     name = f"{table}.parquet" if is_folder else f"{{{table}.parquet}}"
-    reader = file_stream_reader(spark).schema(ddl(SCHEMAS[table]))
+    reader = file_stream_reader(spark).option("maxBytesPerTrigger", batch_limit(spark)).schema(ddl(SCHEMAS[table]))
     return reader.parquet(f"{escape_glob(str(tables_dir))}/{name}").select(*SCHEMAS[table])

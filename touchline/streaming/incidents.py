@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.elo import DEFAULT_ELO, EloParams
@@ -14,8 +14,10 @@ from touchline.operators.skew import join_splittable
 from touchline.session import materialize, run_concurrently
 from touchline.sources.filesystem import FileSystem
 from touchline.sources.keyed_table import KeyedTable
-from touchline.sources.match_files import accepted_lines, rejected_lines
+from touchline.sources.league_folders import LeagueFolders
+from touchline.sources.match_files import INCIDENT_TYPES, accepted_lines, parse_lines, rejected_lines, stream_arrivals
 from touchline.sources.sinks import quarantine
+from touchline.sources.tables import ddl
 from touchline.streaming.runner import for_each_batch, upsert_stream
 
 OUTAGE_SECONDS = 20 * 60
@@ -23,16 +25,16 @@ _RATINGS_SCHEMA = "league string, team string, rating double, appearances bigint
 _SESSIONS_SCHEMA = "league string, match_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, n_rows bigint"
 
 
-def ingest_lines(lines: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
-    """Append parsed file lines to an incident table by league, and quarantine the rejected ones.
+def ingest_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Append the lines of newly landed files to an incident table by league, and quarantine the rejected ones.
 
     A batch owns its partitions, so running it again replaces its rows instead of doubling them.
     """
-    spark, path = lines.sparkSession, f"{folder}/incidents"
+    folders, path = LeagueFolders.at(spark, data_dir), f"{folder}/incidents"
     FileSystem(spark, path).make_folder(path)
 
-    def apply(arrived: DataFrame, batch: int) -> None:
-        arrived = materialize(arrived)
+    def apply(files: DataFrame, batch: int) -> None:
+        arrived = materialize(parse_lines(folders.read(files)))
         incidents = accepted_lines(arrived, "file_path").withColumn("batch", F.lit(batch)).hint("rebalance", "league")
         writer = incidents.write.partitionBy("league", "batch").option("partitionOverwriteMode", "dynamic")
         run_concurrently(
@@ -41,9 +43,9 @@ def ingest_lines(lines: DataFrame, folder: str, interval: str | None = None) ->
             lambda: quarantine(rejected_lines(arrived), folder, f"lines/batch={batch}"),
         )
 
-    for_each_batch(lines, folder, apply, interval)
-    schema = accepted_lines(lines, "file_path").schema
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    for_each_batch(stream_arrivals(spark, folders, f"{folder}/arrivals"), folder, apply)
+    schema = {**INCIDENT_TYPES, "file_path": "string"}
+    return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
 
 
 def maintain_match_table(incidents: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
