@@ -20,11 +20,6 @@ def _mergeable(lines: DataFrame) -> DataFrame:
     return accepted_lines(lines, *ORIGIN).where(F.col("match_id").isNotNull())
 
 
-def delivered_matches(lines: DataFrame) -> DataFrame:
-    """The league and id of each match that has an accepted line."""
-    return _mergeable(lines).select(*MATCH_ID).distinct()
-
-
 def winning_lines(lines: DataFrame) -> DataFrame:
     """For each delivered match, its accepted lines in the newest file that holds any."""
     candidates = _mergeable(lines)

@@ -7,12 +7,18 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.functions.elo import DEFAULT_ELO, EloParams
-from touchline.operators.matches import RESULT_COLUMNS, SCORE_COLUMNS, match_table, usable_matches
+from touchline.operators.matches import MATCH_ID, RESULT_COLUMNS, SCORE_COLUMNS, match_table, usable_matches
 from touchline.operators.pricing import kickoff_prices, price_fixtures
 from touchline.operators.ratings import elo_ratings
-from touchline.sources.tables import SCHEMAS, read_table
+from touchline.session import small_table
+from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.sinks import restore_league
+from touchline.sources.tables import SCHEMAS, ddl, read_table
+
+MATCH_TABLE_SETTING = "spark.touchline.matchTable"
 
 Leagues = Sequence[str] | None
 
@@ -27,7 +33,16 @@ class Inputs:
         return read_table(self.spark, self.tables_dir, name, self.leagues if "league" in SCHEMAS[name] else None)
 
     def matches(self) -> DataFrame:
-        return match_table(self.table("incidents"))
+        """The stored match table that ``MATCH_TABLE_SETTING`` names, or else one built from the log."""
+        path = self.spark.conf.get(MATCH_TABLE_SETTING, None)
+        if not path:
+            return match_table(self.table("incidents"))
+        schema = match_table(small_table(self.spark, [], ddl(SCHEMAS["incidents"]))).schema
+        if KeyedTable(self.spark, path, MATCH_ID, schema).exists():
+            stored = KeyedTable.open(self.spark, path).read()
+        else:
+            stored = restore_league(self.spark.read.schema(schema).parquet(path)).select(*schema.names)
+        return stored if self.leagues is None else stored.where(F.col("league").isin(list(self.leagues)))
 
     def usable(self) -> DataFrame:
         return usable_matches(self.matches())
