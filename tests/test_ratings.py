@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tests.builders import RESULTS, frame, result
 from tests.comparing import assert_same_rows
 from touchline.functions.elo import DEFAULT_ELO, EloParams
-from touchline.operators import diagnostics, pricing, rating_lists, ratings
+from touchline.operators import diagnostics, pooled_replay, pricing, rating_lists, ratings
 from touchline.operators.matches import SEASON_ORDER
 from touchline.operators.pooled_replay import cut_into_blocks
 from touchline.operators.pools import rating_pools
 from touchline.operators.rating_fits import fit_pricing_constants
+from touchline.operators.replay import snapshot_steps
 from touchline.operators.season_ratings import schedule_adjusted_ratings
 
 SCORES = {"H": 1.0, "D": 0.5, "A": 0.0}
@@ -124,6 +125,22 @@ def test_candidates_score_the_same_by_pools(spark, limit_groups):
     assert_same_rows(ratings.score_candidates(matches, [DEFAULT_ELO, UNUSUAL]), whole)
 
 
+def test_all_candidates_share_one_replay_in_which_settled_blocks_rest(spark, limit_groups, monkeypatch):
+    rng, replayed = random.Random(1), []
+    rows = [result(n, "2020-2021", *rng.sample("ABC", 2), rng.choice("HDA")) for n in range(39)]
+    matches, candidates = frame(spark, RESULTS, rows), [EloParams(k_factor=k) for k in range(10, 46)]
+    whole = ratings.score_candidates(matches, candidates).toArrow()
+
+    def note_blocks(steps, *arguments):
+        replayed.append(sorted({row.block for row in steps.collect()}))
+        return snapshot_steps(steps, *arguments)
+
+    monkeypatch.setattr(pooled_replay, "snapshot_steps", note_blocks)
+    limit_groups(1)
+    assert_same_rows(ratings.score_candidates(matches, candidates), whole)
+    assert replayed == [[0, 1, 2], [1, 2, 3], [2, 3], [3], [0, 1, 2, 3]]
+
+
 def test_ratings_average_1500_without_self_play(spark):
     table = ratings.final_ratings(frame(spark, RESULTS, shuffled_divisions(self_play=0)))
     assert [row[1] for row in table.groupBy("league").avg("rating").collect()] == pytest.approx([1500] * 3, abs=1e-9)

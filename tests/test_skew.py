@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 from touchline.operators.ordered import aggregate_with_quantiles, ordered, rank_descending
-from touchline.operators.skew import drop_nearby_copies, join_splittable, sorted_aggregate, split_by_size
+from touchline.operators.skew import (
+    BROADCAST_LIMIT_SETTING,
+    broadcast_if_small,
+    drop_nearby_copies,
+    join_splittable,
+    sorted_aggregate,
+    split_by_size,
+)
 
 
 @pytest.fixture
@@ -39,6 +46,19 @@ def test_a_hot_group_is_cut_into_even_slices(rows):
     assert len(sizes) == 4 and max(row["count"] for row in sizes) < 70
 
 
+def test_the_number_of_slices_grows_with_the_group(spark, limit_groups):
+    limit_groups(500)
+    sliced = ordered(spark.range(6000).withColumn("key", F.lit("hot")), ["key"], ["id"]).sliced
+    assert sliced.groupBy("_slice").count().agg(F.max("count")).first()[0] <= 500
+
+
+@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10**4, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, capsys, limit, join):
+    configure(BROADCAST_LIMIT_SETTING, limit)
+    spark.range(10).join(broadcast_if_small(spark.range(10).withColumn("wide", F.array_repeat("id", 200))), "id").explain()
+    assert join in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("include_current, within", [(True, []), (False, []), (False, ["part"])])
 def test_running_totals_equal_a_plain_window(rows, include_current, within):
     amount, order = F.col("amount"), [F.desc("step")]

@@ -7,16 +7,19 @@ just a summary per slice is brought together to carry results across the cuts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import Transform, by_group_size, join_splittable, split_by_size
+from touchline.operators.skew import Transform, by_group_size, group_limit, join_splittable, split_by_size
 from touchline.session import materialize
 
 _SLICE = "_slice"
+# Slices aim at half the group limit, since sampled cuts are uneven, but no fewer rows are worth a task.
+_MIN_SLICE_ROWS = 200
 
 
 @dataclass(frozen=True)
@@ -103,11 +106,18 @@ class OrderedGroups:
         return replace(self, whole=to_whole(self.whole), sliced=sliced)
 
 
-def ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
-    """Prepare ``rows`` for window computations. ``order`` must have no ties within a group."""
-    small, large = split_by_size(rows, keys)
+def ordered(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], at_most: int | None = None
+) -> OrderedGroups:
+    """Prepare ``rows`` for window computations. ``order`` must have no ties within a group.
+
+    A known bound ``at_most`` on the size of the groups can spare the check.
+    """
+    small, large = split_by_size(rows, keys, at_most=at_most)
     if large is not None:
-        slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spark = rows.sparkSession
+        needed = math.ceil(large.count() / max(group_limit(spark) // 2, _MIN_SLICE_ROWS))
+        slices = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
         # The range bounds come from a sample; storing the slices fixes them for all readers.
         large = materialize(large.repartitionByRange(slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id()))
     return OrderedGroups(keys, order, small, large)

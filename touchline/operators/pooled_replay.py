@@ -12,11 +12,12 @@ again and again, until each starts from the ratings that the blocks before it en
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +26,9 @@ from touchline.functions.outcomes import home_score
 from touchline.operators.matches import LEAGUE_SEASON, LEAGUE_TEAM, TEAMS, filter_season, match_order
 from touchline.operators.pools import team_pools
 from touchline.operators.rating_lists import first_appearances, season_regression, seed_newcomers
-from touchline.operators.replay import as_steps, rate_steps, snapshot_steps
-from touchline.operators.skew import join_splittable
-from touchline.session import save_step
+from touchline.operators.replay import as_steps, rate_steps, score_steps, snapshot_steps
+from touchline.operators.skew import broadcast_if_small, join_splittable
+from touchline.session import save_step, scratch_steps
 
 _BLOCK = ("league", "pool", "block")
 _PLACE = "place_in_league"
@@ -51,21 +52,40 @@ class PooledReplay:
 
     def run(self, params: EloParams) -> Replayed:
         """The rated matches and the season-end snapshots, as the single-task replay gives them."""
-        within_season = replace(params, regression=0.0)
         nothing = as_steps(self._matches.limit(0))
-        ratings, rated, snapshots = self._start, [_rate(nothing, params)], [_close(nothing, params)]
+        rated, snapshots = [_rate(nothing, params)], [_close(nothing, params)]
+        for steps, closing in self._seasons(self._start, params, _open_season):
+            rated.append(_rate(steps, _within_season(params)))
+            snapshots.append(closing)
+        return Replayed(reduce(DataFrame.unionByName, rated), reduce(DataFrame.unionByName, snapshots))
+
+    def score(self, candidates: EloParams) -> DataFrame:
+        """The rows of ``score_steps`` for all candidates, from one replay with an array of ratings per team.
+
+        It starts from no ratings, and no team may play itself.
+        """
+        start = self._start.limit(0).withColumn("rating", F.array("rating"))
+        seasons = self._seasons(start, candidates, _open_season_side_by_side)
+        scores = (score_steps(steps, _BLOCK, [_PLACE], _within_season(candidates)) for steps, _ in seasons)
+        return reduce(DataFrame.unionByName, scores)
+
+    def _seasons(
+        self, ratings: DataFrame, params: EloParams, open_season: Callable[[DataFrame, DataFrame, EloParams], DataFrame]
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Per season: its steps, with every block's exact entries, and its closing snapshot."""
         for season, last_block in self._last_blocks.items():
             matches = filter_season(self._matches, season)
             leagues = matches.select("league").distinct()
-            opening = save_step(_open_season(join_splittable(ratings, leagues, ["league"], "semi"), matches, params))
-            steps = as_steps(matches, _block_entries(matches, opening, within_season, last_block))
-            closing = save_step(_with_idle_teams(_close(steps, within_season), opening, season))
-
-            rated.append(_rate(steps, within_season))
-            snapshots.append(closing)
+            opening = save_step(open_season(join_splittable(ratings, leagues, ["league"], "semi"), matches, params))
+            steps = as_steps(matches, _block_entries(matches, opening, _within_season(params), last_block))
+            closing = save_step(_with_idle_teams(_close(steps, _within_season(params)), opening, season))
+            yield steps, closing
             resting = join_splittable(ratings, leagues, ["league"], "anti")
             ratings = save_step(resting.unionByName(closing.select(*ratings.columns)))
-        return Replayed(reduce(DataFrame.unionByName, rated), reduce(DataFrame.unionByName, snapshots))
+
+
+def _within_season(params: EloParams) -> EloParams:
+    return replace(params, regression=0.0)
 
 
 def cut_into_blocks(matches: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
@@ -90,25 +110,38 @@ def _open_season(ratings: DataFrame, matches: DataFrame, params: EloParams) -> D
     return known.unionByName(newcomers.select(*known.columns))
 
 
+def _open_season_side_by_side(ratings: DataFrame, matches: DataFrame, candidates: EloParams) -> DataFrame:
+    """As ``_open_season`` for arrays. Where points only change hands, the mean stays the initial rating."""
+    initial, regression = F.lit(candidates.initial_rating.tolist()), F.lit(candidates.regression.tolist())
+    regressed = F.transform("rating", lambda rating, n: rating - regression[n] * (rating - initial[n]))
+    playing = matches.select("league", F.explode(F.array(*TEAMS)).alias("team")).distinct()
+    return ratings.join(playing, list(LEAGUE_TEAM), "full").withColumn("rating", F.coalesce(regressed, initial))
+
+
 def _block_entries(matches: DataFrame, opening: DataFrame, params: EloParams, last_block: int) -> DataFrame:
     """The rating with which each team enters each block that it plays in.
 
-    The first guess is its opening rating. A pass replays all blocks and hands each closing rating
-    on to the team's next block. Every pass makes one more block exact; as old results fade from a
-    rating, the entries often stop changing long before all blocks have had their turn.
+    The first guess is its opening rating. A pass replays the blocks whose entries have changed, and
+    hands each closing rating on to the team's next block. Every pass settles at least one more block;
+    as old results fade from a rating, the entries often stop changing long before the last has had its turn.
     """
     members = matches.select(*_BLOCK, F.explode(F.array(*TEAMS)).alias("team")).distinct()
     previous = F.lag("block").over(Window.partitionBy(*LEAGUE_TEAM).orderBy("block"))
     entries = members.withColumn("previous", previous).join(opening, list(LEAGUE_TEAM))
-    for _ in range(last_block):
-        closings = snapshot_steps(as_steps(matches, entries), _BLOCK, [_PLACE], params)
-        handed_on = closings.select(*LEAGUE_TEAM, F.col("block").alias("previous"), F.col("rating").alias("handed_on"))
-        entries = save_step(entries.join(handed_on, [*LEAGUE_TEAM, "previous"], "left"))
-        is_settled = entries.where(F.abs(F.col("handed_on") - F.col("rating")) > _SETTLED).isEmpty()
-        entries = entries.withColumn("rating", F.coalesce("handed_on", "rating")).drop("handed_on")
-        if is_settled:
-            break
-    return entries.drop("previous")
+    if last_block == 0:
+        return entries.drop("previous")
+    unsettled = entries.selectExpr("league", "pool", "previous AS block").dropna().distinct()
+    old, new = (F.col(name) if np.ndim(params.k_factor) else F.array(name) for name in ("rating", "handed_on"))
+    has_changed = F.array_max(F.zip_with(old, new, lambda one, other: F.abs(one - other))) > _SETTLED
+    with scratch_steps(matches.sparkSession) as step:
+        while not unsettled.isEmpty():
+            steps = join_splittable(as_steps(matches, entries), broadcast_if_small(unsettled), _BLOCK, "semi")
+            closings = snapshot_steps(steps, _BLOCK, [_PLACE], params)
+            handed_on = closings.selectExpr(*LEAGUE_TEAM, "block AS previous", "rating AS handed_on")
+            entries = step(entries.join(handed_on, [*LEAGUE_TEAM, "previous"], "left"))
+            unsettled = entries.where(has_changed).select(*_BLOCK).distinct()
+            entries = entries.withColumn("rating", F.coalesce("handed_on", "rating")).drop("handed_on")
+        return save_step(entries.drop("previous"))
 
 
 def _rate(steps: DataFrame, params: EloParams) -> DataFrame:

@@ -7,19 +7,16 @@ pool (``pooled_replay``). Both give the same numbers.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.elo import DEFAULT_ELO, EloParams, outcome_probabilities
-from touchline.functions.outcomes import brier
+from touchline.functions.elo import DEFAULT_ELO, EloParams
 from touchline.operators.matches import KICKOFF_ORDER, LEAGUE_TEAM, SEASON_ORDER, TEAMS
 from touchline.operators.ordered import rank_descending
 from touchline.operators.pooled_replay import PooledReplay
-from touchline.operators.replay import as_steps, from_steps, rate_steps, score_steps, snapshot_steps
+from touchline.operators.replay import as_steps, from_steps, rate_steps, score_steps, side_by_side, snapshot_steps
 from touchline.operators.skew import group_limit, join_splittable, split_by_size
-from touchline.session import map_concurrently
 
 SNAPSHOT_COLUMNS = ("league", "season", "team", "rating", "appearances")
 SNAPSHOT_SCHEMA = "league string, season string, team string, rating double, appearances bigint"
@@ -29,10 +26,12 @@ RANKING_DECIMALS = 6
 _STREAMING_ALLOWANCE = 10
 
 
-def _plan(matches: DataFrame, start: DataFrame | None, order: Sequence[str]) -> tuple[DataFrame, PooledReplay | None]:
+def _plan(
+    matches: DataFrame, start: DataFrame | None, order: Sequence[str], at_most: int | None = None
+) -> tuple[DataFrame, PooledReplay | None]:
     """The steps of the leagues that fit one task each, and the replay of all larger ones, if any."""
     limit = _STREAMING_ALLOWANCE * group_limit(matches.sparkSession)
-    small, large = split_by_size(as_steps(matches, start), ["league"], limit)
+    small, large = split_by_size(as_steps(matches, start), ["league"], limit, at_most)
     return small, None if large is None else PooledReplay(*from_steps(large), order, limit)
 
 
@@ -40,12 +39,15 @@ def _results(matches: DataFrame, order: Sequence[str]) -> DataFrame:
     return matches.select(*dict.fromkeys(["league", "season", *order, *TEAMS, "result"]))
 
 
-def elo_ratings(matches: DataFrame, params: EloParams = DEFAULT_ELO, order: Sequence[str] = SEASON_ORDER) -> DataFrame:
+def elo_ratings(
+    matches: DataFrame, params: EloParams = DEFAULT_ELO, order: Sequence[str] = SEASON_ORDER, at_most: int | None = None
+) -> DataFrame:
     """Add ``match_no`` and both teams' ratings before the match, ``home_elo`` and ``away_elo``.
 
-    All columns of ``matches`` travel through the replay, so select the needed ones first.
+    All columns of ``matches`` travel through the replay, so select the needed ones first. A known
+    bound ``at_most`` on the matches of a league can spare the check of their sizes.
     """
-    steps, pooled = _plan(matches, None, order)
+    steps, pooled = _plan(matches, None, order, at_most)
     rated = rate_steps(steps, ["league"], order, params)
     return rated if pooled is None else rated.unionByName(pooled.run(params).rated)
 
@@ -108,6 +110,16 @@ def continue_ratings(saved: DataFrame, matches: DataFrame, params: EloParams = D
     return season_end_ratings(pending, params, start=start.select(*LEAGUE_TEAM, "rating")).select(*SNAPSHOT_COLUMNS)
 
 
+def replay_changed_seasons(
+    saved: DataFrame, matches: DataFrame, changed: DataFrame, params: EloParams = DEFAULT_ELO
+) -> DataFrame:
+    """New snapshots of each league from its first ``changed`` season on, starting from the one ``saved`` before."""
+    touched = changed.groupBy("league").agg(F.min("season").alias("since"))
+    is_stale = F.col("season") >= F.col("since")
+    kept = join_splittable(saved, touched, ["league"]).where(~is_stale).drop("since")
+    return continue_ratings(kept, join_splittable(matches, touched, ["league"]).where(is_stale), params)
+
+
 def rating_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Two rating lists side by side; ``moved`` marks a changed, added or removed team."""
     both = old.select(*LEAGUE_TEAM, F.col("rating").alias("old_rating")).join(
@@ -118,18 +130,13 @@ def rating_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> D
     )
 
 
-def score_candidates(matches: DataFrame, candidates: Sequence[EloParams]) -> DataFrame:
-    """Replay in kick-off order under each set of constants; gives ``matches`` and ``brier`` per league."""
-    steps, pooled = _plan(_results(matches, KICKOFF_ORDER), None, KICKOFF_ORDER)
-    scores = [score_steps(steps, KICKOFF_ORDER, candidates)]
-
-    def score_pooled(index: int) -> DataFrame:
-        forecast = outcome_probabilities(F.col("home_elo"), F.col("away_elo"), candidates[index])
-        rated = pooled.run(candidates[index]).rated
-        return rated.groupBy("league", F.lit(index).alias("candidate")).agg(
-            F.count("*").alias("matches"), F.avg(brier(forecast, F.col("result"))).alias("brier")
-        )
-
+def score_candidates(usable: DataFrame, candidates: Sequence[EloParams]) -> DataFrame:
+    """Replay in kick-off order under all sets of constants at once: ``matches`` and ``brier`` per league and index."""
+    params = side_by_side(candidates)
+    steps, pooled = _plan(_results(usable, KICKOFF_ORDER), None, KICKOFF_ORDER)
+    errors = score_steps(steps, ["league"], KICKOFF_ORDER, params)
     if pooled is not None:
-        scores += map_concurrently(matches.sparkSession, score_pooled, range(len(candidates)))
-    return reduce(DataFrame.unionByName, scores)
+        errors = errors.unionByName(pooled.score(params))
+    return errors.groupBy("league", "candidate").agg(
+        F.sum("matches").alias("matches"), (F.sum("squared_error") / F.sum("matches")).alias("brier")
+    )

@@ -69,11 +69,10 @@ class RatingBook:
 
 def as_steps(matches: DataFrame, start: DataFrame | None = None) -> DataFrame:
     """Matches, and one entry per row of ``start`` (group columns, ``team`` and ``rating``)."""
-    steps = matches.withColumn("entry_rating", F.lit(None).cast("double"))
     if start is None:
-        return steps
+        return matches.withColumn("entry_rating", F.lit(None).cast("double"))
     entries = start.withColumnsRenamed({"team": "home_team", "rating": "entry_rating"})
-    return steps.unionByName(entries, allowMissingColumns=True)
+    return matches.unionByName(entries, allowMissingColumns=True)
 
 
 def from_steps(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -120,7 +119,7 @@ def rate_steps(steps: DataFrame, group: Sequence[str], order: Sequence[str], par
 def snapshot_steps(steps: DataFrame, group: Sequence[str], order: Sequence[str], params: EloParams) -> DataFrame:
     """Per group, season and team known by then: ``first_rating``, closing ``rating``, ``appearances``."""
     columns = dict(steps.select(*group, "season").dtypes) | {"team": "string"}
-    columns |= {"first_rating": "double", "rating": "double", "appearances": "long"}
+    columns |= dict.fromkeys(("first_rating", "rating"), dict(steps.dtypes)["entry_rating"]) | {"appearances": "long"}
 
     def snapshots(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for key, rows in groupby(keyed_rows(batches, group, _STEP), itemgetter(0)):
@@ -143,12 +142,16 @@ def snapshot_steps(steps: DataFrame, group: Sequence[str], order: Sequence[str],
     return arranged.mapInArrow(lambda batches: to_batches(snapshots(batches), list(columns)), schema)
 
 
-def score_steps(steps: DataFrame, order: Sequence[str], candidates: Sequence[EloParams]) -> DataFrame:
-    """Per league and ``candidate`` (its index): ``matches`` and their mean ``brier`` score.
+def side_by_side(candidates: Sequence[EloParams]) -> EloParams:
+    """Several sets of constants as one whose values are arrays. Ratings under it are arrays too."""
+    return EloParams(*np.array([astuple(candidate) for candidate in candidates], dtype=float).T)
 
-    All candidates advance together as one array, so the matches are shuffled and read only once.
+
+def score_steps(steps: DataFrame, group: Sequence[str], order: Sequence[str], params: EloParams) -> DataFrame:
+    """Per group, which starts with the league, and ``candidate``: ``matches`` and their ``squared_error``.
+
+    The candidates lie ``side_by_side`` in ``params``, so the matches are shuffled and read only once.
     """
-    params = EloParams(*np.array([astuple(candidate) for candidate in candidates], dtype=float).T)
 
     def squared_errors(home: np.ndarray, away: np.ndarray, scores: np.ndarray) -> np.ndarray:
         draw = params.draw_constant * np.exp(-np.abs(home - away) / RATING_SCALE)
@@ -156,19 +159,24 @@ def score_steps(steps: DataFrame, order: Sequence[str], candidates: Sequence[Elo
         forecast = (home_win, draw, 1 - home_win - draw)
         return sum((p - (scores[:, None] == score)) ** 2 for p, score in zip(forecast, HOME_SCORES)).sum(axis=0)
 
-    def league_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for (league,), rows in groupby(keyed_rows(batches, ["league"], _STEP), itemgetter(0)):
-            book = RatingBook(params)
-            played = ((*book.play(season, home, away, score), score) for _, season, home, away, score, _ in rows)
-            matches, total = 0, 0.0
+    def play(rows: Iterator[tuple]) -> Iterator[tuple]:
+        book = RatingBook(params)
+        for _, season, home_team, away_team, score, entry_rating in rows:
+            if season is None:
+                book.enter(home_team, entry_rating)
+            else:
+                yield *book.play(season, home_team, away_team, score), score
+
+    def group_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for (league, *_), rows in groupby(keyed_rows(batches, group, _STEP), itemgetter(0)):
+            played, matches, total = play(rows), 0, np.zeros_like(params.k_factor)
             while chunk := list(islice(played, ROWS_PER_BATCH)):
                 matches += len(chunk)
-                total = total + squared_errors(*map(np.array, zip(*chunk)))
-            for candidate, score in enumerate(total / matches):
-                yield league, candidate, matches, float(score)
+                total += squared_errors(*map(np.array, zip(*chunk)))
+            yield from ((league, candidate, matches, error) for candidate, error in enumerate(total.tolist()))
 
-    arranged = _arranged(steps, ["league"], order).select("league", *_STEP)
+    arranged = _arranged(steps, group, order).select(*group, *_STEP)
     return arranged.mapInArrow(
-        lambda batches: to_batches(league_scores(batches), ["league", "candidate", "matches", "brier"]),
-        "league string, candidate long, matches long, brier double",
+        lambda batches: to_batches(group_scores(batches), ["league", "candidate", "matches", "squared_error"]),
+        "league string, candidate long, matches long, squared_error double",
     )

@@ -25,12 +25,22 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The number of rows of the largest group, for passing on as ``at_most``."""
+    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None, at_most: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups within the limit, and those of larger groups (None if there are none).
 
-    ``rows`` is materialized, so select the needed columns first. Keys must not be null.
+    ``rows`` is materialized, so select the needed columns first. Keys must not be null. Nothing is
+    computed if no group is known to have more than ``at_most`` rows and that is within the limit.
     """
     limit = limit or group_limit(rows.sparkSession)
+    if at_most is not None and at_most <= limit:
+        return rows, None
     rows = materialize(rows)
     if rows.count() <= limit:
         return rows, None
