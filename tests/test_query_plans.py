@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from touchline.operators.bets import fixture_safe_bets
 from touchline.operators.features import fixture_features
 from touchline.plans import analysis, markets, matches, stages
 from touchline.plans.inputs import Inputs
+from touchline.session import materialize
 
 
 @pytest.fixture
@@ -58,3 +60,13 @@ def test_a_teams_last_matches_are_picked_before_the_shuffle_too(plan_of):
         return fixture_features(inputs.fixture_prices(), inputs.usable())
 
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(features_of_fixtures))
+
+
+def test_quotes_of_past_matches_are_dropped_before_any_shuffle(plan_of):
+    def bets_on_fixtures(spark, tables_dir):
+        inputs = Inputs(spark, tables_dir)
+        return fixture_safe_bets(materialize(inputs.fixture_prices()), inputs.table("odds_quotes"))
+
+    above_scan, _, scan = plan_of(bets_on_fixtures).partition("FileScan")
+    assert "GreaterThanOrEqual(match_id" in scan
+    assert re.search("BroadcastHashJoin .* LeftSemi", above_scan.rpartition("Exchange")[2])

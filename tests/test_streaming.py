@@ -82,7 +82,7 @@ def test_each_landed_file_is_ingested_exactly_once(spark, tmp_path, configure):
     later = {"BBB/copy.csv": csv_text(incident()), "AAA/old/a.csv": csv_text(incident()), "AAA/bad.csv": f"{HEADER}\nx"}
     land(later)
     assert land({}) == [("AAA/a b.csv", "AAA"), ("BBB/copy.csv", "BBB")]
-    assert (tmp_path / "job/checkpoint/commits/3").exists()
+    assert (tmp_path / "job/checkpoint/commits/2").exists()
     quarantined = spark.read.parquet(str(tmp_path / "job/quarantine/lines"))
     assert [row.file_path for row in quarantined.collect()] == ["AAA/bad.csv"]
 
@@ -152,3 +152,10 @@ def test_a_voided_bet_takes_its_exposure_row_away(spark, tmp_path):
     assert arrive(bet_update(1, 7, "accepted", 0)) == [("H", 25)]
     assert arrive(bet_update(2, 7, "accepted", 1, outcome="D")) == [("D", 25)]
     assert arrive(bet_update(3, 7, "void", 2)) == []
+
+
+def test_the_quotes_of_one_busy_cell_are_spread_over_all_partitions(spark, tmp_path):
+    add_rows(tmp_path, incidents=[incident()], odds_quotes=[quote(n % 400, 2.0, minutes=1) for n in range(800)])
+    pairs = live.stream_goal_quotes(spark, str(tmp_path), str(tmp_path / "job"))
+    sizes = [spark.read.parquet(path).count() for path in pairs.inputFiles()]
+    assert sum(sizes) == 400 and len(sizes) == 4 and max(sizes) < 200

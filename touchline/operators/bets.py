@@ -16,7 +16,8 @@ from touchline.functions.betting import (
 )
 from touchline.functions.elo import fair_odds
 from touchline.functions.outcomes import pick, probability_columns
-from touchline.operators.odds import PRICE_LINE, SELECTION, closing_prices
+from touchline.operators.matches import rows_of_matches
+from touchline.operators.odds import PRICE_LINE, QUOTE_COLUMNS, SELECTION, closing_prices
 from touchline.operators.skew import sorted_aggregate
 
 BET = ("bet_rule", *SELECTION)
@@ -53,8 +54,13 @@ def fixture_safe_bets(
     threshold: float = SAFE_BET_THRESHOLD,
     rules: Sequence[str] = BET_RULES,
 ) -> DataFrame:
-    """The safe bets among each bookmaker's latest prices for the fixtures. Older prices never count."""
-    safe = safe_bets(compare_odds(closing_prices(quotes, priced_fixtures, "scheduled_at")), threshold, rules)
+    """The safe bets among each bookmaker's latest prices for the fixtures. Older prices never count.
+
+    ``priced_fixtures`` is read several times, so it should be stored. Quotes of other matches and exact
+    copies are dropped before the join.
+    """
+    offered = rows_of_matches(quotes, priced_fixtures).select(*QUOTE_COLUMNS).distinct()
+    safe = safe_bets(compare_odds(closing_prices(offered, priced_fixtures, "scheduled_at")), threshold, rules)
     return safe.select(
         *PRICE_LINE, "scheduled_at", "quote_id", "book_odds", "p_model", "model_odds", "edge", "bet_rule"
     )

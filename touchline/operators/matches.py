@@ -12,7 +12,7 @@ from touchline.functions.incidents import COUNTERS, is_in_play
 from touchline.functions.outcomes import league_points, match_result
 from touchline.functions.time import parse_event_time, season_end_year, season_label
 from touchline.operators.ordered import ordered
-from touchline.operators.skew import join_splittable, sorted_aggregate
+from touchline.operators.skew import broadcast_if_small, join_splittable, sorted_aggregate
 from touchline.session import materialize
 
 MATCH_ID = ("league", "match_id")
@@ -151,6 +151,36 @@ def join_to_matches(feed: DataFrame, matches: DataFrame, how: str = "inner") ->
     return join_splittable(feed, matches.hint("merge"), MATCH_ID, how)
 
 
+def rows_of_matches(feed: DataFrame, matches: DataFrame) -> DataFrame:
+    """The rows of a feed that belong to a stored selection of matches, found before any shuffle if it is small.
+
+    Ids rise with time, so their range also lets Parquet skip most of the feed's history.
+    """
+    lowest, highest = matches.agg(F.min("match_id"), F.max("match_id")).first()
+    in_range = feed.where(F.col("match_id").between(lowest, highest))
+    return join_splittable(in_range, broadcast_if_small(matches.select(*MATCH_ID)), MATCH_ID, "semi")
+
+
+def rename_teams(matches: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The match table with each ``team`` in ``spellings`` called by its ``usual_name``.
+
+    Rows that thereby get one key become one match. ``source_rows`` counts them, and ``renamed`` tells
+    whether a name changed in any.
+    """
+    renamed = matches.withColumn("renamed", F.lit(False))
+    for side in TEAMS:
+        usual = spellings.select("league", F.col("team").alias(side), "usual_name")
+        changes = {side: F.coalesce("usual_name", side), "renamed": F.col("renamed") | (F.col("usual_name") != F.col(side))}
+        renamed = join_splittable(renamed, usual, ["league", side], "left").withColumns(changes).drop("usual_name")
+    merged = renamed.groupBy(*MATCH_KEY).agg(
+        F.min("kickoff_ts").alias("kickoff_ts"),
+        *(F.sum(name).alias(name) for name in COUNTERS),
+        F.count("*").alias("source_rows"),
+        (F.count_if("renamed") > 0).alias("renamed"),
+    )
+    return with_result(merged).select(*MATCH_COLUMNS, "source_rows", "renamed")
+
+
 def team_sides(matches: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
     """Two rows per match, one from each team's view.
 

@@ -31,6 +31,7 @@ from touchline.streaming.incidents import live_events
 from touchline.streaming.runner import append_stream, for_each_batch
 
 REACTION_SECONDS = 120
+SALTS = 32
 
 
 def maintain_best_odds(quotes: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
@@ -92,7 +93,8 @@ def pair_goals_with_quotes(
     """Log each goal with the prices quoted in the two minutes after it, whichever arrives first.
 
     The streams are joined on the match and a two-minute cell of the clock, a goal standing in its
-    own cell and the next. So a goal meets only nearby quotes, however busy its match is.
+    own cell and the next. So a goal meets only nearby quotes, however busy its match is. The quotes of
+    one cell are spread over ``SALTS`` keys by their id, and the few goals are repeated for each.
     """
     goal_cell = clock_cell(F.col("goal_ts"), REACTION_SECONDS)
     reported = live_events(incidents.where(is_incident(GOAL_STEMS))).select(*MATCH_ID, "incident", "event_ts")
@@ -100,13 +102,14 @@ def pair_goals_with_quotes(
         drop_nearby_copies(reported.withColumnRenamed("event_ts", "goal_ts"))
         .dropDuplicates()
         .withColumn("cell", F.explode(F.array(goal_cell, goal_cell + 1)))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     )
     offers = drop_nearby_copies(valid_quotes(quotes).select(*QUOTE_COLUMNS))
-    offers = offers.withColumn("cell", clock_cell(F.col("quoted_at"), REACTION_SECONDS))
+    placed = {"cell": clock_cell(F.col("quoted_at"), REACTION_SECONDS), "salt": F.pmod(F.hash("quote_id"), SALTS)}
     pairs = (
-        goals.join(offers, [*MATCH_ID, "cell"])
+        goals.join(offers.dropDuplicates(["quote_id"]).withColumns(placed), [*MATCH_ID, *placed])
         .withColumn("lag_seconds", seconds_between(F.col("goal_ts"), F.col("quoted_at")))
         .where(F.col("lag_seconds").between(0, REACTION_SECONDS))
         .select(*MATCH_ID, "incident", "goal_ts", "quote_id", "bookmaker", "outcome", "book_odds", "lag_seconds")
     )
-    return append_stream(pairs.dropDuplicates(["incident", "goal_ts", "quote_id"]), folder, "goal_quotes", interval)
+    return append_stream(pairs, folder, "goal_quotes", interval)
