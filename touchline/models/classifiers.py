@@ -39,8 +39,8 @@ DEFAULT_SETTINGS: Mapping[str, Settings] = {
 KINDS = tuple(DEFAULT_SETTINGS)
 SEED = 7
 
-# Trees cannot subtract, so the one difference that matters most is handed to them.
-_INPUTS = {**{name: name for name in FEATURES}, "elo_gap": "home_elo - away_elo"}
+# Inputs by name, as SQL. Trees cannot subtract, so the one difference that matters most is handed to them.
+MATCH_INPUTS = {**{name: name for name in FEATURES}, "elo_gap": "home_elo - away_elo"}
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 20_000, 1_000_000
 _CONSTANT_DEVIATION = 1e-9
 
@@ -53,21 +53,27 @@ class TrainingSet:
     vectors: DataFrame
     matches: int
     base_rates: list[float]
+    n_inputs: int
 
     @classmethod
-    def of(cls, features: DataFrame) -> TrainingSet | None:
-        """Prepare rows of the feature table for fitting. None if one of the results never occurs."""
+    def of(
+        cls, features: DataFrame, inputs: Mapping[str, str] = MATCH_INPUTS, reused: bool = True
+    ) -> TrainingSet | None:
+        """Prepare rows of a feature table for fitting. None if one of the results never occurs.
+
+        The vectors are stored if they are to be ``reused`` by several fits.
+        """
         shares = F.array(*(share(F.col("result") == outcome) for outcome in OUTCOMES))
-        moments = (F.struct(F.avg(value), F.stddev_pop(value)) for value in map(F.expr, _INPUTS.values()))
+        moments = (F.struct(F.avg(value), F.stddev_pop(value)) for value in map(F.expr, inputs.values()))
         matches, base_rates, *spreads = features.agg(F.count("*"), shares, *moments).first()
         if not all(base_rates):
             return None
-        preparation = _standardiser(spreads)
+        preparation = _standardiser(inputs, spreads)
         # A fixed arrangement makes the forest's and the trees' random draws repeatable.
         arranged = features.repartition(_partitions(features, matches), *MATCH_ID).sortWithinPartitions(*MATCH_ID)
         label = pick(F.col("result"), (0.0, 1.0, 2.0)).alias("label")
-        vectors = materialize(preparation.transform(arranged).select(label, "features"))
-        return cls(preparation, vectors, matches, base_rates)
+        vectors = preparation.transform(arranged).select(label, "features")
+        return cls(preparation, materialize(vectors) if reused else vectors, matches, base_rates, len(inputs))
 
     def fit(self, kind: str, settings: Settings | None = None) -> PipelineModel:
         """Fit one kind of classifier; ``settings`` override its defaults."""
@@ -81,7 +87,7 @@ class TrainingSet:
         elif kind == "forest":
             estimator = RandomForestClassifier(seed=SEED, **chosen, **_outputs(kind))
         else:
-            layers = [len(_INPUTS), chosen.pop("hidden"), len(OUTCOMES)]
+            layers = [self.n_inputs, chosen.pop("hidden"), len(OUTCOMES)]
             estimator = MultilayerPerceptronClassifier(layers=layers, seed=SEED, **chosen, **_outputs(kind))
         return PipelineModel([estimator.fit(self.vectors)])
 
@@ -101,13 +107,13 @@ class TrainingSet:
         return PipelineModel(map_concurrently(self.vectors.sparkSession, fit, questions))
 
 
-def _standardiser(spreads: Sequence[tuple[float | None, float | None]]) -> PipelineModel:
+def _standardiser(inputs: Mapping[str, str], spreads: Sequence[tuple[float | None, float | None]]) -> PipelineModel:
     """Centre and scale each input by its mean and deviation; a missing value becomes the mean.
 
     MLlib's imputer refuses a column without values, which a short history produces.
     """
     columns = []
-    for (name, value), (mean, deviation) in zip(_INPUTS.items(), spreads):
+    for (name, value), (mean, deviation) in zip(inputs.items(), spreads):
         centre = mean or 0.0
         scale = deviation if deviation and deviation > _CONSTANT_DEVIATION else 1.0
         # Nine digits hide the order of summation, so equal data give equal models.
@@ -115,7 +121,7 @@ def _standardiser(spreads: Sequence[tuple[float | None, float | None]]) -> Pipel
     return PipelineModel(
         [
             SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__"),
-            VectorAssembler(inputCols=[f"scaled_{name}" for name in _INPUTS], outputCol="features"),
+            VectorAssembler(inputCols=[f"scaled_{name}" for name in inputs], outputCol="features"),
         ]
     )
 

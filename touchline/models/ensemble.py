@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import PROBABILITIES, likeliest, probability_columns
-from touchline.models.classifiers import KINDS, Settings, TrainingSet, predicted_probabilities
+from touchline.models.classifiers import KINDS, MATCH_INPUTS, Settings, TrainingSet, predicted_probabilities
 from touchline.operators.blending import fit_blend
 from touchline.session import map_concurrently, run_concurrently, small_table
 
@@ -101,10 +101,13 @@ def split_holdout(features: DataFrame, holdout_start: str = HOLDOUT_START) -> tu
 
 
 def fit_models(
-    training: DataFrame, kinds: Sequence[str] = KINDS, settings: Mapping[str, Settings] | None = None
+    training: DataFrame,
+    kinds: Sequence[str] = KINDS,
+    settings: Mapping[str, Settings] | None = None,
+    inputs: Mapping[str, str] = MATCH_INPUTS,
 ) -> OutcomeModels | None:
     """Fit the kinds side by side, with equal weights. None if training lacks one of the results."""
-    prepared = TrainingSet.of(training)
+    prepared = TrainingSet.of(training, inputs, reused=len(kinds) > 1)
     if prepared is None:
         return None
     fitted = map_concurrently(training.sparkSession, lambda kind: prepared.fit(kind, (settings or {}).get(kind)), kinds)
@@ -136,5 +139,5 @@ def _stacking_weights(training: DataFrame, settings: Mapping[str, Settings] | No
     trial = fit_models(training.where(~is_last), KINDS, settings)
     if trial is None:
         return dict.fromkeys(KINDS, equal)
-    blend = fit_blend(trial.score(training.where(is_last)), [unpack(kind) for kind in KINDS])
+    blend = fit_blend(trial.score(training.where(is_last)), F.concat(*KINDS))
     return {kind: (weight + equal) / 2 for kind, weight in zip(KINDS, blend.weights)}

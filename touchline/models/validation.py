@@ -79,12 +79,10 @@ def cross_validate(features: DataFrame, kind: str = "logistic", settings: Settin
     return small_table(spark, rows, f"season string, {_FOLD_SCORES}")
 
 
-def tune(features: DataFrame, grid: Mapping[str, Sequence[Settings]] = SEARCH_GRID, folds: int = 2) -> DataFrame:
-    """Score every kind's candidate ``settings`` (as JSON) on the last walk-forward folds; mark the best."""
+def tune(features: DataFrame, grid: Mapping[str, Sequence[Settings]] = SEARCH_GRID) -> DataFrame:
+    """Score every kind's candidate ``settings`` (as JSON) on every walk-forward fold; mark the best."""
     spark = features.sparkSession
-    prepared = map_concurrently(
-        spark, lambda season: _Fold.of(features, season), walk_forward_seasons(features)[-folds:]
-    )
+    prepared = map_concurrently(spark, lambda season: _Fold.of(features, season), walk_forward_seasons(features))
     candidates = [(kind, settings) for kind, options in grid.items() for settings in options]
 
     def run(trial: tuple[tuple[str, Settings], _Fold]) -> tuple:

@@ -6,16 +6,17 @@ Spark reduces all matches to that small matrix in one pass, and the weights foll
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.outcomes import forecast_errors
+from touchline.functions.outcomes import OUTCOMES, pick
 
-MAX_MEMBERS = 100
 _PRECISION = 1e-13
 
 
@@ -27,18 +28,29 @@ class Blend:
     brier: float
 
 
-def fit_blend(matches: DataFrame, members: Sequence[Sequence[Column]]) -> Blend | None:
-    """Fit weights for ``members``, each three probability columns. None without matches."""
-    if not members:
-        return None
-    errors = [forecast_errors(member, F.col("result")) for member in members]
-    upper = np.triu_indices(len(members))
-    products = (F.avg(sum(x * y for x, y in zip(errors[i], errors[j]))) for i, j in zip(*upper))
-    count, *moments = matches.agg(F.count("*"), *products).first()
-    if count == 0:
+def fit_blend(matches: DataFrame, forecasts: Column) -> Blend | None:
+    """Fit one weight per member; ``forecasts`` holds each one's three probabilities in turn. None without matches.
+
+    The plan is the same for any number of members: each task sums the matrix of its own matches.
+    """
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, count = np.zeros(()), 0
+        for batch in batches:
+            stated = batch["forecasts"].flatten().to_numpy().reshape(len(batch), -1, len(OUTCOMES))
+            errors = stated - np.eye(len(OUTCOMES))[batch["happened"].to_numpy(), None]
+            total, count = total + np.tensordot(errors, errors, ([0, 2], [0, 2])), count + len(batch)
+        if count:
+            yield pa.record_batch({"cell": range(total.size), "total": total.ravel(), "count": [count] * total.size})
+
+    cases = matches.select(forecasts.alias("forecasts"), pick(F.col("result"), (0, 1, 2)).alias("happened"))
+    partial_sums = cases.mapInArrow(products, "cell bigint, total double, count bigint")
+    cells = partial_sums.groupBy("cell").agg(F.sum("total").alias("total"), F.sum("count").alias("count"))
+    cells = cells.toArrow().sort_by("cell")
+    if cells.num_rows == 0:
         return None
-    gram = np.zeros((len(members), len(members)))
-    gram[upper] = gram.T[upper] = moments
+    count = cells["count"][0].as_py()
+    gram = cells["total"].to_numpy().reshape(math.isqrt(cells.num_rows), -1) / count
     weights = minimise_on_simplex(gram)
     return Blend(count, weights.tolist(), np.diag(gram).tolist(), float(weights @ gram @ weights))
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.functions.numeric import comparable, is_finite
 from touchline.functions.outcomes import PROBABILITIES, likeliest, probability_columns
-from touchline.operators.blending import MAX_MEMBERS, fit_blend
+from touchline.operators.blending import fit_blend
 from touchline.operators.matches import MATCH_ID, join_to_matches
 from touchline.operators.skew import join_splittable, sorted_aggregate
 from touchline.session import materialize, small_table
@@ -74,25 +76,12 @@ def fit_ensemble_weights(predictions: DataFrame, weights: DataFrame, before_seas
     spark = predictions.sparkSession
     past = _weighted(predictions.where(F.col("season") < before_season), weights)
     past = materialize(past.select("model_name", *MATCH_ID, "result", *PROBABILITIES))
-    members = sorted(name for (name,) in past.select("model_name").distinct().take(MAX_MEMBERS + 1))
-    if len(members) > MAX_MEMBERS:
-        raise ValueError(f"A blend can have at most {MAX_MEMBERS} members")
-
-    columns = {member: [f"{name}_{n}" for name in PROBABILITIES] for n, member in enumerate(members)}
-    side_by_side = past.groupBy(*MATCH_ID, "result").agg(
-        F.count("*").alias("models"),
-        *(
-            F.max(F.when(F.col("model_name") == member, F.col(source))).alias(target)
-            for member, targets in columns.items()
-            for source, target in zip(PROBABILITIES, targets)
-        ),
-    )
-    complete = side_by_side.where(F.col("models") == len(members))
-    blend = fit_blend(complete, [[F.col(name) for name in targets] for targets in columns.values()])
+    members = materialize(past.select("model_name").distinct())
+    by_name = F.sort_array(F.collect_list(F.struct("model_name", F.array(*PROBABILITIES).alias("stated"))))
+    side_by_side = past.groupBy(*MATCH_ID, "result").agg(by_name.alias("members"))
+    blend = fit_blend(side_by_side.where(F.size("members") == members.count()), F.flatten("members.stated"))
     if blend is None:
         return small_table(spark, [], _WEIGHTS_SCHEMA)
-    rows = [
-        (name, blend.matches, own, weight, blend.brier)
-        for name, own, weight in zip(members, blend.member_briers, blend.weights)
-    ]
-    return small_table(spark, rows, _WEIGHTS_SCHEMA)
+    names = members.toArrow().sort_by("model_name")["model_name"]
+    columns = [names, [blend.matches] * len(names), blend.member_briers, blend.weights, [blend.brier] * len(names)]
+    return spark.createDataFrame(pa.table(columns, StructType.fromDDL(_WEIGHTS_SCHEMA).names))
