@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from datetime import timedelta
 from itertools import combinations
 
 import numpy as np
@@ -10,12 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.builders import frame, incident
+from tests.builders import KICKOFF, frame, incident
 from tests.comparing import assert_same_rows, run_sql
 from touchline.functions.incidents import COUNTERS
 from touchline.operators import sketches
+from touchline.operators.backtest import bankroll_backtest
 from touchline.operators.blending import minimise_on_simplex
 from touchline.operators.bootstrap import bootstrap_roi
+from touchline.operators.forecasts import fit_ensemble_weights
 from touchline.plans import forecasts, markets, matches
 
 
@@ -64,6 +67,30 @@ def test_fitted_ensemble_weights_reach_the_lowest_brier_score(spark, awkward_dir
     assert [fitted[0].blend_brier, weights @ gram @ weights] == pytest.approx([lowest_on_simplex(gram)] * 2, abs=1e-9)
 
 
+def test_a_blend_may_have_any_number_of_members(spark):
+    stated, names = np.random.default_rng(0).dirichlet([1, 1, 1], (150, 20)), [f"m{n:03}" for n in range(150)]
+    schema = {"model_name": "string", "league": "string", "match_id": "bigint", "season": "string", "result": "string"}
+    schema |= dict.fromkeys(("p_home", "p_draw", "p_away"), "double")
+    rows = [(name, "AAA", n, "2020", "HDA"[n % 3], *p) for name, own in zip(names, stated) for n, p in enumerate(own)]
+    weights = frame(spark, "model_weights", [(name, 1.0) for name in names])
+    fitted = sorted(fit_ensemble_weights(frame(spark, schema, rows), weights, "2021").collect())
+    errors = (stated - np.eye(3)[np.arange(20) % 3]).reshape(150, -1)
+    slopes = errors @ errors.T / 20 @ [row.fitted_weight for row in fitted]
+    assert [row.model_brier for row in fitted] == pytest.approx((errors**2).sum(1) / 20)
+    assert slopes.min() == pytest.approx(fitted[0].blend_brier)
+
+
+def test_overlapping_matches_are_staked_from_one_bankroll(spark):
+    schema = {"league": "string", "match_id": "bigint", "kickoff_ts": "timestamp_ntz"}
+    spacing = {"AT_ONCE": (10, 0), "OVERLAPPING": (10, 90), "IN_TURN": (10, 180), "TOO_MANY": (30, 0)}
+    rows = [(league, n, KICKOFF + n * timedelta(minutes=gap)) for league, (size, gap) in spacing.items() for n in range(size)]
+    lost = {"bet_rule": "value", "season": "s", "bookmaker": "b", "outcome": "H", "result": "A", "book_odds": 2.0, "edge": 1.0}
+    found = bankroll_backtest(frame(spark, schema, rows).withColumns({name: F.lit(v) for name, v in lost.items()}))
+    assert dict(found.select("league", "max_drawdown").collect()) == pytest.approx(
+        {"AT_ONCE": 0.5, "OVERLAPPING": 0.5, "IN_TURN": 1 - 0.95**10, "TOO_MANY": 0.95}
+    )
+
+
 def test_bootstrap_interval_matches_plain_resampling_whatever_the_partitioning(spark):
     rng = np.random.default_rng(4)
     sizes = {"FEW": 29, "SOME": 30, "MANY": 600}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +18,15 @@ from touchline.functions.betting import (
     unit_profit,
 )
 from touchline.functions.numeric import ratio
-from touchline.functions.outcomes import OUTCOMES, pick
+from touchline.functions.outcomes import pick
 from touchline.operators.bets import BET, best_bets, compare_odds, safe_bets
 from touchline.operators.matches import KICKOFF_ORDER, LEAGUE_SEASON
 from touchline.operators.odds import SELECTION, closing_prices
 from touchline.operators.ordered import OrderedGroups, ordered
 
 MONEY_DECIMALS = 6
+# By this long after kick-off a result is known, even after extra time.
+SETTLING_TIME = timedelta(hours=3)
 RULE_LEAGUE = ("bet_rule", "league")
 RULE_SEASON = (*RULE_LEAGUE, "season")
 
@@ -105,21 +108,38 @@ def bet_threshold_sweep(compared: DataFrame, threshold_pcts: Sequence[int] = ran
     return settled.groupBy("league", "bet_rule", "threshold_pct").agg(*_returns())
 
 
-def bankroll_backtest(safe: DataFrame, kelly_share: float = 0.25, max_stake: float = 0.05) -> DataFrame:
+def bankroll_backtest(
+    safe: DataFrame, kelly_share: float = 0.25, max_stake: float = 0.05, max_exposure: float = 0.95
+) -> DataFrame:
     """Per league and season, a bankroll that backs each value bet with a share of its Kelly stake.
 
-    Stakes are fractions of the bankroll before the match, at most ``max_stake`` each. Growth then
-    multiplies, so its logarithm is a running sum. ``max_drawdown`` is the share lost from a peak.
+    Matches form one session until no backed match has kicked off for ``SETTLING_TIME``. All stakes of a
+    session are fractions of the bankroll before it, so none rests on a result that is not yet known.
+    Each is at most ``max_stake``, and they are scaled down if together they exceed ``max_exposure``.
+    Growth multiplies, so its logarithm is a running sum. ``max_drawdown`` is the share lost from a peak.
     """
-    if not (kelly_share > 0 and 0 < max_stake < 1 / len(OUTCOMES)):
-        raise ValueError("Stakes must be positive and leave something even if all three outcomes are backed")
+    if not (kelly_share > 0 and max_stake > 0 and 0 < max_exposure < 1):
+        raise ValueError("Stakes must be positive and leave something even if every bet of a session loses")
     bets = best_bets(safe.where(F.col("bet_rule") == "value"), "season", "kickoff_ts", "result", "edge")
     stake = F.least(kelly_share * F.col("edge") / (F.col("book_odds") - 1), F.lit(max_stake))
     gain = stake * unit_profit(F.col("outcome") == F.col("result"), F.col("book_odds"))
-    matches = bets.groupBy(*LEAGUE_SEASON, *KICKOFF_ORDER).agg(
-        F.count("*").alias("bets"), F.sum(stake).alias("staked"), F.log1p(F.sum(gain)).alias("growth")
+    kickoffs = bets.groupBy(*LEAGUE_SEASON, "kickoff_ts").agg(
+        F.count("*").alias("bets"), F.sum(stake).alias("staked"), F.sum(gain).alias("gain")
     )
-    history = ordered(matches, LEAGUE_SEASON, KICKOFF_ORDER)
+    all_settled = F.col("kickoff_ts") >= F.col("previous") + F.lit(SETTLING_TIME)
+    numbered = (
+        ordered(kickoffs, LEAGUE_SEASON, ["kickoff_ts"])
+        .running(maxima={"previous": F.col("kickoff_ts")}, include_current=False)
+        .running({"session": all_settled.cast("int")})
+        .rows()
+    )
+    scale = F.least(max_exposure / F.sum("staked"), F.lit(1.0))
+    sessions = numbered.groupBy(*LEAGUE_SEASON, "session").agg(
+        F.sum("bets").alias("bets"),
+        (scale * F.sum("staked")).alias("staked"),
+        F.log1p(scale * F.sum("gain")).alias("growth"),
+    )
+    history = ordered(sessions, LEAGUE_SEASON, ["session"], at_most=timedelta(days=367) // SETTLING_TIME)
     levels = history.running({"level": F.col("growth")}).running(maxima={"peak": F.col("level")}).rows()
     deepest_fall = F.max(F.greatest("peak", F.lit(0.0)) - F.col("level"))
     return levels.groupBy(*LEAGUE_SEASON).agg(
