@@ -167,7 +167,7 @@ def test_tuning_rejects_a_model_too_stiff_to_learn(features):
         features, {"logistic": [{"regParam": 1000.0}, {"regParam": 0.05}], "neural": [{"hidden": 3}]}
     )
     assert validation.best_settings(tuned) == {"logistic": {"regParam": 0.05}, "neural": {"hidden": 3}}
-    assert {row.folds for row in tuned.collect()} == {2}
+    assert {row.folds for row in tuned.collect()} == {len(validation.walk_forward_seasons(features))} != {2}
 
 
 def test_importance_finds_a_planted_signal(spark, features):
@@ -231,3 +231,11 @@ def test_a_save_that_stops_halfway_cannot_be_loaded(spark, trained, model_dir, t
         models.save(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         OutcomeModels.load(spark, str(tmp_path))
+
+
+def test_one_model_takes_two_checkpoints(spark, awkward_dir, monkeypatch):
+    frame_type, written = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: written.append(rows.columns) or checkpoint(rows))
+    assert modelling.outcome_model(spark, str(awkward_dir)).count() > 0
+    assert len(written) == 2

@@ -120,6 +120,41 @@ def confidence_thresholds(predictions: DataFrame, threshold_pcts: Sequence[int]
     return curve.withColumn("is_best", F.row_number().over(preference) == 1)
 
 
+def cost_thresholds(
+    predictions: DataFrame, tuning_season: str, cost_pcts: Sequence[int], threshold_pcts: Sequence[int] = range(0, 101, 5)
+) -> DataFrame:
+    """Per ``model_kind``, outcome, cost of a false alarm and confidence level: hits and gain in two sets of matches.
+
+    ``is_best`` marks the level with the highest gain in ``tuning_season``, the strictest among equals.
+    The seasons after it test that choice and never affect it.
+    """
+    percent = F.floor(comparable(100 * pick(F.col("outcome"), probability_columns())))
+    part = F.when(F.col("season") == tuning_season, "tune").when(F.col("season") > tuning_season, "test")
+    levels = (
+        predictions.select("model_kind", "result", *PROBABILITIES, part.alias("part"), each_outcome())
+        .groupBy("model_kind", "outcome", "part", percent.alias("percent"))
+        .agg(F.count("*").alias("cases"), F.count_if(F.col("outcome") == F.col("result")).alias("happened"))
+        .withColumn("cost_pct", F.explode(F.lit(sorted(set(cost_pcts)))))
+        .withColumn("threshold_pct", F.explode(F.lit(sorted(set(threshold_pcts)))))
+    )
+
+    def total(name: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(name)).otherwise(0))
+
+    measures = {}
+    for name in ("tune", "test"):
+        is_flagged = (F.col("part") == name) & (F.col("percent") >= F.col("threshold_pct"))
+        flagged, hits = total("cases", is_flagged), total("happened", is_flagged)
+        gain = (100 * hits - (flagged - hits) * F.col("cost_pct")) / 100
+        measures |= {f"{name}_flagged": flagged, f"{name}_hits": hits, f"{name}_gain": gain}
+    measures["test_precision"] = ratio(measures["test_hits"], measures["test_flagged"])
+    measures["test_recall"] = ratio(measures["test_hits"], total("happened", F.col("part") == "test"))
+    choice = ["model_kind", "outcome", "cost_pct"]
+    curve = levels.groupBy(*choice, "threshold_pct").agg(*(value.alias(name) for name, value in measures.items()))
+    preference = Window.partitionBy(*choice).orderBy(F.desc("tune_gain"), F.desc("threshold_pct"))
+    return curve.withColumn("is_best", F.row_number().over(preference) == 1)
+
+
 def benchmark_against_market(predictions: DataFrame, priced: DataFrame, consensus: DataFrame) -> DataFrame:
     """Per model and league, its scores beside those of Elo and of the market on the very same matches."""
 

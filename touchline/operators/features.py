@@ -17,13 +17,16 @@ from touchline.functions.outcomes import home_score
 from touchline.operators.matches import KICKOFF_ORDER, LEAGUE_TEAM, MATCH_ID, TEAMS, team_sides
 from touchline.operators.ordered import ordered
 from touchline.operators.ratings import elo_ratings
-from touchline.operators.skew import join_splittable
+from touchline.operators.skew import join_splittable, largest_group
+from touchline.session import materialize
 
 FORM_MATCHES = 5
 CONGESTION_PERIOD = timedelta(days=14)
 FORM_MEASURES = ("form_matches", "form_points", "form_goal_diff")
 TEAM_FEATURES = ("elo", *FORM_MEASURES, *(f"avg_{name}" for name in STATISTICS))
 FEATURES = tuple(f"{side}_{name}" for name in TEAM_FEATURES for side in SIDES)
+TEAM_CONTEXT = ("avg_possession", "avg_injuries", "rest_days", "matches_14d")
+CONTEXT_FEATURES = (*(f"{side}_{name}" for name in TEAM_CONTEXT for side in SIDES), "h2h_meetings", "h2h_goal_diff")
 
 _SIDE_ID = (*MATCH_ID, "side", "team")
 _CONSTANT_RANGE = 1e-9
@@ -39,8 +42,8 @@ def _form(statistics: Iterable[str] = ()) -> dict[str, Column]:
     }
 
 
-def _with_form(sides: DataFrame, size: int, statistics: Iterable[str] = ()) -> DataFrame:
-    looked_back = ordered(sides, LEAGUE_TEAM, KICKOFF_ORDER).trailing(size, _form(statistics))
+def _with_form(sides: DataFrame, size: int, statistics: Iterable[str] = (), at_most: int | None = None) -> DataFrame:
+    looked_back = ordered(sides, LEAGUE_TEAM, KICKOFF_ORDER, at_most).trailing(size, _form(statistics))
     return looked_back.rows().fillna(0, list(FORM_MEASURES))
 
 
@@ -53,15 +56,33 @@ def team_form(usable: DataFrame, size: int = FORM_MATCHES) -> DataFrame:
 def prematch_features(usable: DataFrame, size: int = FORM_MATCHES, params: EloParams = DEFAULT_ELO) -> DataFrame:
     """The model input: per match its ``result`` and the 30 ``FEATURES``. Means are null without history."""
     labels = [*MATCH_ID, "season", "kickoff_ts", "result"]
-    sides = team_sides(elo_ratings(usable, params, KICKOFF_ORDER), [*STATISTICS, "elo"]).select(
+    # One count serves the replay and the form, since no team has more matches than its league.
+    usable = materialize(usable)
+    at_most = largest_group(usable, ["league"])
+    sides = team_sides(elo_ratings(usable, params, KICKOFF_ORDER, at_most), [*STATISTICS, "elo"]).select(
         *labels, "side", "team", "points", "goal_diff", F.col("elo_for").alias("elo"), *(f"{s}_for" for s in STATISTICS)
     )
-    features = (
-        F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
-        for name in TEAM_FEATURES
-        for side in SIDES
-    )
-    return _with_form(sides, size, STATISTICS).groupBy(*labels).agg(*features)
+    return _with_form(sides, size, STATISTICS, at_most).groupBy(*labels).agg(*_side_by_side(TEAM_FEATURES))
+
+
+def _side_by_side(names: Iterable[str]) -> list[Column]:
+    """Aggregates that turn a match's two side rows into home and away columns."""
+    return [F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}") for name in names for side in SIDES]
+
+
+def context_features(usable: DataFrame, possession: DataFrame, size: int = FORM_MATCHES) -> DataFrame:
+    """Per match the ten ``CONTEXT_FEATURES``: recent possession and injuries, rest, and the head-to-head record.
+
+    ``possession`` has each match's ``home_possession`` and both sides' injuries.
+    """
+    played = usable.join(possession, list(MATCH_ID)).withColumn("away_possession", 1 - F.col("home_possession"))
+    measures = ("possession", "injuries")
+    sides = team_sides(played, measures).select(*_SIDE_ID, "kickoff_ts", *(f"{name}_for" for name in measures))
+    means = {f"avg_{name}": F.avg(f"{name}_for") for name in measures}
+    recent = ordered(sides, LEAGUE_TEAM, KICKOFF_ORDER).trailing(size, means).rows()
+    both = recent.unionByName(schedule_context(usable), allowMissingColumns=True)
+    rivalry = head_to_head(usable).selectExpr(*MATCH_ID, "meetings AS h2h_meetings", "goal_diff AS h2h_goal_diff")
+    return both.groupBy(*MATCH_ID).agg(*_side_by_side(TEAM_CONTEXT)).join(rivalry, list(MATCH_ID))
 
 
 def fixture_features(priced_fixtures: DataFrame, usable: DataFrame, size: int = FORM_MATCHES) -> DataFrame:

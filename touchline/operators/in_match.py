@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.incidents import GOAL_STEMS, INJURY_STEMS, POSSESSION_STEMS, SIDES, is_incident
+from touchline.functions.incidents import GOAL_STEMS, INJURY_STEMS, POSSESSION_STEMS, SIDES, STATISTICS, is_incident
 from touchline.functions.numeric import ratio
 from touchline.functions.time import clock_cell, season_end_year, season_label
 from touchline.operators.matches import LEAGUE_SEASON, MATCH_ID, match_events
@@ -11,6 +11,8 @@ from touchline.operators.ordered import ordered
 
 BAND_MINUTES, BANDS = 15, 6
 HALF_TIME_MINUTE = 45
+MINUTE_MARKS = (15, 30, 45, 60, 75)
+LEADS = ("goals", "shots_on_target", "corners")
 LONGEST_SPELL_SECONDS = 60
 _AFTER_ALL_NUMBERS = 2**31
 
@@ -86,6 +88,23 @@ def score_progression(incidents: DataFrame, usable: DataFrame) -> DataFrame:
     return matches.fillna(0, list(counts)).withColumn("comeback", comeback).drop("result")
 
 
+def match_states(incidents: DataFrame, usable: DataFrame) -> DataFrame:
+    """The columns of ``usable`` once per ``minute_mark``, with the home side's ``LEADS`` up to that minute."""
+    stems = {f"{name}_lead": (STATISTICS[name],) for name in LEADS}
+
+    def lead(stem: tuple[str], mark: int) -> Column:
+        home, away = (F.count_if(is_incident(stem, side) & (F.col("match_minute") <= mark)) for side in SIDES)
+        return home - away
+
+    events = _timed_events(incidents.where(F.col("match_minute") <= max(MINUTE_MARKS)), sum(stems.values(), ()))
+    leads = events.groupBy(*MATCH_ID).agg(
+        *(F.array(*(lead(stem, mark) for mark in MINUTE_MARKS)).alias(name) for name, stem in stems.items())
+    )
+    marks = F.posexplode(F.lit(list(MINUTE_MARKS))).alias("place", "minute_mark")
+    marked = usable.join(leads, list(MATCH_ID), "left").select("*", marks)
+    return marked.withColumns({name: F.zeroifnull(F.get(name, "place")) for name in stems}).drop("place")
+
+
 def possession_and_injuries(incidents: DataFrame, usable: DataFrame) -> DataFrame:
     """Each usable match's seconds on the ball, home possession share and injuries.
 

@@ -5,15 +5,19 @@ A job that needs a fitted model returns no rows when the training matches lack o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.betting import BET_RULES, SAFE_BET_THRESHOLD
-from touchline.models import robustness, validation
+from touchline.functions.outcomes import PROBABILITIES
+from touchline.models import in_play, robustness, validation
+from touchline.models.classifiers import MATCH_INPUTS
 from touchline.models.ensemble import ENSEMBLE, HOLDOUT_START, OutcomeModels, fit_ensemble, fit_models, split_holdout
-from touchline.operators import backtest, bets, evaluation, features, pricing
+from touchline.operators import backtest, bets, evaluation, features, in_match, pricing
 from touchline.operators.matches import LEAGUE_SEASON, MATCH_ID
 from touchline.plans.inputs import Inputs, Leagues
 from touchline.session import materialize, output_folder, run_concurrently, small_table
@@ -92,18 +96,14 @@ def cross_validate(spark: SparkSession, tables_dir: str, kind: str = "logistic")
 
 
 def tune_outcome_models(
-    spark: SparkSession,
-    tables_dir: str,
-    output_dir: str | None = None,
-    holdout_start: str = HOLDOUT_START,
-    folds: int = 2,
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, holdout_start: str = HOLDOUT_START
 ) -> DataFrame:
-    """Search each kind's settings on walk-forward folds before the holdout, and save the scores.
+    """Search each kind's settings on all walk-forward folds before the holdout, and save the scores.
 
     Pass the output folder to ``train_ensemble`` as ``tuning_dir`` to train with the winners.
     """
     training, _ = split_holdout(_feature_table(Inputs(spark, tables_dir).usable()), holdout_start)
-    return write_table(validation.tune(training, folds=folds), f"{output_folder(spark, output_dir, 'tuning')}/tuning")
+    return write_table(validation.tune(training), f"{output_folder(spark, output_dir, 'tuning')}/tuning")
 
 
 def train_ensemble(
@@ -155,6 +155,97 @@ def evaluate_models(
     return stored
 
 
+def model_cost_thresholds(
+    spark: SparkSession,
+    tables_dir: str,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+    cost_pcts: Sequence[int] = (50, 100, 200, 400),
+    tuning_season: str = "2023-2024",
+) -> DataFrame:
+    """Choose each saved model's confidence threshold for several costs of a losing bet, and test it on later seasons.
+
+    A cost is in percent of the gain of a hit. Without ``model_dir`` it trains first.
+    """
+    table = _feature_table(Inputs(spark, tables_dir).usable())
+    models = _saved_ensemble(spark, model_dir, table)
+    predictions = small_table(spark, [], f"model_kind string, {_MATCH}, {_FORECAST}")
+    if models is not None:
+        predictions = models.predict(split_holdout(table, models.holdout_start)[1])
+    curves = materialize(evaluation.cost_thresholds(predictions, tuning_season, cost_pcts))
+    write_table(curves.where("is_best"), f"{output_folder(spark, output_dir, 'model_cost_thresholds')}/thresholds")
+    return curves
+
+
+def train_context_model(
+    spark: SparkSession,
+    tables_dir: str,
+    kind: str = "logistic",
+    holdout_start: str = HOLDOUT_START,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Train a model that also sees recent possession, injuries, rest and the head-to-head record.
+
+    Returns every match's ten further features, and the saved model's predictions for the holdout.
+    ``<model_dir>/scores`` compares it with the same kind of model without those features.
+    """
+    inputs, model_dir = Inputs(spark, tables_dir), output_folder(spark, model_dir, "context_model")
+    usable = materialize(inputs.usable())
+    basic, context = run_concurrently(
+        spark,
+        lambda: features.prematch_features(usable),
+        lambda: features.context_features(usable, in_match.possession_and_injuries(inputs.table("incidents"), usable)),
+    )
+    table = write_table(basic.join(context, list(MATCH_ID)), f"{model_dir}/features")
+    training, holdout = split_holdout(table, holdout_start)
+    all_inputs = MATCH_INPUTS | {name: name for name in features.CONTEXT_FEATURES}
+    informed, plain = run_concurrently(
+        spark, lambda: fit_models(training, [kind], inputs=all_inputs), lambda: fit_models(training, [kind])
+    )
+    if informed is not None:
+        rival = plain.predict(holdout, [kind])
+        holdout = _reloaded(spark, informed, holdout_start, model_dir).predict(holdout, [kind])
+        _write_scores({"with_context": holdout, "without_context": rival}, [], model_dir)
+    rows = small_table(spark, [], _FORECAST)
+    for is_holdout, part in ((False, training), (True, holdout)):
+        rows = rows.unionByName(part.withColumn("is_holdout", F.lit(is_holdout)), allowMissingColumns=True)
+    return rows.select(*MATCH_ID, "result", "is_holdout", *features.CONTEXT_FEATURES, *PROBABILITIES, "predicted")
+
+
+def in_play_model(
+    spark: SparkSession, tables_dir: str, holdout_start: str = HOLDOUT_START, model_dir: str | None = None
+) -> DataFrame:
+    """Predict the held-out matches' results from the score and the run of play at each quarter of an hour.
+
+    ``<model_dir>/scores`` compares it, mark by mark, with how matches that had the same leader ended.
+    """
+    inputs, model_dir = Inputs(spark, tables_dir), output_folder(spark, model_dir, "in_play_model")
+    rated = inputs.kickoff_prices().select(*MATCH_ID, "kickoff_ts", "result", "home_elo", "away_elo")
+    states = write_table(in_match.match_states(inputs.table("incidents"), rated), f"{model_dir}/states")
+    training, holdout = split_holdout(states, holdout_start)
+    predictions = holdout.limit(0).withColumns(dict.fromkeys(PROBABILITIES, F.lit(0.0)))
+    if (model := in_play.fit_in_play_model(training)) is not None:
+        predictions = _reloaded(spark, model, holdout_start, model_dir).predict(holdout, [ENSEMBLE])
+        baseline = in_play.predict_by_leader(training, holdout)
+        _write_scores({"in_play": predictions, "baseline": baseline}, ["minute_mark"], model_dir)
+    leads = (f"{name}_lead" for name in in_match.LEADS)
+    return predictions.select(*MATCH_ID, "minute_mark", "result", *leads, *PROBABILITIES)
+
+
+def _reloaded(spark: SparkSession, models: OutcomeModels, holdout_start: str, model_dir: str) -> OutcomeModels:
+    replace(models, holdout_start=holdout_start).save(spark, model_dir)
+    return OutcomeModels.load(spark, model_dir)
+
+
+def _write_scores(predictions: Mapping[str, DataFrame], keys: Sequence[str], model_dir: str) -> None:
+    scores = (
+        evaluation.score_predictions(rows.withColumn("model_name", F.lit(name)), ["model_name", *keys])
+        for name, rows in predictions.items()
+    )
+    target = F.lit(evaluation.ACCURACY_TARGET)
+    write_table(reduce(DataFrame.union, scores).withColumn("accuracy_target", target), f"{model_dir}/scores")
+
+
 def predict_fixtures(
     spark: SparkSession, tables_dir: str, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
