@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.operators import evaluation, features, forecasts, odds, pricing
+from touchline.operators import calibration, evaluation, features, forecasts, odds, pricing
 from touchline.plans.inputs import Inputs, Leagues
 from touchline.session import materialize, output_folder
-from touchline.sources.sinks import quarantine
+from touchline.sources.sinks import quarantine, write_table
 
 
 def _predictions(inputs: Inputs) -> DataFrame:
@@ -38,6 +39,16 @@ def fit_ensemble_weights(
     return forecasts.fit_ensemble_weights(_predictions(inputs), inputs.table("model_weights"), before_season)
 
 
+def calibrate_forecasts(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, from_season: str = "2023-2024"
+) -> DataFrame:
+    """Correct each model's over- or underconfidence from ``from_season`` on, by its record before that."""
+    output_dir, is_past = output_folder(spark, output_dir, "calibrate_forecasts"), F.col("season") < from_season
+    predictions = materialize(_predictions(Inputs(spark, tables_dir)).drop("forecast_id", "predicted"))
+    curves = write_table(calibration.fit_curves(predictions.where(is_past)), f"{output_dir}/curves")
+    return write_table(calibration.apply_curves(predictions.where(~is_past), curves), f"{output_dir}/forecasts")
+
+
 def evaluate_predictions(spark: SparkSession, tables_dir: str, leagues: Leagues = None) -> DataFrame:
     """Each model's accuracy, precision and recall: overall, per league and per season."""
     return evaluation.evaluate_predictions(_predictions(Inputs(spark, tables_dir, leagues)))

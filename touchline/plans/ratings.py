@@ -6,11 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.elo import DEFAULT_ELO, EloParams
-from touchline.operators import diagnostics, matches, pools, pricing, rating_fits, rating_lists, ratings, season_ratings
+from touchline.operators import (
+    diagnostics,
+    goal_model,
+    matches,
+    pools,
+    pricing,
+    rating_fits,
+    rating_lists,
+    ratings,
+    season_outlook,
+    season_ratings,
+)
 from touchline.plans.inputs import Inputs, Leagues
 from touchline.session import materialize, output_folder
+from touchline.sources.digests import changed_groups
 from touchline.sources.keyed_table import KeyedTable
-from touchline.sources.sinks import write_by_league
+from touchline.sources.sinks import write_by_league, write_table
 
 
 def priced_matches(
@@ -73,19 +85,52 @@ def resume_season_ratings(
     first_run_until: str = "2021-2022",
     params: EloParams = DEFAULT_ELO,
 ) -> DataFrame:
-    """Extend the saved season-end ratings by the seasons that they lack, and return them all.
+    """Bring the saved season-end ratings up to date, and return them all.
 
-    The seasons up to ``first_run_until`` are saved first, and the rest continues from that saved
-    state, as a later run in the same folder does. A saved season counts as complete.
+    A first run saves the seasons up to ``first_run_until`` and continues from that state, as a later run
+    in the same folder does. A league is replayed from the snapshot before its first season that is new
+    or no longer agrees with its matches.
     """
-    path = f"{output_folder(spark, output_dir, 'resume_season_ratings')}/season_ratings"
-    saved = KeyedTable(spark, path, matches.LEAGUE_SEASON, ratings.SNAPSHOT_SCHEMA)
+    folder = output_folder(spark, output_dir, "resume_season_ratings")
+    saved = KeyedTable(spark, f"{folder}/season_ratings", matches.LEAGUE_SEASON, ratings.SNAPSHOT_SCHEMA)
     results = materialize(Inputs(spark, tables_dir, leagues).matches().select(*matches.MATCH_KEY, "result"))
-    for history in (results.where(F.col("season") <= first_run_until), results):
-        saved.upsert(ratings.continue_ratings(saved.read(), history, params))
+
+    def catch_up(history: DataFrame) -> None:
+        with changed_groups(history, matches.LEAGUE_SEASON, f"{folder}/rated_seasons", params) as changed:
+            if leagues is not None:
+                changed = changed.where(F.col("league").isin(list(leagues)))
+            saved.upsert(ratings.replay_changed_seasons(saved.read(), history, changed, params), covered=changed)
+
+    if not saved.exists():
+        catch_up(results.where(F.col("season") <= first_run_until))
+    catch_up(results)
     return saved.read()
 
 
+def fit_goal_model(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, output_dir: str | None = None
+) -> DataFrame:
+    """Fit each team's attack and defence to the goals scored, and price the fixtures by their expected goals."""
+    inputs, output_dir = Inputs(spark, tables_dir, leagues), output_folder(spark, output_dir, "fit_goal_model")
+    strengths = write_table(goal_model.fit_strengths(inputs.usable_scores()), f"{output_dir}/strengths")
+    forecasts = goal_model.forecast_goals(inputs.table("fixtures"), strengths)
+    return write_table(pricing.with_fair_odds(forecasts), f"{output_dir}/fixture_prices").select(*forecasts.columns)
+
+
+def simulate_season(
+    spark: SparkSession,
+    tables_dir: str,
+    leagues: Leagues = None,
+    trials: int = season_outlook.TRIALS,
+    params: EloParams = DEFAULT_ELO,
+) -> DataFrame:
+    """Play out the remaining fixtures: each team's expected points, mean place and chance of finishing first."""
+    inputs = Inputs(spark, tables_dir, leagues)
+    usable = materialize(inputs.usable_scores())
+    prices = pricing.price_fixtures(inputs.table("fixtures"), usable, params)
+    return season_outlook.season_outlook(prices, usable, trials)
+
+
 def league_mean_rating(spark: SparkSession, tables_dir: str, leagues: Leagues = None) -> DataFrame:
     """The mean imported rating of each league that is listed or has fixtures."""
     inputs = Inputs(spark, tables_dir, leagues)
