@@ -16,9 +16,14 @@ def matches_of(spark, *rows):
 
 
 def test_each_code_feeds_its_own_counter(spark):
-    rows = [incident(code) for times, code in enumerate(COUNTERS.values(), 1) for _ in range(times)]
-    (match,) = matches_of(spark, *rows)
-    assert [match[name] for name in COUNTERS] == list(range(1, 23))
+    stems = "GOAL CR SHG F O PEN BLOCKED GK SHB TI SHW".split()
+    names = (
+        "goals corners shots_on_target fouls offsides penalties shots_blocked goal_kicks shots_off_target throw_ins "
+        "shots_woodwork"
+    ).split()
+    codes = [stem + side for stem in stems for side in "12"]
+    (match,) = matches_of(spark, *(incident(code) for times, code in enumerate(codes, 1) for _ in range(times)))
+    assert [match[f"{side}_{name}"] for name in names for side in ("home", "away")] == list(range(1, 23))
     assert (match.season, match.result) == ("2020-2021", "A")
 
 
@@ -112,3 +117,14 @@ def test_times_stay_zoneless_in_a_session_that_would_give_them_a_zone(spark, tmp
     configure("spark.sql.parquet.inferTimestampNTZ.enabled", False)
     add_rows(tmp_path, odds_quotes=[quote(1, 2.0, minutes=0)])
     assert read_table(spark, str(tmp_path), "odds_quotes").toArrow()["quoted_at"].to_pylist() == [KICKOFF]
+
+
+def test_unifying_names_joins_what_a_respelling_split(spark, tmp_path):
+    rows = [incident("GOAL2"), *[incident(home_team="NORTHPORT ")] * 2, incident(match_id=102), incident(league="BBB")]
+    found = jobs.unify_team_names(spark, str(add_rows(tmp_path, incidents=rows)))
+    shown = found.selectExpr("league", "match_id", "home_team", "result", "source_rows", "renamed", "round(home_elo, 2)")
+    assert sorted(shown.collect()) == [
+        ("AAA", 101, "Northport", "H", 2, True, 1500),
+        ("AAA", 102, "Northport", "H", 1, False, 1511.61),
+        ("BBB", 101, "Northport", "H", 1, False, 1500),
+    ]

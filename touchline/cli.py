@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from types import ModuleType
 from typing import Any, get_type_hints
@@ -15,6 +15,7 @@ from touchline.functions.elo import EloParams
 from touchline.plans import (
     analysis,
     betting,
+    cycle,
     folders,
     forecasts,
     ingest,
@@ -25,7 +26,8 @@ from touchline.plans import (
     ratings,
     stages,
 )
-from touchline.session import get_session
+from touchline.plans.inputs import MATCH_TABLE_SETTING
+from touchline.session import default_settings, get_session
 
 _OPTION_KINDS: dict[Any, dict[str, Any]] = {
     bool: {"action": "store_true"},
@@ -34,12 +36,14 @@ _OPTION_KINDS: dict[Any, dict[str, Any]] = {
     float: {"type": float},
     str: {},
     str | None: {},
+    Sequence[int]: {"nargs": "*", "type": int},
     Sequence[str]: {"nargs": "*"},
     Sequence[str] | None: {"nargs": "*"},
 }
 
 
-def _jobs_in(modules: Sequence[ModuleType], first_argument: str) -> dict[str, Callable]:
+def jobs_in(modules: Sequence[ModuleType], first_argument: str) -> dict[str, Callable]:
+    """The functions of these modules that take ``spark`` and then ``first_argument``, by name."""
     return {
         name: function
         for module in modules
@@ -52,20 +56,23 @@ def _jobs_in(modules: Sequence[ModuleType], first_argument: str) -> dict[str, Ca
 
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs that read the input tables, by name."""
-    modules = (ingest, matches, ratings, analysis, modelling, forecasts, markets, betting, live, stages)
-    return _jobs_in(modules, "tables_dir")
+    modules = (ingest, matches, ratings, analysis, modelling, forecasts, markets, betting, cycle, live, stages)
+    return jobs_in(modules, "tables_dir")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="touchline", description="Football match analytics on Spark.")
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser for ``jobs``, by default those of football analytics."""
+    parser = argparse.ArgumentParser(prog="touchline", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {**_jobs_in([folders], "data_dir"), **table_jobs()}.items():
+    for name, job in (jobs or jobs_in([folders], "data_dir") | table_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
         )
         command.set_defaults(job=job)
         command.add_argument("--save-to", help="write the result to this new Parquet folder instead of showing it")
+        if jobs is None and name in table_jobs():
+            command.add_argument("--match-table", help="start from this stored match table instead of the log")
         _add_parameters(command, job)
     return parser
 
@@ -87,14 +94,16 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
     command.add_argument(f"--{name.replace('_', '-')}", default=default, help=shown, **_OPTION_KINDS[kind])
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    job, save_to = arguments.pop("job"), arguments.pop("save_to")
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, save_to, match_table = (arguments.pop(name, None) for name in ("job", "save_to", "match_table"))
     if "params" in inspect.signature(job).parameters:
         arguments["params"] = EloParams(
             **{constant.name: arguments.pop(constant.name) for constant in fields(EloParams)}
         )
-    result = job(get_session(), **arguments)
+    spark = get_session()
+    with default_settings(spark, {MATCH_TABLE_SETTING: match_table} if match_table else {}):
+        result = job(spark, **arguments)
     if not isinstance(result, DataFrame):
         for league, path in result.items():
             print(f"{league}\t{path}")

@@ -55,13 +55,22 @@ def _with_team_ratings(fixtures: DataFrame, ratings: DataFrame, how: str) -> Dat
     return fixtures
 
 
+def current_ratings(usable: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
+    """Every team's rating after a replay in true time order, with its league's last season."""
+    return latest_ratings(season_end_ratings(usable, params, KICKOFF_ORDER))
+
+
 def price_fixtures(fixtures: DataFrame, usable: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
-    """Price every fully known fixture from its league's current ratings.
+    """Price every fully known fixture from its league's history."""
+    return price_from_ratings(fixtures, materialize(current_ratings(usable, params)), params)
+
+
+def price_from_ratings(fixtures: DataFrame, ratings: DataFrame, params: EloParams = DEFAULT_ELO) -> DataFrame:
+    """Price every fully known fixture from stored ``current_ratings``.
 
     Ratings regress once if the fixture lies in a later season than the league's last match, and an
     unrated team counts as a newcomer. Fixtures never affect one another.
     """
-    ratings = materialize(latest_ratings(season_end_ratings(usable, params, KICKOFF_ORDER)))
     leagues = ratings.groupBy("league").agg(
         F.avg("rating").alias("mean"), F.max("league_season").alias("league_season")
     )

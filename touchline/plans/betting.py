@@ -48,11 +48,14 @@ def queue_bet_orders(
     Orders are only recorded. Nothing is sent to a bookmaker.
     """
     inputs = Inputs(spark, tables_dir)
-    safe = bets.fixture_safe_bets(inputs.fixture_prices(), inputs.table("odds_quotes"), threshold, rules)
+    safe = bets.fixture_safe_bets(materialize(inputs.fixture_prices()), inputs.table("odds_quotes"), threshold, rules)
     wanted = bets.bet_orders(safe, ledger.bet_states(inputs.table("bet_updates")), stake)
-    orders = KeyedTable(
-        spark, f"{output_folder(spark, output_dir, 'queue_bet_orders')}/orders", bets.BET, wanted.schema
-    )
+    return add_orders(wanted, output_folder(spark, output_dir, "queue_bet_orders"))
+
+
+def add_orders(wanted: DataFrame, output_dir: str) -> DataFrame:
+    """Add the orders that the stored order table lacks, and return that table."""
+    orders = KeyedTable(wanted.sparkSession, f"{output_dir}/orders", bets.BET, wanted.schema)
     orders.upsert(wanted.join(orders.read(), list(bets.BET), "anti"))
     return orders.read()
 
@@ -96,14 +99,20 @@ def settle_bets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def betting_performance_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Settle the tracked bets and report long-term profit and ROI per league and season."""
     inputs, output_dir = Inputs(spark, tables_dir), output_folder(spark, output_dir, "betting_performance_report")
-    settled = write_table(_settled(inputs, inputs.usable_scores()), f"{output_dir}/settled_bets")
+    _, report = publish_performance(_settled(inputs, inputs.usable_scores()), output_dir)
+    return report
+
+
+def publish_performance(settled: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the settled bets and their report, and quarantine the invalid ones. Returns both as stored."""
+    settled = write_table(settled, f"{output_dir}/settled_bets")
     report = materialize(ledger.betting_performance(settled))
     run_concurrently(
-        spark,
+        settled.sparkSession,
         lambda: write_report(report, f"{output_dir}/betting_performance.csv"),
         lambda: quarantine(settled.where(F.col("settlement") == "invalid"), output_dir, "bets"),
     )
-    return report
+    return settled, report
 
 
 def closing_line_value(spark: SparkSession, tables_dir: str) -> DataFrame:
