@@ -1,6 +1,7 @@
 """Every job whose result SQL can state, compared with that SQL in DuckDB."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -45,14 +46,16 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_root, awkward_dir):
+def results(request, spark, awkward_dir):
     """Each selected case's Spark and SQL result. The jobs are small, so several run at a time."""
+    folders = dict.fromkeys(("awkward", "awkward_with_hot_groups_split"), awkward_dir)
+    with suppress(pytest.skip.Exception):
+        folders["generated"] = request.getfixturevalue("data_root") / "sf0.01"
 
     def compute(name, tables):
-        session = spark.newSession()
+        session, tables_dir = spark.newSession(), folders.get(tables) or pytest.skip("no generated tables")
         if tables == "awkward_with_hot_groups_split":
             session.conf.set(GROUP_LIMIT_SETTING, SPLITTING_JOBS[name])
-        tables_dir = data_root / "sf0.01" if tables == "generated" else awkward_dir
         return JOBS[name](session, str(tables_dir)).toArrow(), run_sql(SAME_RESULT_AS.get(name, name), tables_dir)
 
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
