@@ -31,11 +31,11 @@ from tokenizers import Tokenizer
 from touchline.llm.arrays import binaries_of, bounds_of, contents_of, slices_by_weight
 from touchline.llm.corpus import ROW_KEY, keyed_texts
 from touchline.llm.elias_fano import EliasFano
-from touchline.llm.task_files import create_file, one_task_each, open_file, prepare_folder
 from touchline.llm.tokens import ID_TYPE, WordCache, encodes_wordwise, load_tokenizer, read_tokenizer
 from touchline.llm.words import bounded_batches
 from touchline.sources.filesystem import FileSystem, escape_glob
 from touchline.sources.sinks import write_table
+from touchline.sources.task_files import create_file, one_task_each, open_file, prepare_folder
 
 MAGIC = b"TOKENEF1"
 TEXT_BYTES_PER_FILE = 64 * 2**20

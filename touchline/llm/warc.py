@@ -14,28 +14,24 @@ import re
 import string
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from touchline.llm.arc import DESCRIPTION_SCHEME, ArcRecord, Damage, arc_records, open_archive, read_block
-from touchline.llm.task_files import create_file, one_task_each, prepare_folder
+from touchline.operators.batches import flat_map
 from touchline.operators.skew import join_splittable
 from touchline.session import scratch_steps
 from touchline.sources.filesystem import escape_glob
 from touchline.sources.sinks import quarantine, write_table
+from touchline.sources.task_files import create_file, one_task_each, prepare_folder
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_RESPONSE = "application/http; msgtype=response"
-_BATCH_BYTES = 2 * 2**20
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
@@ -61,7 +57,7 @@ def index_arc(files: DataFrame) -> DataFrame:
 
     A stretch that cannot be read gives one row with only its place and the ``problem``.
     """
-    return _map_files(files.select("path").dropna().distinct(), _index_file, _INDEX)
+    return flat_map(one_task_each(files.select("path").dropna().distinct()), _index_file, _INDEX)
 
 
 def convert_arc(
@@ -94,7 +90,7 @@ def convert_arc(
         revisits = copies.where(F.col("record_id") != F.col("original.record_id")).groupBy("arc_path")
         work = index.where(F.col("problem").isNull()).select("arc_path").distinct()
         work = step(work.join(revisits.agg(F.collect_list(revisit).alias("revisits")), "arc_path", "left"))
-        converted = _map_files(work, partial(_convert_file, folder, compression_level), _CONVERTED)
+        converted = flat_map(one_task_each(work), partial(_convert_file, folder, compression_level), _CONVERTED)
         return write_table(converted, f"{folder}/index")
 
 
@@ -104,24 +100,7 @@ def read_warc(files: DataFrame) -> DataFrame:
     ``payload`` is the block without its ``http_head``; a revisit's is empty. ``declared_sha1`` is the payload
     digest of the header, in hexadecimal. ``intact`` tells whether the block matches its SHA-1 digest.
     """
-    return _map_files(files.select("path").dropna().distinct(), _read_file, _RECORDS)
-
-
-def _map_files(files: DataFrame, rows_of: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
-    """The rows that ``rows_of`` yields for each row of ``files``, passed on in batches of bounded size."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for row in chain.from_iterable(rows_of(**file) for batch in batches for file in batch.to_pylist()):
-            rows.append(row)
-            size += 512 + len(row.get("payload", b""))
-            if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    return one_task_each(files).mapInArrow(run, schema)
+    return flat_map(one_task_each(files.select("path").dropna().distinct()), _read_file, _RECORDS)
 
 
 def _split_http(block: bytes) -> tuple[bytes, bytes]:
