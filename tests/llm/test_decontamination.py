@@ -50,7 +50,8 @@ def brute_force(text):
             if tuple(words[start : start + width]) in windows:
                 hit.update(range(start, start + width))
                 found.add(item_id)
-    return len(words), sorted(hit), sorted(map(str, found - {None})), len(hit), bool(hit) and 20 * len(hit) >= len(words)
+    contaminated = bool(hit) and 20 * len(hit) >= len(words)
+    return len(words), sorted(hit), sorted(map(str, found - {None})), len(hit), contaminated
 
 
 @settings(deadline=None)

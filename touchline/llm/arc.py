@@ -71,7 +71,8 @@ def arc_records(stream: BinaryIO) -> Iterator[ArcRecord | Damage]:
         while line := stream.readline(MAX_LINE_BYTES):
             start, offset = offset, offset + len(line)
             describes_file = line.startswith(DESCRIPTION_SCHEME)
-            header = _parse_header(line, 2) or _parse_header(line, 1) if describes_file else _parse_header(line, version)
+            layouts = (2, 1) if describes_file else (version,)
+            header = next(filter(None, (_parse_header(line, layout) for layout in layouts)), None)
             if header is None:
                 if line.strip() and not lost:
                     lost = True

@@ -59,7 +59,7 @@ SCRIPT_RANGES = {
 }
 # Script 0 is what separates words.
 _N_SCRIPTS = len(SCRIPT_RANGES) + 2
-_LABELLED = "doc_id bigint, lang_pred string, score double, spans array<struct<start: bigint, end: bigint, lang: string>>"
+_LABELLED = "doc_id bigint, lang_pred string, score double, spans array<struct<start:bigint,end:bigint,lang:string>>"
 
 
 @dataclass(frozen=True)

@@ -71,7 +71,8 @@ def group_near_duplicates(
     """
     texts = keyed_texts(docs)
     sign = partial(_sign, similarity, forest.n_trees, forest.region_depth(similarity))
-    signed, nameless = (texts.where(test).mapInArrow(sign, _SIGNED) for test in ("doc_id IS NOT NULL", "doc_id IS NULL"))
+    signed = texts.where(F.col("doc_id").isNotNull()).mapInArrow(sign, _SIGNED)
+    nameless = texts.where(F.col("doc_id").isNull()).mapInArrow(sign, _SIGNED)
     first_row = F.min(F.struct(*signed.columns[1:])).alias("first")
     with scratch_steps(docs.sparkSession) as step:
         counted = signed.groupBy("doc_id").agg(F.count("*").alias("n_rows"), first_row)
@@ -106,7 +107,8 @@ def _links(
     copies = step(copies.where(F.col("high") != F.col("low")).select("high", "low"))
 
     originals = documents.join(broadcast_if_small(copies.select(F.col("high").alias("doc_id"))), "doc_id", "anti")
-    entries = originals.select(*ROW_KEY, "n_shingles", F.inline(F.arrays_zip("regions", "paths")).alias("region", "path"))
+    each_tree = F.inline(F.arrays_zip("regions", "paths")).alias("region", "path")
+    entries = originals.select(*ROW_KEY, "n_shingles", each_tree)
     populations = entries.groupBy("region").agg(F.count("*").alias("population")).where(F.col("population") > 1)
     members = step(join_splittable(entries, broadcast_if_small(step(populations)), ["region"]))
     if members.isEmpty():

@@ -97,7 +97,8 @@ def _words_in_repeats(windows: Column) -> Column:
 
 def _ngram_buckets(texts: DataFrame, rules: QualityRules, *keep: str) -> DataFrame:
     """One row with the ``bucket`` of every word, and one with that of the word and its successor or the end."""
-    split = texts.select(*keep, split_words(F.col("text")).alias("word")).withColumn("next", F.slice("word", 2, F.size("word")))
+    split = texts.select(*keep, split_words(F.col("text")).alias("word"))
+    split = split.withColumn("next", F.slice("word", 2, F.size("word")))
     word = F.pmod(F.xxhash64("word"), F.lit(rules.word_buckets))
     pair = F.pmod(F.xxhash64("word", "next"), F.lit(rules.pair_buckets)) + rules.word_buckets
     ngrams = split.select(*keep, F.inline(F.arrays_zip("word", "next")))

@@ -132,12 +132,12 @@ def _tiles(members: DataFrame) -> DataFrame:
     members = join_splittable(members, alike.agg(F.min("region").alias("region")), ["region"])
 
     minor, major, in_largest = F.col("minor_blocks"), F.col("major_blocks"), F.col("component") == F.col("largest")
-    block = F.when(in_largest, minor + F.pmod(F.xxhash64("doc_id"), major)).otherwise(F.pmod(F.xxhash64("doc_id"), minor))
+    lot = F.xxhash64("doc_id")
+    block = F.when(in_largest, minor + F.pmod(lot, major)).otherwise(F.pmod(lot, minor))
     partners = F.sequence(F.lit(0), F.when(in_largest, minor).otherwise(minor + major) - 1)
     meetings = members.select("region", "doc_id", "component", block.alias("own"), F.explode(partners).alias("other"))
-    return meetings.where(F.col("own") != F.col("other")).select(
-        "region", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"), "doc_id", "component"
-    )
+    tile = F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column")
+    return meetings.where(F.col("own") != F.col("other")).select("region", *tile, "doc_id", "component")
 
 
 def _link_tile(components: np.ndarray, sets: pa.ListArray, similarity: Similarity) -> pa.Table:

@@ -26,7 +26,7 @@ MAX_FREQUENT_WORDS = 2**21
 MAX_FREQUENT_BYTES = 24
 BATCH_BYTES = 4 * 2**20
 _END = b""
-_PARTLY_SCORED = "doc_id bigint, text_key bigint, n_tokens bigint, n_known bigint, log_counts double, rare array<binary>"
+_SCORED = "doc_id bigint, text_key bigint, n_tokens bigint, n_known bigint, log_counts double, rare array<binary>"
 
 
 def unigram_scores(
@@ -104,4 +104,4 @@ def _score_frequent_words(texts: DataFrame, frequent: pa.Table, smoothing: float
                 }
             )
 
-    return texts.mapInArrow(score, _PARTLY_SCORED)
+    return texts.mapInArrow(score, _SCORED)

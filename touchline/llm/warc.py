@@ -188,8 +188,10 @@ def _warc_record(record: ArcRecord, identity: dict[str, str], original: dict | N
         fields["WARC-Refers-To-Target-URI"] = original["target_uri"]
         fields["WARC-Refers-To-Date"] = original["date"]
     stated_type = quote(record.content_type, safe=string.punctuation + " ")
+    if "/" not in stated_type:
+        stated_type = "application/octet-stream"
     fields["WARC-Block-Digest"] = _labelled_digest(block)
-    fields["Content-Type"] = HTTP_RESPONSE if head else stated_type if "/" in stated_type else "application/octet-stream"
+    fields["Content-Type"] = HTTP_RESPONSE if head else stated_type
     fields["Content-Length"] = len(block)
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
