@@ -15,7 +15,9 @@ from touchline.plans import modelling
 
 def test_context_features_come_only_from_earlier_matches(spark, tmp_path):
     # Whatever happens in the last match, its features are those of the two before it.
-    last_match = [event(0, code, minute, minute) for minute, code in enumerate(["BOX1", "BOX1", "PHYSIO1", "GOAL1"], 60)]
+    last_match = [
+        event(0, code, minute, minute) for minute, code in enumerate(["BOX1", "BOX1", "PHYSIO1", "GOAL1"], 60)
+    ]
     found = modelling.train_context_model(spark, str(add_rows(tmp_path, incidents=TABLES["incidents"] + last_match)))
     assert sorted(found.drop("league", "result", "is_holdout").collect()) == [
         (0, 0.75, 0.25, 1.0, 0.0, 716, 716, 0, 0, 2, 1, None, None, None, None),

@@ -83,8 +83,10 @@ def test_a_blend_may_have_any_number_of_members(spark):
 def test_overlapping_matches_are_staked_from_one_bankroll(spark):
     schema = {"league": "string", "match_id": "bigint", "kickoff_ts": "timestamp_ntz"}
     spacing = {"AT_ONCE": (10, 0), "OVERLAPPING": (10, 90), "IN_TURN": (10, 180), "TOO_MANY": (30, 0)}
-    rows = [(league, n, KICKOFF + n * timedelta(minutes=gap)) for league, (size, gap) in spacing.items() for n in range(size)]
-    lost = {"bet_rule": "value", "season": "s", "bookmaker": "b", "outcome": "H", "result": "A", "book_odds": 2.0, "edge": 1.0}
+    rows = [
+        (name, n, KICKOFF + n * timedelta(minutes=gap)) for name, (size, gap) in spacing.items() for n in range(size)
+    ]
+    lost = dict(bet_rule="value", season="s", bookmaker="b", outcome="H", result="A", book_odds=2.0, edge=1.0)
     found = bankroll_backtest(frame(spark, schema, rows).withColumns({name: F.lit(v) for name, v in lost.items()}))
     assert dict(found.select("league", "max_drawdown").collect()) == pytest.approx(
         {"AT_ONCE": 0.5, "OVERLAPPING": 0.5, "IN_TURN": 1 - 0.95**10, "TOO_MANY": 0.95}

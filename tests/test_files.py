@@ -83,7 +83,9 @@ def test_no_file_is_lost_for_its_name_and_an_unreadable_one_is_reported(spark, t
     lines = read_match_files(spark, data_dir, ["_A%41"])
     streamed = watch_league_folders(spark, data_dir, str(tmp_path / "job"))
     for incidents in (accepted_lines(lines, "file_path"), streamed):
-        assert sorted(incidents.select("league", "file_path").collect()) == [("_A%41", f"_A%41/{n}") for n in sorted(names)]
+        assert sorted(incidents.select("league", "file_path").collect()) == [
+            ("_A%41", f"_A%41/{n}") for n in sorted(names)
+        ]
     for rejected in (rejected_lines(lines), spark.read.parquet(str(tmp_path / "job/quarantine/lines"))):
         assert rejected.drop("batch").collect() == [("_A%41/pipe.csv", None, "unreadable_file")]
 
@@ -171,7 +173,8 @@ def test_foreign_tables_are_read_by_their_own_headers_and_bad_lines_set_aside(sp
     times = ["2021-03-14 02:30:00", "2021-03-14T02:30:00", "3/14/2021 2:30:00"]
     times += ["2021-03-14t02:30:00", "2021-3-14 02:30:00", "2021-02-30 02:30:00", "0000-03-14 02:30:00", ""]
     files = {
-        "AAA_combined.csv": "\ufeffDesk,Minute,HomeTeam\r\nx,5.00,\"Two\nlines\"\r\nx,45+2,A\r\nx,5.5,A\r\nx,1,A,B\r\nx,7\r\n",
+        "AAA_combined.csv": "\ufeffDesk,Minute,HomeTeam\r\nx,5.00,\"Two\nlines\"\r\n"
+        "x,45+2,A\r\nx,5.5,A\r\nx,1,A,B\r\nx,7\r\n",
         "BBB_combined.csv/1.csv": "Minute,Timestamp\n" + "".join(f"{n},{text}\n" for n, text in enumerate(times)),
         "BBB_combined.csv/2.csv": "RBallID,Minute\n9.0,99\n9,9,9\n",
     }

@@ -122,7 +122,9 @@ def test_times_stay_zoneless_in_a_session_that_would_give_them_a_zone(spark, tmp
 def test_unifying_names_joins_what_a_respelling_split(spark, tmp_path):
     rows = [incident("GOAL2"), *[incident(home_team="NORTHPORT ")] * 2, incident(match_id=102), incident(league="BBB")]
     found = jobs.unify_team_names(spark, str(add_rows(tmp_path, incidents=rows)))
-    shown = found.selectExpr("league", "match_id", "home_team", "result", "source_rows", "renamed", "round(home_elo, 2)")
+    shown = found.selectExpr(
+        "league", "match_id", "home_team", "result", "source_rows", "renamed", "round(home_elo, 2)"
+    )
     assert sorted(shown.collect()) == [
         ("AAA", 101, "Northport", "H", 2, True, 1500),
         ("AAA", 102, "Northport", "H", 1, False, 1511.61),

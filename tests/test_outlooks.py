@@ -38,7 +38,11 @@ def assert_maximises_the_likelihood(strengths, rows):
 def test_strengths_maximise_the_penalised_likelihood(spark):
     rng = random.Random(0)
     rows = [played(n, *rng.sample("ABCDEFGH"[n % 2 :: 2], 2), rng.randrange(5), rng.randrange(3)) for n in range(900)]
-    rows += [played(1, "attack:X", "Y", 5000, 0, "ROUT"), played(2, "Y", "Z", 0, 0, "ROUT"), played(1, "A", "B", 0, 0, "DULL")]
+    rows += [
+        played(1, "attack:X", "Y", 5000, 0, "ROUT"),
+        played(2, "Y", "Z", 0, 0, "ROUT"),
+        played(1, "A", "B", 0, 0, "DULL"),
+    ]
     assert_maximises_the_likelihood(fit_strengths(frame(spark, SCORES, rows)), rows)
 
 
@@ -76,7 +80,9 @@ def test_the_outlook_is_close_to_playing_out_every_combination(spark, limit_grou
             places[team] += chance * (1 + sum(other > final[team] for other in final.values()))
 
     limit_groups(limit)
-    rows = [("AAA", 2**60 + n, h, a, SEASON, None, None, *p) for n, (h, a, *p) in enumerate([*coming, ("Z", "Z", 1, 0, 0)])]
+    rows = [
+        ("AAA", 2**60 + n, h, a, SEASON, None, None, *p) for n, (h, a, *p) in enumerate([*coming, ("Z", "Z", 1, 0, 0)])
+    ]
     past = [played(1, "A", "B", 0, 0), played(2, "D", "E", 1, 0), played(3, "A", "B", 1, 0, "ENDED")]
     found = sorted(season_outlook(frame(spark, RESULTS | P, rows), frame(spark, SCORES, past)).collect())
     assert [row[2:5] for row in found] == [("A", 1, 2), ("B", 1, 2), ("C", 0, 2), ("D", 3, 0), ("E", 0, 0)]

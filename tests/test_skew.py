@@ -55,7 +55,8 @@ def test_the_number_of_slices_grows_with_the_group(spark, limit_groups):
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10**4, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, capsys, limit, join):
     configure(BROADCAST_LIMIT_SETTING, limit)
-    spark.range(10).join(broadcast_if_small(spark.range(10).withColumn("wide", F.array_repeat("id", 200))), "id").explain()
+    lookup = spark.range(10).withColumn("wide", F.array_repeat("id", 200))
+    spark.range(10).join(broadcast_if_small(lookup), "id").explain()
     assert join in capsys.readouterr().out
 
 

@@ -36,4 +36,5 @@ def predict_by_leader(training: DataFrame, states: DataFrame) -> DataFrame:
     shares = (share(F.col("result") == outcome).alias(name) for outcome, name in zip(OUTCOMES, PROBABILITIES))
     seen = training.withColumn("leader", leader).groupBy(*keys).agg(*shares)
     predicted = join_splittable(states.withColumn("leader", leader), seen, keys, "left")
-    return predicted.fillna(1 / len(OUTCOMES), list(PROBABILITIES)).withColumn("predicted", likeliest(probability_columns()))
+    predicted = predicted.fillna(1 / len(OUTCOMES), list(PROBABILITIES))
+    return predicted.withColumn("predicted", likeliest(probability_columns()))

@@ -121,7 +121,10 @@ def confidence_thresholds(predictions: DataFrame, threshold_pcts: Sequence[int]
 
 
 def cost_thresholds(
-    predictions: DataFrame, tuning_season: str, cost_pcts: Sequence[int], threshold_pcts: Sequence[int] = range(0, 101, 5)
+    predictions: DataFrame,
+    tuning_season: str,
+    cost_pcts: Sequence[int],
+    threshold_pcts: Sequence[int] = range(0, 101, 5),
 ) -> DataFrame:
     """Per ``model_kind``, outcome, cost of a false alarm and confidence level: hits and gain in two sets of matches.
 

@@ -67,7 +67,9 @@ def prematch_features(usable: DataFrame, size: int = FORM_MATCHES, params: EloPa
 
 def _side_by_side(names: Iterable[str]) -> list[Column]:
     """Aggregates that turn a match's two side rows into home and away columns."""
-    return [F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}") for name in names for side in SIDES]
+    return [
+        F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}") for name in names for side in SIDES
+    ]
 
 
 def context_features(usable: DataFrame, possession: DataFrame, size: int = FORM_MATCHES) -> DataFrame:

@@ -89,7 +89,8 @@ def _fit_with_joins(pairings: DataFrame) -> DataFrame:
                 .withColumn("slope", _sign() * (F.col("scored") - F.col("expected")) - 2 * PENALTY * value)
                 .withColumn("target", value + _STEP * slope / (F.greatest("scored", "expected") + 2 * PENALTY))
             )
-            excess, progress = state.agg(F.max(_excess(slope, F.col("scored"))), F.sum(slope * (target - reached))).first()
+            measures = F.max(_excess(slope, F.col("scored"))), F.sum(slope * (target - reached))
+            excess, progress = state.agg(*measures).first()
             if excess <= 0:
                 return save_step(state.select(*_STRENGTH, value))
             streak = streak + 1 if progress > 0 else 0
@@ -117,7 +118,8 @@ def score_probabilities(home_mean: Column, away_mean: Column) -> Column:
         log_factorial = so_far["log_factorial"] + F.log(F.greatest(goals, F.lit(1)))
         home, away = (F.exp(goals * F.log(mean) - mean - log_factorial) for mean in (home_mean, away_mean))
         gains = home, away, home * so_far["away_below"], home * away, away * so_far["home_below"]
-        return F.struct(log_factorial.alias(names[0]), *((so_far[n] + gain).alias(n) for n, gain in zip(names[1:], gains)))
+        sums = ((so_far[name] + gain).alias(name) for name, gain in zip(names[1:], gains))
+        return F.struct(log_factorial.alias(names[0]), *sums)
 
     larger = F.greatest(home_mean, away_mean)
     scores = F.sequence(F.lit(0), F.ceil(larger + 12 * F.sqrt(larger) + 12))

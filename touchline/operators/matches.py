@@ -170,7 +170,8 @@ def rename_teams(matches: DataFrame, spellings: DataFrame) -> DataFrame:
     renamed = matches.withColumn("renamed", F.lit(False))
     for side in TEAMS:
         usual = spellings.select("league", F.col("team").alias(side), "usual_name")
-        changes = {side: F.coalesce("usual_name", side), "renamed": F.col("renamed") | (F.col("usual_name") != F.col(side))}
+        differs = F.col("usual_name") != F.col(side)
+        changes = {side: F.coalesce("usual_name", side), "renamed": F.col("renamed") | differs}
         renamed = join_splittable(renamed, usual, ["league", side], "left").withColumns(changes).drop("usual_name")
     merged = renamed.groupBy(*MATCH_KEY).agg(
         F.min("kickoff_ts").alias("kickoff_ts"),

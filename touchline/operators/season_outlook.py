@@ -44,7 +44,8 @@ def season_outlook(priced_fixtures: DataFrame, usable: DataFrame, trials: int =
 
     schema = "league string, season string, team string, p_first double, mean_place double"
     # As text, since pandas would turn ids into inexact floats beside the missing ones.
-    places = small.withColumn("match_id", F.col("match_id").cast("string")).groupBy(*LEAGUE_SEASON).applyInPandas(play, schema)
+    named = small.withColumn("match_id", F.col("match_id").cast("string"))
+    places = named.groupBy(*LEAGUE_SEASON).applyInPandas(play, schema)
     if large is not None:
         small, places = small.unionByName(large), places.unionByName(_play_with_joins(large, trials))
     p_win = F.when(F.col("is_home") == 1, F.col("home_cut")).otherwise(1 - F.col("away_cut"))
@@ -61,7 +62,7 @@ def _play_in_task(season: pd.DataFrame, trials: int) -> pd.DataFrame:
     season = season.sort_values("team", ignore_index=True)
     teams = season.drop_duplicates("team")[list(TEAM_SEASON)]
     fixture, match_ids = pd.factorize(season["match_id"], sort=True)
-    is_home, home_cut, away_cut, points = (season[name].to_numpy() for name in ("is_home", "home_cut", "away_cut", "points"))
+    is_home, home_cut, away_cut, points = season[["is_home", "home_cut", "away_cut", "points"]].to_numpy().T
     rng, firsts, places = np.random.default_rng(0), np.zeros(len(teams)), np.zeros(len(teams))
     at_once = max(1, _CELLS_AT_ONCE // len(season))
     for done in range(0, trials, at_once):

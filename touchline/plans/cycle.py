@@ -49,8 +49,8 @@ def delivery_to_orders(
     settled, _ = publish_performance(ledger.settle_bets(states, usable), store_dir)
 
     # Only bets on delivered matches can be settled otherwise by the log alone.
-    as_logged = usable_matches(match_table(rows_of_matches(inputs.table("incidents"), delivered)).select(*SCORE_COLUMNS))
-    before = ledger.settle_bets(join_splittable(states, delivered, MATCH_ID, "semi"), as_logged)
+    as_logged = match_table(rows_of_matches(inputs.table("incidents"), delivered)).select(*SCORE_COLUMNS)
+    before = ledger.settle_bets(join_splittable(states, delivered, MATCH_ID, "semi"), usable_matches(as_logged))
     revisited = settled.join(before.selectExpr("bet_id", "settlement AS earlier", "profit AS earlier_profit"), "bet_id")
     is_value, gain = F.col("bet_rule") == "value", F.zeroifnull("profit") - F.zeroifnull("earlier_profit")
     return _sums_by_league(

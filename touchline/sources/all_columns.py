@@ -34,7 +34,11 @@ def league_columns(files: DataFrame) -> DataFrame:
 
 
 def write_all_columns(
-    lines: DataFrame, columns: DataFrame, output_dir: str, leagues: Sequence[str], names: Mapping[str, str] | None = None
+    lines: DataFrame,
+    columns: DataFrame,
+    output_dir: str,
+    leagues: Sequence[str],
+    names: Mapping[str, str] | None = None,
 ) -> dict[str, str]:
     """As ``write_combined``, for lines parsed with their fields and for the ``league_columns``. One job serves all."""
 
@@ -54,8 +58,9 @@ def write_all_columns(
     with filesystem.staging_folder(filesystem.qualified(output_dir)) as staging:
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            part = f"part-{TaskContext.get().partitionId():05d}.csv"
             for (league, head), own in groupby(keyed_rows(batches, ["league", "head"], ["line"]), itemgetter(0)):
-                with create_file(f"{staging}/{safe_name(league)}/part-{TaskContext.get().partitionId():05d}.csv") as file:
+                with create_file(f"{staging}/{safe_name(league)}/{part}") as file:
                     file.write(head)
                     file.writelines(line for _, line in own)
                 yield pa.record_batch({"league": [league]})
@@ -66,7 +71,7 @@ def write_all_columns(
 
 
 def column_fill(spark: SparkSession, folder: str, leagues: Sequence[str]) -> DataFrame:
-    """Read such tables back. Per league with rows and ``column_name``: ``n_rows``, ``filled_rows``, ``distinct_values``."""
+    """Read such tables back. Per league with rows and column: ``n_rows``, ``filled_rows``, ``distinct_values``."""
     tables = LeagueFolders(FileSystem(spark, folder).qualified(folder), has_safe_names=False)
     lines = parse_lines(tables.read(tables.list_files(spark, list(map(table_name, leagues)))), keep_fields=True)
     stored_name = F.replace(F.left("league", F.length("league") - len(SUFFIX)), F.lit("+"), F.lit("%2B"))
