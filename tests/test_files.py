@@ -18,7 +18,8 @@ from touchline.plans.folders import (
     watch_league_folders,
 )
 from touchline.plans.ingest import merge_all_columns
-from touchline.sources.combined import REPLACED, load_leagues, read_back, write_combined
+from touchline.sources.combined import load_leagues, read_back, write_combined
+from touchline.sources.filesystem import REPLACED
 from touchline.sources.match_files import accepted_lines, read_match_files, rejected_lines, unpack_delivery
 
 GOAL, CORNER = incident("GOAL1"), incident("CR2", match_id=102)

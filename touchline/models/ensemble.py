@@ -13,6 +13,7 @@ from touchline.functions.outcomes import PROBABILITIES, likeliest, probability_c
 from touchline.models.classifiers import KINDS, MATCH_INPUTS, Settings, TrainingSet, predicted_probabilities
 from touchline.operators.blending import fit_blend
 from touchline.session import map_concurrently, run_concurrently, small_table
+from touchline.sources.filesystem import replacing
 
 ENSEMBLE = "ensemble"
 HOLDOUT_START = "2023-08-01"
@@ -56,11 +57,16 @@ class OutcomeModels:
         """
 
         def write_manifest(rows: list[tuple]) -> None:
-            small_table(spark, rows, _MANIFEST_SCHEMA).write.mode("overwrite").json(f"{model_dir}/manifest")
+            with replacing(spark, f"{model_dir}/manifest") as target:
+                small_table(spark, rows, _MANIFEST_SCHEMA).write.json(target)
+
+        def write_part(name: str) -> None:
+            with replacing(spark, f"{model_dir}/{name}") as target:
+                parts[name].save(target)
 
         write_manifest([])
         parts = {_PREPARATION: self.preparation, **self.classifiers}
-        map_concurrently(spark, lambda name: parts[name].write().overwrite().save(f"{model_dir}/{name}"), parts)
+        map_concurrently(spark, write_part, parts)
         write_manifest([(list(self.weights), list(self.weights.values()), list(self.base_rates), self.holdout_start)])
 
     @classmethod

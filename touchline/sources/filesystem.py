@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # Spark hides names that start with "_" or ".", and cannot address names with these characters.
 _UNSAFE_IN_NAMES = re.compile(r"\A[_.]|[%:/\\*?\[\]{}=\x00-\x1f]")
 EMPTY_NAME = "%"
+REPLACED = ".replaced"
 
 
 def safe_name(name: str) -> str:
@@ -94,3 +95,29 @@ class FileSystem:
             yield path
         finally:
             self._fs.delete(self._path(path), True)
+
+    def publish(self, source: str, target: str) -> None:
+        """Move ``source`` to ``target``. What lay there is kept, in the folder ``REPLACED`` beside it."""
+        parent, _, name = self.qualified(target).rpartition("/")
+        if self.exists(target):
+            archive = f"{parent}/{REPLACED}/{uuid.uuid4().hex}"
+            self.make_folder(archive)
+            self.rename(target, f"{archive}/{name}")
+        else:
+            self.make_folder(parent)
+        self.rename(source, target)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield an unused path to write to. Once the block has ended well, what it wrote lies at ``path``.
+
+    An earlier version stays in place and readable until then, and is kept as ``publish`` keeps it.
+    """
+    filesystem = FileSystem(spark, path)
+    if not filesystem.exists(path):
+        yield path
+        return
+    with filesystem.staging_folder(filesystem.qualified(path).rpartition("/")[0]) as staging:
+        yield staging
+        filesystem.publish(staging, path)

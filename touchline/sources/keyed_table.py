@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from touchline.operators.skew import join_splittable
 from touchline.session import small_table
-from touchline.sources.filesystem import FileSystem
+from touchline.sources.filesystem import FileSystem, replacing
 
 LOADS_PER_FOLD = 8
 _MARKER = "_COMMITTED"
@@ -105,7 +105,8 @@ class KeyedTable:
             change = self._overlay([*(self._read_load(load) for load in live if load.level < level), change])
             change = change.sortWithinPartitions(*_id_columns(change.select(*self.keys)), *self.keys)
         folder = f"{self.path}/{_Load(number, level).folder}"
-        change.withMetadata(_REMOVED, {"keys": list(self.keys)}).write.mode("overwrite").parquet(folder)
+        with replacing(self.spark, folder) as target:
+            change.withMetadata(_REMOVED, {"keys": list(self.keys)}).write.parquet(target)
         FileSystem(self.spark, self.path).touch(f"{folder}/{_MARKER}")
 
     @cached_property

@@ -1,8 +1,14 @@
-"""Writers for result tables. Each replaces its earlier output, so a rerun never doubles rows."""
+"""Writers for result tables.
+
+Each replaces its earlier output, so a rerun never doubles rows. It does so only once the new output is
+whole, and keeps the earlier one, so a rerun that fails or goes to the wrong folder destroys nothing.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.sources.filesystem import FileSystem, replacing
+
 # Standard CSV. Spark's defaults would escape quotes with a backslash, trim spaces and drop NULs.
 CSV_DIALECT = {
     "header": True,
@@ -15,21 +21,33 @@ CSV_DIALECT = {
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as stored, so that later steps do not recompute it."""
-    rows.write.mode("overwrite").parquet(path)
+    with replacing(rows.sparkSession, path) as target:
+        rows.write.parquet(target)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_by_league(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table partitioned by league and return it as stored.
-
-    Rebalancing gives small leagues one file each and spreads a large league over many tasks.
-    """
-    writer = rows.hint("rebalance", "league").write.partitionBy("league")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    """Write a Parquet table partitioned by league and return it as stored."""
+    with replacing(rows.sparkSession, path) as target:
+        _write_leagues(rows, target)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return restore_league(stored).select(*rows.columns)
 
 
+def write_batch_by_league(rows: DataFrame, path: str, batch: int) -> None:
+    """Put one batch into a table partitioned by league and batch, in place of any earlier try at it."""
+    filesystem = FileSystem(rows.sparkSession, path)
+    with filesystem.staging_folder(path) as staging:
+        _write_leagues(rows, staging)
+        for league in filesystem.glob(staging, "league=*"):
+            filesystem.publish(f"{staging}/{league}", f"{path}/{league}/batch={batch}")
+
+
+def _write_leagues(rows: DataFrame, path: str) -> None:
+    """Rebalancing gives small leagues one file each and spreads a large league over many tasks."""
+    rows.hint("rebalance", "league").write.partitionBy("league").parquet(path)
+
+
 def restore_league(stored: DataFrame) -> DataFrame:
     """Undo the one loss of partitioning by league: an empty code is read back as null."""
     return stored.withColumn("league", F.coalesce("league", F.lit("")))
@@ -37,9 +55,11 @@ def restore_league(stored: DataFrame) -> DataFrame:
 
 def write_report(rows: DataFrame, path: str) -> None:
     """Write CSV with a header, quoted the way spreadsheets expect."""
-    rows.write.mode("overwrite").csv(path, **CSV_DIALECT)
+    with replacing(rows.sparkSession, path) as target:
+        rows.write.csv(target, **CSV_DIALECT)
 
 
 def quarantine(rows: DataFrame, output_dir: str, name: str) -> None:
     """Set rejected rows aside for inspection, in ``<output_dir>/quarantine/<name>``."""
-    rows.write.mode("overwrite").parquet(f"{output_dir}/quarantine/{name}")
+    with replacing(rows.sparkSession, f"{output_dir}/quarantine/{name}") as target:
+        rows.write.parquet(target)

@@ -16,7 +16,7 @@ from touchline.sources.filesystem import FileSystem
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.league_folders import LeagueFolders
 from touchline.sources.match_files import INCIDENT_TYPES, accepted_lines, parse_lines, rejected_lines, stream_arrivals
-from touchline.sources.sinks import quarantine
+from touchline.sources.sinks import quarantine, write_batch_by_league
 from touchline.sources.tables import ddl
 from touchline.streaming.runner import for_each_batch, upsert_stream
 
@@ -35,11 +35,9 @@ def ingest_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
 
     def apply(files: DataFrame, batch: int) -> None:
         arrived = materialize(parse_lines(folders.read(files)))
-        incidents = accepted_lines(arrived, "file_path").withColumn("batch", F.lit(batch)).hint("rebalance", "league")
-        writer = incidents.write.partitionBy("league", "batch").option("partitionOverwriteMode", "dynamic")
         run_concurrently(
             spark,
-            lambda: writer.mode("overwrite").parquet(path),
+            lambda: write_batch_by_league(accepted_lines(arrived, "file_path"), path, batch),
             lambda: quarantine(rejected_lines(arrived), folder, f"lines/batch={batch}"),
         )
 
