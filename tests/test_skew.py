@@ -60,6 +60,13 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, capsys, l
     assert join in capsys.readouterr().out
 
 
+def test_a_lookup_is_measured_with_the_text_in_its_arrays(spark, configure, capsys):
+    configure(BROADCAST_LIMIT_SETTING, 10_000)
+    lookup = spark.range(10).withColumn("names", F.array(F.repeat(F.lit("x"), 2000), F.lit(None)))
+    spark.range(10).join(broadcast_if_small(lookup), "id").explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("include_current, within", [(True, []), (False, []), (False, ["part"])])
 def test_running_totals_equal_a_plain_window(rows, include_current, within):
     amount, order = F.col("amount"), [F.desc("step")]

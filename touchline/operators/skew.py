@@ -63,12 +63,14 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], whole: Transform, spread
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Measure ``lookup`` and mark it for broadcast if it is within the limit; else its join shuffles.
 
-    Columns hold text, values of fixed width or arrays of such values. ``lookup`` is read twice, so
-    it should be a stored table or a cheap view of one.
+    Columns hold text, values of fixed width or arrays of either. ``lookup`` is read twice, so it
+    should be a stored table or a cheap view of one.
     """
     row_bytes = F.lit(64 + 8 * len(lookup.columns)).cast("bigint")
     for name, sql_type in lookup.dtypes:
-        if sql_type.startswith("array"):
+        if sql_type == "array<string>":
+            row_bytes += F.zeroifnull(16 * F.array_size(name).cast("bigint") + F.octet_length(F.array_join(name, "")))
+        elif sql_type.startswith("array"):
             row_bytes += 8 * F.zeroifnull(F.array_size(name)).cast("bigint")
         elif sql_type in ("string", "binary"):
             row_bytes += F.zeroifnull(F.octet_length(name))
