@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose, table
 from touchline.llm.decontamination import ContaminationRule, drop_contaminated, find_contamination
 from touchline.llm.wu_manber import WuManber
+from touchline.operators.skew import BROADCAST_LIMIT_SETTING
 
 QUESTION, OTHER = prose("question", 30), prose("other", 13)
 ITEMS = [
@@ -92,3 +93,23 @@ def test_documents_go_from_one_hit_in_twenty_words(spark):
 def test_either_table_may_be_empty(spark):
     assert drop_contaminated(corpus(spark, []), benchmark(spark, ITEMS)).collect() == []
     assert drop_contaminated(corpus(spark, ODD_ROWS), benchmark(spark, [])).count() == len(ODD_ROWS)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_hits_of_several_benchmark_parts_add_up_to_drop_a_row(spark, configure, broadcast_bytes):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_bytes)
+    questions = [[f"q{item}w{word}" for word in range(13)] for item in range(4)]
+    items = table(spark, list(enumerate(map(" ".join, questions))), item_id=pa.int64(), text=pa.string())
+    docs = corpus(spark, [(n, " ".join(sum(questions[:n], prose(n, 900)))) for n in range(5)] + [(None, None)])
+    kept = drop_contaminated(docs, items, ContaminationRule(max_part_bytes=100))
+    assert kept.dtypes == docs.dtypes
+    assert in_order(kept.select("doc_id").collect()) == in_order(zip([0, 1, 2, 3, None]))
+
+
+def test_dropping_takes_one_scan_one_search_and_no_shuffle(spark, tmp_path):
+    corpus(spark, ODD_ROWS).write.parquet(str(tmp_path / "docs"))
+    items = table(spark, [(1, "one id")], item_id=pa.int64(), text=pa.string())
+    kept = drop_contaminated(spark.read.parquet(str(tmp_path / "docs")), items)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert [plan.count(node) for node in ("FileScan", "ArrowEvalPython", "Exchange")] == [1, 1, 0]
+    assert in_order(kept.select("doc_id", "text").collect()) == in_order(row for row in ODD_ROWS if row[1] != "one id")

@@ -14,17 +14,18 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import binaries_of, distinct, lists_of, ranges
-from touchline.llm.corpus import ROW_KEY, join_by_row_key, keyed_texts, without
+from touchline.llm.corpus import ROW_KEY, join_by_row_key, packed
 from touchline.llm.words import LETTERS_AND_DIGITS, Words, bounded_batches
 from touchline.llm.wu_manber import WuManber
-from touchline.session import save_step
+from touchline.operators.skew import broadcast_if_small
+from touchline.session import save_step, scratch_steps
 
 _FINDINGS = ("hit_words", "item_ids")
-_SEARCHED = "doc_id bigint, text_key bigint, n_words bigint, hit_words array<bigint>, item_ids array<string>"
+_SEARCHED = "n_words bigint, hit_words array<bigint>, item_ids array<string>"
 
 
 @dataclass(frozen=True)
@@ -92,29 +93,44 @@ def find_contamination(
     own. A repeated item id is listed once; an item without id makes hits but is not listed. Other
     columns are ignored. An empty corpus stays empty, and an empty benchmark hits nothing.
     """
-    texts = keyed_texts(docs)
-    passes = (_search(texts, BenchmarkIndex(part, rule.window_words)) for part in _parts(benchmark, rule))
-    found = next(passes)
-    if further := [save_step(rows.where(F.size("hit_words") > 0)) for rows in passes]:
-        gathered = (F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in _FINDINGS)
-        found = join_by_row_key(found, reduce(DataFrame.union, further).groupBy(*ROW_KEY).agg(*gathered))
-        found = found.withColumns({name: F.coalesce(F.array_union(name, f"more_{name}"), name) for name in _FINDINGS})
-    n_hit = F.size("hit_words").cast("bigint")
-    return found.select(
+    return _judge(packed(docs.select("doc_id", "text")), benchmark, rule).select(
         *ROW_KEY,
         "n_words",
         F.sort_array("hit_words").alias("hit_words"),
         F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids"),
-        n_hit.alias("n_hit"),
-        ((n_hit > 0) & (100 * n_hit >= rule.min_hit_percent * F.col("n_words"))).alias("contaminated"),
+        "n_hit",
+        "contaminated",
     )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
-    """The rows of ``docs`` that ``find_contamination`` clears, with all their columns."""
-    return without(docs, find_contamination(docs, benchmark, rule).where("contaminated"))
+    """The rows of ``docs`` that ``find_contamination`` clears, with all their columns.
+
+    Rows are filtered where they are read: a benchmark of one part takes one scan and no shuffle.
+    """
+    return _judge(packed(docs), benchmark, rule).where(~F.col("contaminated")).select("row.*")
+
+
+def _judge(rows: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
+    """Add to packed rows what all parts of the benchmark find in them, ``n_hit`` and ``contaminated``."""
+    passes = (_search(rows, BenchmarkIndex(part, rule.window_words)) for part in _parts(benchmark, rule))
+    found = next(passes)
+    if (more := _gather(rows.sparkSession, passes)) is not None:
+        found = join_by_row_key(found, broadcast_if_small(more))
+        found = found.withColumns({name: F.coalesce(F.array_union(name, f"more_{name}"), name) for name in _FINDINGS})
+    n_hit = F.size("hit_words").cast("bigint")
+    contaminated = (n_hit > 0) & (100 * n_hit >= rule.min_hit_percent * F.col("n_words"))
+    return found.withColumns({"n_hit": n_hit, "contaminated": contaminated})
+
+
+def _gather(spark: SparkSession, passes: Iterator[DataFrame]) -> DataFrame | None:
+    """Run the passes in turn and store their findings per row key with a hit; None if there is no pass."""
+    with scratch_steps(spark) as step:
+        hits = [step(found.where(F.size("hit_words") > 0).select(*ROW_KEY, *_FINDINGS)) for found in passes]
+        gathered = (F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in _FINDINGS)
+        return save_step(reduce(DataFrame.union, hits).groupBy(*ROW_KEY).agg(*gathered)) if hits else None
 
 
 def _parts(benchmark: DataFrame, rule: ContaminationRule) -> Iterator[pa.Table]:
@@ -131,9 +147,11 @@ def _parts(benchmark: DataFrame, rule: ContaminationRule) -> Iterator[pa.Table]:
         n_parts += math.ceil(n_parts / 4)
 
 
-def _search(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
-            yield pa.record_batch({name: batch[name] for name in ROW_KEY} | index.search(batch["text"]))
+def _search(rows: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    @F.arrow_udf(_SEARCHED)
+    def search(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in bounded_batches(pa.record_batch([text], ["text"]) for text in texts):
+            yield pa.record_batch(index.search(batch["text"])).to_struct_array()
 
-    return texts.mapInArrow(search, _SEARCHED)
+    # Marked so only to keep the optimiser from running it again for a later filter.
+    return rows.withColumn("found", search.asNondeterministic()("row.text")).select(*rows.columns, "found.*")
