@@ -42,6 +42,13 @@ def test_measures_equal_a_plain_count(spark):
     assert in_order(found) == in_order((doc_id, *measured(text)) for doc_id, text in rows)
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    # Among this many windows, about fifteen pairs agree in the bits of their hash that are sorted.
+    unique = [f"w{n}" for n in range(500_000)]
+    found = text_measures(corpus(spark, [(1, " ".join(unique + unique[7:11]))])).first()
+    assert (found.n_words, found.n_repeat_words) == (500_004, 8)
+
+
 def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
     rows = [(1, "a b a"), (2, "a c"), (2, "a c"), (None, "b"), (4, None)]
 

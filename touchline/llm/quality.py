@@ -22,6 +22,8 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 3
 # Weights are summed as whole millionths, so that no verdict depends on the order of the sum.
 _UNIT = 1_000_000
+# Enough for any index of an array.
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -67,27 +69,47 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "word_chars": F.col("word_chars"),
         "n_symbols": F.col("n_symbols"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _words_in_repeats(F.col("windows")),
+        "n_repeat_words": _words_in_repeats(F.col("suspects")),
     }
-    windowed = split.withColumn("windows", _sorted_windows(F.col("words")))
-    return windowed.select(*ROW_KEY, *(count.cast("bigint").alias(name) for name, count in counts.items()))
+    hashed = split.withColumn("windows", _hashed_windows(F.col("words")))
+    compared = hashed.withColumn("suspects", _suspect_windows(F.col("words"), F.col("windows")))
+    return compared.select(*ROW_KEY, *(count.cast("bigint").alias(name) for name, count in counts.items()))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """The 64-bit hash and the start of every window, sorted so that equal windows are neighbours."""
+def _successors(values: Column) -> Column:
+    """An array without its first element."""
+    return F.slice(values, 2, F.size(values))
+
+
+def _hashed_windows(words: Column) -> Column:
+    """Every window as one long, its hash above its start, sorted. Longs sort much faster than structs."""
 
     def window(word: Column, start: Column) -> Column:
         following = (words[start + step] for step in range(1, REPEAT_WINDOW))
-        return F.struct(F.xxhash64(word, *following).alias("hash"), start.alias("start"))
+        return F.shiftleft(F.xxhash64(word, *following), _START_BITS).bitwiseOR(start)
 
     n_windows = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
     return F.sort_array(F.transform(F.slice(words, 1, n_windows), window))
 
 
+def _suspect_windows(words: Column, windows: Column) -> Column:
+    """The ``text`` and ``start`` of the windows that share their hash, sorted so that equal ones are neighbours."""
+
+    def if_alike(window: Column, following: Column) -> Column:
+        return F.when(F.shiftright(window.bitwiseXOR(following), _START_BITS) == 0, F.array(window, following))
+
+    def spelt_out(window: Column) -> Column:
+        start = window.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)).alias("text"), start.alias("start"))
+
+    alike = F.array_distinct(F.flatten(F.array_compact(F.zip_with(windows, _successors(windows), if_alike))))
+    return F.sort_array(F.transform(alike, spelt_out))
+
+
 def _words_in_repeats(windows: Column) -> Column:
     def is_repeated(window: Column, place: Column) -> Column:
-        before, after = (F.get(windows, place + step)["hash"] for step in (-1, 1))
-        return (window["hash"] == before) | (window["hash"] == after)
+        before, after = (F.get(windows, place + step)["text"] for step in (-1, 1))
+        return (window["text"] == before) | (window["text"] == after)
 
     def covered(window: Column) -> Column:
         return F.array(*(window["start"] + step for step in range(REPEAT_WINDOW)))
@@ -98,7 +120,7 @@ def _words_in_repeats(windows: Column) -> Column:
 def _ngram_buckets(texts: DataFrame, rules: QualityRules, *keep: str) -> DataFrame:
     """One row with the ``bucket`` of every word, and one with that of the word and its successor or the end."""
     split = texts.select(*keep, split_words(F.col("text")).alias("word"))
-    split = split.withColumn("next", F.slice("word", 2, F.size("word")))
+    split = split.withColumn("next", _successors(F.col("word")))
     word = F.pmod(F.xxhash64("word"), F.lit(rules.word_buckets))
     pair = F.pmod(F.xxhash64("word", "next"), F.lit(rules.pair_buckets)) + rules.word_buckets
     ngrams = split.select(*keep, F.inline(F.arrays_zip("word", "next")))
