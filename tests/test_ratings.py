@@ -98,6 +98,23 @@ def test_replay_by_pools_equals_the_single_task_replay(spark, limit_groups, para
     assert_same_rows(ratings.elo_ratings(matches, params), whole)
 
 
+def test_a_league_just_over_the_group_limit_is_replayed_by_division(spark, limit_groups, monkeypatch):
+    rows = [result(n, "2020-2021", *pair, "H") for n, pair in enumerate(["AB", "XY", "BA", "YX", "AB"])]
+    at_the_limit = [{**row, "league": "BBB"} for row in rows[:4]]
+    matches, shares = frame(spark, RESULTS, rows + at_the_limit), Counter()
+    whole = ratings.elo_ratings(matches).toArrow()
+
+    def note_shares(*arguments):
+        blocks = cut_into_blocks(*arguments)
+        shares.update((row.league, row.pool, row.block) for row in blocks.collect())
+        return blocks
+
+    monkeypatch.setattr(pooled_replay, "cut_into_blocks", note_shares)
+    limit_groups(4)
+    assert_same_rows(ratings.elo_ratings(matches), whole)
+    assert shares == {("AAA", "A", 0): 3, ("AAA", "X", 0): 2}
+
+
 def test_one_connected_season_is_cut_into_bounded_blocks_without_changing_a_rating(spark, limit_groups):
     rng = random.Random(8)
     teams = ["Hot"] * 4 + list("ABCDEFGH")

@@ -22,7 +22,8 @@ SNAPSHOT_COLUMNS = ("league", "season", "team", "rating", "appearances")
 SNAPSHOT_SCHEMA = "league string, season string, team string, rating double, appearances bigint"
 RANKING_DECIMALS = 6
 
-# A replay streams its matches instead of holding them, so it takes this many times the usual limit.
+# Cutting a pool costs further passes, and a replay streams its matches instead of holding them.
+# So the season of one pool stays whole up to this many times the usual limit.
 _STREAMING_ALLOWANCE = 10
 
 
@@ -30,9 +31,9 @@ def _plan(
     matches: DataFrame, start: DataFrame | None, order: Sequence[str], at_most: int | None = None
 ) -> tuple[DataFrame, PooledReplay | None]:
     """The steps of the leagues that fit one task each, and the replay of all larger ones, if any."""
-    limit = _STREAMING_ALLOWANCE * group_limit(matches.sparkSession)
-    small, large = split_by_size(as_steps(matches, start), ["league"], limit, at_most)
-    return small, None if large is None else PooledReplay(*from_steps(large), order, limit)
+    small, large = split_by_size(as_steps(matches, start), ["league"], at_most=at_most)
+    block_size = _STREAMING_ALLOWANCE * group_limit(matches.sparkSession)
+    return small, None if large is None else PooledReplay(*from_steps(large), order, block_size)
 
 
 def _results(matches: DataFrame, order: Sequence[str]) -> DataFrame:
