@@ -5,13 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import fields
+from dataclasses import asdict, is_dataclass, replace
 from types import ModuleType
 from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame
 
-from touchline.functions.elo import EloParams
 from touchline.plans import (
     analysis,
     betting,
@@ -78,13 +77,15 @@ def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.Argumen
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
+    """A parameter that bundles settings in a dataclass gives one option per field."""
     hints = get_type_hints(job)
     _, folder, *options = inspect.signature(job).parameters.values()
     command.add_argument(folder.name)
     for option in options:
-        if hints[option.name] is EloParams:
-            for constant in fields(EloParams):
-                _add_option(command, constant.name, float, constant.default)
+        if is_dataclass(option.default):
+            kinds = get_type_hints(type(option.default))
+            for name, default in asdict(option.default).items():
+                _add_option(command, name, kinds[name], default)
         elif hints[option.name] in _OPTION_KINDS:
             _add_option(command, option.name, hints[option.name], option.default)
 
@@ -97,10 +98,10 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
 def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     arguments = vars(build_parser(jobs).parse_args(argv))
     job, save_to, match_table = (arguments.pop(name, None) for name in ("job", "save_to", "match_table"))
-    if "params" in inspect.signature(job).parameters:
-        arguments["params"] = EloParams(
-            **{constant.name: arguments.pop(constant.name) for constant in fields(EloParams)}
-        )
+    for name, option in inspect.signature(job).parameters.items():
+        if is_dataclass(option.default):
+            chosen = {field: arguments.pop(field) for field in asdict(option.default)}
+            arguments[name] = replace(option.default, **chosen)
     spark = get_session()
     with default_settings(spark, {MATCH_TABLE_SETTING: match_table} if match_table else {}):
         result = job(spark, **arguments)
