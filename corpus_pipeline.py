@@ -7,8 +7,11 @@ are. An empty table stays empty in every stage.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.cli import main
 from touchline.llm.bpe import encode_documents
 from touchline.llm.corpus import read_corpus_table
 from touchline.llm.decontamination import drop_contaminated
@@ -54,10 +57,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and reread."""
+    """Apply all stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder and reread. It is removed as soon as the next
+    one is whole, so the folder never holds more than two versions of the corpus.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     *cleaning, last = (stage for _, stage in STAGES)
-    with scratch_steps(spark) as step:
+    with ExitStack() as newest:
         for stage in cleaning:
-            docs = step(stage(spark, docs, sf_dir))
+            with newest.pop_all():
+                step = newest.enter_context(scratch_steps(spark))
+                docs = step(stage(spark, docs, sf_dir))
         return save_step(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
