@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -26,3 +29,18 @@ def test_every_stage_takes_effect(spark, tmp_path):
     decoded = decode_documents(corpus_pipeline.run(spark, str(tmp_path)), WORD_TOKENIZER).collect()
     left = [(row.doc_id, row.decoded.replace(" ", "").replace("</w>", " ").split()) for row in decoded]
     assert sorted(left) == [(1, original), (3, own), *clean.items()]
+
+
+def test_a_stage_result_is_kept_only_until_the_next_is_written(spark, tmp_path, monkeypatch):
+    inputs, present = [], []
+
+    def pass_on(spark, docs, tables_dir):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        present.append([path.exists() for path in inputs])
+        return docs
+
+    corpus(spark, [(1, "text")]).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("pass_on", pass_on)] * 4)
+    assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "text").collect() == [(1, "text")]
+    assert present[-1] == [True, False, False, True]
+    assert [path.exists() for path in inputs] == [True, False, False, False]

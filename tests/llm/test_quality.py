@@ -14,6 +14,7 @@ from touchline.llm.quality import (
     text_measures,
     trusted_documents,
 )
+from touchline.operators.skew import BROADCAST_LIMIT_SETTING
 
 
 def ids(spark, numbers):
@@ -92,6 +93,14 @@ def test_without_trusted_text_only_the_base_rules_decide(spark):
     ]
 
 
+def test_weights_are_the_same_when_the_trusted_ids_are_too_many_to_broadcast(spark, configure):
+    docs = corpus(spark, [*((n, " ".join(prose(n, 60))) for n in range(20)), *ODD_ROWS])
+    trusted = ids(spark, [*range(8), 907, 907, None])
+    broadcast = in_order(fit_log_ratios(docs, trusted).collect())
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    assert in_order(fit_log_ratios(docs, trusted).collect()) == broadcast
+
+
 def test_only_good_and_harmless_labels_are_trusted(spark):
     rows = [(1, 1, 0), (2, 1, 1), (3, 0, 0), (4, None, 0), (5, 1, None)]
     labels = table(spark, rows, doc_id=pa.int64(), quality=pa.int32(), toxic=pa.int32())

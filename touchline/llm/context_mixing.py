@@ -16,7 +16,7 @@ log-odds are those of the bit that occurs; the other bit's are their negatives,
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -54,7 +54,7 @@ class MixingParams:
     at most ``tuning_passages`` passages of ``passage_chars`` characters, from a tenth of the documents.
     """
 
-    orders: tuple[int, ...] = (2, 4)
+    orders: Sequence[int] = (2, 4)
     table_bits: int = 18
     learning_rate: float = 0.001
     tuning_passages: int = 2048
