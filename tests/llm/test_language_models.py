@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose, words_of
-from touchline.llm import tallies
+from touchline.llm import context_mixing, tallies
+from touchline.llm.context_counts import COUNT_PRIOR
 from touchline.llm.context_mixing import (
     BLOCK,
-    COUNT_PRIOR,
     HISTORY,
     REACH,
     SCALE,
@@ -42,15 +42,14 @@ def coded_bits(text, params):
         yield gate, [(digits[n] == "1", [(*context, digits[:n]) for context in contexts]) for n in range(8)]
 
 
-def test_code_lengths_equal_a_plain_bit_by_bit_coder(model):
+def plain_code_length(model, training, text):
     counts = Counter(
         (context, bit)
-        for text in TRAINING
-        for _, bits in coded_bits(text, model.params)
+        for known in training
+        for _, bits in coded_bits(known, model.params)
         for bit, contexts in bits
         for context in contexts
     )
-    text = " ".join(prose("unseen", 100, SYLLABLES)).title()
     weights, pending, total = model.weights.astype(float), np.zeros(model.weights.shape), 0.0
     for at, (gate, bits) in enumerate(coded_bits(text, model.params), 1):
         for bit, contexts in bits:
@@ -61,9 +60,26 @@ def test_code_lengths_equal_a_plain_bit_by_bit_coder(model):
             pending[:, gate] += inputs / SCALE / (1 + math.exp(level / SCALE))
         if at % BLOCK == 0:
             weights, pending = weights + model.params.learning_rate * pending, 0 * pending
+    return total
+
+
+def test_code_lengths_equal_a_plain_bit_by_bit_coder(model):
+    text = " ".join(prose("unseen", 100, SYLLABLES)).title()
+    total = plain_code_length(model, TRAINING, text)
     assert model.bits(Blocks.of(pa.array([text])))[0] == pytest.approx(total, rel=1e-3)
 
 
+@pytest.mark.parametrize("table_bits", [6, 18], ids=["many_shards", "copies_of_one_shard"])
+def test_contexts_never_share_counts(spark, monkeypatch, table_bits):
+    monkeypatch.setattr(context_mixing, "BUNDLE_BYTES", 4096, raising=False)
+    rows = [*ODD_ROWS, *((seed, " ".join(prose(seed, 100))) for seed in range(20))]
+    fitted = fit_mixing_model(corpus(spark, rows), MixingParams(table_bits=table_bits))
+    text = " ".join([*prose("unseen", 60), "the very same row", *prose(0, 20, ("qu", "zy", "wh"))])
+    found = mixing_scores(corpus(spark, [*rows, (-1, text)]), fitted).where("doc_id = -1").first()
+    expected = plain_code_length(fitted, [known for _, known in rows], text)
+    assert found.bits_per_byte * found.n_bytes == pytest.approx(expected, rel=1e-3)
+
+
 @pytest.mark.parametrize("start", ["", "ten ba", "never seen before " * 20])
 def test_the_probabilities_of_the_next_byte_sum_to_one(model, start):
     one = Blocks.of(pa.array([start]))

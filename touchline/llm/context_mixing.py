@@ -3,7 +3,7 @@
 A text is modelled bit by bit, as its words (A to Z in lower case) with one space between them and a
 line feed for the end. Three stages give each bit its probability:
 
-1. Predictors. Each hashes another context (the last few bytes, or the word so far) into a table of
+1. Predictors. Each looks up another context (the last few bytes, or the word so far) in the exact
    counts from the whole training corpus, and states the log-odds of the bit.
 2. A mixer adds the log-odds with weights. A gate, the place in the word, picks the set of weights.
    They keep learning by gradient descent while a text is read, so each text adapts its own copy.
@@ -16,20 +16,20 @@ log-odds are those of the bit that occurs; the other bit's are their negatives,
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import GOLDEN_RATIO, bounds_of, contents_of, lists_of, ranges
+from touchline.llm.arrays import bounds_of, contents_of, lists_of, ranges
+from touchline.llm.context_counts import PAGES, SCALE, ContextCounts, Pairs, sum_pages
 from touchline.llm.corpus import ROW_KEY, keyed_texts
-from touchline.llm.tallies import tally
-from touchline.llm.words import Words, bounded_batches
+from touchline.llm.words import Words
+from touchline.session import default_settings, save_step, scratch_steps
 
 END = ord("\n")
 HISTORY = 8
@@ -37,20 +37,25 @@ N_GATES = HISTORY + 1
 # Weights are updated after every block of this many bytes. So many texts are read side by side.
 BLOCK = 128
 LANES = 64
-# Log-odds are whole multiples of 1 / SCALE. Mixed ones are cut off at +- REACH of them.
-SCALE = 12
+# A task holds about this much text at a time.
+BUNDLE_BYTES = 4 * 2**20
+# Prose brings about one new context in this many bytes, and fewer as it goes on.
+BYTES_PER_CONTEXT = 16
+# Mixed log-odds are cut off at +- REACH / SCALE.
 REACH = 160
-COUNT_PRIOR = 0.3
 MAP_PRIOR = 200.0
 _LEVELS = 2 * REACH + 1
 _SQUASH = (1 / (1 + np.exp(-np.arange(-REACH, REACH + 1) / SCALE))).astype(np.float32)
+_COMPACT_STEPS = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 @dataclass(frozen=True)
 class MixingParams:
-    """The predictors see the last ``orders`` bytes and the word so far, in tables of up to ``2**table_bits`` slots.
+    """The predictors see the last ``orders`` bytes and the word so far.
 
-    Counts cover all training text. The mixer's starting weights and the probability map are tuned on
+    Their counts are spread over as many shards as it takes to keep each to roughly ``2**table_bits``
+    contexts. That sizes the tasks; no score depends on it.
+    The mixer's starting weights and the probability map are tuned on
     at most ``tuning_passages`` passages of ``passage_chars`` characters, from a tenth of the documents.
     """
 
@@ -64,15 +69,6 @@ class MixingParams:
         if not all(1 <= order <= HISTORY for order in self.orders):
             raise ValueError(f"Orders must lie between 1 and {HISTORY}")
 
-    @cached_property
-    def slot_bits(self) -> list[int]:
-        return [min(self.table_bits, 8 * order + 6) for order in (*self.orders, HISTORY)]
-
-    @cached_property
-    def table_bounds(self) -> np.ndarray:
-        """The first slot of each predictor's table. A slot has one cell per value of half a byte."""
-        return bounds_of([2**bits + 16 for bits in self.slot_bits])
-
 
 @dataclass(frozen=True)
 class Blocks:
@@ -96,97 +92,155 @@ class Blocks:
         rows = windows[np.repeat(text_bounds[:-1], n_blocks) + before]
         return cls(rows, np.minimum(np.repeat(n_bytes, n_blocks) - before, BLOCK), bounds_of(n_blocks), n_bytes)
 
-    def read(self, chosen: np.ndarray | slice, params: MixingParams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For all bytes of the chosen rows: their cells (predictor, half, byte), gates, and whether they are text."""
-        rows = self.rows[chosen]
-        history = np.ndarray((len(rows), BLOCK), "<u8", rows, strides=(HISTORY + BLOCK, 1)).ravel()
+    def gates(self) -> np.ndarray:
+        """Per row and byte, its place in the word."""
         after = np.arange(1, HISTORY + BLOCK, dtype=np.uint8)
-        word_start = np.maximum.accumulate((rows[:, :-1] <= ord(" ")) * after, 1)
-        gates = np.minimum(after - word_start, HISTORY)[:, HISTORY - 1 :].ravel()
-        contexts = [history >> 8 * (HISTORY - order) for order in params.orders]
-        contexts.append(history >> 8 * (HISTORY - np.minimum(gates + 1, HISTORY)))
+        word_start = np.maximum.accumulate((self.rows[:, :-1] <= ord(" ")) * after, 1)
+        return np.minimum(after - word_start, HISTORY)[:, HISTORY - 1 :]
 
-        # A context's slot counts the high half of the next byte; the 16 slots after it count the low half.
-        value = rows[:, HISTORY:].ravel().astype(np.int64)
-        halves = np.stack([value >> 4, value + 16])
-        cells = np.empty((len(contexts), *halves.shape), np.int64)
-        for own, context, bits, first in zip(cells, contexts, params.slot_bits, params.table_bounds):
-            np.add(((context * GOLDEN_RATIO >> 64 - bits).view(np.int64) + first) << 4, halves, out=own)
-        return cells, gates.astype(np.int64), (np.arange(BLOCK) < self.filled[chosen, None]).ravel()
+    def uses(self, copies: np.ndarray | int = 1) -> np.ndarray:
+        """Per row and byte, the number of ``copies`` of its text, or 0 after the end."""
+        per_row = np.repeat(np.broadcast_to(copies, len(self.n_bytes)), np.diff(self.bounds))
+        return (np.arange(BLOCK) < self.filled[:, None]) * per_row[:, None]
 
-    def all_cells(self, params: MixingParams) -> Iterator[np.ndarray]:
-        for first in range(0, len(self.rows), 2 * LANES):
-            cells, _, is_text = self.read(slice(first, first + 2 * LANES), params)
-            yield cells.reshape(-1, len(is_text)).compress(is_text, 1).ravel()
+    def pairs(self, params: MixingParams) -> Pairs:
+        history = np.ndarray((len(self.rows), BLOCK), "<u8", self.rows, strides=(HISTORY + BLOCK, 1))
+        lengths = (*params.orders, np.minimum(self.gates() + 1, HISTORY))
+        return Pairs.of((history >> 8 * (HISTORY - length) for length in lengths), self.rows[:, HISTORY:])
 
 
 @dataclass(frozen=True)
-class MixingModel:
-    """``log_odds`` has four signed bytes per cell, ``weights`` a row per predictor, ``bit_costs`` a row per gate."""
+class Predictions:
+    """What the predictors state about ``blocks``. ``log_odds`` has eight signed bytes per cell."""
 
-    params: MixingParams
+    blocks: Blocks
+    gates: np.ndarray
+    cells: list[np.ndarray]
     log_odds: np.ndarray
-    weights: np.ndarray
-    bit_costs: np.ndarray
 
-    def bits(self, blocks: Blocks) -> np.ndarray:
+    @classmethod
+    def of(cls, blocks: Blocks, answers: pa.Table, params: MixingParams, n_shards: int) -> Predictions:
+        pairs = blocks.pairs(params)
+        return cls(blocks, blocks.gates(), pairs.cells, pairs.log_odds(answers, n_shards))
+
+    def read(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For all bytes of the chosen rows: their log-odds (predictor, byte), gates, and whether they are text."""
+        stated = np.stack([self.log_odds.take(cells[chosen].ravel()) for cells in self.cells])
+        is_text = np.arange(BLOCK) < self.blocks.filled[chosen, None]
+        return stated, self.gates[chosen].ravel().astype(np.int64), is_text.ravel()
+
+    def bits(self, start: np.ndarray, bit_costs: np.ndarray, learning_rate: float) -> np.ndarray:
         """The code length of each text. Texts of similar length share a pass, each in a lane of its own."""
-        n_blocks, total = np.diff(blocks.bounds), np.zeros(len(blocks.n_bytes))
+        n_blocks, total = np.diff(self.blocks.bounds), np.zeros(len(self.blocks.n_bytes))
         longest_first = np.argsort(-n_blocks, kind="stable")
         for first in range(0, len(total), LANES):
             texts = longest_first[first : first + LANES]
-            weights = np.tile(self.weights, len(texts))
+            weights = np.tile(start, len(texts))
             for block in range(n_blocks[texts[0]]):
                 texts = texts[n_blocks[texts] > block]
-                cells, gates, is_text = blocks.read(blocks.bounds[texts] + block, self.params)
+                stated, gates, is_text = self.read(self.blocks.bounds[texts] + block)
                 own_set = np.repeat(np.arange(len(texts)) * N_GATES, BLOCK) + gates
-                levels, gradient = _mix(self.log_odds, cells, weights, own_set, is_text)
-                costs = self.bit_costs.take(levels + gates * _LEVELS).sum(0) * is_text
+                levels, gradient = _mix(stated, weights, own_set, is_text)
+                costs = bit_costs.take(levels + gates * _LEVELS).sum(0) * is_text
                 total[texts] += costs.reshape(-1, BLOCK).sum(1, dtype=np.float64)
-                weights += self.params.learning_rate * gradient
+                weights += learning_rate * gradient
         return total
 
 
+@dataclass(frozen=True)
+class Bundles:
+    """Texts dealt into bundles by their row key, so that the layout of the input changes no result."""
+
+    texts: DataFrame
+    n_bytes: int
+
+    @classmethod
+    def of(cls, docs: DataFrame) -> Bundles:
+        texts = keyed_texts(docs)
+        return cls(texts, texts.agg(F.sum(F.octet_length("text") + BLOCK)).first()[0] or 1)
+
+    @property
+    def count(self) -> int:
+        return math.ceil(self.n_bytes / BUNDLE_BYTES)
+
+    def pages(self, params: MixingParams, n_shards: int) -> DataFrame:
+        """The pairs of every bundle with their counts, by shard."""
+
+        def count(texts: pa.Table) -> pa.Table:
+            texts, blocks = _unpack(texts)
+            pairs = blocks.pairs(params)
+            return pairs.pages(texts["bundle"][0].as_py(), n_shards, blocks.uses(texts["copies"].to_numpy()))
+
+        return self._grouped().applyInArrow(count, PAGES)
+
+    def predict(
+        self,
+        answers: DataFrame,
+        params: MixingParams,
+        n_shards: int,
+        use: Callable[[pa.Table, Predictions], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """What ``use`` makes of each bundle's texts and predictions, given the ``answers`` to its pages."""
+
+        def run(texts: pa.Table, stated: pa.Table) -> pa.Table:
+            texts, blocks = _unpack(texts)
+            return use(texts, Predictions.of(blocks, stated, params, n_shards))
+
+        by_bundle = answers.repartition(self.count, "bundle").groupBy("bundle")
+        return self._grouped().cogroup(by_bundle).applyInArrow(run, schema)
+
+    def _grouped(self) -> GroupedData:
+        """Equal rows become one with its number of ``copies``, so a flood of them swells no bundle."""
+        dealt = self.texts.withColumn("bundle", F.pmod(F.xxhash64(*ROW_KEY), F.lit(self.count)))
+        rows = dealt.repartition(self.count, "bundle").groupBy("bundle", *ROW_KEY, "text")
+        return rows.agg(F.count("*").alias("copies")).groupBy("bundle")
+
+
+def _unpack(texts: pa.Table) -> tuple[pa.Table, Blocks]:
+    """A bundle in a fixed order, in which its pairs get the same numbers each time it is read."""
+    texts = texts.sort_by([(name, "ascending") for name in (*ROW_KEY, "text")])
+    return texts, Blocks.of(texts["text"].combine_chunks())
+
+
+@dataclass(frozen=True)
+class MixingModel:
+    """``weights`` has a row per predictor, ``bit_costs`` a row per gate."""
+
+    params: MixingParams
+    counts: ContextCounts
+    weights: np.ndarray
+    bit_costs: np.ndarray
+
+    def bits(self, blocks: Blocks) -> np.ndarray:
+        """The code length of each of a few texts in memory; ``mixing_scores`` takes a table."""
+        pages = blocks.pairs(self.params).pages(0, self.counts.n_shards, blocks.uses())
+        predictions = Predictions.of(blocks, self.counts.answer_locally(pages), self.params, self.counts.n_shards)
+        return predictions.bits(self.weights, self.bit_costs, self.params.learning_rate)
+
+
 def _mix(
-    log_odds: np.ndarray, cells: np.ndarray, weights: np.ndarray, weight_set: np.ndarray, is_text: np.ndarray
+    stated: np.ndarray, weights: np.ndarray, weight_set: np.ndarray, uses: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The level of the mixed log-odds (bit, byte), and the gradient of the log-likelihood in ``weights``."""
-    stated = log_odds.take(cells).view(np.int8).reshape(*cells.shape, 4)
-    inputs = stated.transpose(0, 1, 3, 2).astype(np.float32, order="C").reshape(len(cells), 8, -1)
+    inputs = stated.view(np.int8).reshape(*stated.shape, 8).transpose(0, 2, 1).astype(np.float32, order="C")
     mixed = np.einsum("pbn,pn->bn", inputs, weights.take(weight_set, 1))
     levels = (np.rint(mixed).clip(-REACH, REACH) + REACH).astype(np.int64)
-    pull = np.einsum("pbn,bn->pn", inputs, _SQUASH[::-1].take(levels)) * is_text
+    pull = np.einsum("pbn,bn->pn", inputs, _SQUASH[::-1].take(levels)) * uses
     return levels, np.stack([np.bincount(weight_set, row, weights.shape[1]) for row in pull]) / SCALE
 
 
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """Per cell, the log-odds of the four bits that lead to it, packed into 32 bits."""
-    slots = counts.reshape(-1, 16)
-    stated = np.zeros((len(slots), 16, 4), np.int8)
-    used = np.flatnonzero(slots.any(1))
-    for chosen in np.array_split(used, len(used) // 2**14 + 1):
-        branches = slots[chosen].astype(np.float32)
-        for bit in reversed(range(4)):
-            siblings = branches.reshape(len(chosen), 2**bit, 2)
-            logs = np.log(siblings + COUNT_PRIOR)
-            odds = np.rint(SCALE * (logs - logs[:, :, ::-1])).clip(-127, 127).reshape(branches.shape)
-            stated[chosen, :, bit] = np.repeat(odds, 8 >> bit, 1)
-            branches = siblings[:, :, 0] + siblings[:, :, 1]
-    return stated.view(np.int32).ravel()
-
-
 def fit_mixing_model(training: DataFrame, params: MixingParams = MixingParams()) -> MixingModel:
     """Count the contexts of every whole ``text`` in ``training``, then tune the mixer and the map.
 
-    The model has a fixed size, which ``params`` sets. Without training rows, every bit costs one bit.
+    The counts stay a table in the shared folder. Without training rows, every bit costs one bit.
     """
-    texts = keyed_texts(training)
-
-    def increments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int]]:
-        for batch in bounded_batches(batches):
-            yield from ((cells, 1) for cells in Blocks.of(batch["text"]).all_cells(params))
-
-    counts = tally(texts.select("text"), increments, 16 * int(params.table_bounds[-1]))
+    spark, bundles = training.sparkSession, Bundles.of(training)
+    n_shards = math.ceil(bundles.n_bytes / BYTES_PER_CONTEXT / 2**params.table_bits)
+    with default_settings(spark, _COMPACT_STEPS), scratch_steps(spark) as step:
+        pages = step(bundles.pages(params, n_shards))
+        counts = ContextCounts(save_step(sum_pages(pages, bundles.count)), n_shards)
+    texts = bundles.texts
     lot = F.xxhash64(*ROW_KEY)
     start = F.pmod(lot, F.greatest(F.length("text") - params.passage_chars, F.lit(0)) + 1).cast("int") + 1
     passages = texts.select(lot.alias("lot"), F.substring("text", start, params.passage_chars).alias("text"))
@@ -194,26 +248,25 @@ def fit_mixing_model(training: DataFrame, params: MixingParams = MixingParams())
     return model_from_counts(counts, pa.array([row.text for row in drawn.collect()], pa.string()), params)
 
 
-def model_from_counts(counts: np.ndarray, passages: pa.Array, params: MixingParams) -> MixingModel:
-    """Learn online from ``passages``, after taking them out of ``counts`` so that they are like unseen text."""
-    log_odds, n_predictors = _log_odds(counts), len(params.slot_bits)
+def model_from_counts(counts: ContextCounts, passages: pa.Array, params: MixingParams) -> MixingModel:
+    """Learn online from ``passages``, with each byte left out of its own counts so that it is like unseen text."""
+    n_predictors = len(params.orders) + 1
     weights = np.full((n_predictors, N_GATES), 1 / n_predictors, np.float32)
     came_true = np.zeros(N_GATES * _LEVELS)
     if len(passages):
         blocks = Blocks.of(passages)
-        for cells in blocks.all_cells(params):
-            np.subtract.at(counts, cells, 1)
-        unseen_odds = _log_odds(np.maximum(counts, 0, out=counts))
+        answers = counts.answer_locally(blocks.pairs(params).pages(0, counts.n_shards, blocks.uses()), left_out=1)
+        predictions = Predictions.of(blocks, answers, params, counts.n_shards)
         n_steps = math.ceil(len(blocks.rows) / 4)
         for step in range(n_steps):
-            cells, gates, is_text = blocks.read(np.arange(step, len(blocks.rows), n_steps), params)
-            levels, gradient = _mix(unseen_odds, cells, weights, gates, is_text)
+            stated, gates, is_text = predictions.read(np.arange(step, len(blocks.rows), n_steps))
+            levels, gradient = _mix(stated, weights, gates, is_text)
             weights += params.learning_rate * (1 - step / n_steps) * gradient
             if step >= n_steps // 4:
                 np.add.at(came_true, (levels + gates * _LEVELS)[:, is_text].ravel(), 1.0)
     came_true = came_true.reshape(N_GATES, _LEVELS) + MAP_PRIOR * _SQUASH
     refined = came_true / (came_true + came_true[:, ::-1])
-    return MixingModel(params, log_odds, weights, -np.log2(refined).astype(np.float32))
+    return MixingModel(params, counts, weights, -np.log2(refined).astype(np.float32))
 
 
 def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
@@ -221,18 +274,22 @@ def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
 
     A null or wordless text is the end alone. What the mixer learns from one text never reaches another,
     so a score depends on nothing but the text, and null and repeated ids pass through. Other columns
-    are ignored, and an empty table stays empty. No shuffle.
+    are ignored, and an empty table stays empty. The texts are shuffled to meet their counts.
     """
-    params, tables = model.params, (model.log_odds, model.weights, model.bit_costs)
-    shared = docs.sparkSession.sparkContext.broadcast(tables)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, max_bytes=8 * 2**20):
-            blocks = Blocks.of(batch["text"])
-            measured = {"n_bytes": blocks.n_bytes, "bits": MixingModel(params, *shared.value).bits(blocks)}
-            yield pa.record_batch({name: batch[name] for name in ROW_KEY} | measured)
-
-    scored = keyed_texts(docs).mapInArrow(score, "doc_id bigint, text_key bigint, n_bytes bigint, bits double")
+    spark, bundles = docs.sparkSession, Bundles.of(docs)
+    params, n_shards, weights, bit_costs = model.params, model.counts.n_shards, model.weights, model.bit_costs
+
+    def score(texts: pa.Table, predictions: Predictions) -> pa.Table:
+        bits = predictions.bits(weights, bit_costs, params.learning_rate)
+        measured = {"n_bytes": predictions.blocks.n_bytes, "bits": bits}
+        return pa.table({name: texts[name] for name in (*ROW_KEY, "copies")} | measured)
+
+    schema = "doc_id bigint, text_key bigint, copies bigint, n_bytes bigint, bits double"
+    with default_settings(spark, _COMPACT_STEPS), scratch_steps(spark) as step:
+        with scratch_steps(spark) as brief_step:
+            answers = step(model.counts.answer(brief_step(bundles.pages(params, n_shards)), bundles.count))
+        scored = save_step(bundles.predict(answers, params, n_shards, score, schema))
+    scored = scored.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     bits = F.col("bits")
     return scored.select(
         *ROW_KEY, "n_bytes", (bits / F.col("n_bytes")).alias("bits_per_byte"), (-bits * math.log10(2)).alias("score")
