@@ -80,6 +80,25 @@ def test_contexts_never_share_counts(spark, monkeypatch, table_bits):
     assert found.bits_per_byte * found.n_bytes == pytest.approx(expected, rel=1e-3)
 
 
+def test_the_mixer_and_the_map_learn_from_every_byte_of_every_row(spark, monkeypatch):
+    sums = []
+
+    def recorded(*arguments):
+        sums.append(tallies.tally(*arguments))
+        return sums[-1]
+
+    monkeypatch.setattr(context_mixing, "tally", recorded)
+    monkeypatch.setattr(context_mixing, "BUNDLE_BYTES", 8192, raising=False)
+    rows = [(seed, " ".join(prose(seed, 1000))) for seed in (1, 2, 2, 3)]
+    fitted = fit_mixing_model(corpus(spark, rows))
+    assert (abs(fitted.weights - 1 / 3) > 1e-3).any(0).all()
+    gates = Counter(gate for _, text in rows for gate, bits in coded_bits(text, fitted.params) for _ in bits)
+    assert dict(enumerate(sums[0][: fitted.bit_costs.size].reshape(fitted.bit_costs.shape).sum(1))) == gates
+
+    laid_out_anew = fit_mixing_model(corpus(spark, rows[::-1], 1), MixingParams(table_bits=8))
+    assert (laid_out_anew.weights == fitted.weights).all() and (laid_out_anew.bit_costs == fitted.bit_costs).all()
+
+
 @pytest.mark.parametrize("start", ["", "ten ba", "never seen before " * 20])
 def test_the_probabilities_of_the_next_byte_sum_to_one(model, start):
     one = Blocks.of(pa.array([start]))

@@ -92,9 +92,10 @@ class ContextCounts:
             lambda known, asked: _answer(known, asked, left_out), "bundle bigint, shard bigint, log_odds binary"
         )
 
-    def answer_locally(self, pages: pa.Table, left_out: int = 0) -> pa.Table:
-        """``answer`` for the pages of one bundle that is held in memory."""
-        return self.answer(self.table.sparkSession.createDataFrame(pages), 1, left_out).toArrow()
+    def answer_locally(self, pages: pa.Table) -> pa.Table:
+        """``answer`` for the pages of one bundle in memory. One shard is fetched at a time."""
+        shards = (self.table.where(F.col("shard") == shard).toArrow() for shard in pages["shard"].to_pylist())
+        return pa.concat_tables(_answer(known, pages.slice(page, 1), 0) for page, known in enumerate(shards))
 
 
 def sum_pages(pages: DataFrame, n_bundles: int) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from touchline.llm.arrays import bounds_of, contents_of, lists_of, ranges
 from touchline.llm.context_counts import PAGES, SCALE, ContextCounts, Pairs, sum_pages
 from touchline.llm.corpus import ROW_KEY, keyed_texts
+from touchline.llm.tallies import tally
 from touchline.llm.words import Words
 from touchline.session import default_settings, save_step, scratch_steps
 
@@ -37,6 +38,9 @@ N_GATES = HISTORY + 1
 # Weights are updated after every block of this many bytes. So many texts are read side by side.
 BLOCK = 128
 LANES = 64
+# In training, a step moves the weights as far as this many blocks would. Beyond so many steps, it reads more blocks.
+STEP_BLOCKS = 4
+STEPS = 512
 # A task holds about this much text at a time.
 BUNDLE_BYTES = 4 * 2**20
 # Prose brings about one new context in this many bytes, and fewer as it goes on.
@@ -55,15 +59,11 @@ class MixingParams:
 
     Their counts are spread over as many shards as it takes to keep each to roughly ``2**table_bits``
     contexts. That sizes the tasks; no score depends on it.
-    The mixer's starting weights and the probability map are tuned on
-    at most ``tuning_passages`` passages of ``passage_chars`` characters, from a tenth of the documents.
     """
 
     orders: Sequence[int] = (2, 4)
     table_bits: int = 18
     learning_rate: float = 0.001
-    tuning_passages: int = 2048
-    passage_chars: int = 1024
 
     def __post_init__(self) -> None:
         if not all(1 <= order <= HISTORY for order in self.orders):
@@ -231,39 +231,55 @@ def _mix(
 
 
 def fit_mixing_model(training: DataFrame, params: MixingParams = MixingParams()) -> MixingModel:
-    """Count the contexts of every whole ``text`` in ``training``, then tune the mixer and the map.
+    """Fit the counts, the mixer's starting weights and the map, each on every whole ``text`` in ``training``.
 
+    Each bundle trains a mixer of its own, and their weights are averaged by bytes read. Meanwhile every byte
+    is left out of its own counts, so that it is like unseen text. Repeated rows count each time.
     The counts stay a table in the shared folder. Without training rows, every bit costs one bit.
     """
-    spark, bundles = training.sparkSession, Bundles.of(training)
+    spark, bundles, n_predictors = training.sparkSession, Bundles.of(training), len(params.orders) + 1
     n_shards = math.ceil(bundles.n_bytes / BYTES_PER_CONTEXT / 2**params.table_bits)
+
+    def learn(texts: pa.Table, predictions: Predictions) -> pa.Table:
+        weights, came_true = _learn(predictions, texts["copies"].to_numpy(), params.learning_rate)
+        weighted = np.rint(weights.astype(np.float64) * (came_true.sum() // 8)).astype(np.int64)
+        amounts = np.concatenate([came_true, weighted.ravel()])
+        return pa.table({"cell": np.arange(len(amounts)), "amount": amounts})
+
+    def increments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return ((batch["cell"].to_numpy(), batch["amount"].to_numpy()) for batch in batches)
+
     with default_settings(spark, _COMPACT_STEPS), scratch_steps(spark) as step:
-        pages = step(bundles.pages(params, n_shards))
-        counts = ContextCounts(save_step(sum_pages(pages, bundles.count)), n_shards)
-    texts = bundles.texts
-    lot = F.xxhash64(*ROW_KEY)
-    start = F.pmod(lot, F.greatest(F.length("text") - params.passage_chars, F.lit(0)) + 1).cast("int") + 1
-    passages = texts.select(lot.alias("lot"), F.substring("text", start, params.passage_chars).alias("text"))
-    drawn = passages.where(F.xxhash64("lot") % 10 == 0).orderBy("lot").limit(params.tuning_passages)
-    return model_from_counts(counts, pa.array([row.text for row in drawn.collect()], pa.string()), params)
-
-
-def model_from_counts(counts: ContextCounts, passages: pa.Array, params: MixingParams) -> MixingModel:
-    """Learn online from ``passages``, with each byte left out of its own counts so that it is like unseen text."""
-    n_predictors = len(params.orders) + 1
+        with scratch_steps(spark) as brief_step:
+            pages = brief_step(bundles.pages(params, n_shards))
+            counts = ContextCounts(save_step(sum_pages(pages, bundles.count)), n_shards)
+            answers = step(counts.answer(pages, bundles.count, left_out=1))
+        learnt = step(bundles.predict(answers, params, n_shards, learn, "cell bigint, amount bigint"))
+        sums = tally(learnt, increments, N_GATES * (_LEVELS + n_predictors))
+    return _model_from_sums(params, counts, *np.split(sums, [N_GATES * _LEVELS]))
+
+
+def _learn(predictions: Predictions, copies: np.ndarray, learning_rate: float) -> tuple[np.ndarray, np.ndarray]:
+    """One online pass over all blocks: the weights after it, and the number of bits per gate and level."""
+    uses, n_predictors = predictions.blocks.uses(copies), len(predictions.cells)
     weights = np.full((n_predictors, N_GATES), 1 / n_predictors, np.float32)
-    came_true = np.zeros(N_GATES * _LEVELS)
-    if len(passages):
-        blocks = Blocks.of(passages)
-        answers = counts.answer_locally(blocks.pairs(params).pages(0, counts.n_shards, blocks.uses()), left_out=1)
-        predictions = Predictions.of(blocks, answers, params, counts.n_shards)
-        n_steps = math.ceil(len(blocks.rows) / 4)
-        for step in range(n_steps):
-            stated, gates, is_text = predictions.read(np.arange(step, len(blocks.rows), n_steps))
-            levels, gradient = _mix(stated, weights, gates, is_text)
-            weights += params.learning_rate * (1 - step / n_steps) * gradient
-            if step >= n_steps // 4:
-                np.add.at(came_true, (levels + gates * _LEVELS)[:, is_text].ravel(), 1.0)
+    came_true = np.zeros(N_GATES * _LEVELS, np.int64)
+    n_steps = math.ceil(np.clip(STEPS, len(uses) / LANES, len(uses) / STEP_BLOCKS))
+    for step in range(n_steps):
+        chosen = np.arange(step, len(uses), n_steps)
+        (stated, gates, _), times = predictions.read(chosen), uses[chosen].ravel()
+        levels, gradient = _mix(stated, weights, gates, times)
+        weights += learning_rate * (1 - step / n_steps) * min(1, STEP_BLOCKS * BLOCK / times.sum()) * gradient
+        for cells in levels + gates * _LEVELS:
+            np.add.at(came_true, cells, times)
+    return weights, came_true
+
+
+def _model_from_sums(
+    params: MixingParams, counts: ContextCounts, came_true: np.ndarray, weighted: np.ndarray
+) -> MixingModel:
+    n_bytes, weighted = came_true.sum() // 8, weighted.reshape(-1, N_GATES)
+    weights = (weighted / n_bytes if n_bytes else np.full(weighted.shape, 1 / len(weighted))).astype(np.float32)
     came_true = came_true.reshape(N_GATES, _LEVELS) + MAP_PRIOR * _SQUASH
     refined = came_true / (came_true + came_true[:, ::-1])
     return MixingModel(params, counts, weights, -np.log2(refined).astype(np.float32))
