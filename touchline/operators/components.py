@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.batches import keyed_rows, to_batches
-from touchline.operators.skew import by_group_size, join_splittable
+from touchline.operators.batches import keyed_rows, to_batches, values
+from touchline.operators.skew import by_group_size, group_limit, join_splittable
 from touchline.session import save_step, scratch_steps
 
 
@@ -20,9 +20,10 @@ def connected_components(links: DataFrame, keys: Sequence[str] = ()) -> DataFram
 
     ``links`` joins the nodes ``high`` >= ``low``, which are text or longs. The text columns ``keys``
     tell graphs apart. A graph within the group limit is solved in one task, a larger one by joins.
+    Without keys, all links are one graph: each task solves the part it reads, and joins merge the parts.
     """
     if not keys:
-        return connected_components(links.withColumn("graph", F.lit("")), ["graph"]).drop("graph")
+        return _contract(save_step(_local_stars(links.select("high", "low")).distinct()), keys)
     return by_group_size(
         links.select(*keys, "high", "low").distinct(),
         keys,
@@ -34,12 +35,8 @@ def connected_components(links: DataFrame, keys: Sequence[str] = ()) -> DataFram
 def _union_find(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     def components(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for key, rows in groupby(keyed_rows(batches, keys, ("high", "low")), itemgetter(0)):
-            parent: dict = {}
-            for _, high, low in rows:
-                first, second = sorted((_root(parent, high), _root(parent, low)))
-                parent[second] = first
-            for node in parent:
-                yield *key, node, _root(parent, node)
+            for star in _stars((high, low) for _, high, low in rows):
+                yield *key, *star
 
     schema = links.toDF(*keys, "node", "component").schema
     return (
@@ -49,6 +46,27 @@ def _union_find(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _local_stars(links: DataFrame) -> DataFrame:
+    """Links with the same components, made without a shuffle. A task holds the group limit of links at a time."""
+    limit = group_limit(links.sparkSession)
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        pairs = chain.from_iterable(zip(values(batch, "high"), values(batch, "low")) for batch in batches)
+        for first in pairs:
+            yield from _stars(chain([first], islice(pairs, limit - 1)))
+
+    return links.mapInArrow(lambda batches: to_batches(stars(batches), ("high", "low")), links.schema)
+
+
+def _stars(pairs: Iterable[tuple]) -> Iterator[tuple]:
+    """Each node with the smallest node that ``pairs`` connect it to."""
+    parent: dict = {}
+    for high, low in pairs:
+        first, second = sorted((_root(parent, high), _root(parent, low)))
+        parent[second] = first
+    return ((node, _root(parent, node)) for node in parent)
+
+
 def _root(parent: dict, node: str | int) -> str | int:
     while (above := parent.setdefault(node, node)) != node:
         parent[node] = parent[above]
