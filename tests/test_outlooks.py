@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import product
+from itertools import permutations, product
 
 import numpy as np
 import pytest
@@ -92,6 +92,19 @@ def test_the_outlook_is_close_to_playing_out_every_combination(spark, limit_grou
     assert (found[-1].p_first, sum(row.p_first for row in found)) == (0, pytest.approx(1))
 
 
+def test_a_season_has_the_same_outlook_on_both_sides_of_the_group_limit(spark, limit_groups):
+    rows = [
+        ("AAA", (-1) ** n * (2**60 + n), home, away, SEASON, None, None, 0.45, 0.3, 0.25)
+        for n, (home, away) in enumerate(permutations("ABCD", 2))
+    ]
+    fixtures, past = frame(spark, RESULTS | P, rows), frame(spark, SCORES, [played(1, "A", "B", 1, 0)])
+    in_a_task = sorted(season_outlook(fixtures, past, 300).collect())
+    limit_groups(100)
+    with_joins = sorted(season_outlook(fixtures, past, 300).collect())
+    assert [row.team for row in in_a_task] == list("ABCD")
+    assert list(map(tuple, in_a_task)) == [pytest.approx(tuple(row), abs=1e-12) for row in with_joins]
+
+
 def test_curves_pooled_range_by_range_equal_the_min_max_formula(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = np.random.default_rng(0)

@@ -19,13 +19,16 @@ TEAM_SEASON = (*LEAGUE_SEASON, "team")
 _CELLS_AT_ONCE = 2**20
 # Every row is played in every trial, so a task takes this many times fewer rows than usual.
 _WORK_PER_ROW = 100
+# The primes 1, 2, 3 and 5 of XXH64.
+_PRIMES = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
 
 def season_outlook(priced_fixtures: DataFrame, usable: DataFrame, trials: int = TRIALS) -> DataFrame:
     """Per team of each league season with fixtures: its points, and what is to be expected of the rest.
 
     ``expected_points`` is exact. ``p_first`` (shared among teams level at the top) and ``mean_place`` are
-    means over the trials. Negative probabilities count as 0. The draws repeat from run to run.
+    means over the trials. Negative probabilities count as 0. A draw depends on the match id and the trial
+    alone, whether the season is played in one task or by joins.
     """
     fixtures = priced_fixtures.where(F.col("home_team") != F.col("away_team"))
     home, draw, away = (F.greatest(p, F.lit(0.0)) for p in probability_columns())
@@ -43,9 +46,8 @@ def season_outlook(priced_fixtures: DataFrame, usable: DataFrame, trials: int =
         return _play_in_task(season, trials)
 
     schema = "league string, season string, team string, p_first double, mean_place double"
-    # As text, since pandas would turn ids into inexact floats beside the missing ones.
-    named = small.withColumn("match_id", F.col("match_id").cast("string"))
-    places = named.groupBy(*LEAGUE_SEASON).applyInPandas(play, schema)
+    seeded = small.withColumn("seed", F.xxhash64("match_id")).drop("match_id")
+    places = seeded.groupBy(*LEAGUE_SEASON).applyInPandas(play, schema)
     if large is not None:
         small, places = small.unionByName(large), places.unionByName(_play_with_joins(large, trials))
     p_win = F.when(F.col("is_home") == 1, F.col("home_cut")).otherwise(1 - F.col("away_cut"))
@@ -61,12 +63,12 @@ def season_outlook(priced_fixtures: DataFrame, usable: DataFrame, trials: int =
 def _play_in_task(season: pd.DataFrame, trials: int) -> pd.DataFrame:
     season = season.sort_values("team", ignore_index=True)
     teams = season.drop_duplicates("team")[list(TEAM_SEASON)]
-    fixture, match_ids = pd.factorize(season["match_id"], sort=True)
+    seeds = season["seed"].to_numpy().view(np.uint64)
     is_home, home_cut, away_cut, points = season[["is_home", "home_cut", "away_cut", "points"]].to_numpy().T
-    rng, firsts, places = np.random.default_rng(0), np.zeros(len(teams)), np.zeros(len(teams))
+    firsts, places = np.zeros(len(teams)), np.zeros(len(teams))
     at_once = max(1, _CELLS_AT_ONCE // len(season))
     for done in range(0, trials, at_once):
-        luck = rng.random((min(at_once, trials - done), len(match_ids)))[:, fixture]
+        luck = _luck(seeds, np.arange(done + 1, min(done + at_once, trials) + 1, dtype=np.uint64))
         wins, draws = np.where(is_home == 1, luck < home_cut, luck >= away_cut), (luck >= home_cut) & (luck < away_cut)
         final = np.add.reduceat(points + WIN_POINTS * wins + DRAW_POINTS * draws, teams.index.to_numpy(), 1)
         place = pd.DataFrame(final).rank(axis=1, method="min", ascending=False).to_numpy()
@@ -75,6 +77,16 @@ def _play_in_task(season: pd.DataFrame, trials: int) -> pd.DataFrame:
     return teams.assign(p_first=firsts / trials, mean_place=places / trials)
 
 
+def _luck(seeds: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    """``unit_hash(match_id, trial)`` by trial and match: XXH64 of the trial's four bytes, seeded by the id's hash."""
+    first, second, third, fifth = _PRIMES
+    state = (seeds + fifth + 4) ^ (trials[:, None] * first)
+    state = (state << 23 | state >> 41) * second + third
+    state = (state ^ (state >> 33)) * second
+    state = (state ^ (state >> 29)) * third
+    return ((state ^ (state >> 32)) >> 11) / float(2**53)
+
+
 def _play_with_joins(rows: DataFrame, trials: int) -> DataFrame:
     """Places follow from the number of teams on each total, so no task sorts the teams of a season."""
     luck, home_cut, away_cut = unit_hash("match_id", "trial"), F.col("home_cut"), F.col("away_cut")
