@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _NEXT_FIELD = r'\G,("(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_NEXT_STANDARD_FIELD = r'\G,("(?:[^"]++|"")*+"|[^,"]*+)'
 _INTEGER = r"\A[+-]?\d+\z"
 _WHOLE_NUMBER = r"\A([+-]?\d+)(?:\.0+)?\z"
 
@@ -18,6 +19,12 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD), 1)
 
 
+def split_standard_fields(record: Column) -> Column:
+    """As ``split_fields``, but a quote inside an unquoted field is broken too."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_STANDARD_FIELD), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
 def is_well_quoted(line: Column, fields: Column) -> Column:
     """Whether splitting reached the line's end, so that each opening quote was closed at a field's end."""
     return F.concat_ws(",", fields) == line

@@ -38,10 +38,16 @@ def flat_map(rows: DataFrame, rows_of: Callable[..., Iterator[dict]], schema: st
         made, size = [], 0
         for row in chain.from_iterable(rows_of(**given) for batch in batches for given in batch.to_pylist()):
             made.append(row)
-            size += sum(len(value) for value in row.values() if isinstance(value, bytes))
+            size += sum(map(_binary_bytes, row.values()))
             if size >= BYTES_PER_BATCH or len(made) >= ROWS_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(made, arrow_schema)
                 made, size = [], 0
         yield pa.RecordBatch.from_pylist(made, arrow_schema)
 
     return rows.mapInArrow(run, schema)
+
+
+def _binary_bytes(value: object) -> int:
+    if isinstance(value, list) and value and isinstance(value[0], bytes):
+        return sum(map(len, value)) + len(value)
+    return len(value) if isinstance(value, bytes) else 0

@@ -50,15 +50,26 @@ def league_of(file_path: Column) -> Column:
     return F.substring_index(file_path, "/", 1)
 
 
-def with_header(files: DataFrame) -> DataFrame:
-    """Add ``header``, the names in a file's first line, and ``places``.
+def header_line() -> Column:
+    """The first line of ``file_text`` that is not empty, without a byte-order mark."""
+    return F.regexp_extract("file_text", _FILE_HEAD, 1)
 
-    ``places`` holds the 1-based position of each of ``FEED_COLUMNS`` there, or 0 if it is absent.
-    """
-    line = F.regexp_extract("file_text", _FILE_HEAD, 1)
+
+def data_lines() -> Column:
+    """The lines of ``file_text`` after its header, empty ones included."""
+    return F.split(F.replace(F.regexp_replace("file_text", _FILE_HEAD, ""), F.lit("\r\n"), F.lit("\n")), "\n")
+
+
+def feed_places() -> Column:
+    """The 1-based position of each of ``FEED_COLUMNS`` among the names in ``header``, or 0 if it is absent."""
+    return F.array(*(F.array_position("header", name).cast("int") for name in FEED_COLUMNS))
+
+
+def with_header(files: DataFrame) -> DataFrame:
+    """Add ``header``, the names in a file's first line, and their ``feed_places`` as ``places``."""
+    line = header_line()
     names = F.when(line == "", F.array().cast("array<string>")).otherwise(F.transform(split_fields(line), unquote))
-    places = F.array(*(F.array_position("header", name).cast("int") for name in FEED_COLUMNS))
-    return files.withColumn("header", names).withColumn("places", places)
+    return files.withColumn("header", names).withColumn("places", feed_places())
 
 
 def parse_lines(files: DataFrame, keep_fields: bool = False) -> DataFrame:
@@ -69,10 +80,9 @@ def parse_lines(files: DataFrame, keep_fields: bool = False) -> DataFrame:
     read, is one rejected row. ``keep_fields`` adds the ``header`` and all of a line's ``fields``.
     """
     carried = [name for name in files.columns if name != "file_text"] + ["header"] * keep_fields
-    body = F.replace(F.regexp_replace("file_text", _FILE_HEAD, ""), F.lit("\r\n"), F.lit("\n"))
     lines = (
         with_header(files.where(is_match_file(F.col("file_path"))))
-        .select(*carried, "places", F.size("header").alias("width"), F.split(body, "\n").alias("lines"))
+        .select(*carried, "places", F.size("header").alias("width"), data_lines().alias("lines"))
         .select(*carried, "places", "width", F.explode_outer("lines").alias("line"))
         .where(~F.col("line").eqNullSafe(""))
         .withColumns({"league": league_of(F.col("file_path")), "fields": split_fields(F.col("line"))})
@@ -123,15 +133,21 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("reject_reason").isNotNull()).select("file_path", "line", "reject_reason")
 
 
-def read_file_texts(
-    spark: SparkSession, data_dir: str, leagues: Sequence[str] = DEFAULT_LEAGUES, piece_bytes: int = PIECE_BYTES
-) -> DataFrame:
-    """Every CSV file directly inside the folders of ``leagues``, in pieces. Fails if a league has none."""
+def list_match_files(spark: SparkSession, data_dir: str, leagues: Sequence[str]) -> tuple[LeagueFolders, DataFrame]:
+    """The league folders, and the CSV files directly inside those of ``leagues``. Fails if a league has none."""
     folders = LeagueFolders.at(spark, data_dir)
     files = folders.list_files(spark, leagues)
     found = {league for (league,) in files.select(league_of(F.col("file_path"))).distinct().collect()}
     if lacking := [league for league in leagues if league not in found]:
         raise FileNotFoundError(f"In {data_dir}, the folders of {lacking} are missing or hold no CSV file")
+    return folders, files
+
+
+def read_file_texts(
+    spark: SparkSession, data_dir: str, leagues: Sequence[str] = DEFAULT_LEAGUES, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """The text of all that ``list_match_files`` finds, in pieces."""
+    folders, files = list_match_files(spark, data_dir, leagues)
     return folders.read(files, piece_bytes)
 
 
