@@ -11,26 +11,38 @@ COMMON_TIME_FORMATS = (FEED_TIME_FORMAT, "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH
 
 _PADDED_TIME = r"\A\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d:\d\d\z"
 _ANY_TIME = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d:\d\d)\z"
+_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
 
 # Seasons start on 1 August, which is this many days before New Year, leap year or not.
 _DAYS_FROM_SEASON_START_TO_NEW_YEAR = 153
 
 
-def parse_event_time(text: Column) -> Column:
-    """Read ``M/d/yyyy H:mm:ss``; any other text and impossible dates or times give null.
+def parse_event_time(text: Column, day_first: bool = False) -> Column:
+    """Read ``M/d/yyyy H:mm:ss``, or ``d/M/...`` if ``day_first``; any other text and impossible times give null.
 
     This runs on every incident. Rearranging the text to ISO order and casting it is several
     times cheaper than a pattern parser, and zero-padded text needs only byte slices for that.
     """
     raw = text.cast("binary")
     dash = F.lit(b"-")
-    sliced = F.concat(raw.substr(7, 4), dash, raw.substr(1, 2), dash, raw.substr(4, 2), raw.substr(11, 9))
+    month, day = (raw.substr(start, 2) for start in ((4, 1) if day_first else (1, 4)))
+    sliced = F.concat(raw.substr(7, 4), dash, month, dash, day, raw.substr(11, 9))
     iso = F.when(text.rlike(_PADDED_TIME), sliced.cast("string")).when(
-        text.rlike(_ANY_TIME), F.regexp_replace(text, _ANY_TIME, "$3-$1-$2 $4")
+        text.rlike(_ANY_TIME), F.regexp_replace(text, _ANY_TIME, "$3-$2-$1 $4" if day_first else "$3-$1-$2 $4")
     )
     return iso.try_cast("timestamp_ntz")
 
 
+def parse_iso_time(text: Column) -> Column:
+    """Read exactly ``yyyy-MM-dd``, a space or T, and ``HH:mm:ss``; anything else gives null."""
+    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+
+
+def format_feed_time(moment: Column) -> Column:
+    """A time written as the feed writes it."""
+    return F.regexp_replace(moment.cast("string"), r"\A(\d{4})-(\d\d)-(\d\d)", "$2/$3/$1")
+
+
 def as_feed_time(text: Column, formats: Sequence[str]) -> Column:
     """Read a time by the first of these Spark patterns that fits, and write it as the feed does; else null."""
 
@@ -44,8 +56,7 @@ def as_feed_time(text: Column, formats: Sequence[str]) -> Column:
             moment = F.when(text.contains(letters), moment)
         return moment
 
-    iso = F.coalesce(*map(read, formats), F.lit(None)).cast("string")
-    return F.regexp_replace(iso, r"\A(\d{4})-(\d\d)-(\d\d)", "$2/$3/$1")
+    return format_feed_time(F.coalesce(*map(read, formats), F.lit(None)))
 
 
 def season_end_year(moment: Column) -> Column:
