@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.betting import BET_RULES, SAFE_BET_THRESHOLD
 from touchline.functions.outcomes import PROBABILITIES
-from touchline.operators import backtest, bets, bootstrap, forecasts, odds, sketches
+from touchline.operators import backtest, bets, bootstrap, coverage, forecasts, in_play_odds, odds, sketches
 from touchline.operators.matches import MATCH_ID
 from touchline.plans.inputs import Inputs, Leagues
 from touchline.session import materialize, output_folder, run_concurrently
+from touchline.sources.match_store import MatchStore
 from touchline.sources.sinks import quarantine, write_report
 
 
@@ -67,6 +69,32 @@ def compare_odds(spark: SparkSession, tables_dir: str, leagues: Leagues = None)
     return compared.select(*odds.PRICE_LINE, "season", "p_model", "model_odds", "book_odds", "p_implied", "edge")
 
 
+def compare_in_play_odds(spark: SparkSession, tables_dir: str, leagues: Leagues = None) -> DataFrame:
+    """Every price quoted during play, with the match state then and its edge against how such states ended before.
+
+    ``leagues`` limits the quotes; precedents always come from all leagues.
+    """
+    everywhere, quotes = Inputs(spark, tables_dir), Inputs(spark, tables_dir, leagues).table("odds_quotes")
+    return in_play_odds.compare_in_play_odds(quotes, everywhere.table("incidents"), everywhere.usable_scores())
+
+
+def build_match_store(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, n_buckets: int | None = None
+) -> DataFrame:
+    """Store matches and valid quotes for joins without a shuffle, and report where the two feeds disagree.
+
+    Invalid quotes are quarantined. ``MatchStore.open`` reads the store later.
+    """
+    inputs, store_dir = Inputs(spark, tables_dir), output_folder(spark, store_dir, "match_store")
+    quotes = inputs.table("odds_quotes")
+    store, _ = run_concurrently(
+        spark,
+        lambda: MatchStore.write(inputs.matches(), odds.valid_quotes(quotes).distinct(), store_dir, n_buckets),
+        lambda: quarantine(odds.invalid_quotes(quotes), store_dir, "quotes"),
+    )
+    return store.per_match(partial(coverage.quote_coverage, fixtures=inputs.table("fixtures")))
+
+
 def safe_bets(
     spark: SparkSession,
     tables_dir: str,
