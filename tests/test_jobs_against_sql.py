@@ -37,6 +37,10 @@ SPLITTING_JOBS = {
     "priced_matches": 5,
     "warm_start_ratings": 5,
     "prematch_features": 5,
+    "compare_in_play_odds": 4,
+    "build_match_store": 30,
+    "goal_threat_features": 4,
+    "feature_drift": 40,
 }
 CASES = [
     *((name, "generated") for name in EXACT_JOBS),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import descriptive, features, in_match
+from touchline.operators import descriptive, features, goal_threat, in_match, trend_breaks
 from touchline.operators.matches import SCORE_COLUMNS, usable_matches
 from touchline.plans.inputs import Inputs, Leagues
 from touchline.session import materialize, output_folder, run_concurrently
@@ -33,6 +33,13 @@ def league_trends(spark: SparkSession, tables_dir: str, leagues: Leagues = None)
     return descriptive.league_trends(Inputs(spark, tables_dir, leagues).matches())
 
 
+def league_trend_breaks(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, penalty: float = trend_breaks.PENALTY
+) -> DataFrame:
+    """The months in which a league's scoring, home win rate or draw rate shifted to a new level."""
+    return trend_breaks.trend_breaks(Inputs(spark, tables_dir, leagues).matches(), penalty)
+
+
 def seasonal_patterns(spark: SparkSession, tables_dir: str, leagues: Leagues = None) -> DataFrame:
     """Result rates and scoring of each league over the months of the year."""
     return descriptive.seasonal_patterns(Inputs(spark, tables_dir, leagues).matches())
@@ -77,6 +84,14 @@ def team_form(
     return features.team_form(Inputs(spark, tables_dir, leagues).usable_scores(), size)
 
 
+def goal_threat_features(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, size: int = features.FORM_MATCHES
+) -> DataFrame:
+    """Before every match, how likely each side's recent play, and that of its opponents, led on to a goal."""
+    inputs = Inputs(spark, tables_dir, leagues)
+    return goal_threat.goal_threat_features(inputs.table("incidents"), inputs.usable_scores(), size)
+
+
 def schedule_context(spark: SparkSession, tables_dir: str, leagues: Leagues = None) -> DataFrame:
     """Each side's rest, fixture congestion and season so far, before every match."""
     return features.schedule_context(Inputs(spark, tables_dir, leagues).usable_scores())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import calibration, evaluation, features, forecasts, odds, pricing
+from touchline.operators import calibration, evaluation, features, forecasts, odds, pricing, significance
 from touchline.plans.inputs import Inputs, Leagues
 from touchline.session import materialize, output_folder
 from touchline.sources.sinks import quarantine, write_table
@@ -54,6 +54,17 @@ def evaluate_predictions(spark: SparkSession, tables_dir: str, leagues: Leagues
     return evaluation.evaluate_predictions(_predictions(Inputs(spark, tables_dir, leagues)))
 
 
+def model_significance(
+    spark: SparkSession,
+    tables_dir: str,
+    leagues: Leagues = None,
+    level: float = significance.SIGNIFICANCE_LEVEL,
+    trials: int = significance.TRIALS,
+) -> DataFrame:
+    """Test whether one model really beats another on the same matches, allowing for the many pairs compared."""
+    return significance.model_significance(_predictions(Inputs(spark, tables_dir, leagues)), level, trials)
+
+
 def model_consistency(spark: SparkSession, tables_dir: str, leagues: Leagues = None) -> DataFrame:
     """How stable each model's accuracy is across leagues and seasons, and where it is worst."""
     return evaluation.model_consistency(_predictions(Inputs(spark, tables_dir, leagues)))

@@ -17,7 +17,7 @@ from touchline.functions.outcomes import PROBABILITIES
 from touchline.models import in_play, robustness, validation
 from touchline.models.classifiers import MATCH_INPUTS
 from touchline.models.ensemble import ENSEMBLE, HOLDOUT_START, OutcomeModels, fit_ensemble, fit_models, split_holdout
-from touchline.operators import backtest, bets, evaluation, features, in_match, pricing
+from touchline.operators import backtest, bets, drift, evaluation, features, in_match, pricing
 from touchline.operators.matches import LEAGUE_SEASON, MATCH_ID
 from touchline.plans.inputs import Inputs, Leagues
 from touchline.session import materialize, output_folder, run_concurrently, small_table
@@ -60,6 +60,14 @@ def feature_correlations(spark: SparkSession, tables_dir: str, leagues: Leagues
     return features.feature_correlations(features.prematch_features(Inputs(spark, tables_dir, leagues).usable()))
 
 
+def feature_drift(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, holdout_start: str = HOLDOUT_START
+) -> DataFrame:
+    """How far each feature of each later season has moved from what the models saw of that league in training."""
+    table = _feature_table(Inputs(spark, tables_dir, leagues).usable())
+    return drift.feature_drift(*split_holdout(table, holdout_start))
+
+
 def outcome_model(
     spark: SparkSession, tables_dir: str, kind: str = "logistic", holdout_start: str = HOLDOUT_START
 ) -> DataFrame:
