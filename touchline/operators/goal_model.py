@@ -2,12 +2,15 @@
 
 The log of a side's mean is the league's level, plus its advantage if at home, plus the team's attack,
 minus the opponent's defence. The fit maximises the log-likelihood less ``PENALTY`` times the sum of all
-squared strengths, by accelerated gradient ascent with restarts. A league of a checked size is fitted
-in one task, and a larger one by the same steps as joins.
+squared strengths. A league of a checked size is fitted in one task by Newton's method. A larger one is
+fitted by joins, with accelerated gradient ascent. A fit that does not settle fails the job.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,6 +25,8 @@ from touchline.session import save_step, scratch_steps
 PENALTY = 5.0
 # The fit ends when no slope is steeper. The penalty keeps every strength within a tenth of that.
 MAX_SLOPE = 2e-5
+MAX_NEWTON_STEPS = 200
+MAX_GRADIENT_STEPS = 5000
 MEANS = tuple(f"{side}_mean_goals" for side in SIDES)
 # A mean depends on up to four strengths, so each may take only a quarter of its own Newton step.
 _STEP = 0.25
@@ -63,15 +68,41 @@ def _fit_in_task(pairings: pa.Table) -> pa.Table:
     term, names = coded.indices.to_numpy(), coded.dictionary.to_pylist()
     sign = np.array([-1.0 if name.startswith("defence:") else 1.0 for name in names])
     matches, scored = pairings["matches"].to_numpy(), np.bincount(term, pairings["goals"].to_numpy()[pairing])
-    value, reached, streak = np.zeros(len(names)), np.zeros(len(names)), 0
-    while True:
-        expected = np.bincount(term, (matches * np.exp(np.bincount(pairing, (sign * value)[term])))[pairing])
+    league, value = pairings["league"][0], np.zeros(len(names))
+
+    def log_means(strengths: np.ndarray) -> np.ndarray:
+        return np.bincount(pairing, (sign * strengths)[term])
+
+    def bend(means: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        return sign * np.bincount(term, (means * log_means(direction))[pairing]) + 2 * PENALTY * direction
+
+    for _ in range(MAX_NEWTON_STEPS):
+        means = matches * np.exp(log_means(value))
+        expected = np.bincount(term, means[pairing])
         slope = sign * (scored - expected) - 2 * PENALTY * value
         if _excess(slope, scored).max() <= 0:
-            return pa.table({"league": pa.repeat(pairings["league"][0], len(names)), "term": names, "value": value})
-        target = value + _STEP * slope / (np.maximum(scored, expected) + 2 * PENALTY)
-        streak = streak + 1 if slope @ (target - reached) > 0 else 0
-        value, reached = _with_momentum(target, reached, streak), target
+            return pa.table({"league": pa.repeat(league, len(names)), "term": names, "value": value})
+        step = _conjugate_gradients(partial(bend, means), expected + 2 * PENALTY, slope)
+        # The curvature holds only nearby, so no mean may change by more than a factor of e at once.
+        value += step / max(1, np.abs(log_means(step)).max())
+    raise ArithmeticError(f"The goal model of {league} did not settle in {MAX_NEWTON_STEPS} steps")
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """Solve a positive definite system without forming its matrix, which would have a cell per pair of teams."""
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    start = size = residual @ direction
+    for _ in range(len(target)):
+        image = multiply(direction)
+        length = size / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        earlier, size = size, residual @ (residual / diagonal)
+        if size <= 1e-12 * start:
+            break
+        direction = residual / diagonal + size / earlier * direction
+    return solution
 
 
 def _fit_with_joins(pairings: DataFrame) -> DataFrame:
@@ -79,7 +110,7 @@ def _fit_with_joins(pairings: DataFrame) -> DataFrame:
     value, reached, slope, target = map(F.col, ("value", "reached", "slope", "target"))
     state, streak = uses.select(*_STRENGTH).distinct().withColumns({"value": F.lit(0.0), "reached": F.lit(0.0)}), 0
     with scratch_steps(pairings.sparkSession) as step:
-        while True:
+        for _ in range(MAX_GRADIENT_STEPS):
             means = join_splittable(uses, state, _STRENGTH).groupBy(*pairings.columns)
             means = means.agg((F.col("matches") * F.exp(F.sum(_sign() * value))).alias("expected"))
             totals = means.withColumn("term", F.explode("terms")).groupBy(*_STRENGTH)
@@ -96,6 +127,7 @@ def _fit_with_joins(pairings: DataFrame) -> DataFrame:
             streak = streak + 1 if progress > 0 else 0
             ahead = _with_momentum(target, reached, streak)
             state = state.select(*_STRENGTH, ahead.alias("value"), target.alias("reached"))
+    raise ArithmeticError(f"The goal model did not settle in {MAX_GRADIENT_STEPS} steps")
 
 
 def _excess(slope: Column | np.ndarray, scored: Column | np.ndarray) -> Column | np.ndarray:

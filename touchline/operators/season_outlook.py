@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.numeric import unit_hash
 from touchline.functions.outcomes import DRAW_POINTS, WIN_POINTS, probability_columns
 from touchline.operators.matches import LEAGUE_SEASON, team_sides
 from touchline.operators.skew import group_limit, join_splittable, split_by_size
@@ -19,8 +20,9 @@ TEAM_SEASON = (*LEAGUE_SEASON, "team")
 _CELLS_AT_ONCE = 2**20
 # Every row is played in every trial, so a task takes this many times fewer rows than usual.
 _WORK_PER_ROW = 100
-# The primes 1, 2, 3 and 5 of XXH64.
-_PRIMES = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
+# A prime small enough for the product of two remainders to fit a long.
+_PRIME = 2**31 - 1
+_SEEDS = [f"seed_{n}" for n in range(4)]
 
 
 def season_outlook(priced_fixtures: DataFrame, usable: DataFrame, trials: int = TRIALS) -> DataFrame:
@@ -46,10 +48,9 @@ def season_outlook(priced_fixtures: DataFrame, usable: DataFrame, trials: int =
         return _play_in_task(season, trials)
 
     schema = "league string, season string, team string, p_first double, mean_place double"
-    seeded = small.withColumn("seed", F.xxhash64("match_id")).drop("match_id")
-    places = seeded.groupBy(*LEAGUE_SEASON).applyInPandas(play, schema)
+    places = _seeded(small).groupBy(*LEAGUE_SEASON).applyInPandas(play, schema)
     if large is not None:
-        small, places = small.unionByName(large), places.unionByName(_play_with_joins(large, trials))
+        small, places = small.unionByName(large), places.unionByName(_play_with_joins(_seeded(large), trials))
     p_win = F.when(F.col("is_home") == 1, F.col("home_cut")).otherwise(1 - F.col("away_cut"))
     gain = WIN_POINTS * p_win + DRAW_POINTS * (F.col("away_cut") - F.col("home_cut"))
     totals = small.groupBy(*TEAM_SEASON).agg(
@@ -63,12 +64,12 @@ def season_outlook(priced_fixtures: DataFrame, usable: DataFrame, trials: int =
 def _play_in_task(season: pd.DataFrame, trials: int) -> pd.DataFrame:
     season = season.sort_values("team", ignore_index=True)
     teams = season.drop_duplicates("team")[list(TEAM_SEASON)]
-    seeds = season["seed"].to_numpy().view(np.uint64)
+    seeds = season[_SEEDS].to_numpy().T
     is_home, home_cut, away_cut, points = season[["is_home", "home_cut", "away_cut", "points"]].to_numpy().T
     firsts, places = np.zeros(len(teams)), np.zeros(len(teams))
     at_once = max(1, _CELLS_AT_ONCE // len(season))
     for done in range(0, trials, at_once):
-        luck = _luck(seeds, np.arange(done + 1, min(done + at_once, trials) + 1, dtype=np.uint64))
+        luck = _luck(seeds, np.arange(done + 1, min(done + at_once, trials) + 1)[:, None])
         wins, draws = np.where(is_home == 1, luck < home_cut, luck >= away_cut), (luck >= home_cut) & (luck < away_cut)
         final = np.add.reduceat(points + WIN_POINTS * wins + DRAW_POINTS * draws, teams.index.to_numpy(), 1)
         place = pd.DataFrame(final).rank(axis=1, method="min", ascending=False).to_numpy()
@@ -77,19 +78,22 @@ def _play_in_task(season: pd.DataFrame, trials: int) -> pd.DataFrame:
     return teams.assign(p_first=firsts / trials, mean_place=places / trials)
 
 
-def _luck(seeds: np.ndarray, trials: np.ndarray) -> np.ndarray:
-    """``unit_hash(match_id, trial)`` by trial and match: XXH64 of the trial's four bytes, seeded by the id's hash."""
-    first, second, third, fifth = _PRIMES
-    state = (seeds + fifth + 4) ^ (trials[:, None] * first)
-    state = (state << 23 | state >> 41) * second + third
-    state = (state ^ (state >> 33)) * second
-    state = (state ^ (state >> 29)) * third
-    return ((state ^ (state >> 32)) >> 11) / float(2**53)
+def _seeded(rows: DataFrame) -> DataFrame:
+    seeds = {name: F.pmod(F.xxhash64("match_id", F.lit(name)), F.lit(_PRIME)) for name in _SEEDS}
+    return rows.withColumns(seeds).drop("match_id")
+
+
+def _luck(seeds: Sequence[Column] | np.ndarray, trial: Column | np.ndarray) -> Column | np.ndarray:
+    """A draw from [0, 1): a match's own random cubic at the trial's number. Any four trials are independent."""
+    value = 0
+    for seed in seeds:
+        value = (value * trial + seed) % _PRIME
+    return value / _PRIME
 
 
 def _play_with_joins(rows: DataFrame, trials: int) -> DataFrame:
     """Places follow from the number of teams on each total, so no task sorts the teams of a season."""
-    luck, home_cut, away_cut = unit_hash("match_id", "trial"), F.col("home_cut"), F.col("away_cut")
+    luck, home_cut, away_cut = _luck([*map(F.col, _SEEDS)], F.col("trial")), F.col("home_cut"), F.col("away_cut")
     wins = F.when(F.col("is_home") == 1, luck < home_cut).otherwise(luck >= away_cut)
     gain = F.when(wins, WIN_POINTS).when((luck >= home_cut) & (luck < away_cut), DRAW_POINTS).otherwise(F.col("points"))
     tried = rows.repartition(*TEAM_SEASON).withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
