@@ -59,7 +59,7 @@ def recovered(text):
         return len(fields) == 7 and all(fits(fields[place], limit) for place, limit in limits.items())
 
     for line, fields in read_from_start(text, is_good):
-        values = [(int(field) if n in limits else field) if field else None for n, field in enumerate(fields or [""] * 7)]
+        values = [(int(raw) if n in limits else raw) if raw else None for n, raw in enumerate(fields or [""] * 7)]
         yield "AAA", *values, None if fields else line
 
 
@@ -93,7 +93,7 @@ def test_any_cuts_give_the_records_of_a_reading_from_the_start(tmp_path_factory,
 def test_recovered_rows_do_not_depend_on_the_pieces(spark, tmp_path, limit_groups, piece_bytes, group_limit):
     limit_groups(group_limit)
     body = damaged_body(300) + '9,"no line end'
-    folder = write_files(tmp_path, {"AAA_combined.csv": f"﻿{HEADER}\r\n{body}"})
+    folder = write_files(tmp_path, {"AAA_combined.csv": f"\ufeff{HEADER}\r\n{body}"})
     found = recover_combined_tables(spark, folder, ["AAA"], folder, piece_bytes).collect()
     assert sorted(map(tuple, found), key=repr) == sorted(recovered(body), key=repr)
     set_aside = spark.read.parquet(f"{folder}/quarantine/lines").collect()
@@ -107,7 +107,8 @@ def test_the_quote_state_is_carried_through_pieces_that_cannot_tell_it(spark, tm
     folder = write_files(tmp_path, {"AAA_combined.csv": "HomeTeam,AwayTeam,Incident\n" + '",","\n' * 41})
     found = parse_tables(spark, folder, ["AAA"], piece_bytes=9).groupBy("reject_reason").count().collect()
     expected = [fields is None for _, fields in read_from_start('",","\n' * 41, lambda fields: len(fields) == 3)]
-    assert dict(found) == {None: expected.count(False), "broken_quote": expected.count(True)} == {None: 20, "broken_quote": 1}
+    assert expected == [False] * 20 + [True]
+    assert dict(found) == {None: 20, "broken_quote": 1}
 
 
 @pytest.mark.parametrize("quote", ["", '"'], ids=["plain", "fully_quoted"])
@@ -123,7 +124,8 @@ def test_a_broken_quote_costs_one_line(spark, tmp_path, quote):
 def test_a_whole_record_with_a_bad_number_leaves_no_fragment_behind(spark, tmp_path):
     folder = write_files(tmp_path, {"AAA_combined.csv": 'Incident,Minute\n"one\ntwo\nthree",45+2\n\nF1,3\n'})
     assert load_leagues(spark, folder, ["AAA"], folder).select("incident", "match_minute").collect() == [("F1", 3)]
-    assert spark.read.parquet(f"{folder}/quarantine/lines").first()[1:] == ('"one\ntwo\nthree",45+2', "bad_match_minute")
+    (set_aside,) = spark.read.parquet(f"{folder}/quarantine/lines").collect()
+    assert set_aside[1:] == ('"one\ntwo\nthree",45+2', "bad_match_minute")
 
 
 def test_one_file_is_read_by_many_tasks(spark, tmp_path):

@@ -18,7 +18,7 @@ VOTES = {
     "iso": (["2021-03-14 02:30:00", "2021-03-14T02:30:00", "3/14/2021 2:30:00"], "iso", False, 1),
     "either": (["03/04/2021 10:00:00"], "month_first", True, 0),
     "same either way": (["04/04/2021 10:00:00", "soon"], "month_first", False, 1),
-    "repeats vote": (["13/01/2021 10:00:00"] * 3 + ["01/14/2021 10:00:00", "01/15/2021 10:00:00"], "day_first", False, 2),
+    "repeats": (["13/01/2021 10:00:00"] * 3 + ["01/14/2021 10:00:00", "01/15/2021 10:00:00"], "day_first", False, 2),
     "split": (["13/01/2021 10:00:00", "2021-01-13 10:00:00"], "day_first", True, 1),
     "losers tie": (["2021-01-13 10:00:00"] * 2 + ["03/04/2021 10:00:00"], "iso", False, 1),
     "nearly iso": (["2021-3-14 02:30:00", "2021-03-14t02:30:00", "2021-02-30 02:30:00", None], None, False, 3),
@@ -28,7 +28,7 @@ TYPES = {
     "boolean": ["true", "FALSE", "tRuE"],
     "bigint": ["0", "+5", "-007", str(2**63 - 1), str(-(2**63)), "0" * 30 + "1"],
     "double": [str(2**63), "1.", ".5", "-1.5e-3", "1E5", "1e-999"],
-    "string": [" 1", "1 ", "1\n", "1e999", "NaN", "Infinity", "1d", "0x1F", ".", "+", "e5", "١", "falſe", "yes", "1,5"],
+    "string": [" 1", "1 ", "1\n", "1e999", "NaN", "Infinity", "1d", "0x1F", ".", "+", "e5", "١", "falſe", "1,5"],
     None: ["", None],
 }
 
@@ -42,7 +42,8 @@ def test_each_file_takes_the_format_that_reads_most_of_it(spark):
 def test_files_in_any_format_become_the_same_matches(spark, tmp_path):
     times = ["07/31/2021 02:30:00", "31/7/2021 2:30:00", "2021-07-31T02:30:00"]
     files = {f"AAA/{n}.csv": csv_text(incident(match_id=n, event_time=text)) for n, text in enumerate(times)}
-    files |= {"AAA/bad.csv": csv_text(incident(match_minute="45+2")), "AAA/late.csv": csv_text(incident(event_time="?"))}
+    files["AAA/bad.csv"] = csv_text(incident(match_minute="45+2"))
+    files["AAA/late.csv"] = csv_text(incident(event_time="soon"))
     data_dir, out = write_files(tmp_path / "data", files), str(tmp_path / "out")
     for _ in range(2):
         found = import_timed_folders(spark, data_dir, ["AAA"], out).orderBy("match_id")

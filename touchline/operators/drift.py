@@ -28,8 +28,8 @@ def feature_drift(training: DataFrame, holdout: DataFrame, features: Sequence[st
     """
     later = materialize(_value_counts(holdout, LEAGUE_SEASON, features, "holdout"))
     seasons = materialize(later.groupBy("league").agg(F.collect_set("season").alias("season")))
-    earlier = _value_counts(training, ["league"], features, "train")
-    earlier = join_splittable(earlier, broadcast_if_small(seasons), ["league"]).withColumn("season", F.explode("season"))
+    known = _value_counts(training, ["league"], features, "train")
+    earlier = join_splittable(known, broadcast_if_small(seasons), ["league"]).withColumn("season", F.explode("season"))
     both = later.unionByName(earlier, allowMissingColumns=True).groupBy(*_COMPARISON, "value")
     counts = materialize(both.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _SETS)))
 
