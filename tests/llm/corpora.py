@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 # Names that the operators use inside or return, and one that needs quoting.
 CLASHING_NAMES = (
     "row text_key their_doc_id origin place seat shard slot anchors edges left n_words n_removed kept trusted "
-    "training words bucket component region count score spans token_ids _key_hash odd.name"
+    "training words bucket component region count score spans token_ids _key_hash odd.name "
+    "tree key digest position width proof root leaf term part item value rank group_id toxic hits family"
 ).split()
 
 ODD_ROWS = [
@@ -48,7 +49,10 @@ def table(spark, rows, **types):
 
 def corpus(spark, rows, partitions=3):
     """Rows of id and text as documents that also have every clashing column, of an unexpected type."""
-    docs = table(spark, rows, doc_id=pa.int64(), text=pa.string()).coalesce(partitions)
+    return with_clashing_columns(table(spark, rows, doc_id=pa.int64(), text=pa.string()).coalesce(partitions))
+
+
+def with_clashing_columns(docs):
     return docs.select("*", *(F.create_map(F.lit(1), F.lit(name)).alias(name) for name in CLASHING_NAMES))
 
 

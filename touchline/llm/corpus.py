@@ -19,9 +19,9 @@ def read_corpus_table(spark: SparkSession, tables_dir: str, table: str) -> DataF
     return spark.read.parquet(escape_glob(f"{tables_dir}/{table}.parquet"))
 
 
-def held_out(folds: int) -> Column:
-    """True for one document in ``folds``, by a checksum of its id; false where the id is null."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
+def held_out(folds: int, fold: int = 0) -> Column:
+    """True for the documents of one of ``folds`` folds, by a checksum of their id; false where the id is null."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def replace_all(text: Column, characters: str, by: str) -> Column:

@@ -16,6 +16,7 @@ BATCH_BYTES = 2 * 2**20
 
 # Alphabets: per byte, whether it belongs to a word. Bytes beyond ASCII always do.
 NOT_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
+LETTERS = bytes(byte > 0x7F or bytes([byte]).isalpha() for byte in range(256))
 LETTERS_AND_DIGITS = bytes(byte > 0x7F or bytes([byte]).isalnum() for byte in range(256))
 
 
