@@ -42,6 +42,7 @@ def packed(ids):
         (jobs.report_near_duplicates, "near_duplicates"),
         (jobs.report_quality, "text_measures"),
         (jobs.score_documents, "unigram_scores"),
+        (jobs.report_source_divergence, "source_divergence"),
     ],
 )
 def test_job_equals_its_sql(spark, tables_dir, documents, job, name):
@@ -84,3 +85,11 @@ def test_held_out_languages_are_recognised(spark, tables_dir, documents):
     assert [row.held_out for row in found] == [checksum(doc["doc_id"]) % 5 == 0 for doc in documents]
     right = Counter(row.lang_pred == doc["lang"] for row, doc in zip(found, documents) if row.held_out)
     assert right[True] / right.total() > 0.97
+
+
+def test_held_out_toxic_documents_are_recognised(spark, data_root):
+    found = jobs.report_toxicity(spark, str(data_root / "sf0.1")).collect()
+    toxic = {row["doc_id"]: row["toxic"] for row in pq.read_table(data_root / "sf0.1/labels.parquet").to_pylist()}
+    assert all(row.held_out == (checksum(row.doc_id) % 3 == 1) and 0 <= row.score <= 1 for row in found)
+    cases = Counter((toxic[row.doc_id], row.predicted) for row in found if row.held_out and row.doc_id in toxic)
+    assert cases[1, 1] > 20 * max(cases[1, 0], cases[0, 1], 1)

@@ -1,4 +1,4 @@
-"""Runnable jobs: each applies one operator to the whole ``documents`` table and reports one row per document.
+"""Runnable jobs: each applies one operator to the whole ``documents`` table, and most report a row per document.
 
 Texts and token ids are reported as digests, so that two runs are cheap to compare. The operators
 return the texts, spans and ids themselves.
@@ -13,16 +13,20 @@ from touchline.llm.bpe import decode_documents, encode_documents
 from touchline.llm.context_mixing import MixingParams, fit_mixing_model, mixing_scores
 from touchline.llm.corpus import ROW_KEY, held_out, join_by_row_key, read_corpus_table, split_words
 from touchline.llm.decontamination import ContaminationRule, find_contamination
+from touchline.llm.divergence import DivergenceRule, audit_sources
 from touchline.llm.language_id import fit_languages, label_languages
+from touchline.llm.merkle import TreeLayout, build_manifest, hexadecimal, proof_digest, verify_documents
 from touchline.llm.near_dedup import group_near_duplicates
 from touchline.llm.quality import QualityRules, fit_log_ratios, judge_quality, trusted_documents
 from touchline.llm.sharding import assign_shards, write_shards
 from touchline.llm.shingles import Similarity
 from touchline.llm.substring_dedup import RepeatRule, remove_repeats
 from touchline.llm.token_files import read_token_files, write_token_files
+from touchline.llm.toxicity import ContextRule, LexiconRule, fit_toxicity, score_toxicity
 from touchline.llm.unigram import unigram_scores
 from touchline.llm.warc import convert_arc, list_archives
 from touchline.session import output_folder
+from touchline.sources.sinks import write_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -140,6 +144,60 @@ def report_quality(spark: SparkSession, tables_dir: str, rules: QualityRules = Q
     return judge_quality(docs, fit_log_ratios(docs, trusted_documents(labels), rules), rules).drop("text_key")
 
 
+def report_toxicity(
+    spark: SparkSession,
+    tables_dir: str,
+    folds: int = 3,
+    held_out_fold: int = 1,
+    threshold: float = 0.7,
+    lexicon: LexiconRule = LexiconRule(),
+    context: ContextRule = ContextRule(),
+) -> DataFrame:
+    """Score every document for toxicity, learning from the ``labels`` of all but one of ``folds`` folds."""
+    docs, labels = (read_corpus_table(spark, tables_dir, table) for table in ("documents", "labels"))
+    unseen = held_out(folds, held_out_fold)
+    return score_toxicity(docs, fit_toxicity(docs, labels.where(~unseen), lexicon, context)).select(
+        "doc_id",
+        unseen.alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        F.size("hits").alias("n_hits"),
+    )
+
+
+def report_source_divergence(
+    spark: SparkSession, tables_dir: str, rule: DivergenceRule = DivergenceRule()
+) -> DataFrame:
+    """Rank, for every source of every language, the sources least like it and the terms that it overuses."""
+    return audit_sources(read_corpus_table(spark, tables_dir, "documents"), rule)
+
+
+def write_manifest(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, layout: TreeLayout = TreeLayout()
+) -> DataFrame:
+    """Write the documents' Merkle manifest as ``manifest.parquet``, and return the root to publish."""
+    manifest = build_manifest(read_corpus_table(spark, tables_dir, "documents"), layout)
+    stored = write_table(manifest, f"{output_folder(spark, output_dir, 'manifest')}/manifest.parquet")
+    return stored.groupBy(hexadecimal("root").alias("root")).agg(F.count("*").alias("n_documents"))
+
+
+def check_manifest(
+    spark: SparkSession, tables_dir: str, manifest_dir: str | None = None, layout: TreeLayout = TreeLayout()
+) -> DataFrame:
+    """Tell for every document whether it is still what the manifest, by default the one beside it, recorded."""
+    manifest = read_corpus_table(spark, manifest_dir or tables_dir, "manifest")
+    return verification_report(read_corpus_table(spark, tables_dir, "documents"), manifest, layout)
+
+
+def verification_report(docs: DataFrame, manifest: DataFrame, layout: TreeLayout = TreeLayout()) -> DataFrame:
+    """``verify_documents`` in hexadecimal, with one digest in place of each proof."""
+    return verify_documents(docs, manifest, layout).withColumn("proof_sha256", proof_digest(F.col("proof"))).select(
+        "doc_id",
+        *(hexadecimal(name).alias(name) for name in ("leaf", "subroot", "root", "proof_sha256", "folded_root")),
+        "verified",
+    )
+
+
 def convert_archives(
     spark: SparkSession, data_dir: str, min_revisit_bytes: int = 1000, output_dir: str | None = None
 ) -> DataFrame:
