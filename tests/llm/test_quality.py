@@ -1,5 +1,6 @@
 import math
 import re
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -107,6 +108,37 @@ def test_only_good_and_harmless_labels_are_trusted(spark):
     assert trusted_documents(labels).collect() == [(1,)]
 
 
+def test_verdicts_equal_a_plain_application_of_the_rules(spark):
+    rules = QualityRules(min_words=20, min_log_ratio=-0.3, foreign_ratio=3, max_foreign_share=0.05)
+    rows = [(n, " ".join(prose(n, 15 + n, ("ba", "ko")) + ["spam"] * (n % 9) * (n >= 20))) for n in range(60)]
+    ngrams = {n: [*words_of(text), *zip(words_of(text), [*words_of(text)[1:], None])] for n, text in rows}
+    raw, target = (Counter(ngram for n in range(stop) for ngram in ngrams[n]) for stop in (60, 20))
+    ratio = {ngram: (target[ngram] + 4) / (n * target.total() / raw.total() + 4) for ngram, n in raw.items()}
+
+    def verdict(doc_id, text):
+        n_words, *_, n_repeat_words = measured(text)
+        foreign = sum(ratio[word] <= 1 / 3 for word in words_of(text))
+        alike = sum(math.log(ratio[ngram]) for ngram in ngrams[doc_id]) >= -0.3 * len(ngrams[doc_id])
+        kept = n_words >= 20 and 2 * n_repeat_words <= n_words and alike and foreign <= max(1, n_words / 20)
+        return doc_id, foreign / n_words, kept
+
+    found = sorted(judged(spark, rows, range(20), rules).select("doc_id", "foreign_share", "kept").collect())
+    assert found == [verdict(*row) for row in rows]
+    assert {row.kept for row in found if row.foreign_share} == {True, False}
+
+
+def test_filtering_the_verdict_of_a_long_text_costs_no_more_than_reading_it(spark):
+    verdicts = judged(spark, [(1, " ".join(prose(1, 20_000)))], [1])
+
+    def seconds(rows):
+        started = time.perf_counter()
+        assert len(rows.collect()) == 1
+        return time.perf_counter() - started
+
+    plain = seconds(verdicts)
+    assert seconds(verdicts.where("kept")) < 3 * plain + 2
+
+
 def test_the_plan_holds_no_python(spark):
     plan = judged(spark, ODD_ROWS, [903])._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|InArrow", plan)

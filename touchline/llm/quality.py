@@ -20,6 +20,8 @@ from touchline.session import save_step
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 3
+# The weights are broadcast, at two numbers per bucket in use.
+MAX_BUCKETS = 2**22
 # Weights are summed as whole millionths, so that no verdict depends on the order of the sum.
 _UNIT = 1_000_000
 # Enough for any index of an array.
@@ -48,6 +50,10 @@ class QualityRules:
     word_buckets: int = 2**20
     pair_buckets: int = 2**16
 
+    def __post_init__(self) -> None:
+        if min(self.word_buckets, self.pair_buckets) < 1 or self.word_buckets + self.pair_buckets > MAX_BUCKETS:
+            raise ValueError(f"Words and pairs need a bucket each, and may have {MAX_BUCKETS} together")
+
 
 def text_measures(docs: DataFrame) -> DataFrame:
     """Per row, its row key and five counts. Words are separated by ASCII white space.
@@ -73,7 +79,9 @@ def text_measures(docs: DataFrame) -> DataFrame:
     }
     hashed = split.withColumn("windows", _hashed_windows(F.col("words")))
     compared = hashed.withColumn("suspects", _suspect_windows(F.col("words"), F.col("windows")))
-    return compared.select(*ROW_KEY, *(count.cast("bigint").alias(name) for name, count in counts.items()))
+    # No filter is pushed below a generator. One that was would split the text anew for each of its windows.
+    measures = F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
+    return compared.select(*ROW_KEY, F.inline(F.array(measures)))
 
 
 def _successors(values: Column) -> Column:
@@ -147,7 +155,7 @@ def judge_quality(docs: DataFrame, log_ratios: DataFrame, rules: QualityRules =
     A null or wordless text has counts of 0 and null scores, and is not kept. A score exactly at a
     threshold passes. Rows with null or repeated ids are each judged by their own text. Other columns
     are ignored, and an empty table stays empty. ``log_ratios`` has at most one row per bucket, so it
-    is broadcast; texts are not shuffled.
+    is broadcast; texts are not shuffled. A long one is held whole in the JVM, with an array of its words.
     """
     ngrams = _ngram_buckets(keyed_texts(docs), rules, *ROW_KEY).join(F.broadcast(log_ratios), "bucket", "left")
     weight, is_word = F.zeroifnull("weight"), F.col("bucket") < rules.word_buckets
