@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import table
-from touchline.llm.arc import Damage, arc_records
+from touchline.llm import arc
+from touchline.llm.arc import Damage, arc_records, open_archive
 from touchline.llm.jobs import convert_archives
 from touchline.llm.warc import convert_arc, list_archives, read_warc
 
@@ -65,6 +66,31 @@ def test_reading_goes_on_after_damage_and_follows_a_change_of_version():
     assert parsed(description(3), record(1, "http://a.example/", b"")) == [Damage(0, "unknown version")]
 
 
+def test_an_overlong_length_costs_only_its_own_record_wherever_it_ends():
+    good = [record(1, f"http://{n}.example/", HEAD + b"page\n%d" % n) for n in range(3)]
+    # Ending exactly where a later record does, it would be a sound record that holds others.
+    sound = {len(b"lost") + len(good[0]) * n + extra for n, extra in ((1, 0), (2, 0), (3, 0), (3, 1))}
+    for length in set(range(5, 400)) - sound:
+        bad = record(1, "http://bad.example/", b"lost").replace(b" 4\n", b" %d\n" % length)
+        damage, *records = parsed(description(1), bad, *good)[1:]
+        assert damage == Damage(len(description(1)), "the record does not end where its declared length says")
+        assert [entry.block for entry in records] == [HEAD + b"page\n%d" % n for n in range(3)]
+
+
+@pytest.mark.parametrize("length", [700, 2000, 10**30])
+@pytest.mark.parametrize("packing", ["plain", "gzip", "cut gzip"])
+def test_a_hundred_records_after_a_bad_length_all_come_out(tmp_path, monkeypatch, length, packing):
+    monkeypatch.setattr(arc, "STEP_BYTES", 900)
+    blocks = [LARGE if n % 10 == 0 else b"page %d" % n for n in range(100)]
+    parts = [description(2), record(2, "http://bad.example/", b"lost").replace(b" 4\n", b" %d\n" % length)]
+    parts += [record(2, "http://good.example/", block) for block in blocks]
+    stored = b"".join(parts if packing == "plain" else map(gzip.compress, parts))
+    (tmp_path / "crawl").write_bytes(stored + stored[:20] * (packing == "cut gzip"))
+    with open_archive(str(tmp_path / "crawl")) as stream:
+        found = [(entry.offset, entry.block) for entry in arc_records(stream) if not isinstance(entry, Damage)]
+    assert found[1:] == [(len(b"".join(parts[: n + 2])), block) for n, block in enumerate(blocks)]
+
+
 @pytest.fixture
 def crawl(tmp_path):
     old = [
@@ -127,6 +153,32 @@ def test_precedence_picks_the_response_and_a_rerun_writes_the_same_bytes(spark,
     assert all(gzip.decompress(data).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") for data in first.values())
 
 
+def test_written_files_hold_what_a_plain_reading_of_the_captures_gives(spark, tmp_path):
+    payloads = [LARGE, SMALL, b"", LARGE + b"!", "é".encode() * 500]
+    captures = [(f"http://{n}.example/", f"{1990 + n * 7 % 23}0101000000", payloads[n % 5]) for n in range(23)]
+    (tmp_path / "in").mkdir()
+    for version in (1, 2):
+        records = (record(version, url, HEAD + payload, date) for url, date, payload in captures[version - 1 :: 2])
+        (tmp_path / "in" / f"{version}.arc").write_bytes(description(version) + b"".join(records))
+    convert_arc(list_archives(spark, str(tmp_path / "in")), str(tmp_path / "out"), precedence=F.col("date"))
+
+    found, data = {}, b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/*.warc.gz"))
+    while data:
+        head, _, data = data.partition(b"\r\n\r\n")
+        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        length = int(fields["Content-Length"])
+        found[fields.get("WARC-Target-URI")], data = (fields, data[:length]), data[length + 4 :]
+    for url, date, payload in captures:
+        _, latest = max((when, where) for where, when, other in captures if other == payload)
+        fields, block = found[url]
+        assert fields["WARC-Date"] == f"{date[:4]}-01-01T00:00:00Z"
+        if len(payload) < 1000 or url == latest:
+            assert (fields["WARC-Type"], block) == ("response", HEAD + payload)
+        else:
+            assert (fields["WARC-Type"], block) == ("revisit", HEAD)
+            assert fields["WARC-Refers-To"] == found[latest][0]["WARC-Record-ID"]
+
+
 def test_a_broken_warc_file_is_named(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(b"WARC/1.0\r\nContent-Length: 9\r\n\r\nshort")
     with pytest.raises(Exception, match="Cannot read .*cut.warc"):

@@ -22,12 +22,19 @@ from touchline.sources.task_files import open_file
 
 DESCRIPTION_SCHEME = b"filedesc://"
 MAX_LINE_BYTES = 2**20
+# A longer record is held only once it is known to end where it says.
+STEP_BYTES = 2**24
 _GZIP_MAGIC = b"\x1f\x8b"
+_BROKEN_COMPRESSION = (EOFError, gzip.BadGzipFile, zlib.error)
+_SEPARATORS = (b"\n", b"\r", b"")
 
 # Old crawlers left spaces in URLs and content types, and wrote dates with more or fewer digits.
 _FIRST_FIELDS = re.compile(rb"(?P<url>.*?) (?P<address>[0-9A-Fa-f.:]{1,45}|-) (?P<date>\d{8,17}) ")
+_DATE_FIELD = re.compile(rb" \d{8,17} ")
 _LATER_FIELDS = {1: ("length",), 2: ("status", "checksum", "location", "offset", "filename", "length")}
 
+Header = tuple[bytes, str | None, datetime, bytes, int]
+
 
 class ArcRecord(NamedTuple):
     """One record. ``offset`` is where its header line starts in the uncompressed file."""
@@ -58,43 +65,104 @@ def open_archive(path: str) -> Iterator[BinaryIO]:
 def read_block(stream: BinaryIO, length: int) -> bytes:
     """Up to ``length`` bytes, read in steps so that a wild length reserves no memory."""
     parts = []
-    while length and (part := stream.read(min(length, 2**24))):
+    while length and (part := stream.read(min(length, STEP_BYTES))):
         parts.append(part)
         length -= len(part)
     return b"".join(parts)
 
 
+class _Cursor:
+    """Reads a stream and can take back what it has read. To seek back, a gzipped stream has to start over."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._stream, self._again, self.offset = stream, io.BytesIO(), 0
+
+    def line(self) -> bytes:
+        line = self._again.readline(MAX_LINE_BYTES)
+        if not line.endswith(b"\n"):
+            line += self._stream.readline(MAX_LINE_BYTES - len(line))
+        self.offset += len(line)
+        return line
+
+    def read(self, length: int) -> bytes:
+        data = self._again.read(length)
+        data += read_block(self._stream, length - len(data))
+        self.offset += len(data)
+        return data
+
+    def take_back(self, data: bytes) -> None:
+        if data:
+            self._again, self.offset = io.BytesIO(data + self._again.read()), self.offset - len(data)
+
+    def seek(self, offset: int) -> None:
+        self._again, self.offset = io.BytesIO(), self._stream.seek(offset)
+
+    def has_separator_after(self, length: int) -> bool:
+        first = self.offset
+        while length and (part := self.read(min(length, STEP_BYTES))):
+            length -= len(part)
+        found = not length and self.read(1) in _SEPARATORS
+        self.seek(first)
+        return found
+
+
 def arc_records(stream: BinaryIO) -> Iterator[ArcRecord | Damage]:
-    """Stream the records of one file. After damage, reading goes on at the next valid header line."""
-    offset, version, lost = 0, 1, False
+    """Stream the records of one seekable file. After damage, reading goes on at the next valid header line.
+
+    A record that does not end where it says is searched for that line too, so a wrong length costs only its own.
+    """
+    cursor, version, lost = _Cursor(stream), 1, False
     try:
-        while line := stream.readline(MAX_LINE_BYTES):
-            start, offset = offset, offset + len(line)
-            describes_file = line.startswith(DESCRIPTION_SCHEME)
-            layouts = (2, 1) if describes_file else (version,)
-            header = next(filter(None, (_parse_header(line, layout) for layout in layouts)), None)
+        while line := cursor.line():
+            start, header = cursor.offset - len(line), _header(line, version)
             if header is None:
                 if line.strip() and not lost:
                     lost = True
                     yield Damage(start, f"not a header line of version {version}")
                 continue
             *fields, length = header
-            block, separator = read_block(stream, length), stream.read(1)
-            offset += len(block) + len(separator)
-            if lost := len(block) < length or separator not in (b"\n", b"\r", b""):
+            block = _content(cursor, length, version)
+            if lost := block is None:
                 yield Damage(start, "the record does not end where its declared length says")
                 continue
-            if describes_file:
+            if line.startswith(DESCRIPTION_SCHEME):
                 version = {b"1 ": 1, b"2 ": 2}.get(block[:2])
                 if version is None:
                     yield Damage(start, "unknown version")
                     return
             yield ArcRecord(start, version, *fields, block)
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-        yield Damage(offset, f"broken compression: {error}")
+    except _BROKEN_COMPRESSION as error:
+        yield Damage(cursor.offset, f"broken compression: {error}")
+
+
+def _content(cursor: _Cursor, length: int, version: int) -> bytes | None:
+    """The next ``length`` bytes if a record ends after them. Otherwise None, and the cursor has not moved.
+
+    A wrong length may end at a line break by chance. So content that holds a header line must be followed by one.
+    """
+    first, following = cursor.offset, []
+    try:
+        if length > STEP_BYTES and not cursor.has_separator_after(length):
+            return None
+        block, separator = cursor.read(length), cursor.read(1)
+        is_whole = len(block) == length and separator in _SEPARATORS
+        if is_whole and _DATE_FIELD.search(block) and any(_header(line, version) for line in io.BytesIO(block)):
+            while not following or following[-1].isspace():
+                following.append(cursor.line())
+            is_whole = not following[-1] or _header(following[-1], version) is not None
+    except _BROKEN_COMPRESSION:
+        cursor.seek(first)
+        return None
+    cursor.take_back(b"".join(following if is_whole else [block, separator, *following]))
+    return block if is_whole else None
+
+
+def _header(line: bytes, version: int) -> Header | None:
+    layouts = (2, 1) if line.startswith(DESCRIPTION_SCHEME) else (version,)
+    return next(filter(None, (_parse_header(line, layout) for layout in layouts)), None)
 
 
-def _parse_header(line: bytes, version: int) -> tuple[bytes, str | None, datetime, bytes, int] | None:
+def _parse_header(line: bytes, version: int) -> Header | None:
     """URL, address, date, content type and length; None if the line lacks this version's fields."""
     if not (first := _FIRST_FIELDS.match(line)):
         return None
