@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_ROWS, corpus, in_order
 from touchline.llm.sharding import FeistelPermutation, assign_shards, write_shards
 
-ROWS = [(number * 3, f"text {number % 7}") for number in range(200)] + ODD_ROWS
+ROWS = [(number * 3, f"text {number % 7}") for number in range(200)] + ODD_ROWS + [(1, "long " * 400_000)]
 
 
 @given(st.integers(0, 3000), st.integers(-(2**63), 2**63))
@@ -27,11 +27,29 @@ def test_the_cipher_mixes_well_and_reaches_huge_sizes():
         FeistelPermutation(5).apply(np.array([5]))
 
 
+def plain_position(number, size, seed):
+    """The cipher on Python's integers, with SplitMix64 for its keys and its mixing."""
+
+    def mixed(value):
+        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value %= 2**64
+            value = (value ^ value >> shift) * multiplier
+        return value
+
+    side = next(2**bits for bits in range(1, 33) if 4**bits >= size)
+    while True:
+        left, right = divmod(number, side)
+        for step in range(1, 7):
+            left, right = right, left ^ mixed(right + mixed(step * 0x9E3779B97F4A7C15 + seed)) % side
+        if (number := right * side + left) < size:
+            return number
+
+
 def test_every_row_gets_the_seat_that_its_number_computes(spark):
     sharded = assign_shards(corpus(spark, ROWS), 7, seed=3)
     rows = sorted(sharded.collect(), key=lambda row: row.row_number)
     assert [row.doc_id for row in rows] == [None, None, *sorted(doc_id for doc_id, _ in ROWS if doc_id is not None)]
-    positions = FeistelPermutation(len(ROWS), 3).apply(np.arange(len(ROWS)))
+    positions = [plain_position(number, len(ROWS), 3) for number in range(len(ROWS))]
     assert [(row.slot, row.shard) for row in rows] == [divmod(position, 7) for position in positions]
     assert in_order((row.doc_id, row.text) for row in rows) == in_order(ROWS)
     assert all(row["odd.name"] == {1: "odd.name"} and row["place"] == {1: "place"} for row in rows)
