@@ -1,3 +1,7 @@
+import math
+import random
+import string
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
@@ -7,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose, table
-from touchline.llm.language_id import fit_languages, label_languages, viterbi
+from touchline.llm.language_id import N_BUCKETS, SMOOTHING, fit_languages, label_languages, viterbi
 
 # Syllables of four made-up languages; the first two share some, and the last two a script.
 SYLLABLES = {
@@ -44,6 +48,50 @@ def test_viterbi_finds_the_best_of_all_paths(seed, lengths):
         assert total(scores[first:stop], labels[first:stop]) == best
 
 
+def plain_ngrams(word):
+    return [f" {word} "[start : start + size] for size in range(1, 5) for start in range(len(word) + 3 - size)]
+
+
+def test_labels_equal_plain_naive_bayes_and_a_search_of_all_paths(spark, model):
+    words = {language: " ".join(text(language, seed, 80) for seed in range(10)).split() for language in SYLLABLES}
+    counts = [Counter(ngram for word in words[language] for ngram in plain_ngrams(word)) for language in SYLLABLES]
+
+    def scores(word):
+        shares = np.array([[own[ngram] / own.total() for own in counts] for ngram in plain_ngrams(word)])
+        smoothed = (1 - SMOOTHING) * shares + SMOOTHING * (shares.mean(1, keepdims=True) + SMOOTHING / N_BUCKETS)
+        in_script = [word.startswith(tuple(string.ascii_lowercase)) == (name < "cc") for name in SYLLABLES]
+        totals = np.log(smoothed).sum(0) / 4
+        return np.where(in_script, np.maximum(totals - totals[in_script].max(), -6), -math.inf)
+
+    def main_languages(sample):
+        own = list(map(scores, sample))
+
+        def total(path):
+            return sum(row[label] for row, label in zip(own, path)) - 4.3 * sum(a != b for a, b in pairwise(path))
+
+        totals = {path: total(path) for path in product(range(4), repeat=len(sample))}
+        best_paths = [path for path in totals if totals[path] > max(totals.values()) - 1e-9]
+        return {list(SYLLABLES)[np.bincount(path, list(map(len, sample))).argmax()] for path in best_paths}
+
+    rng = random.Random(0)
+    samples = [[rng.choice(words[rng.choice(list(SYLLABLES))]) for _ in range(4)] for _ in range(40)]
+    texts = [" ".join(sample) for sample in samples]
+    stated = model.word_scores(model.alphabet.words(pa.array(texts)), 6.0)
+    assert stated == pytest.approx(np.array([scores(word) for sample in samples for word in sample]), abs=1e-3)
+    found = sorted(label_languages(corpus(spark, list(enumerate(texts))), model, switch_penalty=4.3).collect())
+    assert all(row.lang_pred in main_languages(sample) for row, sample in zip(found, samples, strict=True))
+
+
+def test_there_may_be_any_number_of_languages(spark):
+    rng = random.Random(1)
+    rows = [(f"{n:05d}", "".join(rng.choices(string.ascii_lowercase, k=7))) for n in range(10_001)]
+    many = fit_languages(table(spark, rows, lang=pa.string(), text=pa.string()).repartition(4))
+    asked = [(int(language), word) for language, word in rows[::500]]
+    found = label_languages(corpus(spark, asked, 1), many).collect()
+    assert len(many.languages) == len(rows)
+    assert sorted((row.doc_id, int(row.lang_pred)) for row in found) == [(n, n) for n, _ in asked]
+
+
 def test_held_out_texts_get_their_language(spark, model):
     truth = [language for language in SYLLABLES for _ in range(25)]
     rows = [(n, text(language, 100 + n, 40_000 if n == 0 else 6).upper()) for n, language in enumerate(truth)]

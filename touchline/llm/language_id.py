@@ -10,6 +10,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +21,14 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import GOLDEN_RATIO, binaries_of, bounds_of, contents_of, lists_of, owners, ranges, run_bounds
 from touchline.llm.corpus import keyed_texts
-from touchline.llm.tallies import tally
 from touchline.llm.words import BATCH_BYTES, bounded_batches
-
+from touchline.llm.workers import map_batches
 UNDETERMINED = "und"
-# More different labels than ISO 639 has codes cannot be languages.
-MAX_LANGUAGES = 10_000
-# The model has at most this many cells, shared equally among the languages.
-MODEL_CELLS = 2**24
-MAX_BUCKETS = 2**17
+# Every language hashes its n-grams into this many buckets. The model holds only those in use.
+N_BUCKETS = 2**17
+PANEL_LANGUAGES = 16
+# A task passes on its counts when it holds those of this many languages.
+COUNTED_LANGUAGES = 64
 LONGEST_NGRAM = 4
 MIN_SCRIPT_SHARE = 0.01
 # Each language's n-gram distribution is mixed with this share of the mean of all.
@@ -59,6 +59,8 @@ SCRIPT_RANGES = {
 }
 # Script 0 is what separates words.
 _N_SCRIPTS = len(SCRIPT_RANGES) + 2
+# A language's counts: n-grams by bucket, letters by script, and texts.
+_N_CELLS = N_BUCKETS + _N_SCRIPTS + 1
 _LABELLED = "doc_id bigint, lang_pred string, score double, spans array<struct<start:bigint,end:bigint,lang:string>>"
 
 
@@ -103,22 +105,44 @@ class Alphabet:
         return ScriptWords(spellings, script[start], text, start - text_bounds[text], length)
 
 
+@dataclass(frozen=True)
+class Panel:
+    """Some languages. ``gains`` has a row of zeros, and then one for each of the ``buckets`` that any of them uses.
+
+    A gain is the log of how much likelier an n-gram is in a language than in one that never showed it.
+    """
+
+    buckets: np.ndarray
+    gains: np.ndarray
+
+    @classmethod
+    def of(cls, language: np.ndarray, bucket: np.ndarray, gain: np.ndarray, n_languages: int) -> Panel:
+        buckets, row = np.unique(bucket, return_inverse=True)
+        gains = np.zeros((len(buckets) + 1, n_languages), np.float32)
+        gains[row + 1, language] = gain
+        return cls(buckets, gains)
+
+    def word_gains(self, bounds: np.ndarray, ngrams: list[np.ndarray]) -> np.ndarray:
+        row = np.zeros(N_BUCKETS, np.int64)
+        row[self.buckets] = np.arange(1, len(self.gains))
+        return np.add.reduceat(sum(self.gains.take(row.take(buckets), 0) for buckets in ngrams), bounds[:-1])
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """What was learned. The last axis of each array runs over ``languages``."""
+    """What was learned. The ``panels``, and the last axis of each array, run over ``languages``."""
 
     alphabet: Alphabet
     languages: list[str]
     log_priors: np.ndarray
-    ngram_log_probabilities: np.ndarray
+    panels: list[Panel]
     candidates_by_script: np.ndarray
 
     def word_scores(self, words: ScriptWords, max_evidence: float) -> np.ndarray:
         """Per word and language, the log-likelihood relative to the word's best candidate."""
-        bounds, ngrams = _ngrams(words.spellings.dictionary, len(self.ngram_log_probabilities))
-        by_position = sum(self.ngram_log_probabilities.take(buckets, 0) for buckets in ngrams)
+        bounds, ngrams = _ngrams(words.spellings.dictionary)
         # Each character is part of n-grams of every length, which would overstate the evidence.
-        by_spelling = np.add.reduceat(by_position, bounds[:-1]) / LONGEST_NGRAM
+        by_spelling = np.hstack([panel.word_gains(bounds, ngrams) for panel in self.panels]) / LONGEST_NGRAM
         script = np.zeros(len(by_spelling), np.uint8)
         script[words.spellings.indices.to_numpy()] = words.script
         candidates = self.candidates_by_script[script]
@@ -127,7 +151,7 @@ class LanguageModel:
         return scores.take(words.spellings.indices.to_numpy(), 0)
 
 
-def _ngrams(spellings: pa.Array, n_buckets: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def _ngrams(spellings: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     """With a blank before and after each word: the words' bounds, and per n-gram length the bucket at each position.
 
     Bucket 0 stands for no n-gram, where too little of the word is left.
@@ -140,43 +164,69 @@ def _ngrams(spellings: pa.Array, n_buckets: int) -> tuple[np.ndarray, list[np.nd
     room, hashed, ngrams = -ranges(-widths, widths), np.uint64(1), []
     for size in range(1, LONGEST_NGRAM + 1):
         hashed = (hashed + padded[size - 1 : size - 1 + bounds[-1]]) * GOLDEN_RATIO
-        ngrams.append((((hashed >> 32) * (n_buckets - 1) >> 32).view(np.int64) + 1) * (room >= size))
+        ngrams.append((((hashed >> 32) * (N_BUCKETS - 1) >> 32).view(np.int64) + 1) * (room >= size))
     return bounds, ngrams
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:
-    """Learn from the whole ``text`` of every row that has both a text and a ``lang``."""
+    """Learn from the whole ``text`` of every row that has both a text and a ``lang``.
+
+    There may be any number of languages. Each adds at most half a megabyte to the model, however much text it
+    has. Repeated rows count each time, and other columns are ignored. An empty table teaches nothing.
+    """
     rows = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")).dropna()
-    documents = dict(sorted(rows.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
-    if len(documents) > MAX_LANGUAGES:
-        raise ValueError(f"lang holds more than {MAX_LANGUAGES} different values")
-    documents = documents or {UNDETERMINED: 1}
-    alphabet, languages = Alphabet(), list(documents)
-    n_buckets = min(MAX_BUCKETS, MODEL_CELLS // len(languages) - _N_SCRIPTS)
-    width = n_buckets + _N_SCRIPTS
-
-    def increments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in bounded_batches(batches, max_bytes=2 * BATCH_BYTES):
-            for language in batch["lang"].unique():
-                first_cell = languages.index(language.as_py()) * width
-                words = alphabet.words(batch["text"].filter(pc.equal(batch["lang"], language)))
-                bounds, ngrams = _ngrams(words.spellings.dictionary, n_buckets)
-                uses = np.repeat(np.bincount(words.spellings.indices.to_numpy()), np.diff(bounds))
-                yield from ((first_cell + buckets, uses) for buckets in ngrams)
-                yield first_cell + n_buckets + words.script.astype(np.int64), words.length
-
-    ngrams, letters = np.split(tally(rows, increments, len(languages) * width).reshape(-1, width).T, [n_buckets])
-    ngrams[0] = 0
-    shares = (ngrams / np.maximum(ngrams.sum(0), 1)).astype(np.float32, order="C")
-    background = shares.mean(1, keepdims=True) + SMOOTHING / n_buckets
+    alphabet = Alphabet()
+    counted = map_batches(rows, lambda batches: _count_cells(alphabet, batches), "lang string, cell int, count bigint")
+    summed = counted.groupBy("cell", "lang").agg(F.sum("count").alias("count"))
+    known = summed.groupBy("lang").agg(F.collect_list(F.struct("cell", "count")).alias("cells")).toArrow()
+    if not len(known):
+        known = pa.table({"lang": [UNDETERMINED], "cells": [[{"cell": _N_CELLS - 1, "count": 1}]]})
+    known = known.sort_by("lang")
+    return _model_of(alphabet, known["lang"].to_pylist(), known["cells"].combine_chunks())
+
+
+def _count_cells(alphabet: Alphabet, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tables: dict[str, np.ndarray] = {}
+
+    def passed_on() -> Iterator[pa.RecordBatch]:
+        while tables:
+            language, counts = tables.popitem()
+            cells = np.flatnonzero(counts).astype(np.int32)
+            yield pa.record_batch({"lang": pa.repeat(language, len(cells)), "cell": cells, "count": counts[cells]})
+
+    for batch in bounded_batches(batches, max_bytes=2 * BATCH_BYTES):
+        batch = batch.sort_by("lang")
+        for first, stop in pairwise(run_bounds(batch["lang"].dictionary_encode().indices.to_numpy()).tolist()):
+            if (language := batch["lang"][first].as_py()) not in tables:
+                if len(tables) == COUNTED_LANGUAGES:
+                    yield from passed_on()
+                tables[language] = np.zeros(_N_CELLS, np.int64)
+            counts, words = tables[language], alphabet.words(batch["text"][first:stop])
+            bounds, ngrams = _ngrams(words.spellings.dictionary)
+            uses = np.repeat(np.bincount(words.spellings.indices.to_numpy()), np.diff(bounds))
+            for buckets in ngrams:
+                np.add.at(counts, buckets, uses)
+            np.add.at(counts[N_BUCKETS:], words.script, words.length)
+            counts[-1] += stop - first
+    yield from passed_on()
+
+
+def _model_of(alphabet: Alphabet, languages: list[str], cells: pa.ListArray) -> LanguageModel:
+    language, (cell, count) = owners(cells.value_lengths().to_numpy()), map(np.asarray, cells.flatten().flatten())
+    tallies, beyond = np.zeros((_N_SCRIPTS + 1, len(languages))), cell >= N_BUCKETS
+    tallies[cell[beyond] - N_BUCKETS, language[beyond]] = count[beyond]
+    letters, texts = tallies[:-1], tallies[-1]
     written_in = letters > MIN_SCRIPT_SHARE * letters.sum(0)
-    return LanguageModel(
-        alphabet,
-        languages,
-        np.log(np.array(list(documents.values())) / sum(documents.values())),
-        np.log((1 - SMOOTHING) * shares + SMOOTHING * background),
-        written_in | ~written_in.any(1, keepdims=True),
-    )
+
+    language, bucket, count = (values[(cell > 0) & ~beyond] for values in (language, cell, count))
+    share = count / np.bincount(language, count)[language]
+    background = np.bincount(bucket, share)[bucket] / len(languages) + SMOOTHING / N_BUCKETS
+    gain, panels = np.log1p((1 - SMOOTHING) * share / (SMOOTHING * background)), []
+    for first, stop in pairwise([*range(0, len(languages), PANEL_LANGUAGES), len(languages)]):
+        own = slice(*np.searchsorted(language, [first, stop]))
+        panels.append(Panel.of(language[own] - first, bucket[own], gain[own], stop - first))
+    candidates = written_in | ~written_in.any(1, keepdims=True)
+    return LanguageModel(alphabet, languages, np.log(texts / texts.sum()), panels, candidates)
 
 
 def label_languages(
@@ -191,11 +241,12 @@ def label_languages(
 
     A null text or one without letters is ``und`` with score 0, as is every text if nothing was learned.
     For a script that no language uses, all stay candidates. Rows are labelled one by one, so null and
-    repeated ids pass through. Other columns are ignored, and an empty table stays empty.
+    repeated ids pass through. A long text is held whole by one Python worker, with a score per word and
+    language. Other columns are ignored, and an empty table stays empty.
     """
     names = pa.array([*model.languages, UNDETERMINED])
     # A batch holds one score per word and language.
-    batch_bytes = min(2 * BATCH_BYTES, 16 * BATCH_BYTES // len(model.languages))
+    batch_bytes = min(2 * BATCH_BYTES, 16 * BATCH_BYTES // len(model.languages) + 1)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, max_bytes=batch_bytes):
@@ -213,7 +264,7 @@ def label_languages(
 
     texts = keyed_texts(docs).select("doc_id", F.make_valid_utf8("text").alias("text"))
     score = F.when(F.col("lang_pred") != UNDETERMINED, F.col("score")).otherwise(0.0)
-    return texts.mapInArrow(label, _LABELLED).withColumn("score", score)
+    return map_batches(texts, label, _LABELLED).withColumn("score", score)
 
 
 def viterbi(scores: np.ndarray, lengths: np.ndarray, log_priors: np.ndarray, switch_penalty: float) -> np.ndarray:
