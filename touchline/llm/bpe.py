@@ -22,15 +22,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import binaries_of, bounds_of, contents_of, lists_of
+from touchline.llm.arrays import binaries_of, bounds_of, contents_of, lists_of, slices_by_weight
 from touchline.llm.corpus import keyed_texts
 from touchline.llm.tokens import ID_TYPE, WordCache, encodes_wordwise, load_tokenizer, read_tokenizer
 from touchline.llm.words import bounded_batches
+from touchline.llm.workers import map_batches
 
 # Scanning is quadratic in a word's length, so longer words keep their ranks in a heap.
 SHORT_WORD = 96
 NO_RANK = np.iinfo(np.int32).max
 _NO_PART = -1
+# While they are merged, words take a hundred times their size.
+_BYTES_AT_ONCE = 2**18
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 
@@ -145,6 +148,10 @@ class BytePairEncoder:
 
     def __call__(self, texts: pa.Array) -> pa.BinaryArray:
         """The packed token ids of each text."""
+        parts = slices_by_weight(np.diff(contents_of(texts)[1]), _BYTES_AT_ONCE)
+        return pa.chunked_array([self._encode(texts[part]) for part in parts], pa.binary()).combine_chunks()
+
+    def _encode(self, texts: pa.Array) -> pa.BinaryArray:
         pieces = list(self._split(texts.to_numpy(zero_copy_only=False)))
         symbols, word_bounds = self._symbols(list(chain.from_iterable(pieces)))
         ids, id_bounds = self._table.merge(symbols, word_bounds)
@@ -176,7 +183,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens`` and the packed ``token_ids`` of its whole text. No shuffle.
 
     A null or empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD. Rows are encoded
-    one by one, so null and repeated ids pass through. Other columns are ignored.
+    one by one, so null and repeated ids pass through. Of boundaries with the same rank, the leftmost goes
+    first. A long text is held whole by one Python worker. Other columns are ignored, and an empty table stays empty.
     """
     config = json.loads(read_tokenizer(tokenizer_path))
     encoder, wordwise = BytePairEncoder(config), encodes_wordwise(config)
@@ -189,7 +197,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens, "token_ids": ids})
 
     texts = keyed_texts(docs).select("doc_id", F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(encode, "doc_id bigint, n_tokens bigint, token_ids binary")
+    return map_batches(texts, encode, "doc_id bigint, n_tokens bigint, token_ids binary")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from touchline.llm.arrays import binaries_of, distinct, lists_of, ranges
 from touchline.llm.corpus import ROW_KEY, join_by_row_key, packed
 from touchline.llm.words import LETTERS_AND_DIGITS, Words, bounded_batches
+from touchline.llm.workers import limit_batches, shrinking
 from touchline.llm.wu_manber import WuManber
 from touchline.operators.skew import broadcast_if_small
 from touchline.session import save_step, scratch_steps
@@ -149,9 +150,11 @@ def _parts(benchmark: DataFrame, rule: ContaminationRule) -> Iterator[pa.Table]:
 
 def _search(rows: DataFrame, index: BenchmarkIndex) -> DataFrame:
     @F.arrow_udf(_SEARCHED)
+    @shrinking
     def search(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in bounded_batches(pa.record_batch([text], ["text"]) for text in texts):
             yield pa.record_batch(index.search(batch["text"])).to_struct_array()
 
+    limit_batches(rows.sparkSession)
     # Marked so only to keep the optimiser from running it again for a later filter.
     return rows.withColumn("found", search.asNondeterministic()("row.text")).select(*rows.columns, "found.*")

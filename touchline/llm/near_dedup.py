@@ -28,6 +28,7 @@ from touchline.llm.arrays import GOLDEN_RATIO, bounds_of, lists_of, scramble, sl
 from touchline.llm.corpus import ROW_KEY, keyed_texts, packed
 from touchline.llm.shingles import Similarity, confirm_pairs, links_across_components, shingle_sets
 from touchline.llm.words import bounded_batches
+from touchline.llm.workers import map_batches
 from touchline.operators.components import connected_components
 from touchline.operators.skew import Transform, broadcast_if_small, join_splittable
 from touchline.session import save_step, scratch_steps
@@ -37,6 +38,7 @@ PATH_DEPTH = 8
 # Small enough for a batch's shingles to stay in the processor's cache while they are hashed.
 _SIGNING_BYTES = 2**19
 _SIGNED = "doc_id bigint, text_key bigint, n_shingles bigint, digest binary, regions array<bigint>, paths array<bigint>"
+_NEIGHBOURS = "high bigint, low bigint, depth bigint"
 
 
 @dataclass(frozen=True)
@@ -67,12 +69,13 @@ def group_near_duplicates(
     ``component_id`` is the smallest id that a chain of links leads to, and that document is kept.
     A null or wordless text is linked with nothing. Rows that share an id are one document of ``n_rows``
     rows, with the text whose hash is least. A row without an id is kept, and has no links and no
-    component. Other columns are ignored, and an empty table stays empty.
+    component. A long text is held whole by one Python worker. Other columns are ignored, and an empty
+    table stays empty.
     """
     texts = keyed_texts(docs)
     sign = partial(_sign, similarity, forest.n_trees, forest.region_depth(similarity))
-    signed = texts.where(F.col("doc_id").isNotNull()).mapInArrow(sign, _SIGNED)
-    nameless = texts.where(F.col("doc_id").isNull()).mapInArrow(sign, _SIGNED)
+    signed = map_batches(texts.where(F.col("doc_id").isNotNull()), sign, _SIGNED)
+    nameless = map_batches(texts.where(F.col("doc_id").isNull()), sign, _SIGNED)
     first_row = F.min(F.struct(*signed.columns[1:])).alias("first")
     with scratch_steps(docs.sparkSession) as step:
         counted = signed.groupBy("doc_id").agg(F.count("*").alias("n_rows"), first_row)
@@ -119,7 +122,7 @@ def _links(
     proposals = _closest_neighbours(members, forest).union(_central_members(members, forest)).distinct()
     confirmed = step(confirm_pairs(proposals, sets, similarity))
     placed = step(_with_component(members.select("region", "doc_id", "n_shingles"), confirmed))
-    return copies.union(confirmed).union(links_across_components(placed, sets, similarity, step))
+    return copies.union(confirmed).union(step(links_across_components(placed, sets, similarity, step)))
 
 
 def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -131,7 +134,7 @@ def _closest_neighbours(members: DataFrame, forest: Forest) -> DataFrame:
     """Per document, the smaller and the larger id with which it shares the longest prefixes over all trees."""
     order = ("region", "path", "doc_id")
     trees = members.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
-    neighbours = trees.mapInArrow(partial(_leaf_neighbours, forest.leaf_size), "high bigint, low bigint, depth bigint")
+    neighbours = map_batches(trees, partial(_leaf_neighbours, forest.leaf_size), _NEIGHBOURS)
     pairs = neighbours.groupBy("high", "low").agg(F.sum(F.col("depth") + 1).alias("closeness"))
     ends = pairs.select(F.struct("closeness", "high", "low").alias("pair"), F.posexplode(F.array("high", "low")))
     return ends.groupBy("col", "pos").agg(F.max("pair").alias("pair")).select("pair.high", "pair.low")

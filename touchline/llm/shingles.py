@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import bounds_of, distinct, lists_of, owners, run_bounds, window_hashes
 from touchline.llm.words import Words, bounded_batches
+from touchline.llm.workers import map_batches
 from touchline.operators.skew import Transform, join_splittable
 
 # A block holds about this many shingles; each document counts for a few more than it has.
@@ -62,7 +63,7 @@ def shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
             shingles = lists_of(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))
             yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": shingles})
 
-    return texts.select("doc_id", "text").mapInArrow(shingle, "doc_id bigint, shingles array<bigint>")
+    return map_batches(texts.select("doc_id", "text"), shingle, "doc_id bigint, shingles array<bigint>")
 
 
 def confirm_pairs(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from touchline.llm.arrays import binaries_of, bounds_of, contents_of, owners, ranges, run_bounds, slide, window_hashes
 from touchline.llm.corpus import ROW_KEY, join_by_row_key, keyed_texts, packed
 from touchline.llm.words import Words, bounded_batches
+from touchline.llm.workers import map_batches, shrinking
 from touchline.operators.skew import broadcast_if_small, join_splittable
 from touchline.session import save_step, scratch_steps
 
@@ -61,13 +62,13 @@ def find_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
     """
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
     with scratch_steps(docs.sparkSession) as step:
-        anchors = step(texts.mapInArrow(partial(_list_anchors, rule), "doc_id bigint, anchor bigint"))
+        anchors = step(map_batches(texts, partial(_list_anchors, rule), "doc_id bigint, anchor bigint"))
         shared = step(_earliest_of_several(anchors, "anchor"))
         holders = join_splittable(anchors, shared, ["anchor"])
         wanted = step(holders.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
-        sites = step(texts.join(broadcast_if_small(wanted), "doc_id").mapInArrow(partial(_cut_sites, rule), _SITES))
+        sites = step(map_batches(texts.join(broadcast_if_small(wanted), "doc_id"), partial(_cut_sites, rule), _SITES))
         paired = join_splittable(sites, step(_sources(sites, shared)), ["anchor"])
-        extended = step(paired.mapInArrow(partial(_extend, rule), _EXTENDED))
+        extended = step(map_batches(paired, partial(_extend, rule), _EXTENDED))
         unmatched = extended.where(F.col("window").isNotNull()).drop("source_id")
         reseeded = join_splittable(unmatched, _earliest_of_several(unmatched, "window", "anchor"), ["window", "anchor"])
         matches = extended.unionByName(reseeded).where(F.col("source_id") < F.col("doc_id"))
@@ -83,7 +84,7 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     """
     edges = F.sort_array(F.flatten(F.collect_list(F.array("start", "end")))).alias("edges")
     cuts = broadcast_if_small(save_step(find_repeats(docs, rule).groupBy(*ROW_KEY).agg(edges)))
-    cut_out = F.arrow_udf(_cut_out, "n_words bigint, n_removed bigint, text string")
+    cut_out = F.arrow_udf(shrinking(_cut_out), "n_words bigint, n_removed bigint, text string")
     # Marked so only to keep the optimiser from running it again for a later filter.
     left = cut_out.asNondeterministic()("row.text", "edges").alias("left")
     return join_by_row_key(packed(docs), cuts).select("row", left).select("row", "left.*")

@@ -1,7 +1,8 @@
 """Keeping the Python workers of an executor small.
 
 Workers are reused and lie idle between stages. Left to themselves, their allocators keep the peak of
-the hungriest task they ever ran, and an executor holds several such workers beside its heap.
+the hungriest task they ever ran, and an executor holds several such workers beside its heap. Each Python
+step within one stage takes a worker of its own, so a result is stored before another such step reads it.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import ctypes
 from collections.abc import Callable, Iterator
 from contextlib import suppress
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 BATCH_LIMIT_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 * 2**20
 
-Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+Task = Callable[[Iterator], Iterator]
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -32,12 +34,18 @@ def release_memory() -> None:
         ctypes.CDLL(None).malloc_trim(0)
 
 
-def map_batches(rows: DataFrame, task: Task, schema: str) -> DataFrame:
-    """``mapInArrow`` with small batches, after which the worker shrinks again."""
+def shrinking(task: Task) -> Task:
+    """``task``, after which the worker shrinks again."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
         yield from task(batches)
         release_memory()
 
+    return run
+
+
+def map_batches(rows: DataFrame, task: Task, schema: str) -> DataFrame:
+    """``mapInArrow`` with small batches and a ``shrinking`` task."""
     limit_batches(rows.sparkSession)
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(shrinking(task), schema)
