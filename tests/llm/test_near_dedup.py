@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose, table, words_of
-from touchline.llm import shingles
+from touchline.llm import near_dedup, shingles
 from touchline.llm.near_dedup import Forest, drop_near_duplicates, group_near_duplicates
 from touchline.llm.shingles import Similarity, links_across_components, shingle_sets
 from touchline.operators.skew import BROADCAST_LIMIT_SETTING
@@ -74,6 +74,35 @@ def test_a_region_of_many_blocks_is_settled_exactly_without_listing_pairs(spark,
     assert len(links) < 8 * len(rows)
 
 
+def test_the_forest_alone_links_scattered_pairs(spark, monkeypatch):
+    no_links = table(spark, [], high=pa.int64(), low=pa.int64())
+    monkeypatch.setattr(near_dedup, "links_across_components", lambda *_: no_links)
+    rng, originals = random.Random(1), [prose(seed, 120) for seed in range(30)]
+    rows = list(enumerate(map(" ".join, originals + [edited(words, 1, rng) for words in originals])))
+    found = sorted(group_near_duplicates(corpus(spark, rows)).select("doc_id", "n_shingles", "component_id").collect())
+    assert found == brute_force(rows, Similarity())
+    assert [row.component_id for row in found] == [*range(30), *range(30)]
+
+
+def test_twice_as_many_pages_of_one_template_take_twice_the_work_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "BLOCK_SHINGLES", 1000)
+    deal, seats, similarity = shingles._tiles, [], Similarity()
+    monkeypatch.setattr(shingles, "_tiles", lambda *arguments: seats.append(save_step(deal(*arguments))) or seats[-1])
+    for n_pages in (50, 100):
+        # Pages are about 75% alike, and share each of their four own passages with one other page.
+        slots = [(2 * n, 2 * n + 1, 2 * ((n + 1) % n_pages), 2 * ((n + 7) % n_pages) + 1) for n in range(n_pages)]
+        pages = [prose("template", 240) + [word for seed in own for word in prose(seed, 12)] for own in slots]
+        rows = list(enumerate(map(" ".join, [*pages, pages[3][:-2], pages[9][1:]])))
+        expected = brute_force(rows, similarity)
+        types = dict.fromkeys(("region", "doc_id", "n_shingles", "component"), pa.int64())
+        members = table(spark, [(1, doc_id, size, doc_id) for doc_id, size, _ in expected], **types)
+        sets = save_step(shingle_sets(corpus(spark, rows), similarity))
+        links = links_across_components(members, sets, similarity, save_step).collect()
+        assert components(dict(rows), links) == {doc_id: lowest for doc_id, _, lowest in expected}
+        assert set(links) == {(n_pages, 3), (n_pages + 1, 9)}
+    assert seats[1].count() < 2.3 * seats[0].count()
+
+
 def test_one_row_of_each_group_stays(spark):
     letters = "a b c d e f g h i j k l m n".split()
     at_threshold, below = (11, " ".join(letters[:12]).upper()), (12, " ".join(letters[3:]))

@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import bounds_of, distinct, lists_of, owners, run_bounds, window_hashes
@@ -19,6 +19,8 @@ from touchline.operators.skew import Transform, join_splittable
 # A block holds about this many shingles; each document counts for a few more than it has.
 BLOCK_SHINGLES = 2**16
 DOCUMENT_OVERHEAD = 128
+# Regions count as crowded if a member goes to more tiles than this, on average.
+CROWDED_TILES = 8
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -81,7 +83,8 @@ def links_across_components(members: DataFrame, sets: DataFrame, similarity: Sim
     ``members`` has ``region``, ``doc_id``, ``n_shingles`` and the ``component`` known so far. The answer is
     exact, yet pairs are never listed. A document overlaps another component by no more than the
     shingles that it shares with any other. That rules out nearly all that only hold a common passage,
-    or that are edited too heavily. The rest are compared block against block.
+    or that are edited too heavily. The rest are compared block against block, within their regions or
+    within the groups of a prefix filter, whichever is less work.
     """
     members = step(_in_divided_regions(members))
     members = step(_in_divided_regions(members.join(_sharing_enough(members, sets, similarity), "doc_id")))
@@ -92,7 +95,7 @@ def links_across_components(members: DataFrame, sets: DataFrame, similarity: Sim
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile["component"].to_numpy(), tile["shingles"].combine_chunks(), similarity)
 
-    placed = _tiles(members).join(sets.hint("merge"), "doc_id")
+    placed = _tiles(*_cheaper_regions(members, sets, similarity, step)).join(sets.hint("merge"), "doc_id")
     return placed.groupBy("region", "row", "column").applyInArrow(link, "high bigint, low bigint")
 
 
@@ -105,33 +108,79 @@ def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(several).where("several").select(key)
 
 
+def _held_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    documents = members.select("doc_id", "n_shingles", "component").distinct().join(sets, "doc_id")
+    return documents.select("doc_id", "n_shingles", "component", F.explode("shingles").alias("shingle"))
+
+
 def _sharing_enough(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents that share enough with other components for a link, with that number as ``n_shared``."""
-    documents = members.select("doc_id", "n_shingles", "component").distinct().join(sets, "doc_id")
-    held = documents.select("doc_id", "n_shingles", "component", F.explode("shingles").alias("shingle"))
+    held = _held_shingles(members, sets)
     shared = join_splittable(held, _in_several_components(held, "shingle"), ["shingle"])
     counted = shared.groupBy("doc_id", "n_shingles").agg(F.count("*").alias("n_shared"))
     enough = similarity.holds(F.col("n_shared"), F.col("n_shingles") + F.col("n_shared"))
     return counted.where(enough).drop("n_shingles")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Deal each region into blocks, and each document to the tiles in which its block meets another.
+def _cheaper_regions(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, step: Transform
+) -> tuple[DataFrame, DataFrame]:
+    """The members and ``_blocks`` of the given regions or, if those are crowded and this helps, of rare shingles."""
+
+    def total(blocks: DataFrame) -> tuple[float, int]:
+        return blocks.agg(*(F.zeroifnull(F.sum(name)) for name in ("work", "weight"))).first()
+
+    blocks = step(_blocks(members))
+    work, weight = total(blocks)
+    if work > CROWDED_TILES * weight:
+        regrouped = step(_by_rare_shingles(members, sets, similarity, step))
+        their_blocks = step(_blocks(regrouped))
+        if total(their_blocks)[0] < work:
+            return regrouped, their_blocks
+    return members, blocks
+
 
-    The region's largest component has blocks of its own, which need not meet each other. Of regions
-    with the same members, one is enough.
+def _by_rare_shingles(members: DataFrame, sets: DataFrame, similarity: Similarity, step: Transform) -> DataFrame:
+    """The same documents with each of their rarest shingles as a ``region``. Any two linked ones share such a region.
+
+    With all sets ordered from rare to common, two linked ones have their whole overlap left from their first
+    common shingle on. The smaller must even have enough left for a link to a set of its own size. Pages of one
+    template thus meet only by what is their own. After Xiao et al., "Efficient Similarity Joins for Near
+    Duplicate Detection" (2008).
+    """
+    held, size = _held_shingles(members, sets), F.col("n_shingles")
+    counted = join_splittable(held, held.groupBy("shingle").count().where(F.col("count") > 1), ["shingle"])
+    left = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), F.desc("shingle")))
+    ranked, left = counted.withColumn("left", left.cast("bigint")), F.col("left")
+    rare = step(ranked.where(similarity.holds(left, size + left)))
+    leading = rare.where(similarity.holds(left, 2 * size)).select("shingle").distinct()
+    return join_splittable(rare, leading, ["shingle"]).withColumnRenamed("shingle", "region")
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Per region with several components: its numbers of blocks, its ``weight``, and the ``work`` of all its tiles.
+
+    The ``largest`` component has blocks of its own, which need not meet each other. Of regions with the same
+    members, one is enough.
     """
     weight = F.sum(F.col("n_shingles") + DOCUMENT_OVERHEAD).alias("weight")
     parts = members.groupBy("region", "component").agg(weight, F.bit_xor(F.xxhash64("doc_id")).alias("roster"))
+    major, minor = F.max("weight"), F.sum("weight") - F.max("weight")
+    major_blocks, minor_blocks = F.ceil(major / BLOCK_SHINGLES), F.ceil(minor / BLOCK_SHINGLES)
     regions = parts.groupBy("region").agg(
         F.max_by("component", F.struct("weight", "component")).alias("largest"),
-        F.ceil(F.max("weight") / BLOCK_SHINGLES).alias("major_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_SHINGLES).alias("minor_blocks"),
+        major_blocks.alias("major_blocks"),
+        minor_blocks.alias("minor_blocks"),
+        (major + minor).alias("weight"),
+        ((major + minor).cast("double") * minor_blocks + minor.cast("double") * (major_blocks - 1)).alias("work"),
         F.bit_xor("roster").alias("roster"),
     )
-    alike = regions.where(F.col("minor_blocks") > 0).groupBy("roster", "largest", "major_blocks", "minor_blocks")
-    members = join_splittable(members, alike.agg(F.min("region").alias("region")), ["region"])
+    return regions.where(F.col("minor_blocks") > 0).groupBy(regions.columns[1:]).agg(F.min("region").alias("region"))
+
 
+def _tiles(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Deal each region into its blocks, and each document to the tiles in which its block meets another."""
+    members = join_splittable(members, blocks, ["region"])
     minor, major, in_largest = F.col("minor_blocks"), F.col("major_blocks"), F.col("component") == F.col("largest")
     lot = F.xxhash64("doc_id")
     block = F.when(in_largest, minor + F.pmod(lot, major)).otherwise(F.pmod(lot, minor))
