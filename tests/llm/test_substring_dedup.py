@@ -74,3 +74,10 @@ def test_the_rest_of_a_row_stays_as_it_was(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeats(corpus(spark, [])).collect() == []
+
+
+def test_a_length_column_of_another_type_is_left_alone(spark):
+    passage = " ".join(prose("passage", 60))
+    docs = corpus(spark, [(1, passage), (2, f"own {passage}")]).withColumnRenamed("count", "n_chars")
+    left = drop_repeats(docs).select("doc_id", "text", "n_chars").orderBy("doc_id").collect()
+    assert left == [(1, passage, {1: "count"}), (2, "own ", {1: "count"})]

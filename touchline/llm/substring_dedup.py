@@ -25,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from touchline.llm.arrays import binaries_of, bounds_of, contents_of, owners, ranges, run_bounds, slide, window_hashes
 from touchline.llm.corpus import ROW_KEY, join_by_row_key, keyed_texts, packed
@@ -80,7 +81,8 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
 
     The runs of ``find_repeats`` go together with the white space after them; all else stays as it is.
     Repeats are judged on the input, so the earliest copy stays. A null text stays null and has no
-    words. Every row is returned, whatever its other columns, and an empty table stays empty.
+    words, and a long one is held whole by one Python worker. Every row is returned, whatever its other
+    columns, and an empty table stays empty.
     """
     edges = F.sort_array(F.flatten(F.collect_list(F.array("start", "end")))).alias("edges")
     cuts = broadcast_if_small(save_step(find_repeats(docs, rule).groupBy(*ROW_KEY).agg(edges)))
@@ -93,11 +95,11 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
 def drop_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
     """``docs`` with the repeats cut from ``text``, and without the rows that were nothing but repeats.
 
-    If there is a column ``n_chars``, it is counted anew where the text has changed.
+    A column ``n_chars`` of whole numbers is counted anew where the text has changed; one of another type stays.
     """
     n_removed = F.col("n_removed")
     row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
+    if "n_chars" in docs.columns and isinstance(docs.schema["n_chars"].dataType, IntegralType):
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(n_removed > 0, length).otherwise(F.col("row.n_chars")))
     left = remove_repeats(docs, rule).where((n_removed == 0) | (n_removed < F.col("n_words")))
