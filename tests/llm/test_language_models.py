@@ -9,15 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose, words_of
-from touchline.llm import context_mixing, tallies
+from touchline.llm import context_counts, context_mixing
 from touchline.llm.context_counts import COUNT_PRIOR
 from touchline.llm.context_mixing import (
     BLOCK,
     HISTORY,
+    MAP_PRIOR,
     REACH,
     SCALE,
     Blocks,
     MixingParams,
+    fit_and_score,
     fit_mixing_model,
     mixing_scores,
 )
@@ -42,19 +44,22 @@ def coded_bits(text, params):
         yield gate, [(digits[n] == "1", [(*context, digits[:n]) for context in contexts]) for n in range(8)]
 
 
+def plain_counts(training, params):
+    coded = (bits for text in training for _, bits in coded_bits(text, params))
+    return Counter((context, bit) for bits in coded for bit, contexts in bits for context in contexts)
+
+
+def plain_inputs(counts, bit, contexts, left_out=0):
+    odds = [(counts[seen, bit] - left_out + COUNT_PRIOR) / (counts[seen, not bit] + COUNT_PRIOR) for seen in contexts]
+    return np.rint(SCALE * np.log(odds)).clip(-127, 127)
+
+
 def plain_code_length(model, training, text):
-    counts = Counter(
-        (context, bit)
-        for known in training
-        for _, bits in coded_bits(known, model.params)
-        for bit, contexts in bits
-        for context in contexts
-    )
+    counts = plain_counts(training, model.params)
     weights, pending, total = model.weights.astype(float), np.zeros(model.weights.shape), 0.0
     for at, (gate, bits) in enumerate(coded_bits(text, model.params), 1):
         for bit, contexts in bits:
-            odds = [(counts[seen, bit] + COUNT_PRIOR) / (counts[seen, not bit] + COUNT_PRIOR) for seen in contexts]
-            inputs = np.rint(SCALE * np.log(odds)).clip(-127, 127)
+            inputs = plain_inputs(counts, bit, contexts)
             level = int(np.rint(weights[:, gate] @ inputs).clip(-REACH, REACH))
             total += float(model.bit_costs[gate, level + REACH])
             pending[:, gate] += inputs / SCALE / (1 + math.exp(level / SCALE))
@@ -69,9 +74,10 @@ def test_code_lengths_equal_a_plain_bit_by_bit_coder(model):
     assert model.bits(Blocks.of(pa.array([text])))[0] == pytest.approx(total, rel=1e-3)
 
 
-@pytest.mark.parametrize("table_bits", [6, 18], ids=["many_shards", "copies_of_one_shard"])
+@pytest.mark.parametrize("table_bits", [6, 18], ids=["many_shards", "many_lots"])
 def test_contexts_never_share_counts(spark, monkeypatch, table_bits):
-    monkeypatch.setattr(context_mixing, "BUNDLE_BYTES", 4096, raising=False)
+    monkeypatch.setattr(context_mixing, "BUNDLE_BYTES", 4096)
+    monkeypatch.setattr(context_counts, "LOT_PAIRS", 2000)
     rows = [*ODD_ROWS, *((seed, " ".join(prose(seed, 100))) for seed in range(20))]
     fitted = fit_mixing_model(corpus(spark, rows), MixingParams(table_bits=table_bits))
     text = " ".join([*prose("unseen", 60), "the very same row", *prose(0, 20, ("qu", "zy", "wh"))])
@@ -80,23 +86,30 @@ def test_contexts_never_share_counts(spark, monkeypatch, table_bits):
     assert found.bits_per_byte * found.n_bytes == pytest.approx(expected, rel=1e-3)
 
 
-def test_the_mixer_and_the_map_learn_from_every_byte_of_every_row(spark, monkeypatch):
-    sums = []
-
-    def recorded(*arguments):
-        sums.append(tallies.tally(*arguments))
-        return sums[-1]
-
-    monkeypatch.setattr(context_mixing, "tally", recorded)
-    monkeypatch.setattr(context_mixing, "BUNDLE_BYTES", 8192, raising=False)
-    rows = [(seed, " ".join(prose(seed, 1000))) for seed in (1, 2, 2, 3)]
-    fitted = fit_mixing_model(corpus(spark, rows))
-    assert (abs(fitted.weights - 1 / 3) > 1e-3).any(0).all()
-    gates = Counter(gate for _, text in rows for gate, bits in coded_bits(text, fitted.params) for _ in bits)
-    assert dict(enumerate(sums[0][: fitted.bit_costs.size].reshape(fitted.bit_costs.shape).sum(1))) == gates
-
-    laid_out_anew = fit_mixing_model(corpus(spark, rows[::-1], 1), MixingParams(table_bits=8))
-    assert (laid_out_anew.weights == fitted.weights).all() and (laid_out_anew.bit_costs == fitted.bit_costs).all()
+def test_the_mixer_and_the_map_equal_a_plain_fit_to_every_bit_of_every_row(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "BUNDLE_BYTES", 4096)
+    rows, params = [(seed, " ".join(prose(seed, 300))) for seed in (1, 2, 2, 3)] + ODD_ROWS[:5], MixingParams()
+    counts = plain_counts([text for _, text in rows], params)
+    coded = [(gate, bit) for _, text in rows for gate, bits in coded_bits(text, params) for bit in bits]
+    gates, inputs = np.array([gate for gate, _ in coded]), np.array([plain_inputs(counts, *bit, 1) for _, bit in coded])
+    fitted = fit_mixing_model(corpus(spark, rows), replace(params, table_bits=6))
+    for gate, costs in enumerate(fitted.bit_costs):
+        own, weights = inputs[gates == gate] / SCALE, np.full(3, 1 / 3)
+        for _ in range(context_mixing.NEWTON_STEPS):
+            miss = 1 / (1 + np.exp(own @ weights))
+            change = np.linalg.solve(own.T * miss * (1 - miss) @ own + np.eye(3), own.T @ miss)
+            weights += change / max(1, abs(change).sum())
+        assert fitted.weights[:, gate] == pytest.approx(weights, abs=0.03)
+        levels = np.rint(inputs[gates == gate] @ fitted.weights[:, gate]).clip(-REACH, REACH).astype(int) + REACH
+        prior = MAP_PRIOR / (1 + np.exp(-np.arange(-REACH, REACH + 1) / SCALE))
+        came_true = np.bincount(levels, minlength=len(prior)) + prior
+        assert costs == pytest.approx(np.log2(1 + came_true[::-1] / came_true), abs=1e-4)
+
+
+def test_fitting_and_scoring_at_once_changes_no_score_and_nor_does_the_layout(spark, model):
+    rows, training = [*ODD_ROWS, *enumerate(TRAINING)], F.col("doc_id").between(0, len(TRAINING))
+    at_once = fit_and_score(corpus(spark, rows[::-1], 1), training, MixingParams(table_bits=10))
+    assert in_order(at_once.collect()) == in_order(mixing_scores(corpus(spark, rows), model).collect())
 
 
 @pytest.mark.parametrize("start", ["", "ten ba", "never seen before " * 20])
@@ -119,12 +132,13 @@ def test_held_out_text_costs_little_and_the_mixer_adapts_to_strange_text(model):
 
 def test_a_score_depends_on_its_text_alone(spark, model):
     rows = [*ODD_ROWS, (1, " ".join(prose(1, 30_000))), *enumerate(TRAINING[:70], 2)]
-    alone = {text: Blocks.of(pa.array([text], pa.string())) for _, text in rows}
     found = in_order(mixing_scores(corpus(spark, rows, 1), model).select("doc_id", "n_bytes", "score").collect())
-    assert found == in_order(
-        (doc_id, int(alone[text].n_bytes[0]), pytest.approx(-model.bits(alone[text])[0] * math.log10(2), rel=1e-5))
-        for doc_id, text in rows
-    )
+    expected = []
+    for few in (rows[first::4] for first in range(4)):
+        blocks = Blocks.of(pa.array([text for _, text in few], pa.string()))
+        scores = (pytest.approx(-bits * math.log10(2), rel=1e-5) for bits in model.bits(blocks))
+        expected += zip((doc_id for doc_id, _ in few), blocks.n_bytes.tolist(), scores)
+    assert found == in_order(expected)
 
 
 @pytest.mark.parametrize("max_frequent_words", [2**20, 300])
@@ -144,17 +158,6 @@ def test_unigram_scores_equal_a_plain_count(spark, max_frequent_words):
     assert by_value == sorted(expected, key=lambda row: (str(row[:3]), row[4].expected))
 
 
-def test_tallies_add_up_over_both_levels(spark, monkeypatch):
-    monkeypatch.setattr(tallies, "FAN_IN", 2)
-    n_cells = 2 * tallies.PAGE_CELLS + 5
-
-    def increments(batches):
-        return ((batch["id"].to_numpy() ** 2 % n_cells, 2**31) for batch in batches)
-
-    expected = np.bincount(np.arange(9000) ** 2 % n_cells, minlength=n_cells) * 2**31
-    assert (tallies.tally(spark.range(9000, numPartitions=5), increments, n_cells) == expected).all()
-
-
 def test_empty_tables(spark):
     nothing, something = corpus(spark, []), corpus(spark, [(1, "two words")])
     untrained = fit_mixing_model(nothing, MixingParams(table_bits=8))

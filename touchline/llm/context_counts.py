@@ -1,14 +1,14 @@
 """Exact counts of the bytes that follow each context, in a table that grows with the corpus.
 
-A pair is a context of up to eight bytes, stored in full, and a symbol: 256 times the number of the
-predictor plus the next byte. A hash of the context picks the shard that holds it, so contexts never
-share counts. Texts are read in bundles. A bundle sends each shard one page with its different pairs
-and gets their log-odds back, so a frequent context makes no hot key and nothing is broadcast.
+A pair is a context of up to seven bytes and the byte after it, read together as one big-endian number.
+Each predictor has its own shards, and a hash of the context picks one, so contexts never share counts.
+A bundle of work sends each shard one page with its different pairs and gets their log-odds back.
+Nothing is broadcast. The shard of a common context hears from every bundle, so its pages are measured
+and dealt into as many lots as it takes to keep each small.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -18,76 +18,99 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import binaries_of, contents_of, run_bounds, scramble
+from touchline.operators.skew import Transform, broadcast_if_small, join_splittable
 
 # Log-odds are whole multiples of 1 / SCALE.
 SCALE = 12
 COUNT_PRIOR = 0.3
-_COUNTS = "shard bigint, contexts binary, symbols binary, counts binary"
-PAGES = f"bundle bigint, {_COUNTS}"
+# A task holds about this many of the pairs sent to one shard. A page weighs as much as a few more.
+LOT_PAIRS = 2**21
+_PAGE_OVERHEAD = 8
+_COUNTS = "shard bigint, pairs binary, counts binary"
+PAGES = f"bundle bigint, n_pairs bigint, {_COUNTS}"
 
 
 @dataclass(frozen=True)
 class Pairs:
-    """The different pairs of some texts. ``cells`` has, per predictor and byte, the number of its pair."""
+    """The different pairs of a bundle, ordered by shard. ``cells`` has a row per predictor with their numbers."""
 
-    contexts: np.ndarray
-    symbols: np.ndarray
-    cells: list[np.ndarray]
+    pairs: np.ndarray
+    shards: np.ndarray
+    cells: np.ndarray
 
     @classmethod
-    def of(cls, contexts: Iterable[np.ndarray], values: np.ndarray) -> Pairs:
-        """``contexts`` has one array per predictor, in the shape of the bytes ``values``."""
-        found, symbols, cells = [], [], []
-        for predictor, keys in enumerate(contexts):
-            # A context of eight bytes leaves no room for the next one, so its number stands in.
-            spellings, keys = _numbered(keys) if keys.max() >> 56 else (None, keys)
-            keys = keys.astype(np.uint64)
-            keys <<= 8
-            keys |= values
-            keys, own = _numbered(keys)
-            cells.append(own + sum(map(len, found)))
-            found.append(keys >> 8 if spellings is None else spellings[keys >> 8])
-            symbols.append((keys & 255 | predictor << 8).astype(np.uint16))
-        return cls(np.concatenate(found), np.concatenate(symbols), cells)
-
-    def pages(self, bundle: int, n_shards: int, uses: np.ndarray) -> pa.Table:
-        """The pairs by shard, with their counts if each byte counts ``uses`` times."""
-        counts = np.zeros(len(self.symbols), np.int64)
+    def of(cls, per_predictor: Iterable[np.ndarray], n_shards: int) -> Pairs:
+        """Predictor ``p`` has the ``n_shards`` shards from ``p * n_shards`` on."""
+        pairs, shards, cells = [], [], []
+        for predictor, values in enumerate(per_predictor):
+            different, own = numbered(values)
+            shard = (scramble(different >> 8) >> 32) * np.uint64(n_shards) >> 32
+            order = np.argsort(shard.astype(np.min_scalar_type(n_shards)), kind="stable")
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order)) + sum(map(len, pairs))
+            cells.append(place.take(own))
+            pairs.append(different.take(order))
+            shards.append(shard.take(order).view(np.int64) + predictor * n_shards)
+        return cls(np.concatenate(pairs), np.concatenate(shards), np.stack(cells))
+
+    def pages(self, bundle: int, uses: np.ndarray) -> pa.Table:
+        """One row per shard, with the counts that result if each column of ``cells`` counts ``uses`` times."""
+        counts, bounds = np.zeros(len(self.pairs), np.int64), run_bounds(self.shards)
         for cells in self.cells:
-            np.add.at(counts, cells.ravel(), uses.ravel())
-        order, shards, bounds = self._by_shard(n_shards)
-        columns = {"contexts": self.contexts, "symbols": self.symbols, "counts": counts}
-        packed = {name: binaries_of(values[order], bounds) for name, values in columns.items()}
-        return pa.table({"bundle": np.full(len(shards), bundle), "shard": shards} | packed)
+            np.add.at(counts, cells, uses)
+        shards, packed = self.shards[bounds[:-1]], {"pairs": self.pairs, "counts": counts}
+        heads = {"bundle": np.full(len(shards), bundle), "n_pairs": np.diff(bounds), "shard": shards}
+        return pa.table(heads | {name: binaries_of(values, bounds) for name, values in packed.items()})
 
-    def log_odds(self, answers: pa.Table, n_shards: int) -> np.ndarray:
-        """Per pair, what the shards stated in their ``answers`` to its pages."""
-        stated = np.empty(len(self.symbols), np.int64)
-        stated[self._by_shard(n_shards)[0]] = _values(answers.sort_by("shard"), "log_odds", "i8")
-        return stated
+    def log_odds(self, answers: pa.Table) -> np.ndarray:
+        """In the shape of ``cells``, what the shards stated in their ``answers`` to the pages."""
+        return page_values(answers.sort_by("shard"), "log_odds", "i8").take(self.cells)
 
-    def _by_shard(self, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        shards = (scramble(self.contexts) % n_shards).astype(np.min_scalar_type(n_shards))
-        order = np.argsort(shards, kind="stable")
-        bounds = run_bounds(shards[order])
-        return order, shards[order[bounds[:-1]]].astype(np.int64), bounds
+
+@dataclass(frozen=True)
+class Lots:
+    """Stored pages, each with the ``lot`` of its shard that it belongs to. ``sizes`` has ``n_lots`` per shard."""
+
+    pages: DataFrame
+    sizes: DataFrame
+    n_tasks: int
+
+    @classmethod
+    def of(cls, pages: DataFrame, step: Transform) -> Lots:
+        pages, weight = step(pages), F.sum(F.col("n_pairs") + _PAGE_OVERHEAD) / LOT_PAIRS
+        sizes = step(pages.groupBy("shard").agg(weight.alias("weight"), F.ceil(weight).alias("n_lots")))
+        n_tasks = sizes.agg(F.ceil(F.sum("weight"))).first()[0] or 1
+        sizes = broadcast_if_small(sizes.drop("weight"))
+        lot = F.pmod(F.xxhash64("bundle"), "n_lots")
+        return cls(join_splittable(pages, sizes, ["shard"]).withColumn("lot", lot), sizes, n_tasks)
+
+    def summed(self) -> DataFrame:
+        """Per shard, its pairs with their counts: added up in each lot, and then over its lots."""
+
+        def add(pages: pa.Table) -> pa.Table:
+            pairs, counts, _ = _merge(pages)
+            packed = {name: [values[counts > 0].tobytes()] for name, values in (("pairs", pairs), ("counts", counts))}
+            return pa.table({"shard": pages["shard"][:1]} | packed)
+
+        sums = self.pages.select("shard", "lot", "pairs", "counts")
+        for keys in (["shard", "lot"], ["shard"]):
+            sums = sums.repartition(self.n_tasks, *keys).groupBy(*keys).applyInArrow(add, _COUNTS)
+        return sums
 
 
 @dataclass(frozen=True)
 class ContextCounts:
-    """``table`` has one row for each of the ``n_shards`` shards that holds a pair."""
+    """``table`` has at most one row for each of the ``n_shards`` shards of each predictor."""
 
     table: DataFrame
     n_shards: int
 
-    def answer(self, pages: DataFrame, n_bundles: int, left_out: int = 0) -> DataFrame:
+    def answer(self, lots: Lots, left_out: int = 0) -> DataFrame:
         """Per page, the ``log_odds`` of its pairs, with ``left_out`` uses of the pair itself not counted."""
-        # Where far more text asks than was counted, several copies of each shard share the work.
-        n_copies = math.ceil(n_bundles / (2 * self.n_shards))
-        known = self.table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
-        asked = pages.drop("counts").withColumn("copy", (F.col("bundle") % n_copies).cast("int"))
-        keys = ("shard", "copy")
-        known, asked = (rows.repartition(n_bundles, *keys).groupBy(*keys) for rows in (known, asked))
+        every_lot = F.explode(F.sequence(F.lit(0), F.col("n_lots") - 1))
+        known, keys = self.table.join(lots.sizes, "shard").withColumn("lot", every_lot), ("shard", "lot")
+        asked = lots.pages.select(*keys, "bundle", "pairs")
+        known, asked = (rows.repartition(lots.n_tasks, *keys).groupBy(*keys) for rows in (known, asked))
         return known.cogroup(asked).applyInArrow(
             lambda known, asked: _answer(known, asked, left_out), "bundle bigint, shard bigint, log_odds binary"
         )
@@ -98,52 +121,38 @@ class ContextCounts:
         return pa.concat_tables(_answer(known, pages.slice(page, 1), 0) for page, known in enumerate(shards))
 
 
-def sum_pages(pages: DataFrame, n_bundles: int) -> DataFrame:
-    """The table of a ``ContextCounts``: per shard, its pairs with their counts over all bundles."""
-
-    def add(shard: pa.Table) -> pa.Table:
-        spellings, keys, counts, _ = _merge(shard)
-        columns = {"contexts": spellings[keys >> 16], "symbols": keys.astype(np.uint16), "counts": counts}
-        packed = {name: [values[counts > 0].tobytes()] for name, values in columns.items()}
-        return pa.table({"shard": shard["shard"][:1]} | packed)
-
-    return pages.repartition(n_bundles, "shard").groupBy("shard").applyInArrow(add, _COUNTS)
-
-
 def _answer(known: pa.Table, asked: pa.Table, left_out: int) -> pa.Table:
     """Per pair, the log-odds of the eight bits of its byte, packed into 64 bits. An unseen context states 0."""
     answers = asked.select(["bundle", "shard"])
     if not len(asked):
         return answers.append_column("log_odds", pa.array([], pa.binary()))
-    _, keys, counts, places = _merge(known, asked)
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    stated, own = np.empty((len(keys), 8), np.int8), counts
+    pairs, counts, places = _merge(known, asked)
+    order = np.argsort(pairs)
+    pairs, counts = pairs[order], counts[order]
+    stated, own = np.empty((len(pairs), 8), np.int8), counts
     for bit in reversed(range(8)):
-        bounds = run_bounds(keys >> 8 - bit)
+        bounds = run_bounds(pairs >> 8 - bit)
         both = np.repeat(np.add.reduceat(counts, bounds[:-1]), np.diff(bounds))
         odds = (np.maximum(own - left_out, 0) + COUNT_PRIOR) / (both - own + COUNT_PRIOR)
         stated[order, bit], own = np.rint(SCALE * np.log(odds)).clip(-127, 127), both
-    _, bounds = contents_of(asked["symbols"].combine_chunks(), "u2")
+    _, bounds = contents_of(asked["pairs"].combine_chunks(), "u8")
     return answers.append_column("log_odds", binaries_of(stated.view(np.int64).ravel()[places], bounds))
 
 
-def _merge(counted: pa.Table, *asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The different contexts, the pairs (context number, symbol), their counts, and the numbers of those asked."""
-    tables = (counted, *asked)
-    spellings, context = _numbered(np.concatenate([_values(pages, "contexts", "u8") for pages in tables]))
-    symbols = np.concatenate([_values(pages, "symbols", "u2") for pages in tables])
-    keys, places = _numbered(context.astype(np.int64) << 16 | symbols)
-    amounts, counts = _values(counted, "counts", "i8"), np.zeros(len(keys), np.int64)
+def _merge(counted: pa.Table, *asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs, their counts, and the numbers of those asked."""
+    pairs, places = numbered(np.concatenate([page_values(pages, "pairs", "u8") for pages in (counted, *asked)]))
+    amounts, counts = page_values(counted, "counts", "i8"), np.zeros(len(pairs), np.int64)
     np.add.at(counts, places[: len(amounts)], amounts)
-    return spellings, keys, counts, places[len(amounts) :]
+    return pairs, counts, places[len(amounts) :]
 
 
-def _values(pages: pa.Table, column: str, dtype: str) -> np.ndarray:
+def page_values(pages: pa.Table, column: str, dtype: str) -> np.ndarray:
+    """The numbers packed into a column, page after page."""
     return contents_of(pages[column].combine_chunks(), dtype)[0] if len(pages) else np.empty(0, dtype)
 
 
-def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different values in order of appearance, and each value's place among them."""
     coded = pa.array(values.ravel()).dictionary_encode()
     return coded.dictionary.to_numpy(), coded.indices.to_numpy().reshape(values.shape)

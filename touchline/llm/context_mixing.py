@@ -9,6 +9,10 @@ line feed for the end. Three stages give each bit its probability:
    They keep learning by gradient descent while a text is read, so each text adapts its own copy.
 3. An adaptive probability map corrects the mixed probability by how often such a one came true.
 
+A byte with its longest context is a situation, which settles the gate and all that the predictors state.
+Situations recur far more often than not. So only the different ones are looked up, and the starting
+weights and the map learn from their corpus counts, which covers every byte without reading it again.
+
 After Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005). All
 log-odds are those of the bit that occurs; the other bit's are their negatives, at every stage.
 """
@@ -22,34 +26,38 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import bounds_of, contents_of, lists_of, ranges
-from touchline.llm.context_counts import PAGES, SCALE, ContextCounts, Pairs, sum_pages
+from touchline.llm.arrays import binaries_of, bounds_of, contents_of, lists_of, ranges, run_bounds
+from touchline.llm.context_counts import PAGES, SCALE, ContextCounts, Lots, Pairs, numbered, page_values
 from touchline.llm.corpus import ROW_KEY, keyed_texts
-from touchline.llm.tallies import tally
 from touchline.llm.words import Words
+from touchline.llm.workers import map_batches
+from touchline.operators.skew import Transform
 from touchline.session import default_settings, save_step, scratch_steps
 
 END = ord("\n")
-HISTORY = 8
+HISTORY = 7
 N_GATES = HISTORY + 1
 # Weights are updated after every block of this many bytes. So many texts are read side by side.
 BLOCK = 128
 LANES = 64
-# In training, a step moves the weights as far as this many blocks would. Beyond so many steps, it reads more blocks.
-STEP_BLOCKS = 4
-STEPS = 512
+# The starting weights take this many Newton steps, over pages of so many situations.
+NEWTON_STEPS = 3
+PAGE_SITUATIONS = 2**13
 # A task holds about this much text at a time.
 BUNDLE_BYTES = 4 * 2**20
 # Prose brings about one new context in this many bytes, and fewer as it goes on.
-BYTES_PER_CONTEXT = 16
+BYTES_PER_CONTEXT = 48
 # Mixed log-odds are cut off at +- REACH / SCALE.
 REACH = 160
 MAP_PRIOR = 200.0
 _LEVELS = 2 * REACH + 1
 _SQUASH = (1 / (1 + np.exp(-np.arange(-REACH, REACH + 1) / SCALE))).astype(np.float32)
+_MISS = _SQUASH[::-1].copy()
+# Per length of context, the bits that it and the next byte take.
+_MASKS = np.array([256 ** (length + 1) - 1 for length in range(HISTORY + 1)], np.uint64)
 _COMPACT_STEPS = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
@@ -69,6 +77,30 @@ class MixingParams:
         if not all(1 <= order <= HISTORY for order in self.orders):
             raise ValueError(f"Orders must lie between 1 and {HISTORY}")
 
+    @property
+    def masks(self) -> np.ndarray:
+        """Per predictor and gate, the bits of a situation that make its pair. The word comes last."""
+        word = np.minimum(np.arange(N_GATES) + 1, HISTORY)
+        return _MASKS[np.stack(np.broadcast_arrays(*self.orders, word))]
+
+    def pairs(self, situations: np.ndarray, n_shards: int) -> Pairs:
+        *fixed, word = self.masks
+        masks = *(mask[0] for mask in fixed), word.take(_gates_of(situations))
+        return Pairs.of((situations & mask for mask in masks), n_shards)
+
+
+def _gates(history: Sequence[np.ndarray]) -> np.ndarray:
+    """The place in the word, from the bytes before it, the latest last."""
+    gates = np.zeros(history[0].shape, np.uint8)
+    for earlier in history:
+        gates += 1
+        gates *= (earlier > ord(" ")).view(np.uint8)
+    return gates
+
+
+def _gates_of(situations: np.ndarray) -> np.ndarray:
+    return _gates(situations.astype(">u8").view(np.uint8).reshape(-1, HISTORY + 1).T[:HISTORY])
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -94,40 +126,43 @@ class Blocks:
 
     def gates(self) -> np.ndarray:
         """Per row and byte, its place in the word."""
-        after = np.arange(1, HISTORY + BLOCK, dtype=np.uint8)
-        word_start = np.maximum.accumulate((self.rows[:, :-1] <= ord(" ")) * after, 1)
-        return np.minimum(after - word_start, HISTORY)[:, HISTORY - 1 :]
-
-    def uses(self, copies: np.ndarray | int = 1) -> np.ndarray:
-        """Per row and byte, the number of ``copies`` of its text, or 0 after the end."""
+        return _gates([self.rows[:, first : first + BLOCK] for first in range(HISTORY)])
+
+    def situations(self, params: MixingParams) -> tuple[np.ndarray, np.ndarray]:
+        """The different situations, and per row and byte the number of its own."""
+        latest = np.ndarray((len(self.rows), BLOCK), ">u8", self.rows, strides=(HISTORY + BLOCK, 1))
+        found = params.masks.max(0)[self.gates()]
+        found &= latest
+        return numbered(found)
+
+    def pages(self, bundle: int, copies: np.ndarray | int, params: MixingParams, n_shards: int) -> pa.Table:
+        """The pairs by shard, with their counts if each text counts ``copies`` times."""
+        situations, own = self.situations(params)
         per_row = np.repeat(np.broadcast_to(copies, len(self.n_bytes)), np.diff(self.bounds))
-        return (np.arange(BLOCK) < self.filled[:, None]) * per_row[:, None]
-
-    def pairs(self, params: MixingParams) -> Pairs:
-        history = np.ndarray((len(self.rows), BLOCK), "<u8", self.rows, strides=(HISTORY + BLOCK, 1))
-        lengths = (*params.orders, np.minimum(self.gates() + 1, HISTORY))
-        return Pairs.of((history >> 8 * (HISTORY - length) for length in lengths), self.rows[:, HISTORY:])
+        uses = np.zeros(len(situations), np.int64)
+        np.add.at(uses, own.ravel(), ((np.arange(BLOCK) < self.filled[:, None]) * per_row[:, None]).ravel())
+        return params.pairs(situations, n_shards).pages(bundle, uses)
 
 
 @dataclass(frozen=True)
 class Predictions:
-    """What the predictors state about ``blocks``. ``log_odds`` has eight signed bytes per cell."""
+    """What the predictors state about ``blocks``. ``log_odds`` has eight signed bytes per situation and predictor."""
 
     blocks: Blocks
     gates: np.ndarray
-    cells: list[np.ndarray]
+    situation: np.ndarray
     log_odds: np.ndarray
 
     @classmethod
     def of(cls, blocks: Blocks, answers: pa.Table, params: MixingParams, n_shards: int) -> Predictions:
-        pairs = blocks.pairs(params)
-        return cls(blocks, blocks.gates(), pairs.cells, pairs.log_odds(answers, n_shards))
+        situations, own = blocks.situations(params)
+        return cls(blocks, blocks.gates(), own, params.pairs(situations, n_shards).log_odds(answers).T.copy())
 
     def read(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For all bytes of the chosen rows: their log-odds (predictor, byte), gates, and whether they are text."""
-        stated = np.stack([self.log_odds.take(cells[chosen].ravel()) for cells in self.cells])
+        """For all bytes of the chosen rows: the mixer's inputs, their gates, and whether they are text."""
+        inputs = _inputs(self.log_odds.take(self.situation[chosen].ravel(), 0))
         is_text = np.arange(BLOCK) < self.blocks.filled[chosen, None]
-        return stated, self.gates[chosen].ravel().astype(np.int64), is_text.ravel()
+        return inputs, self.gates[chosen].ravel().astype(np.int64), is_text.ravel()
 
     def bits(self, start: np.ndarray, bit_costs: np.ndarray, learning_rate: float) -> np.ndarray:
         """The code length of each text. Texts of similar length share a pass, each in a lane of its own."""
@@ -138,15 +173,34 @@ class Predictions:
             weights = np.tile(start, len(texts))
             for block in range(n_blocks[texts[0]]):
                 texts = texts[n_blocks[texts] > block]
-                stated, gates, is_text = self.read(self.blocks.bounds[texts] + block)
+                inputs, gates, is_text = self.read(self.blocks.bounds[texts] + block)
                 own_set = np.repeat(np.arange(len(texts)) * N_GATES, BLOCK) + gates
-                levels, gradient = _mix(stated, weights, own_set, is_text)
-                costs = bit_costs.take(levels + gates * _LEVELS).sum(0) * is_text
+                levels = _mix(inputs, weights, own_set)
+                pull = np.einsum("pbn,bn->pn", inputs, _MISS.take(levels)) * is_text
+                levels += gates * _LEVELS
+                costs = bit_costs.take(levels).sum(0) * is_text
                 total[texts] += costs.reshape(-1, BLOCK).sum(1, dtype=np.float64)
-                weights += learning_rate * gradient
+                weights += learning_rate / SCALE * _sums_by(own_set, pull, weights.shape[1])
         return total
 
 
+def _inputs(stated: np.ndarray) -> np.ndarray:
+    """Packed log-odds (byte, predictor) as numbers (predictor, bit, byte)."""
+    return stated.view(np.int8).reshape(*stated.shape, 8).transpose(1, 2, 0).astype(np.float32, order="C")
+
+
+def _mix(inputs: np.ndarray, weights: np.ndarray, weight_set: np.ndarray) -> np.ndarray:
+    """The level of the mixed log-odds (bit, byte)."""
+    mixed = np.einsum("pbn,pn->bn", inputs, weights.take(weight_set, 1))
+    np.rint(mixed, out=mixed).clip(-REACH, REACH, out=mixed)
+    mixed += REACH
+    return mixed.astype(np.int64)
+
+
+def _sums_by(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
+    return np.stack([np.bincount(groups, row, n_groups) for row in rows])
+
+
 @dataclass(frozen=True)
 class Bundles:
     """Texts dealt into bundles by their row key, so that the layout of the input changes no result."""
@@ -155,46 +209,48 @@ class Bundles:
     n_bytes: int
 
     @classmethod
-    def of(cls, docs: DataFrame) -> Bundles:
-        texts = keyed_texts(docs)
+    def of(cls, docs: DataFrame, training: Column) -> Bundles:
+        texts = keyed_texts(docs, training.alias("training"))
         return cls(texts, texts.agg(F.sum(F.octet_length("text") + BLOCK)).first()[0] or 1)
 
     @property
     def count(self) -> int:
         return math.ceil(self.n_bytes / BUNDLE_BYTES)
 
+    def shards_for(self, params: MixingParams) -> int:
+        return math.ceil(self.n_bytes / BYTES_PER_CONTEXT / 2**params.table_bits)
+
     def pages(self, params: MixingParams, n_shards: int) -> DataFrame:
-        """The pairs of every bundle with their counts, by shard."""
+        """The pairs of every bundle with their counts in its training rows, by shard."""
 
         def count(texts: pa.Table) -> pa.Table:
             texts, blocks = _unpack(texts)
-            pairs = blocks.pairs(params)
-            return pairs.pages(texts["bundle"][0].as_py(), n_shards, blocks.uses(texts["copies"].to_numpy()))
+            return blocks.pages(texts["bundle"][0].as_py(), texts["training"].to_numpy(), params, n_shards)
 
         return self._grouped().applyInArrow(count, PAGES)
 
-    def predict(
-        self,
-        answers: DataFrame,
-        params: MixingParams,
-        n_shards: int,
-        use: Callable[[pa.Table, Predictions], pa.Table],
-        schema: str,
-    ) -> DataFrame:
-        """What ``use`` makes of each bundle's texts and predictions, given the ``answers`` to its pages."""
-
-        def run(texts: pa.Table, stated: pa.Table) -> pa.Table:
+    def scores(self, answers: DataFrame, model: MixingModel) -> DataFrame:
+        """The stored result of ``mixing_scores``, given the ``answers`` to the pages."""
+        params, n_shards, weights, bit_costs = model.params, model.counts.n_shards, model.weights, model.bit_costs
+
+        def score(texts: pa.Table, stated: pa.Table) -> pa.Table:
             texts, blocks = _unpack(texts)
-            return use(texts, Predictions.of(blocks, stated, params, n_shards))
+            bits = Predictions.of(blocks, stated, params, n_shards).bits(weights, bit_costs, params.learning_rate)
+            measured = {"n_bytes": blocks.n_bytes, "bits": bits}
+            return pa.table({name: texts[name] for name in (*ROW_KEY, "copies")} | measured)
 
         by_bundle = answers.repartition(self.count, "bundle").groupBy("bundle")
-        return self._grouped().cogroup(by_bundle).applyInArrow(run, schema)
+        schema = "doc_id bigint, text_key bigint, copies bigint, n_bytes bigint, bits double"
+        scored, bits = save_step(self._grouped().cogroup(by_bundle).applyInArrow(score, schema)), F.col("bits")
+        measures = (bits / F.col("n_bytes")).alias("bits_per_byte"), (-bits * math.log10(2)).alias("score")
+        each_copy = scored.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        return each_copy.select(*ROW_KEY, "n_bytes", *measures)
 
     def _grouped(self) -> GroupedData:
         """Equal rows become one with its number of ``copies``, so a flood of them swells no bundle."""
         dealt = self.texts.withColumn("bundle", F.pmod(F.xxhash64(*ROW_KEY), F.lit(self.count)))
         rows = dealt.repartition(self.count, "bundle").groupBy("bundle", *ROW_KEY, "text")
-        return rows.agg(F.count("*").alias("copies")).groupBy("bundle")
+        return rows.agg(F.count("*").alias("copies"), F.count_if("training").alias("training")).groupBy("bundle")
 
 
 def _unpack(texts: pa.Table) -> tuple[pa.Table, Blocks]:
@@ -214,99 +270,121 @@ class MixingModel:
 
     def bits(self, blocks: Blocks) -> np.ndarray:
         """The code length of each of a few texts in memory; ``mixing_scores`` takes a table."""
-        pages = blocks.pairs(self.params).pages(0, self.counts.n_shards, blocks.uses())
-        predictions = Predictions.of(blocks, self.counts.answer_locally(pages), self.params, self.counts.n_shards)
+        answers = self.counts.answer_locally(blocks.pages(0, 0, self.params, self.counts.n_shards))
+        predictions = Predictions.of(blocks, answers, self.params, self.counts.n_shards)
         return predictions.bits(self.weights, self.bit_costs, self.params.learning_rate)
 
 
-def _mix(
-    stated: np.ndarray, weights: np.ndarray, weight_set: np.ndarray, uses: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The level of the mixed log-odds (bit, byte), and the gradient of the log-likelihood in ``weights``."""
-    inputs = stated.view(np.int8).reshape(*stated.shape, 8).transpose(0, 2, 1).astype(np.float32, order="C")
-    mixed = np.einsum("pbn,pn->bn", inputs, weights.take(weight_set, 1))
-    levels = (np.rint(mixed).clip(-REACH, REACH) + REACH).astype(np.int64)
-    pull = np.einsum("pbn,bn->pn", inputs, _SQUASH[::-1].take(levels)) * uses
-    return levels, np.stack([np.bincount(weight_set, row, weights.shape[1]) for row in pull]) / SCALE
-
-
 def fit_mixing_model(training: DataFrame, params: MixingParams = MixingParams()) -> MixingModel:
     """Fit the counts, the mixer's starting weights and the map, each on every whole ``text`` in ``training``.
 
-    Each bundle trains a mixer of its own, and their weights are averaged by bytes read. Meanwhile every byte
-    is left out of its own counts, so that it is like unseen text. Repeated rows count each time.
-    The counts stay a table in the shared folder. Without training rows, every bit costs one bit.
+    While weights and map learn, every byte is left out of its own counts, so that it is like unseen text.
+    Repeated rows count each time. The counts stay a table in the shared folder. Without training rows,
+    every bit costs one bit.
+    """
+    spark, bundles = training.sparkSession, Bundles.of(training, F.lit(True))
+    n_shards = bundles.shards_for(params)
+    with default_settings(spark, _COMPACT_STEPS), scratch_steps(spark) as step:
+        return _fit(Lots.of(bundles.pages(params, n_shards), step), params, n_shards)
+
+
+def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
+    """Per row: its row key, ``n_bytes`` as modelled, ``bits_per_byte`` and ``score``, the log10 probability.
+
+    A null or wordless text is the end alone. What the mixer learns from one text never reaches another,
+    so a score depends on nothing but the text, and null and repeated ids pass through. A long text is held
+    whole by one Python worker, which takes some forty times its size. Other columns are ignored, and an
+    empty table stays empty. The texts are shuffled to meet their counts.
     """
-    spark, bundles, n_predictors = training.sparkSession, Bundles.of(training), len(params.orders) + 1
-    n_shards = math.ceil(bundles.n_bytes / BYTES_PER_CONTEXT / 2**params.table_bits)
+    return _score(Bundles.of(docs, F.lit(False)), model.params, model.counts.n_shards, lambda _: model)
 
-    def learn(texts: pa.Table, predictions: Predictions) -> pa.Table:
-        weights, came_true = _learn(predictions, texts["copies"].to_numpy(), params.learning_rate)
-        weighted = np.rint(weights.astype(np.float64) * (came_true.sum() // 8)).astype(np.int64)
-        amounts = np.concatenate([came_true, weighted.ravel()])
-        return pa.table({"cell": np.arange(len(amounts)), "amount": amounts})
 
-    def increments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        return ((batch["cell"].to_numpy(), batch["amount"].to_numpy()) for batch in batches)
+def fit_and_score(docs: DataFrame, training: Column, params: MixingParams = MixingParams()) -> DataFrame:
+    """``mixing_scores`` by the model of the rows for which ``training`` is true, with one pass less over the texts."""
+    bundles = Bundles.of(docs, training)
+    n_shards = bundles.shards_for(params)
+    return _score(bundles, params, n_shards, lambda lots: _fit(lots, params, n_shards))
 
+
+def _score(bundles: Bundles, params: MixingParams, n_shards: int, model_of: Callable[[Lots], MixingModel]) -> DataFrame:
+    spark = bundles.texts.sparkSession
     with default_settings(spark, _COMPACT_STEPS), scratch_steps(spark) as step:
         with scratch_steps(spark) as brief_step:
-            pages = brief_step(bundles.pages(params, n_shards))
-            counts = ContextCounts(save_step(sum_pages(pages, bundles.count)), n_shards)
-            answers = step(counts.answer(pages, bundles.count, left_out=1))
-        learnt = step(bundles.predict(answers, params, n_shards, learn, "cell bigint, amount bigint"))
-        sums = tally(learnt, increments, N_GATES * (_LEVELS + n_predictors))
-    return _model_from_sums(params, counts, *np.split(sums, [N_GATES * _LEVELS]))
+            lots = Lots.of(bundles.pages(params, n_shards), brief_step)
+            model = model_of(lots)
+            answers = step(model.counts.answer(lots))
+        return bundles.scores(answers, model)
 
 
-def _learn(predictions: Predictions, copies: np.ndarray, learning_rate: float) -> tuple[np.ndarray, np.ndarray]:
-    """One online pass over all blocks: the weights after it, and the number of bits per gate and level."""
-    uses, n_predictors = predictions.blocks.uses(copies), len(predictions.cells)
+def _fit(lots: Lots, params: MixingParams, n_shards: int) -> MixingModel:
+    counts, n_predictors = ContextCounts(save_step(lots.summed()), n_shards), len(params.masks)
     weights = np.full((n_predictors, N_GATES), 1 / n_predictors, np.float32)
-    came_true = np.zeros(N_GATES * _LEVELS, np.int64)
-    n_steps = math.ceil(np.clip(STEPS, len(uses) / LANES, len(uses) / STEP_BLOCKS))
-    for step in range(n_steps):
-        chosen = np.arange(step, len(uses), n_steps)
-        (stated, gates, _), times = predictions.read(chosen), uses[chosen].ravel()
-        levels, gradient = _mix(stated, weights, gates, times)
-        weights += learning_rate * (1 - step / n_steps) * min(1, STEP_BLOCKS * BLOCK / times.sum()) * gradient
-        for cells in levels + gates * _LEVELS:
-            np.add.at(came_true, cells, times)
-    return weights, came_true
-
-
-def _model_from_sums(
-    params: MixingParams, counts: ContextCounts, came_true: np.ndarray, weighted: np.ndarray
-) -> MixingModel:
-    n_bytes, weighted = came_true.sum() // 8, weighted.reshape(-1, N_GATES)
-    weights = (weighted / n_bytes if n_bytes else np.full(weighted.shape, 1 / len(weighted))).astype(np.float32)
-    came_true = came_true.reshape(N_GATES, _LEVELS) + MAP_PRIOR * _SQUASH
+
+    def slope_and_bend(inputs: np.ndarray, gates: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        miss = _MISS.take(_mix(inputs, weights, gates))
+        slope = np.einsum("pbn,bn->pn", inputs, miss) * SCALE
+        bend = np.einsum("pbn,qbn->pqn", inputs * (miss * (1 - miss)), inputs).reshape(-1, len(gates))
+        # Whole numbers add up to the same in any order.
+        return _sums_by(gates, np.rint(np.concatenate([slope, bend])) * uses, N_GATES)
+
+    def bits_by_level(inputs: np.ndarray, gates: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        cells = _mix(inputs, weights, gates) + gates * _LEVELS
+        return np.bincount(cells.ravel(), np.tile(uses, 8), N_GATES * _LEVELS)
+
+    with scratch_steps(counts.table.sparkSession) as step:
+        lessons = step(_lessons(counts, params, step))
+        for _ in range(NEWTON_STEPS):
+            sums = _total(lessons, slope_and_bend, (n_predictors + 1, n_predictors, N_GATES)).T
+            change = np.linalg.solve(sums[:, :, 1:] + SCALE**2 * np.eye(n_predictors), sums[:, :, :1])[:, :, 0].T
+            weights = (weights + change / np.maximum(np.abs(change).sum(0), 1)).astype(np.float32)
+        came_true = _total(lessons, bits_by_level, (N_GATES, _LEVELS)) + MAP_PRIOR * _SQUASH
     refined = came_true / (came_true + came_true[:, ::-1])
     return MixingModel(params, counts, weights, -np.log2(refined).astype(np.float32))
 
 
-def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
-    """Per row: its row key, ``n_bytes`` as modelled, ``bits_per_byte`` and ``score``, the log10 probability.
+def _lessons(counts: ContextCounts, params: MixingParams, step: Transform) -> DataFrame:
+    """Pages of all training situations: their ``gates`` and ``uses``, and the ``log_odds`` with one use left out.
 
-    A null or wordless text is the end alone. What the mixer learns from one text never reaches another,
-    so a score depends on nothing but the text, and null and repeated ids pass through. Other columns
-    are ignored, and an empty table stays empty. The texts are shuffled to meet their counts.
+    A situation is the pair of the predictor that sees furthest at its gate, so the counts hold each once.
+    Every shard is then a bundle that asks about its own.
     """
-    spark, bundles = docs.sparkSession, Bundles.of(docs)
-    params, n_shards, weights, bit_costs = model.params, model.counts.n_shards, model.weights, model.bit_costs
-
-    def score(texts: pa.Table, predictions: Predictions) -> pa.Table:
-        bits = predictions.bits(weights, bit_costs, params.learning_rate)
-        measured = {"n_bytes": predictions.blocks.n_bytes, "bits": bits}
-        return pa.table({name: texts[name] for name in (*ROW_KEY, "copies")} | measured)
-
-    schema = "doc_id bigint, text_key bigint, copies bigint, n_bytes bigint, bits double"
-    with default_settings(spark, _COMPACT_STEPS), scratch_steps(spark) as step:
-        with scratch_steps(spark) as brief_step:
-            answers = step(model.counts.answer(brief_step(bundles.pages(params, n_shards)), bundles.count))
-        scored = save_step(bundles.predict(answers, params, n_shards, score, schema))
-    scored = scored.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    bits = F.col("bits")
-    return scored.select(
-        *ROW_KEY, "n_bytes", (bits / F.col("n_bytes")).alias("bits_per_byte"), (-bits * math.log10(2)).alias("score")
-    )
+    n_shards, n_tasks = counts.n_shards, math.ceil(counts.n_shards / 2)
+
+    def held_by(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        predictor, pairs = shard["bundle"][0].as_py() // n_shards, page_values(shard, "pairs", "u8")
+        # The bytes that a predictor does not see must not pass for a gap between words.
+        gates = _gates_of(pairs | ~params.masks[predictor].max())
+        own = params.masks.argmax(0)[gates] == predictor
+        return pairs[own], page_values(shard, "counts", "i8")[own]
+
+    def ask(shard: pa.Table) -> pa.Table:
+        return params.pairs(held_by(shard)[0], n_shards).pages(shard["bundle"][0].as_py(), 0)
+
+    def teach(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        situations, uses = held_by(shard)
+        stated = params.pairs(situations, n_shards).log_odds(answers)
+        bounds = run_bounds(np.arange(len(uses)) // PAGE_SITUATIONS)
+        columns = {"gates": binaries_of(_gates_of(situations), bounds), "uses": binaries_of(uses, bounds)}
+        return pa.table(columns | {"log_odds": binaries_of(stated.T.ravel(), bounds * len(stated))})
+
+    shards = counts.table.withColumnRenamed("shard", "bundle").repartition(n_tasks, "bundle").groupBy("bundle")
+    answers = counts.answer(Lots.of(shards.applyInArrow(ask, PAGES), step), left_out=1)
+    by_shard = step(answers).repartition(n_tasks, "bundle").groupBy("bundle")
+    return shards.cogroup(by_shard).applyInArrow(teach, "gates binary, uses binary, log_odds binary")
+
+
+def _total(lessons: DataFrame, measure: Callable[..., np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """The sum over all pages of what ``measure`` makes of their inputs, gates and uses."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(math.prod(shape))
+        for page in (pa.table(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
+            gates, uses = page_values(page, "gates", "u1").astype(np.int64), page_values(page, "uses", "i8")
+            sums += measure(_inputs(page_values(page, "log_odds", "i8").reshape(len(uses), -1)), gates, uses).ravel()
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "amount": sums[sums != 0]})
+
+    total = np.zeros(shape)
+    parts = map_batches(lessons, add_up, "cell bigint, amount double")
+    for cell, amount in parts.groupBy("cell").agg(F.sum(F.col("amount").cast("decimal(28,0)"))).collect():
+        total.flat[cell] = amount
+    return total

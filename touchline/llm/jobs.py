@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.bpe import decode_documents, encode_documents
-from touchline.llm.context_mixing import MixingParams, fit_mixing_model, mixing_scores
+from touchline.llm.context_mixing import MixingParams, fit_and_score
 from touchline.llm.corpus import ROW_KEY, held_out, join_by_row_key, read_corpus_table, split_words
 from touchline.llm.decontamination import ContaminationRule, find_contamination
 from touchline.llm.divergence import DivergenceRule, audit_sources
@@ -79,7 +79,7 @@ def score_documents(
     """
     docs = read_corpus_table(spark, tables_dir, "documents")
     baseline = unigram_scores(docs, ~held_out(folds))
-    scores = mixing_scores(docs, fit_mixing_model(docs.where(~held_out(folds)), mixing))
+    scores = fit_and_score(docs, ~held_out(folds), mixing)
     return join_by_row_key(baseline, scores.dropDuplicates(list(ROW_KEY))).select(
         "doc_id",
         held_out(folds).alias("held_out"),

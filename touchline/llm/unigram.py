@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from touchline.llm.arrays import lists_of, owners
 from touchline.llm.corpus import ROW_KEY, join_by_row_key, keyed_texts
 from touchline.llm.words import Words, bounded_batches
+from touchline.llm.workers import map_batches
 from touchline.session import save_step, scratch_steps
 
 # A short word is frequent if it makes up one in so many tokens; hence there are no more such words.
@@ -39,11 +40,12 @@ def unigram_scores(
     where V is the number of different training tokens.
 
     A null text is the end token alone. Repeated rows count each time, and each row gets its own score
-    whatever its id. Without training rows every score is 0. Other columns are ignored.
+    whatever its id. Without training rows every score is 0. A long text is held whole by one Python
+    worker. Other columns are ignored, and an empty table stays empty.
     """
     texts = keyed_texts(docs, training.eqNullSafe(True).alias("training"))
     with scratch_steps(docs.sparkSession) as step:
-        counted = texts.mapInArrow(_count_words, "word binary, uses bigint, count bigint").groupBy("word")
+        counted = map_batches(texts, _count_words, "word binary, uses bigint, count bigint").groupBy("word")
         vocabulary = step(counted.agg(F.sum("uses").alias("uses"), F.sum("count").alias("count")))
         totals = vocabulary.agg(F.sum("uses"), F.sum("count"), F.count_if(F.col("count") > 0)).first()
         all_tokens, train_tokens, n_types = (total or 0 for total in totals)
@@ -104,4 +106,4 @@ def _score_frequent_words(texts: DataFrame, frequent: pa.Table, smoothing: float
                 }
             )
 
-    return texts.mapInArrow(score, _SCORED)
+    return map_batches(texts, score, _SCORED)
