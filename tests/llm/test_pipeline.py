@@ -12,7 +12,7 @@ from touchline.llm.jobs import WORD_TOKENIZER
 
 def test_every_stage_takes_effect(spark, tmp_path):
     original, question, own = prose("original", 200), prose("question", 20), prose("own", 150)
-    clean = {doc_id: prose(doc_id, 100) for doc_id in range(10, 40)}
+    clean = {doc_id: prose(doc_id, 100) for doc_id in range(10, 40)} | {40: prose("long", 20_000)}
     planted = {
         1: original,
         2: [*original[:-1], "edit"],
@@ -31,6 +31,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert sorted(left) == [(1, original), (3, own), *clean.items()]
 
 
+def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
+    corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    pq.write_table(pa.table({"item_id": [1], "text": ["a question"]}), tmp_path / "benchmark.parquet")
+    pq.write_table(pa.table({"doc_id": [1], "quality": [1], "toxic": [0]}), tmp_path / "labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
 def test_a_stage_result_is_kept_only_until_the_next_is_written(spark, tmp_path, monkeypatch):
     inputs, present = [], []
 
