@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from touchline.llm.arc import DESCRIPTION_SCHEME, ArcRecord, Damage, arc_records, open_archive, read_block
 from touchline.operators.batches import flat_map
 from touchline.operators.skew import join_splittable
-from touchline.session import scratch_steps
+from touchline.session import save_step, scratch_steps
 from touchline.sources.filesystem import escape_glob
 from touchline.sources.sinks import quarantine, write_table
 from touchline.sources.task_files import create_file, one_task_each, prepare_folder
@@ -238,3 +238,25 @@ def _read_file(path: str) -> Iterator[dict]:
                 }
     except (ValueError, EOFError, zlib.error) as error:
         raise ValueError(f"Cannot read {path}: {error}") from error
+
+
+def resolve_revisits(records: DataFrame, name: Column) -> DataFrame:
+    """Per capture from ``read_warc``: its ``name`` and ``record_type``, and the size and SHA-1 of its full payload.
+
+    A revisit takes ``payload_bytes`` and ``payload_digest`` from the record that it ``refers_to``, given by
+    name; all three are null if that record is absent. No payload is shuffled, and no records give no rows.
+    """
+    captures = save_step(
+        records.where(F.col("record_type") != "warcinfo").select(
+            name.alias("name"),
+            "record_type",
+            F.coalesce("refers_to", "record_id").alias("holder"),
+            F.length("payload").cast("bigint").alias("payload_bytes"),
+            F.sha1("payload").alias("payload_digest"),
+        )
+    )
+    is_revisit = F.col("record_type") == "revisit"
+    originals = captures.where(~is_revisit).drop("record_type").withColumnRenamed("name", "holder_name")
+    resolved = join_splittable(captures.select("name", "record_type", "holder"), originals, ["holder"], "left")
+    refers_to = F.when(is_revisit, F.col("holder_name")).alias("refers_to")
+    return resolved.select("name", "payload_bytes", "payload_digest", "record_type", refers_to)
