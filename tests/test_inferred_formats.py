@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from tests.builders import csv_text, frame, incident, write_files
 from touchline.functions.value_types import common_type, value_type
 from touchline.operators.time_formats import choose_time_formats
-from touchline.plans.folders import import_timed_folders, merge_typed_folders
+from touchline.plans.folders import (
+    import_combined_tables,
+    import_timed_folders,
+    merge_typed_folders,
+    price_league_folders,
+)
 from touchline.plans.ratings import priced_matches
 
 VOTES = {
@@ -62,6 +67,43 @@ def test_files_in_any_format_become_the_same_matches(spark, tmp_path):
         assert matches.select("kickoff_ts", "result").collect() == [(moment, "H")] * 3
 
 
+def test_the_date_in_a_name_settles_a_tie_and_nothing_else(spark):
+    files = {
+        "A/Cup_20210403_20210304_filtered.csv": ("03/04/2021 10:00:00", "day_first", False),
+        "A/Cup_20210304_1_filtered.csv": ("03/04/2021 10:00:00", "month_first", False),
+        "A/past midnight_20210402_1.csv": ("03/04/2021 00:10:00", "day_first", False),
+        "A/neither_20210909_1.csv": ("03/04/2021 10:00:00", "month_first", True),
+        "A/no date_20211340_1.csv": ("03/04/2021 10:00:00", "month_first", True),
+        "_20210403_/undated.csv": ("03/04/2021 10:00:00", "month_first", True),
+        "A/misdated_20210403_1.csv": ("03/14/2021 10:00:00", "month_first", False),
+    }
+    lines = frame(spark, {"file_path": "string", "event_time": "string"}, [(n, case[0]) for n, case in files.items()])
+    found = choose_time_formats(lines, by_file_date=True).collect()
+    assert {row[0]: row[1:3] for row in found} == {name: case[1:] for name, case in files.items()}
+    assert {row.time_format for row in choose_time_formats(lines).collect()} == {"month_first"}
+
+
+def test_the_chain_to_fair_odds_takes_files_in_any_format(spark, tmp_path):
+    times = ["09/04/2021 15:00:00", "4/9/2021 15:00:00", "2021-09-04T15:00:00"]
+    files = {f"AAA/Cup_20210904_{n}.csv": csv_text(incident(match_id=n, event_time=t)) for n, t in enumerate(times)}
+    data_dir, out = write_files(tmp_path / "data", files), str(tmp_path / "out")
+    priced = price_league_folders(spark, data_dir, ["AAA"], out, infer_times=True).orderBy("match_id").collect()
+    assert [(row.match_id, row.season) for row in priced] == [(n, "2021-2022") for n in range(3)]
+    assert 1500 == priced[0].home_elo < priced[1].home_elo < priced[2].home_elo
+    assert not any(row.ambiguous for row in spark.read.parquet(f"{out}/time_formats").collect())
+
+
+def test_each_combined_file_is_imported_in_its_own_format(spark, tmp_path):
+    telling = {"AAA": "25/12/2021 15:00:00", "BBB": "12/25/2021 15:00:00"}
+    either = incident(match_id=1, event_time="03/04/2021 15:00:00")
+    files = {f"{league}_combined.csv": csv_text(either, incident(event_time=t)) for league, t in telling.items()}
+    found = import_combined_tables(spark, write_files(tmp_path, files), list(telling), infer_times=True)
+    assert dict(found.where("match_id = 1").select("league", "event_ts").collect()) == {
+        "AAA": datetime(2021, 4, 3, 15),
+        "BBB": datetime(2021, 3, 4, 15),
+    }
+
+
 def test_values_get_their_narrowest_type(spark):
     rows = frame(spark, {"text": "string"}, [(text,) for texts in TYPES.values() for text in texts])
     found = dict(rows.select("text", value_type(F.col("text"))).collect())
