@@ -5,7 +5,7 @@ import pytest
 
 from tests.builders import KICKOFF, feed_time, frame, incident, quote
 from touchline.operators.as_of import as_of_join
-from touchline.operators.in_play_odds import compare_in_play_odds
+from touchline.operators.in_play_odds import compare_in_play_odds, in_play_bets, roi_by_phase
 from touchline.operators.matches import match_table, usable_matches
 
 
@@ -61,3 +61,27 @@ def test_quotes_meet_the_state_of_their_moment_and_only_earlier_seasons(spark):
         (5, 90, 1, 1, 1, 1.0, 2.0),
         (9, 1, 0, 0, 0, None, None),
     ]
+
+
+def test_a_bet_is_struck_at_the_first_safe_price_and_reported_in_its_phase(spark):
+    prices = [
+        # Outcome, minute, odds, precedents and the model's probability.
+        ("H", 5, 9.0, 29, 0.5),
+        ("H", 10, 2.1, 30, 0.5),
+        ("H", 15, 2.2, 30, 0.5),
+        ("H", 15, 2.5, 30, 0.5),
+        ("H", 16, 8.0, 30, 0.5),
+        ("H", 16, 1.5, 30, 0.5),
+        ("D", 1, 5.0, 30, 0.0),
+        ("A", 95, 4.4, 30, 0.25),
+    ]
+    columns = {"league": "string", "match_id": "bigint", "quote_id": "bigint", "quoted_at": "timestamp_ntz"}
+    columns |= {"outcome": "string", "match_minute": "int", "book_odds": "double", "precedents": "bigint"}
+    rows = [("AAA", 101, n, KICKOFF + timedelta(minutes=price[1]), *price) for n, price in enumerate(prices)]
+    compared = frame(spark, columns | {"p_model": "double"}, rows).selectExpr("*", "p_model * book_odds - 1 AS edge")
+    bets = in_play_bets(compared, match_table(frame(spark, "incidents", [incident("GOAL1")])))
+    assert sorted(roi_by_phase(bets).drop("league").collect()) == [
+        ("as_written", 16, 1, 1, 0.5, -0.25, 0.5),
+        ("value", 1, 1, 1, 1.5, 0.25, 1.5),
+        ("value", 76, 1, 0, -1.0, pytest.approx(0.1), -1.0),
+    ]

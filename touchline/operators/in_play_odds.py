@@ -5,19 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.betting import SAFE_BET_THRESHOLD, unit_profit
+from touchline.functions.elo import fair_odds
 from touchline.functions.incidents import COUNTERS, SIDES
 from touchline.functions.numeric import ratio
 from touchline.functions.outcomes import OUTCOME_NAMES, OUTCOMES, pick
 from touchline.functions.time import season_end_year
 from touchline.operators.as_of import as_of_join
+from touchline.operators.bets import BET, safe_bets
 from touchline.operators.in_match import LEADS
 from touchline.operators.matches import MATCH_ID, join_to_matches, match_events
 from touchline.operators.odds import PRICE_LINE, QUOTE_COLUMNS, valid_quotes
 from touchline.operators.ordered import ordered
-from touchline.operators.skew import broadcast_if_small, join_splittable
+from touchline.operators.skew import broadcast_if_small, join_splittable, sorted_aggregate
 from touchline.session import materialize, run_concurrently, save_step
 
 STATE_COUNTERS = tuple(f"{side}_{name}" for name in LEADS for side in SIDES)
+# With fewer precedents, the share of an outcome is too uncertain to bet on.
+MIN_PRECEDENTS = 30
+# Added time belongs to the last phase.
+PHASE_MINUTES, LAST_MINUTE = 15, 90
 _ENDINGS = tuple(f"{name}_endings" for name in OUTCOME_NAMES)
 _STATE = ("season_end", "lead", "match_minute")
 
@@ -44,6 +51,35 @@ def compare_in_play_odds(quotes: DataFrame, incidents: DataFrame, usable: DataFr
     )
 
 
+def in_play_bets(
+    compared: DataFrame, usable: DataFrame, threshold: float = SAFE_BET_THRESHOLD, min_precedents: int = MIN_PRECEDENTS
+) -> DataFrame:
+    """One settled bet per rule, match and outcome, at the first compared price that was a safe bet.
+
+    A later, better price could not have been known then. Of prices set at the same time, the longest is taken.
+    """
+    known = compared.where((F.col("precedents") >= min_precedents) & (F.col("p_model") > 0))
+    safe = safe_bets(known.withColumn("model_odds", fair_odds(F.col("p_model"))), threshold)
+    offer = F.struct("quoted_at", (-F.col("book_odds")).alias("price"), "quote_id", "book_odds", "match_minute", "edge")
+    taken = sorted_aggregate(safe, BET, F.min(offer).alias("first")).select(*BET, "first.*").drop("price")
+    won = F.col("outcome") == F.col("result")
+    settled = taken.join(usable.select(*MATCH_ID, "result"), list(MATCH_ID))
+    return settled.withColumns({"won": won, "profit": unit_profit(won, F.col("book_odds"))}).drop("result")
+
+
+def roi_by_phase(bets: DataFrame) -> DataFrame:
+    """Per rule, league and quarter of an hour from ``first_minute`` on: what unit stakes promised and made."""
+    minute = F.least("match_minute", F.lit(LAST_MINUTE))
+    phase = (minute - (minute - 1) % PHASE_MINUTES).alias("first_minute")
+    return bets.groupBy("bet_rule", "league", phase).agg(
+        F.count("*").alias("bets"),
+        F.count_if("won").alias("wins"),
+        F.sum("profit").alias("profit"),
+        F.avg("edge").alias("expected_roi"),
+        F.avg("profit").alias("roi"),
+    )
+
+
 def state_changes(incidents: DataFrame) -> DataFrame:
     """The log, reduced before its shuffle to what moves a match's state.
 

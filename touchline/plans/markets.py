@@ -14,7 +14,7 @@ from touchline.operators.matches import MATCH_ID
 from touchline.plans.inputs import Inputs, Leagues
 from touchline.session import materialize, output_folder, run_concurrently
 from touchline.sources.match_store import MatchStore
-from touchline.sources.sinks import quarantine, write_report
+from touchline.sources.sinks import quarantine, write_report, write_table
 
 
 def _closing_prices(inputs: Inputs) -> DataFrame:
@@ -78,6 +78,26 @@ def compare_in_play_odds(spark: SparkSession, tables_dir: str, leagues: Leagues
     return in_play_odds.compare_in_play_odds(quotes, everywhere.table("incidents"), everywhere.usable_scores())
 
 
+def in_play_backtest(
+    spark: SparkSession,
+    tables_dir: str,
+    leagues: Leagues = None,
+    output_dir: str | None = None,
+    threshold: float = SAFE_BET_THRESHOLD,
+    min_precedents: int = in_play_odds.MIN_PRECEDENTS,
+) -> DataFrame:
+    """Backtest the safe-bet rules on prices quoted during play, by league and by the time at which a bet was struck.
+
+    The settled bets themselves are written to ``in_play_bets``.
+    """
+    everywhere, quotes = Inputs(spark, tables_dir), Inputs(spark, tables_dir, leagues).table("odds_quotes")
+    usable = materialize(everywhere.usable_scores())
+    compared = in_play_odds.compare_in_play_odds(quotes, everywhere.table("incidents"), usable)
+    placed = in_play_odds.in_play_bets(compared, usable, threshold, min_precedents)
+    output_dir = output_folder(spark, output_dir, "in_play_backtest")
+    return in_play_odds.roi_by_phase(write_table(placed, f"{output_dir}/in_play_bets"))
+
+
 def build_match_store(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None, n_buckets: int | None = None
 ) -> DataFrame:
