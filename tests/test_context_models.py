@@ -8,8 +8,10 @@ from tests.builders import add_rows, frame, incident
 from tests.comparing import run_sql
 from tests.test_models import assert_are_forecasts, brier
 from tests.test_worked_by_hand import TABLES, event
+from touchline.models.ensemble import OutcomeModels, split_holdout
+from touchline.operators.goal_threat import THREAT_FEATURES
 from touchline.operators.in_match import match_states
-from touchline.operators.matches import match_table
+from touchline.operators.matches import MATCH_ID, match_table
 from touchline.plans import modelling
 
 
@@ -54,3 +56,26 @@ def test_the_in_play_model_beats_its_baseline_and_sharpens_with_time(spark, data
     scores = dict(spark.read.parquet(str(tmp_path / "scores")).groupBy("model_name").agg(F.avg("brier")).collect())
     assert scores["in_play"] == pytest.approx(brier(rows)) and scores["in_play"] < scores["baseline"]
     assert (np.diff([brier(at_mark) for _, at_mark in rows.groupby("minute_mark")]) < 0).all()
+
+
+def test_the_threat_model_is_tested_on_what_its_saved_copy_predicts(spark, data_root, tmp_path):
+    tested = modelling.train_threat_model(spark, str(data_root / "sf0.01"), model_dir=str(tmp_path)).toPandas()
+    table = spark.read.parquet(str(tmp_path / "features"))
+    threats = run_sql("goal_threat_features", data_root / "sf0.01").to_pandas().set_index(list(MATCH_ID))
+    predicted = OutcomeModels.load(spark, str(tmp_path)).predict(split_holdout(table)[1], ["logistic"]).toPandas()
+    for feature, (side, name) in THREAT_FEATURES.items():
+        stated = predicted.join(threats[threats["side"] == side][name], list(MATCH_ID))
+        assert np.allclose(stated[feature], stated[name], equal_nan=True)
+    (overall,) = tested[tested["scope"] == "overall"].itertuples()
+    assert (overall.model_a, overall.matches) == ("with_threat", len(predicted))
+    assert overall.brier_a == pytest.approx(brier(predicted)) != overall.brier_b
+    assert tested["matches"].sum() == 2 * len(predicted)
+
+
+def test_trained_models_are_found_better_than_the_base_rates(spark, data_root):
+    tested = modelling.trained_model_significance(spark, str(data_root / "sf0.01")).where("scope = 'overall'")
+    pairs = {(row.model_a, row.model_b): row for row in tested.collect()}
+    elo = run_sql("kickoff_prices", data_root / "sf0.01").to_pandas().query("kickoff_ts >= '2023-08-01'")
+    assert len(pairs) == 21 and {row.matches for row in pairs.values()} == {len(elo)}
+    assert pairs["elo", "ensemble"].brier_a == pytest.approx(brier(elo))
+    assert all(row.better_model == other for (one, other), row in pairs.items() if one == "base_rate")

@@ -22,6 +22,7 @@ from touchline.operators.ordered import ordered
 OPEN_STEMS = tuple(stem for stem in (*STATISTICS.values(), *POSSESSION_STEMS) if stem not in GOAL_STEMS)
 GOAL, LOST, N_STATES = range(len(OPEN_STEMS), len(OPEN_STEMS) + 3)
 _STEMS = (*OPEN_STEMS, *GOAL_STEMS)
+THREAT_FEATURES = {f"{side}_{name}": (side, name) for side in SIDES for name in ("goal_threat", "threat_allowed")}
 
 
 def match_transitions(incidents: DataFrame) -> DataFrame:
@@ -71,6 +72,12 @@ def goal_threat_features(incidents: DataFrame, usable: DataFrame, size: int = FO
     )
 
 
+def threats_by_match(threats: DataFrame) -> DataFrame:
+    """The ``goal_threat_features`` of both sides in one row, as ``THREAT_FEATURES`` for a model."""
+    of_side = {feature: F.when(F.col("side") == side, F.col(name)) for feature, (side, name) in THREAT_FEATURES.items()}
+    return threats.groupBy(*MATCH_ID).agg(*(F.max(value).alias(feature) for feature, value in of_side.items()))
+
+
 def _solve_chains(chains: pa.Array) -> pa.Array:
     """Every match ends, so each state in use leads to a goal or a lost ball and the systems are never singular."""
     cells, amounts = (field.to_numpy() for field in chains.flatten().flatten())

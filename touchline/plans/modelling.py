@@ -17,8 +17,9 @@ from touchline.functions.outcomes import PROBABILITIES
 from touchline.models import in_play, robustness, validation
 from touchline.models.classifiers import MATCH_INPUTS
 from touchline.models.ensemble import ENSEMBLE, HOLDOUT_START, OutcomeModels, fit_ensemble, fit_models, split_holdout
-from touchline.operators import backtest, bets, drift, evaluation, features, in_match, pricing
+from touchline.operators import backtest, bets, drift, evaluation, features, goal_threat, in_match, pricing
 from touchline.operators.matches import LEAGUE_SEASON, MATCH_ID
+from touchline.operators.significance import model_significance
 from touchline.plans.inputs import Inputs, Leagues
 from touchline.session import materialize, output_folder, run_concurrently, small_table
 from touchline.sources.sinks import write_table
@@ -163,6 +164,19 @@ def evaluate_models(
     return stored
 
 
+def trained_model_significance(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Test which of the saved models really beat each other, the Elo prices and the base rates on their holdout.
+
+    One row per pair, overall and per league. Without ``model_dir`` it trains first.
+    """
+    table = _feature_table(Inputs(spark, tables_dir).usable())
+    models = _saved_ensemble(spark, model_dir, table)
+    predictions = small_table(spark, [], f"model_name string, {_MATCH}, {_FORECAST}")
+    if models is not None:
+        predictions = validation.predictions_with_baselines(models, split_holdout(table, models.holdout_start)[1])
+    return model_significance(predictions)
+
+
 def model_cost_thresholds(
     spark: SparkSession,
     tables_dir: str,
@@ -220,6 +234,39 @@ def train_context_model(
     return rows.select(*MATCH_ID, "result", "is_holdout", *features.CONTEXT_FEATURES, *PROBABILITIES, "predicted")
 
 
+def train_threat_model(
+    spark: SparkSession,
+    tables_dir: str,
+    kind: str = "logistic",
+    holdout_start: str = HOLDOUT_START,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Train and save a model that also sees both sides' goal threat, and test whether it is really the better for it.
+
+    Its holdout predictions are paired with those of the same kind of model without, overall and per league.
+    """
+    inputs, model_dir = Inputs(spark, tables_dir), output_folder(spark, model_dir, "threat_model")
+    usable = materialize(inputs.usable())
+    basic, threats = run_concurrently(
+        spark,
+        lambda: features.prematch_features(usable),
+        lambda: goal_threat.threats_by_match(goal_threat.goal_threat_features(inputs.table("incidents"), usable)),
+    )
+    table = write_table(basic.join(threats, list(MATCH_ID)), f"{model_dir}/features")
+    training, holdout = split_holdout(table, holdout_start)
+    all_inputs = MATCH_INPUTS | {name: name for name in goal_threat.THREAT_FEATURES}
+    informed, plain = run_concurrently(
+        spark, lambda: fit_models(training, [kind], inputs=all_inputs), lambda: fit_models(training, [kind])
+    )
+    predictions = small_table(spark, [], f"model_name string, {_MATCH}, {_FORECAST}")
+    if informed is not None:
+        rivals = {"with_threat": _reloaded(spark, informed, holdout_start, model_dir), "without_threat": plain}
+        for name, model in rivals.items():
+            predicted = model.predict(holdout, [kind]).withColumn("model_name", F.lit(name))
+            predictions = predictions.union(predicted.select(*predictions.columns))
+    return write_table(model_significance(predictions), f"{model_dir}/significance")
+
+
 def in_play_model(
     spark: SparkSession, tables_dir: str, holdout_start: str = HOLDOUT_START, model_dir: str | None = None
 ) -> DataFrame:
