@@ -33,7 +33,10 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that a smaller id also holds; rows without id or words stay as they are."""
+    """Cut passages of 50 words or more that a smaller id also holds.
+
+    A row that is nothing but such passages goes. Rows without id or words stay as they are.
+    """
     return drop_repeats(docs)
 
 
