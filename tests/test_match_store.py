@@ -69,3 +69,10 @@ def test_a_rerun_replaces_both_tables(spark, tmp_path):
 def test_a_folder_without_a_store_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no match store"):
         MatchStore.open(spark, str(tmp_path))
+
+
+def test_a_store_without_quotes_opens_with_all_its_columns(spark, tmp_path, tables):
+    matches, quotes = tables
+    MatchStore.write(matches, quotes.where("quote_id > 1000"), str(tmp_path))
+    ((stored_matches, stored_quotes),) = MatchStore.open(spark, str(tmp_path)).parts
+    assert (stored_matches.count(), stored_quotes.count(), stored_quotes.dtypes) == (41, 0, quotes.dtypes)

@@ -29,6 +29,8 @@ MIN_BUCKETS = 8
 MAX_BUCKETS = 100_000
 _TABLES = ("matches", "quotes")
 _ORDINARY, _CROWDED = "crowded=false", "crowded=true"
+# A bucketed table without rows has no file, so an empty one beside it keeps its columns.
+_COLUMNS = "columns"
 _BUCKETS_MARKER = "_BUCKETS-"
 
 
@@ -59,8 +61,8 @@ class MatchStore:
                 matches = matches.join(keys, list(MATCH_ID), "anti")
             run_concurrently(
                 spark,
-                lambda: _write_buckets(matches, f"{staging}/matches/{_ORDINARY}", n_buckets),
-                lambda: _write_buckets(quotes, f"{staging}/quotes/{_ORDINARY}", n_buckets),
+                lambda: _write_buckets(matches, staging, "matches", n_buckets),
+                lambda: _write_buckets(quotes, staging, "quotes", n_buckets),
             )
             filesystem.touch(f"{staging}/{_BUCKETS_MARKER}{n_buckets}")
             filesystem.publish(staging, f"{store_dir}/tables")
@@ -75,7 +77,7 @@ class MatchStore:
         if not markers:
             raise FileNotFoundError(f"There is no match store in {store_dir}")
         n_buckets = int(markers[0].removeprefix(_BUCKETS_MARKER))
-        matches, quotes = (_read_buckets(spark, f"{root}/{table}/{_ORDINARY}", n_buckets) for table in _TABLES)
+        matches, quotes = (_read_buckets(spark, root, table, n_buckets) for table in _TABLES)
         parts = [(matches.hint("merge"), quotes)]
         if filesystem.exists(f"{root}/quotes/{_CROWDED}"):
             matches, quotes = (spark.read.parquet(escape_glob(f"{root}/{table}/{_CROWDED}")) for table in _TABLES)
@@ -91,19 +93,20 @@ class MatchStore:
         return self.per_match(lambda matches, quotes: quotes.join(matches, list(MATCH_ID), how))
 
 
-def _write_buckets(rows: DataFrame, path: str, n_buckets: int) -> None:
+def _write_buckets(rows: DataFrame, root: str, table: str, n_buckets: int) -> None:
     """Partitions and buckets share their hash, so each task writes one file. Only a named table can have buckets."""
     name = f"staged_{uuid.uuid4().hex}"
     writer = rows.repartition(n_buckets, *MATCH_ID).write.bucketBy(n_buckets, *MATCH_ID).sortBy(*MATCH_ID)
-    writer.saveAsTable(name, "parquet", path=path)
+    writer.saveAsTable(name, "parquet", path=f"{root}/{table}/{_ORDINARY}")
     rows.sparkSession.sql(f"DROP TABLE {name}")
+    rows.limit(0).write.parquet(f"{root}/{_COLUMNS}/{table}")
 
 
-def _read_buckets(spark: SparkSession, path: str, n_buckets: int) -> DataFrame:
+def _read_buckets(spark: SparkSession, root: str, table: str, n_buckets: int) -> DataFrame:
     """The scan keeps the layout when the name is given up. The table is external, so its files stay."""
     name, key = f"opened_{uuid.uuid4().hex}", ", ".join(MATCH_ID)
-    location = path.replace("\\", "\\\\").replace("'", "\\'")
-    columns = spark.read.parquet(escape_glob(path)).schema.toDDL()
+    location = f"{root}/{table}/{_ORDINARY}".replace("\\", "\\\\").replace("'", "\\'")
+    columns = spark.read.parquet(escape_glob(f"{root}/{_COLUMNS}/{table}")).schema.toDDL()
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING parquet "
         f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {n_buckets} BUCKETS LOCATION '{location}'"
