@@ -1,9 +1,12 @@
 """Large combined files with quoted line breaks. The damage in them is made up for the tests."""
 
+import bz2
+import gzip
 import random
 import re
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -150,3 +153,31 @@ def test_a_missing_league_fails_and_no_league_gives_no_rows(spark, tmp_path):
     assert recover_combined_tables(spark, folder, []).isEmpty()
     with pytest.raises(FileNotFoundError, match="ZZZ"):
         recover_combined_tables(spark, folder, ["AAA", "ZZZ"])
+
+
+def test_compressed_tables_give_the_rows_of_plain_ones_and_are_read_by_many_tasks(spark, tmp_path):
+    body = damaged_body(300)
+    text = f"{HEADER}\n{body}".encode()
+    files = {
+        # An archive may consist of several, one after the other.
+        "AAA_combined.csv.gz": gzip.compress(text[:999]) + gzip.compress(text[999:]),
+        "BBB_combined.csv/part-0.csv.bz2": bz2.compress(text),
+        "C_combined.csvC_combined.csv.zst": pa.compress(text, "zstd", asbytes=True),
+        "DDD_combined.csv": text,
+    }
+    (tmp_path / "BBB_combined.csv").mkdir()
+    for name, content in (files | {"DDD_combined.csv.gz": b"passed over for the plain table"}).items():
+        (tmp_path / name).write_bytes(content)
+    leagues, folder = ["AAA", "BBB", "C_combined.csvC", "DDD"], str(tmp_path)
+    found = recover_combined_tables(spark, folder, leagues, folder, 1000).collect()
+    expected = [(league, *row[1:]) for league in leagues for row in recovered(body)]
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+    set_aside = spark.read.parquet(f"{folder}/quarantine/lines").collect()
+    assert {row.file_path for row in set_aside} == {f"file:{folder}/{name}" for name in files}
+    assert parse_tables(spark, folder, ["AAA"], piece_bytes=1000).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_an_archive_that_is_cut_off_fails_by_name(spark, tmp_path):
+    (tmp_path / "AAA_combined.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{damaged_body(300)}".encode())[:-200])
+    with pytest.raises(Exception, match="Could not unpack .*AAA_combined.csv.gz"):
+        parse_tables(spark, str(tmp_path), ["AAA"])
