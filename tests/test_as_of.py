@@ -7,6 +7,7 @@ from tests.builders import KICKOFF, feed_time, frame, incident, quote
 from touchline.operators.as_of import as_of_join
 from touchline.operators.in_play_odds import compare_in_play_odds, in_play_bets, roi_by_phase
 from touchline.operators.matches import match_table, usable_matches
+from touchline.operators.stale_prices import overtaken_prices, repricing_speed
 
 
 @pytest.mark.parametrize(("inclusive", "group_limit"), [(True, 10_000), (True, 50), (False, 50)])
@@ -35,6 +36,38 @@ def test_the_join_equals_a_nested_loop_also_for_a_hot_key(spark, limit_groups, i
     assert sorted(map(tuple, found), key=repr) == sorted(((*row, *answer(*row[:2])) for row in rows), key=repr)
 
 
+@pytest.mark.parametrize("forward, inclusive, limit", [(True, True, 50), (True, False, 10_000), (False, True, 50)])
+def test_the_nearest_entry_within_a_tolerance_equals_a_nested_loop(spark, limit_groups, forward, inclusive, limit):
+    limit_groups(limit)
+    rng, sign = random.Random(1), 1 if forward else -1
+
+    def place(step):
+        return rng.choice(["hot"] * 12 + ["a", None]), rng.choice([*range(0, 300, step), *[150] * 9, None])
+
+    rows = [(*place(1), n) for n in range(900)]
+    log = [(*place(10), rng.choice("xyz")) for _ in range(400)]
+
+    def answer(key, time):
+        known = [entry[1:] for entry in log if None not in (key, time, entry[1]) and entry[0] == key]
+        in_reach = [entry for entry in known if (not inclusive) <= sign * (entry[0] - time) <= 4]
+        return (min if forward else max)(in_reach, default=(0, None))[1]
+
+    columns = {"key": "string", "time": "int"}
+    tables = frame(spark, columns | {"id": "int"}, rows), frame(spark, columns | {"note": "string"}, log)
+    found = as_of_join(*tables, ["key"], "time", nearest=["note"], inclusive=inclusive, forward=forward, tolerance=4)
+    assert sorted(found.collect(), key=lambda row: row.id) == [(*row, answer(*row[:2])) for row in rows]
+
+
+def test_a_look_forward_sums_what_is_still_to_come(spark):
+    columns = {"key": "string", "time": "int"}
+    rows = frame(spark, columns, [("a", time) for time in (None, 1, 2, 3, 4)])
+    log = frame(spark, columns | {"amount": "int", "peak": "int"}, [("a", 1, 1, 9), ("a", 3, 10, 5), ("a", 3, 100, 7)])
+    found = as_of_join(rows, log, ["key"], "time", ["amount"], ["peak"], forward=True).orderBy("time").drop("key")
+    assert found.collect() == [(None, 0, None), (1, 111, 9), (2, 110, 7), (3, 110, 7), (4, 0, None)]
+    with pytest.raises(ValueError, match="nearest entry only"):
+        as_of_join(rows, log, ["key"], "time", ["amount"], tolerance=1)
+
+
 def test_quotes_meet_the_state_of_their_moment_and_only_earlier_seasons(spark):
     def played(match_id, years_ago, *events, league="AAA"):
         start = KICKOFF.replace(year=KICKOFF.year - years_ago)
@@ -85,3 +118,25 @@ def test_a_bet_is_struck_at_the_first_safe_price_and_reported_in_its_phase(spark
         ("value", 1, 1, 1, 1.5, 0.25, 1.5),
         ("value", 76, 1, 0, -1.0, pytest.approx(0.1), -1.0),
     ]
+
+
+def test_a_price_is_stale_from_the_next_goal_until_its_line_moves(spark):
+    def at(minutes, code):
+        return incident(code, match_minute=minutes + 1, event_time=feed_time(KICKOFF + timedelta(minutes=minutes)))
+
+    log = [at(0, "Begin"), at(10, "GOAL1"), at(10, "GOAL1"), at(30, "GOAL2"), at(60, "GOAL1"), at(60, "GOAL2")]
+    offers = [quote(1, 2.5), quote(2, 2.0, 5), quote(2, 2.0, 5), quote(3, 1.25, 10.5), quote(4, 1.6, 10.5)]
+    offers += [quote(5, 4.0, 30), quote(6, 5.0, 70.01), quote(7, 3.0, bookmaker="Bramble"), quote(8, 3.0, match_id=5)]
+    incidents = frame(spark, "incidents", log)
+    found = overtaken_prices(frame(spark, "odds_quotes", offers), incidents, usable_matches(match_table(incidents)))
+    shown = found.select("quote_id", "goal_minute", "scorer", "new_odds", "stale_seconds", "probability_move")
+    assert sorted(shown.collect()) == [
+        (2, 11, "home", 1.25, 30, pytest.approx(0.3)),
+        (4, 31, "away", 4.0, 0, -0.375),
+        (5, 61, "both", None, None, None),
+        (7, 11, "home", None, None, None),
+    ]
+    assert sorted(repricing_speed(found).drop("league").collect()) == [
+        ("Acorn", 3, 2, 15, 30, pytest.approx(0.3)),
+        ("Bramble", 1, 0, None, None, None),
+    ]

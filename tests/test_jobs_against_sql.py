@@ -38,7 +38,9 @@ SPLITTING_JOBS = {
     "warm_start_ratings": 5,
     "prematch_features": 5,
     "compare_in_play_odds": 4,
+    "stale_prices": 4,
     "build_match_store": 30,
+    "odds_band_returns": 30,
     "goal_threat_features": 4,
     "feature_drift": 40,
 }

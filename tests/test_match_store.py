@@ -5,7 +5,8 @@ import pytest
 from tests.builders import RESULTS, add_rows, frame, incident, quote, result
 from tests.comparing import assert_same_rows
 from touchline.operators.coverage import quote_coverage
-from touchline.plans.markets import build_match_store
+from touchline.operators.odds_bands import settled_closing_prices
+from touchline.plans.markets import build_match_store, odds_band_returns
 from touchline.sources.match_store import MatchStore
 
 
@@ -76,3 +77,14 @@ def test_a_store_without_quotes_opens_with_all_its_columns(spark, tmp_path, tabl
     MatchStore.write(matches, quotes.where("quote_id > 1000"), str(tmp_path))
     ((stored_matches, stored_quotes),) = MatchStore.open(spark, str(tmp_path)).parts
     assert (stored_matches.count(), stored_quotes.count(), stored_quotes.dtypes) == (41, 0, quotes.dtypes)
+
+
+def test_closing_prices_are_settled_inside_the_buckets_of_an_earlier_store(spark, tmp_path, plan_of):
+    offers = [quote(1, 9.0, -90), quote(2, 2.0), quote(3, 1.1, 0), quote(4, 2.5, outcome="D")]
+    offers += [quote(5, 10.0, outcome="A"), quote(6, 2.0, match_id=102), quote(7, 2.0, match_id=5)]
+    split = [incident(match_id=102), incident(match_id=102, home_team="Respelt")]
+    tables, store_dir = add_rows(tmp_path, incidents=[incident(), *split], odds_quotes=offers), str(tmp_path / "store")
+    expected = [(2.0, 2, 1, 0.45, 0.5, 0.0), (10.0, 1, 0, 0.1, 0.0, -1.0)]
+    for tables_dir in (tables, tmp_path / "not read again"):
+        assert sorted(row[2:] for row in odds_band_returns(spark, str(tables_dir), store_dir).collect()) == expected
+    assert "Exchange" not in plan_of(MatchStore.open(spark, store_dir).per_match(settled_closing_prices))

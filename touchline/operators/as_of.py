@@ -1,8 +1,9 @@
-"""As-of joins: give each row what a log said about its key at the row's own time."""
+"""As-of joins: give each row what a log said about its key up to, or from, the row's own time."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,31 +18,43 @@ def as_of_join(
     time: str,
     sums: Sequence[str] = (),
     maxima: Sequence[str] = (),
-    latest: Sequence[str] = (),
+    nearest: Sequence[str] = (),
     inclusive: bool = True,
+    forward: bool = False,
+    tolerance: timedelta | float | None = None,
 ) -> DataFrame:
     """``rows`` with summaries of the ``log`` entries of equal ``keys`` whose ``time`` is not later than theirs.
 
-    The log's columns in ``sums`` are added up (0 without entries), those in ``maxima`` give their greatest
-    value, and those in ``latest`` come from the last entry, the greatest one on a tie. Unless ``inclusive``,
-    entries at the row's very time do not count. Every row is returned once. A null key or time matches nothing.
+    With ``forward``, it is those that are not earlier. Unless ``inclusive``, entries at the row's very time do
+    not count. Every row is returned once. A null key or time matches nothing.
+
+    The log's columns in ``sums`` are added up (0 without entries), and those in ``maxima`` give their greatest
+    value. Those in ``nearest`` come from the entry closest in time, or are null if it is more than ``tolerance``
+    away. Entries of one time are in the order of these columns, so a look back meets the greatest of them first
+    and a look forward the least.
 
     No row meets an entry: both go into one sequence per key, over which running aggregates are taken.
     So the cost is that of a sort, and a key too large for one task is cut into stretches of time.
     """
-    if latest:
-        log = log.withColumn("_latest", F.struct(time, *latest))
-    highest = [*maxima, "_latest"] if latest else maxima
+    if tolerance is not None and (sums or maxima):
+        raise ValueError("A tolerance applies to the nearest entry only, not to sums or maxima")
     place = F.struct(*keys).alias("_key"), F.col(time).alias("_time")
-    entries = log.dropna(subset=[*keys, time]).select(*place, *sums, *highest)
+    entry = [F.struct(time, *nearest).alias("_entry")] if nearest else []
+    entries = log.dropna(subset=[*keys, time]).select(*place, *sums, *maxima, *entry)
     questions = rows.select(*place, F.struct("*").alias("_row"))
     is_question = F.col("_row").isNotNull()
     # Any order will do among the entries, or the questions, of one time. A hash lets a flood of them be cut.
     merged = entries.unionByName(questions, allowMissingColumns=True).withColumns(
         {"_key_no": F.xxhash64("_key"), "_turn": is_question == inclusive, "_lot": F.hash("*")}
     )
-    scanned = ordered(merged, ["_key_no", "_key"], ["_time", "_turn", "_lot"]).running(
-        {name: F.col(name) for name in sums}, {name: F.col(name) for name in highest}
-    )
+    by_time = F.desc_nulls_first("_time") if forward else F.asc_nulls_first("_time")
+    in_order = ordered(merged, ["_key_no", "_key"], [by_time, "_turn", "_lot"])
+    totals, peaks = ({name: F.col(name) for name in names} for names in (sums, maxima))
+    closest = {"_entry": F.col("_entry")} if nearest else {}
+    scanned = in_order.running(totals, peaks, minima=closest) if forward else in_order.running(totals, peaks | closest)
+
+    found = F.col("_entry")
+    if tolerance is not None:
+        found = F.when(F.abs(found[time] - F.col("_time")) <= F.lit(tolerance), found)
     answered = scanned.rows().where(is_question)
-    return answered.select("_row.*", *sums, *maxima, *(F.col("_latest")[name].alias(name) for name in latest))
+    return answered.select("_row.*", *sums, *maxima, *(found[name].alias(name) for name in nearest))

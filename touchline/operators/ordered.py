@@ -37,15 +37,17 @@ class OrderedGroups:
         maxima: Mapping[str, Column] | None = None,
         include_current: bool = True,
         within: Sequence[str] = (),
+        minima: Mapping[str, Column] | None = None,
     ) -> OrderedGroups:
-        """Add running sums (0 over no rows) and running maxima (null over no rows).
+        """Add running sums (0 over no rows) and running maxima and minima (null over no rows).
 
         ``within`` names further columns at whose every value the run starts afresh.
         """
-        sums, maxima = sums or {}, maxima or {}
+        sums, maxima, minima = sums or {}, maxima or {}, minima or {}
         keys = [*self.keys, *within]
         aggregates = {name: F.sum(value) for name, value in sums.items()}
         aggregates |= {name: F.max(value) for name, value in maxima.items()}
+        aggregates |= {name: F.min(value) for name, value in minima.items()}
         frame_end = Window.currentRow if include_current else -1
 
         def scan(rows: DataFrame, *partition: str) -> DataFrame:
@@ -61,12 +63,14 @@ class OrderedGroups:
                 _SLICE,
                 *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_earlier_{name}") for name in sums),
                 *(F.max(name).over(earlier).alias(f"_earlier_{name}") for name in maxima),
+                *(F.min(name).over(earlier).alias(f"_earlier_{name}") for name in minima),
             )
             return (
                 scan(rows, *keys, _SLICE)
                 .join(carried, [*keys, _SLICE])
                 .withColumns({name: F.col(f"_earlier_{name}") + F.col(name) for name in sums})
                 .withColumns({name: F.greatest(f"_earlier_{name}", name) for name in maxima})
+                .withColumns({name: F.least(f"_earlier_{name}", name) for name in minima})
                 .drop(*(f"_earlier_{name}" for name in aggregates))
             )
 

@@ -11,6 +11,8 @@ from touchline.functions.betting import BET_RULES, SAFE_BET_THRESHOLD
 from touchline.functions.outcomes import PROBABILITIES
 from touchline.operators import backtest, bets, bootstrap, coverage, forecasts, in_play_odds, odds, sketches
 from touchline.operators.matches import MATCH_ID
+from touchline.operators.odds_bands import band_returns, settled_closing_prices
+from touchline.operators.stale_prices import PATIENCE_SECONDS, overtaken_prices, repricing_speed
 from touchline.plans.inputs import Inputs, Leagues
 from touchline.session import materialize, output_folder, run_concurrently
 from touchline.sources.match_store import MatchStore
@@ -29,6 +31,16 @@ def _placed(inputs: Inputs, threshold: float) -> DataFrame:
     return backtest.placed_bets(bets.safe_bets(_compared(inputs), threshold))
 
 
+def _write_store(inputs: Inputs, store_dir: str, n_buckets: int | None = None) -> MatchStore:
+    quotes = inputs.table("odds_quotes")
+    store, _ = run_concurrently(
+        inputs.spark,
+        lambda: MatchStore.write(inputs.matches(), odds.valid_quotes(quotes).distinct(), store_dir, n_buckets),
+        lambda: quarantine(odds.invalid_quotes(quotes), store_dir, "quotes"),
+    )
+    return store
+
+
 def closing_odds(
     spark: SparkSession, tables_dir: str, leagues: Leagues = None, output_dir: str | None = None
 ) -> DataFrame:
@@ -98,6 +110,25 @@ def in_play_backtest(
     return in_play_odds.roi_by_phase(write_table(placed, f"{output_dir}/in_play_bets"))
 
 
+def stale_prices(
+    spark: SparkSession,
+    tables_dir: str,
+    leagues: Leagues = None,
+    output_dir: str | None = None,
+    patience_seconds: int = PATIENCE_SECONDS,
+) -> DataFrame:
+    """Every price that a goal overtook, with how long it was left standing and how far it then moved.
+
+    Also writes each bookmaker's ``repricing_speed.csv``.
+    """
+    inputs, output_dir = Inputs(spark, tables_dir, leagues), output_folder(spark, output_dir, "stale_prices")
+    quotes, incidents = inputs.table("odds_quotes"), inputs.table("incidents")
+    overtaken = overtaken_prices(quotes, incidents, inputs.usable_scores(), patience_seconds)
+    stored = write_table(overtaken, f"{output_dir}/stale_prices")
+    write_report(repricing_speed(stored), f"{output_dir}/repricing_speed.csv")
+    return stored
+
+
 def build_match_store(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None, n_buckets: int | None = None
 ) -> DataFrame:
@@ -106,15 +137,22 @@ def build_match_store(
     Invalid quotes are quarantined. ``MatchStore.open`` reads the store later.
     """
     inputs, store_dir = Inputs(spark, tables_dir), output_folder(spark, store_dir, "match_store")
-    quotes = inputs.table("odds_quotes")
-    store, _ = run_concurrently(
-        spark,
-        lambda: MatchStore.write(inputs.matches(), odds.valid_quotes(quotes).distinct(), store_dir, n_buckets),
-        lambda: quarantine(odds.invalid_quotes(quotes), store_dir, "quotes"),
-    )
+    store = _write_store(inputs, store_dir, n_buckets)
     return store.per_match(partial(coverage.quote_coverage, fixtures=inputs.table("fixtures")))
 
 
+def odds_band_returns(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """What backing every closing price would have returned, by league, bookmaker and length of the odds.
+
+    It reads the match store in ``store_dir`` as it is, and shuffles nothing but the totals. If there is no store,
+    one is first built from the tables.
+    """
+    inputs, store_dir = Inputs(spark, tables_dir), output_folder(spark, store_dir, "match_store")
+    is_built = MatchStore.exists(spark, store_dir)
+    store = MatchStore.open(spark, store_dir) if is_built else _write_store(inputs, store_dir)
+    return band_returns(store.per_match(settled_closing_prices))
+
+
 def safe_bets(
     spark: SparkSession,
     tables_dir: str,

@@ -68,6 +68,10 @@ class MatchStore:
             filesystem.publish(staging, f"{store_dir}/tables")
         return cls.open(spark, store_dir)
 
+    @staticmethod
+    def exists(spark: SparkSession, store_dir: str) -> bool:
+        return FileSystem(spark, store_dir).exists(f"{store_dir}/tables")
+
     @classmethod
     def open(cls, spark: SparkSession, store_dir: str) -> MatchStore:
         """Read a store in any session. Its layout lies with its files, so no lasting catalog is needed."""
