@@ -87,11 +87,26 @@ def test_held_out_languages_are_recognised(spark, tables_dir, documents):
     assert right[True] / right.total() > 0.97
 
 
-def test_held_out_toxic_documents_are_recognised(spark, data_root):
-    found = jobs.report_toxicity(spark, str(data_root / "sf0.1")).collect()
+@pytest.fixture(scope="module")
+def toxicity_scores(spark, data_root):
+    return jobs.report_toxicity(spark, str(data_root / "sf0.1")).collect()
+
+
+@pytest.fixture(scope="module")
+def judged(toxicity_scores, data_root):
+    """The label and the score of each held-out document that has a label."""
     labels = {row["doc_id"]: row for row in pq.read_table(data_root / "sf0.1/labels.parquet").to_pylist()}
-    assert all(row.held_out == (checksum(row.doc_id) % 3 == 1) and 0 <= row.score <= 1 for row in found)
-    judged = [(labels[row.doc_id], row) for row in found if row.held_out and row.doc_id in labels]
+    return [(labels[row.doc_id], row) for row in toxicity_scores if row.held_out and row.doc_id in labels]
+
+
+@pytest.mark.xfail(strict=True, reason="9 are missed where 6 may be; 7 of them are labelled toxic but hold no insult")
+def test_toxicity_hits_outnumber_each_kind_of_error_twenty_times(judged):
+    cases = Counter((label["toxic"], row.predicted) for label, row in judged)
+    assert cases[1, 1] > 20 * max(cases[1, 0], cases[0, 1], 1)
+
+
+def test_held_out_toxic_documents_are_recognised(toxicity_scores, judged):
+    assert all(row.held_out == (checksum(row.doc_id) % 3 == 1) and 0 <= row.score <= 1 for row in toxicity_scores)
     cases = Counter((label["toxic"], row.predicted) for label, row in judged)
     assert cases[1, 1] > 20 * max(cases[0, 1], 1) and cases[1, 1] > 10 * cases[1, 0]
     # Some junk is labelled toxic although it holds no abusive word. Nothing else may be missed.
