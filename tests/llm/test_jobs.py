@@ -111,3 +111,11 @@ def test_held_out_toxic_documents_are_recognised(toxicity_scores, judged):
     assert cases[1, 1] > 20 * max(cases[0, 1], 1) and cases[1, 1] > 10 * cases[1, 0]
     # Some junk is labelled toxic although it holds no abusive word. Nothing else may be missed.
     assert {(label["quality"], row.n_hits) for label, row in judged if label["toxic"] > row.predicted} <= {(0, 0)}
+
+
+def test_a_shard_plan_without_texts_is_that_of_the_written_shards(spark, tables_dir, documents, tmp_path):
+    planned = jobs.shard_documents(spark, str(tables_dir), 3)
+    assert_same_rows(planned, jobs.shard_documents(spark, str(tables_dir), 3, output_dir=str(tmp_path / "shards")))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert_same_rows(planned.select("doc_id", "shard", "slot"), written.select("doc_id", "shard", "slot"))
+    assert written.select(*documents[0]).toArrow().sort_by("doc_id").to_pylist() == documents

@@ -39,21 +39,19 @@ def shard_documents(
     """Shuffle the documents reproducibly into shards of equal row counts.
 
     Gives each document's shard and slot, with its size and checksum. The shards themselves are written
-    if ``output_dir`` is given. Shards balance rows, so there is no ``grown_shard`` for one more of them.
+    if ``output_dir`` is given; only then are texts shuffled. Shards balance rows, so there is no ``grown_shard``
+    for one more of them.
     """
-    sharded = assign_shards(read_corpus_table(spark, tables_dir, "documents"), n_shards, seed)
+    docs, text = read_corpus_table(spark, tables_dir, "documents"), F.coalesce("text", F.lit("")).cast("binary")
+    measures = {"size": F.length(text).cast("bigint") + ROW_OVERHEAD_BYTES, "text_crc32": F.crc32(text)}
     if output_dir:
-        write_shards(sharded, output_dir)
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return sharded.select(
-        "doc_id",
-        (F.length(text).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.lit("rows").alias("law"),
-        "shard",
-        "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
-    )
+        whole = assign_shards(docs, n_shards, seed)
+        write_shards(whole, output_dir)
+        seated = whole.withColumns(measures)
+    else:
+        seated = assign_shards(docs.withColumns(measures), n_shards, seed, ["doc_id", *measures])
+    law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return seated.select("doc_id", *measures, law, "shard", "slot", grown_shard)
 
 
 def export_token_files(

@@ -7,16 +7,16 @@ the seed is needed to tell where a row goes, or which row a slot holds.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import GOLDEN_RATIO, bounds_of, scramble
-from touchline.llm.corpus import ROW_KEY, packed
+from touchline.llm.corpus import ROW_KEY, keyed_texts
 from touchline.session import save_step
 
 FEISTEL_STEPS = 6
@@ -61,8 +61,11 @@ class FeistelPermutation:
         return values.astype(np.int64)
 
 
-def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
-    """``docs`` with ``row_number``, ``shard`` and ``slot``, which replace columns of those names.
+def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0, columns: Sequence[Column | str] = ("*",)) -> DataFrame:
+    """The ``columns`` of ``docs`` with ``row_number``, ``shard`` and ``slot``, which replace any of those names.
+
+    Only ``columns`` are shuffled, and no seat depends on them. So a plan without the texts is cheap, and
+    holds for the full rows. A long text is held whole in the JVM and never reaches Python.
 
     Shards differ by at most one row and their slots count from 0 without gaps. The result does not
     depend on the order or partitioning of the input. Every row gets a slot of its own, whatever its
@@ -71,7 +74,7 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
-    ordered, n_rows, row_numbers = _number_rows(docs)
+    ordered, n_rows, row_numbers = _number_rows(keyed_texts(docs, F.struct(*columns).alias("row")).drop("text"))
     permutation = FeistelPermutation(n_rows, seed)
 
     @F.arrow_udf("row_number bigint, shard int, slot bigint")
@@ -80,17 +83,18 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
         slots, shards = np.divmod(permutation.apply(numbers), n_shards)
         return pa.StructArray.from_arrays([numbers, shards.astype(np.int32), slots], ["row_number", "shard", "slot"])
 
-    others = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in seat.returnType.names)
+    carried = ordered.schema["row"].dataType.names
+    others = (F.col("row")[name].alias(name) for name in carried if name.lower() not in seat.returnType.names)
     return ordered.withColumn("seat", seat("place")).select(*others, "seat.*")
 
 
-def _number_rows(docs: DataFrame) -> tuple[DataFrame, int, Callable[[np.ndarray], np.ndarray]]:
+def _number_rows(keyed: DataFrame) -> tuple[DataFrame, int, Callable[[np.ndarray], np.ndarray]]:
     """The rows in order, each with its ``place``; their count; and the map from places to row numbers.
 
     The sorted rows are stored, so that a task that is run again cannot number them differently.
     The input partition breaks ties, which spreads a flood of equal rows over many ranges.
     """
-    ranged = packed(docs).withColumn("origin", F.spark_partition_id()).repartitionByRange(*ROW_KEY, "origin")
+    ranged = keyed.withColumn("origin", F.spark_partition_id()).repartitionByRange(*ROW_KEY, "origin")
     place = F.monotonically_increasing_id().alias("place")
     ordered = save_step(ranged.sortWithinPartitions(*ROW_KEY).select("row", place))
     counted = dict(ordered.groupBy(F.shiftright("place", _PLACE_BITS)).count().collect())
