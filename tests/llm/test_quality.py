@@ -139,6 +139,31 @@ def test_filtering_the_verdict_of_a_long_text_costs_no_more_than_reading_it(spar
     assert seconds(verdicts.where("kept")) < 3 * plain + 2
 
 
+def test_a_long_text_that_is_all_repeats_costs_about_as_much_as_its_parts(spark):
+    def seconds(n_texts, n_words):
+        docs = corpus(spark, [(n, "a b c d " * (n_words // 4)) for n in range(n_texts)]).coalesce(1)
+        started = time.perf_counter()
+        assert [row.n_repeat_words for row in text_measures(docs).collect()] == [n_words] * n_texts
+        return time.perf_counter() - started
+
+    in_parts = seconds(200, 1000)
+    assert seconds(1, 200_000) < 3 * in_parts + 2
+
+
+def test_repeated_rows_in_several_partitions_each_get_their_verdict(spark):
+    rows = [(1, " ".join(prose(1, 60)))] * 7 + [(None, None)] * 5 + [(2, " ")] * 4 + [(3, "word")] * 3
+    docs = corpus(spark, rows).repartition(3)
+    verdicts = Counter(judge_quality(docs, fit_log_ratios(docs, ids(spark, [1]))).collect())
+    found = sorted((n, row.doc_id, row.kept, row.foreign_share) for row, n in verdicts.items())
+    assert found == [(3, 3, False, 0), (4, 2, False, None), (5, None, False, None), (7, 1, True, 0)]
+
+
+def test_words_that_the_weights_have_not_seen_count_as_neutral(spark):
+    log_ratios = fit_log_ratios(corpus(spark, [(1, "a b"), (2, "c d")]), ids(spark, [1]))
+    found = judge_quality(corpus(spark, [(3, "e f g")]), log_ratios).first()
+    assert (found.log_ratio, found.foreign_share) == (0, 0)
+
+
 def test_the_plan_holds_no_python(spark):
     plan = judged(spark, ODD_ROWS, [903])._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|InArrow", plan)

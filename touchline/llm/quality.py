@@ -14,18 +14,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.corpus import ROW_KEY, SPACES, join_by_row_key, keyed_texts, replace_all, split_words, without
+from touchline.llm.corpus import ROW_KEY, SPACES, keyed_texts, replace_all, split_words, without
 from touchline.operators.skew import broadcast_if_small
-from touchline.session import save_step
+from touchline.session import default_settings, save_step
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 3
-# The weights are broadcast, at two numbers per bucket in use.
+# Every task gets the weights, at four bytes a bucket.
 MAX_BUCKETS = 2**22
 # Weights are summed as whole millionths, so that no verdict depends on the order of the sum.
 _UNIT = 1_000_000
 # Enough for any index of an array.
 _START_BITS = 31
+# A small table in front of the counts only pays off for few keys; here most n-grams would search both.
+_MANY_KEYS = {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -62,17 +64,21 @@ def text_measures(docs: DataFrame) -> DataFrame:
     a word that equal an earlier line; and ``n_repeat_words``, the words in three-word windows that
     occur more than once.
     """
+    return _measured(docs).drop("words")
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    """``text_measures`` and the array of ``words``."""
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     split = keyed_texts(docs).select(
         *ROW_KEY,
         split_words(F.col("text")).alias("words"),
         lines.alias("lines"),
-        F.length(replace_all(F.col("text"), SPACES, "")).alias("word_chars"),
         (F.octet_length("text") - F.octet_length(replace_all(F.col("text"), SYMBOLS, ""))).alias("n_symbols"),
     )
     counts = {
         "n_words": F.size("words"),
-        "word_chars": F.col("word_chars"),
+        "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.col("n_symbols"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_in_repeats(F.col("suspects")),
@@ -81,7 +87,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     compared = hashed.withColumn("suspects", _suspect_windows(F.col("words"), F.col("windows")))
     # No filter is pushed below a generator. One that was would split the text anew for each of its windows.
     measures = F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
-    return compared.select(*ROW_KEY, F.inline(F.array(measures)))
+    return compared.select(*ROW_KEY, "words", F.inline(F.array(measures)))
 
 
 def _successors(values: Column) -> Column:
@@ -108,7 +114,9 @@ def _suspect_windows(words: Column, windows: Column) -> Column:
 
     def spelt_out(window: Column) -> Column:
         start = window.bitwiseAND(2**_START_BITS - 1).cast("int")
-        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)).alias("text"), start.alias("start"))
+        # Within a lambda, a slice would copy all words of the text.
+        text = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     alike = F.array_distinct(F.flatten(F.array_compact(F.zip_with(windows, _successors(windows), if_alike))))
     return F.sort_array(F.transform(alike, spelt_out))
@@ -125,14 +133,19 @@ def _words_in_repeats(windows: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(F.filter(windows, is_repeated), covered))))
 
 
-def _ngram_buckets(texts: DataFrame, rules: QualityRules, *keep: str) -> DataFrame:
-    """One row with the ``bucket`` of every word, and one with that of the word and its successor or the end."""
-    split = texts.select(*keep, split_words(F.col("text")).alias("word"))
-    split = split.withColumn("next", _successors(F.col("word")))
-    word = F.pmod(F.xxhash64("word"), F.lit(rules.word_buckets))
-    pair = F.pmod(F.xxhash64("word", "next"), F.lit(rules.pair_buckets)) + rules.word_buckets
-    ngrams = split.select(*keep, F.inline(F.arrays_zip("word", "next")))
-    return ngrams.select(*keep, F.explode(F.array(word, pair)).alias("bucket"))
+def _ngram_buckets(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    """For each of ``words`` a row with the bucket of the ``word``, and of its ``pair`` with the next word or the end.
+
+    Other columns are carried along. A row without words stays, with null buckets.
+    """
+    others = rows.drop("words").columns
+    paired = F.inline_outer(F.arrays_zip("words", _successors(F.col("words")))).alias("this", "next")
+    buckets = {
+        "word": F.pmod(F.xxhash64("this"), F.lit(rules.word_buckets)),
+        "pair": F.pmod(F.xxhash64("this", "next"), F.lit(rules.pair_buckets)) + rules.word_buckets,
+    }
+    of_words = (F.when(F.isnotnull("this"), bucket).alias(name) for name, bucket in buckets.items())
+    return rows.select(*others, paired).select(*others, *of_words)
 
 
 def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -142,8 +155,11 @@ def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules
     Without trusted text every weight is 0.
     """
     trusted = broadcast_if_small(trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True)))
-    ngrams = _ngram_buckets(keyed_texts(docs).join(trusted, "doc_id", "left"), rules, "trusted")
-    counts = save_step(ngrams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted")))
+    texts = keyed_texts(docs).join(trusted, "doc_id", "left")
+    words = _ngram_buckets(texts.select("trusted", split_words(F.col("text")).alias("words")), rules)
+    ngrams = words.select("trusted", F.explode(F.array("word", "pair")).alias("bucket")).where(F.isnotnull("bucket"))
+    with default_settings(docs.sparkSession, _MANY_KEYS):
+        counts = save_step(ngrams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted")))
     trusted_share = counts.agg(F.sum("trusted") / F.sum("raw")).first()[0] or 0.0
     ratio = (F.col("trusted") + rules.smoothing) / (F.col("raw") * trusted_share + rules.smoothing)
     return counts.select("bucket", F.rint(F.log(ratio) * _UNIT).cast("bigint").alias("weight"))
@@ -154,24 +170,44 @@ def judge_quality(docs: DataFrame, log_ratios: DataFrame, rules: QualityRules =
 
     A null or wordless text has counts of 0 and null scores, and is not kept. A score exactly at a
     threshold passes. Rows with null or repeated ids are each judged by their own text. Other columns
-    are ignored, and an empty table stays empty. ``log_ratios`` has at most one row per bucket, so it
-    is broadcast; texts are not shuffled. A long one is held whole in the JVM, with an array of its words.
+    are ignored, and an empty table stays empty. Texts are measured and scored in one pass and are not
+    shuffled. A long one is held whole in the JVM, with an array of its words.
     """
-    ngrams = _ngram_buckets(keyed_texts(docs), rules, *ROW_KEY).join(F.broadcast(log_ratios), "bucket", "left")
-    weight, is_word = F.zeroifnull("weight"), F.col("bucket") < rules.word_buckets
-    is_foreign = is_word & (weight <= -math.log(rules.foreign_ratio) * _UNIT)
-    scores = ngrams.groupBy(*ROW_KEY).agg(
-        (F.sum(weight) / F.count("*") / _UNIT).alias("log_ratio"),
-        (F.count_if(is_foreign) / F.count_if(is_word)).alias("foreign_share"),
-    )
+    scored = _scored(_measured(docs), _weight_array(log_ratios, rules), rules)
     n_words, foreign_share = F.col("n_words"), F.col("foreign_share")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     strewn = (foreign_share > rules.max_foreign_share) & (F.rint(foreign_share * n_words) > 1)
     kept = ~base_failed & (n_words > 0) & (F.col("log_ratio") >= rules.min_log_ratio) & ~strewn
-    measures = text_measures(docs)
-    return join_by_row_key(measures, scores.hint("merge")).select(
-        *measures.columns, base_failed.alias("base_failed"), kept.alias("kept"), "log_ratio", "foreign_share"
+    measures = scored.drop("log_ratio", "foreign_share").columns
+    return scored.select(*measures, base_failed.alias("base_failed"), kept.alias("kept"), "log_ratio", "foreign_share")
+
+
+def _weight_array(log_ratios: DataFrame, rules: QualityRules) -> Column:
+    """The weights by bucket, 0 for those not in use. ``MAX_BUCKETS`` bounds the array at 16 MiB."""
+    buckets = log_ratios.sparkSession.range(rules.word_buckets + rules.pair_buckets).toDF("bucket")
+    weights = buckets.join(log_ratios.hint("shuffle_hash"), "bucket", "left")
+    entry = F.shiftleft("bucket", 32) + F.zeroifnull("weight")
+    in_order = weights.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    lower_halves = F.transform("entries", lambda entry: F.shiftright(F.shiftleft(entry, 32), 32).cast("int"))
+    return in_order.select(lower_halves).scalar()
+
+
+def _scored(measured: DataFrame, weights: Column, rules: QualityRules) -> DataFrame:
+    """The measured rows with ``log_ratio`` and ``foreign_share`` in place of their words.
+
+    Repeats of a row are summed together and then parted again. That is done per input partition, so that a
+    flood of them never meets in one task.
+    """
+    measures = measured.drop("words").columns
+    words = _ngram_buckets(measured.withColumn("origin", F.spark_partition_id()), rules)
+    weighted = words.withColumns({name: F.get(weights, F.col(name).cast("int")) for name in ("word", "pair")})
+    scores = weighted.groupBy("origin", *measures).agg(
+        ((F.sum("word") + F.sum("pair")) / (2 * F.count("*")) / _UNIT).alias("log_ratio"),
+        F.avg((F.col("word") <= -math.log(rules.foreign_ratio) * _UNIT).cast("int")).alias("foreign_share"),
+        (F.count("*") / F.greatest("n_words", F.lit(1))).cast("int").alias("n_rows"),
     )
+    parted = scores.withColumn("repeat", F.explode(F.array_repeat(F.lit(True), "n_rows")))
+    return parted.select(*measures, "log_ratio", "foreign_share")
 
 
 def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
