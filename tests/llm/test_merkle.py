@@ -82,6 +82,24 @@ def test_a_written_manifest_checks_a_later_copy(spark, tmp_path):
     assert sorted(found.collect()) == [(False, digest()), (True, digest())]
 
 
+def test_removed_added_and_altered_rows_are_listed_and_a_cut_manifest_is_refused(spark, tmp_path):
+    rows = [(doc_id, "web", lang, 4, "Text") for doc_id, lang in [(1, "en"), (2, None), (3, "en"), (None, "en")]]
+    recorded, layout = [*rows, rows[2]], TreeLayout()
+    later = [rows[0], rows[0], rows[2], (*rows[3][:4], None), (9, *rows[0][1:])]
+    manifest, root = save_step(build_manifest(documents(spark, recorded))), next(plain_report(recorded))[3]
+    documents(spark, later).write.parquet(str(tmp_path / "documents.parquet"))
+    manifest.write.parquet(str(tmp_path / "manifest.parquet"))
+    manifest.where("doc_id IS DISTINCT FROM 2").write.parquet(str(tmp_path / "cut" / "manifest.parquet"))
+
+    assert in_order(jobs.report_changes(spark, str(tmp_path), published_root=root).collect()) == in_order(
+        [(1, 0, 1, "added"), (2, 1, 0, "removed"), (3, 1, 0, "removed"), (9, 0, 1, "added"), (None, 1, 1, "altered")]
+    )
+    assert merkle.changes_since(documents(spark, recorded), manifest, layout).collect() == []
+    assert sum(row.n_missing for row in merkle.changes_since(documents(spark, []), manifest, layout).collect()) == 5
+    with pytest.raises(ValueError, match="does not have the root"):
+        jobs.report_changes(spark, str(tmp_path), str(tmp_path / "cut"), root)
+
+
 def test_an_empty_table_has_no_entries(spark):
     nothing = documents(spark, [])
     assert verify_documents(nothing, build_manifest(nothing)).collect() == []

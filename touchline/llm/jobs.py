@@ -15,7 +15,15 @@ from touchline.llm.corpus import ROW_KEY, held_out, join_by_row_key, read_corpus
 from touchline.llm.decontamination import ContaminationRule, find_contamination
 from touchline.llm.divergence import DivergenceRule, audit_sources
 from touchline.llm.language_id import fit_languages, label_languages
-from touchline.llm.merkle import TreeLayout, build_manifest, hexadecimal, proof_digest, verify_documents
+from touchline.llm.merkle import (
+    TreeLayout,
+    build_manifest,
+    changes_since,
+    hexadecimal,
+    proof_digest,
+    recompute_root,
+    verify_documents,
+)
 from touchline.llm.near_dedup import group_near_duplicates
 from touchline.llm.quality import QualityRules, fit_log_ratios, judge_quality, trusted_documents
 from touchline.llm.sharding import assign_shards, write_shards
@@ -187,6 +195,23 @@ def check_manifest(
     return verification_report(read_corpus_table(spark, tables_dir, "documents"), manifest, layout)
 
 
+def report_changes(
+    spark: SparkSession,
+    tables_dir: str,
+    manifest_dir: str | None = None,
+    published_root: str | None = None,
+    layout: TreeLayout = TreeLayout(),
+) -> DataFrame:
+    """List the documents that were removed, added or altered since the manifest was written.
+
+    With ``published_root``, a manifest whose leaves do not give that root is refused.
+    """
+    manifest = read_corpus_table(spark, manifest_dir or tables_dir, "manifest")
+    if published_root is not None and recompute_root(manifest, layout) != published_root.lower():
+        raise ValueError(f"The manifest does not have the root {published_root}")
+    return changes_since(read_corpus_table(spark, tables_dir, "documents"), manifest, layout)
+
+
 def verification_report(docs: DataFrame, manifest: DataFrame, layout: TreeLayout = TreeLayout()) -> DataFrame:
     """``verify_documents`` in hexadecimal, with one digest in place of each proof."""
     return verify_documents(docs, manifest, layout).withColumn("proof_sha256", proof_digest(F.col("proof"))).select(

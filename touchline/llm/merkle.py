@@ -59,9 +59,7 @@ def build_manifest(docs: DataFrame, layout: TreeLayout = TreeLayout()) -> DataFr
     # The mark sets the empty group apart from the null one, and keeps their order.
     tree = F.coalesce(F.concat(F.lit("="), F.col(layout.group_by).cast("string")), F.lit("")).alias("tree")
     leaves = docs.select(tree, F.col("doc_id").cast("bigint").alias("key"), layout.leaf().alias("digest"))
-    groups = _Trees.over(leaves, layout.fan_out)
-    subroots = groups.roots().select(F.lit("").alias("tree"), F.col("tree").alias("key"), "digest")
-    top = _Trees.over(subroots, layout.fan_out)
+    groups, top = _both_tiers(leaves, layout)
 
     no_steps = F.array().cast(_PROOF_TYPE).alias("proof")
     proven = top.prove(top.roots().select("tree", no_steps, F.col("digest").alias("root")))
@@ -92,6 +90,37 @@ def verify_documents(docs: DataFrame, manifest: DataFrame, layout: TreeLayout =
     return folded.withColumn("verified", (F.col("folded_root") == F.col("root")).eqNullSafe(True))
 
 
+def recompute_root(manifest: DataFrame, layout: TreeLayout = TreeLayout()) -> str | None:
+    """The hexadecimal root that a manifest's leaves give, or None if it has none.
+
+    Its stored roots and proofs are not trusted, so entries that were taken out or put in change the result.
+    """
+    leaves = manifest.select("tree", F.col("doc_id").alias("key"), F.col("leaf").alias("digest"))
+    _, top = _both_tiers(leaves, layout)
+    root = top.roots().select(hexadecimal("digest")).first()
+    return root[0] if root else None
+
+
+def changes_since(docs: DataFrame, manifest: DataFrame, layout: TreeLayout = TreeLayout()) -> DataFrame:
+    """Per ``doc_id`` whose rows differ from the recorded ones: ``n_missing``, ``n_unrecorded`` and the ``change``.
+
+    A proof shows that a row belongs to the corpus, but not that the corpus is whole; an empty result here does.
+    The change is ``removed`` or ``added`` if rows are only missing or only unrecorded, else ``altered``. Repeated
+    rows count each time, and null is an id like any other. Other columns are ignored; against an empty table
+    all is removed. Only digests are shuffled, after a partial count.
+    """
+    presented = docs.select(F.col("doc_id").cast("bigint"), layout.leaf().alias("leaf"), F.lit(1).alias("surplus"))
+    both = presented.union(manifest.select("doc_id", "leaf", F.lit(-1)))
+    surplus, missing, unrecorded = F.col("surplus"), F.col("n_missing"), F.col("n_unrecorded")
+    unbalanced = both.groupBy("doc_id", "leaf").agg(F.sum(surplus).alias("surplus")).where(surplus != 0)
+    counts = unbalanced.groupBy("doc_id").agg(
+        F.sum(F.greatest(-surplus, F.lit(0))).alias("n_missing"),
+        F.sum(F.greatest(surplus, F.lit(0))).alias("n_unrecorded"),
+    )
+    change = F.when(unrecorded == 0, "removed").when(missing == 0, "added").otherwise("altered")
+    return counts.withColumn("change", change)
+
+
 def fold_proof(leaf: Column, proof: Column) -> Column:
     """The root that a leaf leads to."""
     return F.aggregate(proof, leaf, lambda node, step: _parent(step["before"], node, step["after"]))
@@ -110,6 +139,13 @@ def _parent(*children: Column | str) -> Column:
     return F.unhex(F.sha2(hexadecimal(F.concat(*children)), 256))
 
 
+def _both_tiers(leaves: DataFrame, layout: TreeLayout) -> tuple[_Trees, _Trees]:
+    """The trees of the groups, and the one over their subroots."""
+    groups = _Trees.over(leaves, layout.fan_out)
+    subroots = groups.roots().select(F.lit("").alias("tree"), F.col("tree").alias("key"), "digest")
+    return groups, _Trees.over(subroots, layout.fan_out)
+
+
 @dataclass(frozen=True)
 class _Trees:
     """Stored levels, leaves first. A node has its ``tree``, ``position`` and ``digest``, and its level's ``width``."""
