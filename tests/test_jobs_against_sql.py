@@ -39,6 +39,7 @@ SPLITTING_JOBS = {
     "prematch_features": 5,
     "compare_in_play_odds": 4,
     "stale_prices": 4,
+    "bet_slippage": 2,
     "build_match_store": 30,
     "odds_band_returns": 30,
     "goal_threat_features": 4,

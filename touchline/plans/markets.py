@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.betting import BET_RULES, SAFE_BET_THRESHOLD
 from touchline.functions.outcomes import PROBABILITIES
-from touchline.operators import backtest, bets, bootstrap, coverage, forecasts, in_play_odds, odds, sketches
+from touchline.operators import backtest, bets, bootstrap, coverage, forecasts, in_play_odds, odds, sketches, slippage
 from touchline.operators.matches import MATCH_ID
 from touchline.operators.odds_bands import band_returns, settled_closing_prices
 from touchline.operators.stale_prices import PATIENCE_SECONDS, overtaken_prices, repricing_speed
@@ -129,6 +129,20 @@ def stale_prices(
     return stored
 
 
+def bet_slippage(
+    spark: SparkSession, tables_dir: str, leagues: Leagues = None, output_dir: str | None = None
+) -> DataFrame:
+    """Every accepted bet beside the price that its bookmaker was quoting then, and how far it fell short of it.
+
+    Also writes ``slippage_by_bookmaker.csv``.
+    """
+    inputs, output_dir = Inputs(spark, tables_dir, leagues), output_folder(spark, output_dir, "bet_slippage")
+    priced = slippage.bet_slippage(inputs.table("bet_updates"), inputs.table("odds_quotes"))
+    stored = write_table(priced, f"{output_dir}/bet_slippage")
+    write_report(slippage.slippage_by_bookmaker(stored), f"{output_dir}/slippage_by_bookmaker.csv")
+    return stored
+
+
 def build_match_store(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None, n_buckets: int | None = None
 ) -> DataFrame:
