@@ -159,3 +159,15 @@ def test_the_quotes_of_one_busy_cell_are_spread_over_all_partitions(spark, tmp_p
     pairs = live.stream_goal_quotes(spark, str(tmp_path), str(tmp_path / "job"))
     sizes = [spark.read.parquet(path).count() for path in pairs.inputFiles()]
     assert sum(sizes) == 400 and len(sizes) == 4 and max(sizes) < 200
+
+
+def test_waiting_goals_take_little_disk_and_still_meet_a_late_quote(spark, tmp_path):
+    job = tmp_path / "job"
+    add_rows(tmp_path, incidents=[incident(match_id=n) for n in range(3000)], odds_quotes=[quote(1, 2.0, minutes=1)])
+    assert live.stream_goal_quotes(spark, str(tmp_path), str(job)).count() == 1
+    assert sum(path.stat().st_size for path in job.rglob("*") if path.is_file()) < 3000 * 100
+
+    late_goal = incident("GOAL2", event_time=feed_time(KICKOFF - timedelta(minutes=1)))
+    add_rows(tmp_path, incidents=[incident(), late_goal], odds_quotes=[quote(2, 2.0, minutes=0, match_id=7)])
+    pairs = live.stream_goal_quotes(spark, str(tmp_path), str(job)).select("quote_id", "incident", "lag_seconds")
+    assert sorted(pairs.collect()) == [(1, "GOAL1", 60), (1, "GOAL2", 120), (2, "GOAL1", 0)]

@@ -23,15 +23,15 @@ from touchline.operators.odds import (
     quotes_before,
     valid_quotes,
 )
-from touchline.operators.skew import drop_nearby_copies
-from touchline.session import materialize, run_concurrently
+from touchline.operators.skew import drop_nearby_copies, join_splittable
+from touchline.session import materialize, run_concurrently, scratch_steps
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.sinks import quarantine
 from touchline.streaming.incidents import live_events
-from touchline.streaming.runner import append_stream, for_each_batch
+from touchline.streaming.runner import for_each_batch
 
 REACTION_SECONDS = 120
-SALTS = 32
+_GOAL = (*MATCH_ID, "incident", "goal_ts")
 
 
 def maintain_best_odds(quotes: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
@@ -92,24 +92,48 @@ def pair_goals_with_quotes(
 ) -> DataFrame:
     """Log each goal with the prices quoted in the two minutes after it, whichever arrives first.
 
-    The streams are joined on the match and a two-minute cell of the clock, a goal standing in its
-    own cell and the next. So a goal meets only nearby quotes, however busy its match is. The quotes of
-    one cell are spread over ``SALTS`` keys by their id, and the few goals are repeated for each.
+    Either side may come weeks late, so both are remembered, as compact stored tables. A batch pairs its
+    quotes with all goals so far, and its goals with the earlier quotes of their matches.
     """
-    goal_cell = clock_cell(F.col("goal_ts"), REACTION_SECONDS)
-    reported = live_events(incidents.where(is_incident(GOAL_STEMS))).select(*MATCH_ID, "incident", "event_ts")
-    goals = (
-        drop_nearby_copies(reported.withColumnRenamed("event_ts", "goal_ts"))
-        .dropDuplicates()
-        .withColumn("cell", F.explode(F.array(goal_cell, goal_cell + 1)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    )
+    spark = quotes.sparkSession
+    reported = live_events(incidents.where(is_incident(GOAL_STEMS))).withColumnRenamed("event_ts", "goal_ts")
+    goals = drop_nearby_copies(reported.select(*_GOAL))
     offers = drop_nearby_copies(valid_quotes(quotes).select(*QUOTE_COLUMNS))
-    placed = {"cell": clock_cell(F.col("quoted_at"), REACTION_SECONDS), "salt": F.pmod(F.hash("quote_id"), SALTS)}
-    pairs = (
-        goals.join(offers.dropDuplicates(["quote_id"]).withColumns(placed), [*MATCH_ID, *placed])
+    known_goals = KeyedTable(spark, f"{folder}/goals", _GOAL, goals.schema)
+    known_offers = KeyedTable(spark, f"{folder}/quotes", [*MATCH_ID, "quote_id"], offers.schema)
+    log = KeyedTable(spark, f"{folder}/goal_quotes", [*_GOAL, "quote_id"], _quotes_after(goals, offers).schema)
+
+    def apply(arrived: DataFrame, batch: int) -> None:
+        with scratch_steps(spark) as save:
+            arrived = save(arrived)
+            new_goals = save(arrived.where(F.col("goal_ts").isNotNull()).select(*_GOAL).distinct())
+            new_offers = arrived.where(F.col("goal_ts").isNull()).select(*QUOTE_COLUMNS)
+            all_goals = new_goals.unionByName(known_goals.rows_of(new_offers, MATCH_ID, before=batch))
+            earlier_offers = known_offers.rows_of(new_goals, MATCH_ID, before=batch)
+            pairs = _quotes_after(all_goals, new_offers).unionByName(_quotes_after(new_goals, earlier_offers))
+            spread = pairs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "quote_id")
+            run_concurrently(
+                spark,
+                lambda: known_goals.upsert(new_goals, load=batch),
+                lambda: known_offers.upsert(new_offers, load=batch),
+                lambda: log.upsert(spread.dropDuplicates(list(log.keys)), load=batch),
+            )
+
+    for_each_batch(goals.unionByName(offers, allowMissingColumns=True), folder, apply, interval)
+    return log.read()
+
+
+def _quotes_after(goals: DataFrame, offers: DataFrame) -> DataFrame:
+    """Join on the match and a two-minute cell of the clock, a goal standing in its own cell and the next.
+
+    So a goal meets only nearby quotes, however busy its match is, and Spark can split a busy cell.
+    """
+    goal_cell = clock_cell(F.col("goal_ts"), REACTION_SECONDS)
+    standing = goals.withColumn("cell", F.explode(F.array(goal_cell, goal_cell + 1)))
+    placed = offers.withColumn("cell", clock_cell(F.col("quoted_at"), REACTION_SECONDS))
+    return (
+        join_splittable(placed, standing.hint("merge"), [*MATCH_ID, "cell"])
         .withColumn("lag_seconds", seconds_between(F.col("goal_ts"), F.col("quoted_at")))
         .where(F.col("lag_seconds").between(0, REACTION_SECONDS))
-        .select(*MATCH_ID, "incident", "goal_ts", "quote_id", "bookmaker", "outcome", "book_odds", "lag_seconds")
+        .select(*_GOAL, "quote_id", "bookmaker", "outcome", "book_odds", "lag_seconds")
     )
-    return append_stream(pairs, folder, "goal_quotes", interval)

@@ -19,7 +19,6 @@ _STATE_SETTINGS = {
     _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _STARTING = Lock()
 
@@ -41,13 +40,6 @@ def upsert_stream(
     return table.read()
 
 
-def append_stream(stream: DataFrame, folder: str, name: str, interval: str | None = None) -> DataFrame:
-    """Append a stream to the table ``name``, each row exactly once, and return that table."""
-    path = f"{folder}/{name}"
-    _run(stream, stream.writeStream.format("parquet").option("path", path), folder, interval)
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
-
-
 def _run(stream: DataFrame, writer: DataStreamWriter, folder: str, interval: str | None) -> None:
     """Process what has arrived and stop, or with an ``interval`` like "1 minute" keep running."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
