@@ -105,6 +105,18 @@ def test_a_season_has_the_same_outlook_on_both_sides_of_the_group_limit(spark, l
     assert list(map(tuple, in_a_task)) == [pytest.approx(tuple(row), abs=1e-12) for row in with_joins]
 
 
+def test_a_large_season_is_ranked_in_blocks_without_a_row_per_trial(spark, limit_groups, monkeypatch, capsys):
+    rows = [("AAA", n, *teams, SEASON, None, None, 0.45, 0.3, 0.25) for n, teams in enumerate(permutations("ABCDE", 2))]
+    fixtures, past = frame(spark, RESULTS | P, rows), frame(spark, SCORES, [played(1, "A", "F", 1, 1)])
+    in_a_task = sorted(season_outlook(fixtures, past, 100).collect())
+    limit_groups(700)
+    monkeypatch.setattr("touchline.operators.season_outlook._BLOCK_TOTALS", 6 * 7)
+    in_blocks = season_outlook(fixtures, past, 100)
+    in_blocks.explain()
+    assert "Generate" not in capsys.readouterr().out
+    assert list(map(tuple, in_a_task)) == [pytest.approx(tuple(row), abs=1e-12) for row in sorted(in_blocks.collect())]
+
+
 def test_curves_pooled_range_by_range_equal_the_min_max_formula(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = np.random.default_rng(0)

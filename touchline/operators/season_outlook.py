@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.outcomes import DRAW_POINTS, WIN_POINTS, probability_columns
@@ -18,11 +19,14 @@ from touchline.session import materialize
 TRIALS = 12_500
 TEAM_SEASON = (*LEAGUE_SEASON, "team")
 _CELLS_AT_ONCE = 2**20
+# Totals, one per team and trial, that are ranked together, and that one task is given.
+_BLOCK_TOTALS, _TASK_TOTALS = 2**21, 2**23
 # Every row is played in every trial, so a task takes this many times fewer rows than usual.
 _WORK_PER_ROW = 100
 # A prime small enough for the product of two remainders to fit a long.
 _PRIME = 2**31 - 1
 _SEEDS = [f"seed_{n}" for n in range(4)]
+_TALLIES = "league string, season string, team string, firsts double, places double"
 
 
 def season_outlook(priced_fixtures: DataFrame, usable: DataFrame, trials: int = TRIALS) -> DataFrame:
@@ -30,7 +34,7 @@ def season_outlook(priced_fixtures: DataFrame, usable: DataFrame, trials: int =
 
     ``expected_points`` is exact. ``p_first`` (shared among teams level at the top) and ``mean_place`` are
     means over the trials. Negative probabilities count as 0. A draw depends on the match id and the trial
-    alone, whether the season is played in one task or by joins.
+    alone, whether the season is played in one task or by many.
     """
     fixtures = priced_fixtures.where(F.col("home_team") != F.col("away_team"))
     home, draw, away = (F.greatest(p, F.lit(0.0)) for p in probability_columns())
@@ -40,17 +44,21 @@ def season_outlook(priced_fixtures: DataFrame, usable: DataFrame, trials: int =
     coming = materialize(fixtures.withColumns(cuts).select(*LEAGUE_SEASON, "match_id", *cuts, teams))
     played = join_splittable(team_sides(usable), coming.select(*LEAGUE_SEASON).distinct(), LEAGUE_SEASON, "semi")
     rows = coming.unionByName(played.groupBy(*TEAM_SEASON).agg(F.sum("points").alias("points")), True)
-    small, large = split_by_size(
-        rows.fillna(0, ["points"]), LEAGUE_SEASON, max(1, group_limit(usable.sparkSession) // _WORK_PER_ROW)
-    )
+    task_rows = max(1, group_limit(usable.sparkSession) // _WORK_PER_ROW)
+    small, large = split_by_size(rows.fillna(0, ["points"]), LEAGUE_SEASON, task_rows)
 
     def play(season: pd.DataFrame) -> pd.DataFrame:
         return _play_in_task(season, trials)
 
-    schema = "league string, season string, team string, p_first double, mean_place double"
-    places = _seeded(small).groupBy(*LEAGUE_SEASON).applyInPandas(play, schema)
+    # Spark would size the tasks by the few bytes of their rows, not by the work on them.
+    spread = _seeded(small).repartition(_tasks(small, small.count() / task_rows), *LEAGUE_SEASON)
+    tallies = spread.groupBy(*LEAGUE_SEASON).applyInPandas(play, _TALLIES)
     if large is not None:
-        small, places = small.unionByName(large), places.unionByName(_play_with_joins(_seeded(large), trials))
+        tallies = tallies.unionByName(_play_in_blocks(_seeded(large), trials, task_rows))
+        small = small.unionByName(large)
+    places = tallies.select(
+        *TEAM_SEASON, (F.col("firsts") / trials).alias("p_first"), (F.col("places") / trials).alias("mean_place")
+    )
     p_win = F.when(F.col("is_home") == 1, F.col("home_cut")).otherwise(1 - F.col("away_cut"))
     gain = WIN_POINTS * p_win + DRAW_POINTS * (F.col("away_cut") - F.col("home_cut"))
     totals = small.groupBy(*TEAM_SEASON).agg(
@@ -61,21 +69,40 @@ def season_outlook(priced_fixtures: DataFrame, usable: DataFrame, trials: int =
     return totals.join(places, list(TEAM_SEASON))
 
 
+def _tasks(rows: DataFrame, needed: float) -> int:
+    return max(math.ceil(needed), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _play_in_task(season: pd.DataFrame, trials: int) -> pd.DataFrame:
     season = season.sort_values("team", ignore_index=True)
-    teams = season.drop_duplicates("team")[list(TEAM_SEASON)]
-    seeds = season[_SEEDS].to_numpy().T
-    is_home, home_cut, away_cut, points = season[["is_home", "home_cut", "away_cut", "points"]].to_numpy().T
-    firsts, places = np.zeros(len(teams)), np.zeros(len(teams))
-    at_once = max(1, _CELLS_AT_ONCE // len(season))
-    for done in range(0, trials, at_once):
-        luck = _luck(seeds, np.arange(done + 1, min(done + at_once, trials) + 1)[:, None])
+    teams = _teams(season)
+    return _tally(teams, _totals(season, teams, range(trials)))
+
+
+def _teams(rows: pd.DataFrame) -> pd.DataFrame:
+    """The teams of rows that are sorted by team, indexed by the place of their first row."""
+    return rows[list(TEAM_SEASON)].drop_duplicates()
+
+
+def _totals(rows: pd.DataFrame, teams: pd.DataFrame, trials: range) -> Iterator[np.ndarray]:
+    """The points that these rows give, by trial and team, for a few trials at a time."""
+    seeds = np.ascontiguousarray(rows[_SEEDS].to_numpy().T)
+    is_home, home_cut, away_cut, points = rows[["is_home", "home_cut", "away_cut", "points"]].to_numpy().T
+    at_once = max(1, _CELLS_AT_ONCE // len(rows))
+    for done in trials[::at_once]:
+        luck = _luck(seeds, np.arange(done + 1, min(done + at_once, trials.stop) + 1)[:, None])
         wins, draws = np.where(is_home == 1, luck < home_cut, luck >= away_cut), (luck >= home_cut) & (luck < away_cut)
-        final = np.add.reduceat(points + WIN_POINTS * wins + DRAW_POINTS * draws, teams.index.to_numpy(), 1)
+        yield np.add.reduceat(points + WIN_POINTS * wins + DRAW_POINTS * draws, teams.index.to_numpy(), 1)
+
+
+def _tally(teams: pd.DataFrame, totals: Iterable[np.ndarray]) -> pd.DataFrame:
+    """Each team's ``firsts`` and ``places``, summed over trials whose final points are given for all teams."""
+    firsts, places = np.zeros(len(teams)), np.zeros(len(teams))
+    for final in totals:
         place = pd.DataFrame(final).rank(axis=1, method="min", ascending=False).to_numpy()
         firsts += ((place == 1) / (place == 1).sum(1, keepdims=True)).sum(0)
         places += place.sum(0)
-    return teams.assign(p_first=firsts / trials, mean_place=places / trials)
+    return teams.assign(firsts=firsts, places=places)
 
 
 def _seeded(rows: DataFrame) -> DataFrame:
@@ -83,7 +110,7 @@ def _seeded(rows: DataFrame) -> DataFrame:
     return rows.withColumns(seeds).drop("match_id")
 
 
-def _luck(seeds: Sequence[Column] | np.ndarray, trial: Column | np.ndarray) -> Column | np.ndarray:
+def _luck(seeds: np.ndarray, trial: np.ndarray) -> np.ndarray:
     """A draw from [0, 1): a match's own random cubic at the trial's number. Any four trials are independent."""
     value = 0
     for seed in seeds:
@@ -91,17 +118,32 @@ def _luck(seeds: Sequence[Column] | np.ndarray, trial: Column | np.ndarray) -> C
     return value / _PRIME
 
 
-def _play_with_joins(rows: DataFrame, trials: int) -> DataFrame:
-    """Places follow from the number of teams on each total, so no task sorts the teams of a season."""
-    luck, home_cut, away_cut = _luck([*map(F.col, _SEEDS)], F.col("trial")), F.col("home_cut"), F.col("away_cut")
-    wins = F.when(F.col("is_home") == 1, luck < home_cut).otherwise(luck >= away_cut)
-    gain = F.when(wins, WIN_POINTS).when((luck >= home_cut) & (luck < away_cut), DRAW_POINTS).otherwise(F.col("points"))
-    tried = rows.repartition(*TEAM_SEASON).withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
-    finals = tried.groupBy(*TEAM_SEASON, "trial").agg(F.sum(gain).alias("final"))
-    level = [*LEAGUE_SEASON, "trial", "final"]
-    ahead = F.sum("count").over(Window.partitionBy(*LEAGUE_SEASON, "trial").orderBy(F.desc("final"))) - F.col("count")
-    placed = join_splittable(finals, finals.groupBy(*level).count().withColumn("ahead", ahead), level)
-    return placed.groupBy(*TEAM_SEASON).agg(
-        F.avg((F.col("ahead") == 0).cast("int") / F.col("count")).alias("p_first"),
-        F.avg(F.col("ahead") + 1).alias("mean_place"),
+def _play_in_blocks(rows: DataFrame, trials: int, task_rows: int) -> DataFrame:
+    """Tasks play a stretch of rows each in all trials. Others then rank all teams in a block of trials each.
+
+    Only the teams' totals travel between them, packed by block. The more teams, the fewer trials make a block.
+    """
+    seasons = rows.groupBy(*LEAGUE_SEASON).agg(F.count("*").alias("rows"), F.count_distinct("team").alias("teams"))
+    n_rows, n_teams, most_teams = seasons.agg(F.sum("rows"), F.sum("teams"), F.max("teams")).first()
+    width = max(1, _BLOCK_TOTALS // most_teams)
+
+    def play(stretches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for stretch in stretches:
+            teams = _teams(stretch)
+            for first in range(0, trials, width):
+                totals = np.vstack([*_totals(stretch, teams, range(first, min(first + width, trials)))])
+                yield teams.assign(block=first, totals=[own.tobytes() for own in totals.T.astype(np.uint32)])
+
+    def rank(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("team", ignore_index=True)
+        teams, parts = _teams(block), np.frombuffer(b"".join(block["totals"]), np.uint32).reshape(len(block), -1)
+        return _tally(teams, [np.add.reduceat(parts, teams.index.to_numpy(), 0, np.int64).T])
+
+    # The seed lets the rows of one busy team be cut too.
+    stretches = rows.repartitionByRange(_tasks(rows, n_rows / task_rows), *TEAM_SEASON, _SEEDS[0])
+    played = stretches.sortWithinPartitions(*TEAM_SEASON).mapInPandas(
+        play, "league string, season string, team string, block bigint, totals binary"
     )
+    blocks = played.repartition(_tasks(rows, n_teams * trials / _TASK_TOTALS), *LEAGUE_SEASON, "block")
+    ranked = blocks.groupBy(*LEAGUE_SEASON, "block").applyInPandas(rank, _TALLIES)
+    return ranked.groupBy(*TEAM_SEASON).agg(*(F.sum(name).alias(name) for name in ("firsts", "places")))
