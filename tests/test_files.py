@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.builders import HEADER, add_rows, arrow_table, csv_line, csv_text, frame, incident, match_file, write_files
 from tests.comparing import assert_same_rows
@@ -77,6 +78,17 @@ def test_a_large_file_is_split_over_tasks_with_the_same_result(spark, tmp_path,
     assert (accepted_lines(split).count(), rejected_lines(split).count()) == (301 - spoilt, len(DAMAGED) + spoilt)
 
 
+def test_a_task_reads_the_files_of_few_leagues_and_a_large_league_is_shared(spark, tmp_path):
+    sizes = {"LARGE": 200, **{f"L{n}": 10 for n in range(20)}}
+    files = {f"{league}/{n}.csv": csv_text(GOAL) for league, size in sizes.items() for n in range(size)}
+    lines = read_match_files(spark, write_files(tmp_path, files), list(sizes))
+    shares = lines.groupBy(F.spark_partition_id().alias("task"), "league").count().toPandas()
+    per_task = shares.groupby("task")["count"].sum()
+    assert shares.groupby("league")["count"].sum().to_dict() == sizes
+    assert len(per_task) == min(spark.sparkContext.defaultParallelism, len(files))
+    assert len(shares) < len(per_task) + len(sizes) and per_task.max() - per_task.min() <= 1
+
+
 def test_no_file_is_lost_for_its_name_and_an_unreadable_one_is_reported(spark, tmp_path):
     names = ["a.csv", "_b.csv", ".c.csv", "2020%2F21_d.csv", "Ligue%201_e.csv", "f 18:00.csv", "g+h.csv"]
     data_dir = write_files(tmp_path / "data", {f"_A%41/{name}": csv_text(GOAL) for name in names})
