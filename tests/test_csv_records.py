@@ -5,6 +5,7 @@ import gzip
 import random
 import re
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -12,10 +13,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.builders import HEADER, csv_line, incident, write_files
+from tests.builders import HEADER, csv_line, frame, incident, write_files
+from tests.comparing import assert_same_rows
 from touchline.plans.folders import import_combined_tables, recover_combined_tables
+from touchline.session import shared_dir
 from touchline.sources import csv_records
 from touchline.sources.combined import load_leagues, parse_tables
+from touchline.sources.sinks import OPEN_PARQUET_FILES, write_by_league
 
 
 def record_at(text, at):
@@ -181,3 +185,22 @@ def test_an_archive_that_is_cut_off_fails_by_name(spark, tmp_path):
     (tmp_path / "AAA_combined.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{damaged_body(300)}".encode())[:-200])
     with pytest.raises(Exception, match="Could not unpack .*AAA_combined.csv.gz"):
         parse_tables(spark, str(tmp_path), ["AAA"])
+
+
+def test_only_an_archive_too_large_for_one_task_gets_an_unpacked_copy(spark, tmp_path):
+    bodies = {"AAA": damaged_body(30), "BBB": damaged_body(300)}
+    for league, body in bodies.items():
+        (tmp_path / f"{league}_combined.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{body}".encode()))
+    shared = Path(shared_dir(spark))
+    before = set(shared.glob("unpacked-*/*"))
+    found = recover_combined_tables(spark, str(tmp_path), list(bodies), str(tmp_path), 1000).collect()
+    expected = [(league, *row[1:]) for league, body in bodies.items() for row in recovered(body)]
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+    copies = set(shared.glob("unpacked-*/*")) - before
+    assert [copy.read_bytes() for copy in copies] == [f"{HEADER}\n{bodies['BBB']}".encode()]
+
+
+def test_imported_rows_are_written_by_league_without_a_shuffle(spark, tmp_path, count_jobs):
+    rows = frame(spark, "incidents", [incident(league=f"L{n}") for n in range(OPEN_PARQUET_FILES + 2)]).coalesce(1)
+    assert count_jobs(lambda: write_by_league(rows.limit(3), str(tmp_path / "few"), clustered=True)) == 1
+    assert_same_rows(write_by_league(rows, str(tmp_path / "many"), clustered=True), rows)
