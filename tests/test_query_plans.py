@@ -6,6 +6,7 @@ import pytest
 
 from touchline.operators.bets import fixture_safe_bets
 from touchline.operators.features import fixture_features
+from touchline.operators.in_play_odds import state_changes
 from touchline.plans import analysis, markets, matches, stages
 from touchline.plans.inputs import Inputs
 from touchline.session import materialize
@@ -70,3 +71,8 @@ def test_quotes_of_past_matches_are_dropped_before_any_shuffle(plan_of):
     above_scan, _, scan = plan_of(bets_on_fixtures).partition("FileScan")
     assert "GreaterThanOrEqual(match_id" in scan
     assert re.search("BroadcastHashJoin .* LeftSemi", above_scan.rpartition("Exchange")[2])
+
+
+def test_state_changes_are_narrowed_without_a_shuffle(plan_of):
+    plan = plan_of(lambda spark, tables_dir: state_changes(Inputs(spark, tables_dir).table("incidents")))
+    assert "Exchange" not in plan and "Aggregate" not in plan

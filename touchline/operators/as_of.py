@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.ordered import ordered
+from touchline.operators.skew import group_limit
 
 
 def as_of_join(
@@ -16,12 +17,13 @@ def as_of_join(
     log: DataFrame,
     keys: Sequence[str],
     time: str,
-    sums: Sequence[str] = (),
+    sums: Sequence[str] | Mapping[str, Column] = (),
     maxima: Sequence[str] = (),
     nearest: Sequence[str] = (),
     inclusive: bool = True,
     forward: bool = False,
     tolerance: timedelta | float | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """``rows`` with summaries of the ``log`` entries of equal ``keys`` whose ``time`` is not later than theirs.
 
@@ -31,25 +33,32 @@ def as_of_join(
     The log's columns in ``sums`` are added up (0 without entries), and those in ``maxima`` give their greatest
     value. Those in ``nearest`` come from the entry closest in time, or are null if it is more than ``tolerance``
     away. Entries of one time are in the order of these columns, so a look back meets the greatest of them first
-    and a look forward the least.
+    and a look forward the least. ``sums`` may also name expressions over the log's further columns. They are
+    worked out after the shuffle, so one narrow column can stand for many sums.
 
     No row meets an entry: both go into one sequence per key, over which running aggregates are taken.
     So the cost is that of a sort, and a key too large for one task is cut into stretches of time.
+    A known bound ``at_most`` on the rows and entries of one key can spare the check of their sizes.
     """
     if tolerance is not None and (sums or maxima):
         raise ValueError("A tolerance applies to the nearest entry only, not to sums or maxima")
     place = F.struct(*keys).alias("_key"), F.col(time).alias("_time")
     entry = [F.struct(time, *nearest).alias("_entry")] if nearest else []
-    entries = log.dropna(subset=[*keys, time]).select(*place, *sums, *maxima, *entry)
+    if isinstance(sums, Mapping):
+        totals, carried = sums, log.drop(*keys, time).columns
+    else:
+        totals, carried = {name: F.col(name) for name in sums}, [*sums, *maxima]
+    entries = log.dropna(subset=[*keys, time]).select(*place, *carried, *entry)
     questions = rows.select(*place, F.struct("*").alias("_row"))
     is_question = F.col("_row").isNotNull()
     # Any order will do among the entries, or the questions, of one time. A hash lets a flood of them be cut.
+    lot = F.hash("*") if at_most is None or at_most > group_limit(rows.sparkSession) else F.lit(0)
     merged = entries.unionByName(questions, allowMissingColumns=True).withColumns(
-        {"_key_no": F.xxhash64("_key"), "_turn": is_question == inclusive, "_lot": F.hash("*")}
+        {"_key_no": F.xxhash64("_key"), "_turn": is_question == inclusive, "_lot": lot}
     )
     by_time = F.desc_nulls_first("_time") if forward else F.asc_nulls_first("_time")
-    in_order = ordered(merged, ["_key_no", "_key"], [by_time, "_turn", "_lot"])
-    totals, peaks = ({name: F.col(name) for name in names} for names in (sums, maxima))
+    in_order = ordered(merged, ["_key_no", "_key"], [by_time, "_turn", "_lot"], at_most)
+    peaks = {name: F.col(name) for name in maxima}
     closest = {"_entry": F.col("_entry")} if nearest else {}
     scanned = in_order.running(totals, peaks, minima=closest) if forward else in_order.running(totals, peaks | closest)
 

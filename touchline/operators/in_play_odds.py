@@ -17,7 +17,7 @@ from touchline.operators.in_match import LEADS
 from touchline.operators.matches import MATCH_ID, join_to_matches, match_events
 from touchline.operators.odds import PRICE_LINE, QUOTE_COLUMNS, valid_quotes
 from touchline.operators.ordered import ordered
-from touchline.operators.skew import broadcast_if_small, join_splittable, sorted_aggregate
+from touchline.operators.skew import broadcast_if_small, join_splittable, largest_group, sorted_aggregate
 from touchline.session import materialize, run_concurrently, save_step
 
 STATE_COUNTERS = tuple(f"{side}_{name}" for name in LEADS for side in SIDES)
@@ -81,37 +81,42 @@ def roi_by_phase(bets: DataFrame) -> DataFrame:
 
 
 def state_changes(incidents: DataFrame) -> DataFrame:
-    """The log, reduced before its shuffle to what moves a match's state.
+    """The log, narrowed without a shuffle to what moves a match's state.
 
-    A row adds its ``STATE_COUNTERS`` at ``event_ts`` and shows that ``match_minute`` was reached by then. All
-    other incidents of a minute become one row, which lasts from ``event_ts`` to ``last_ts``.
+    A row shows that ``match_minute`` was reached by ``event_ts``. It adds 1 to the one of ``STATE_COUNTERS`` that
+    ``counter`` numbers, if any. Few incidents share a minute, so merging them would cost more than it saves.
     """
-    codes = {name: COUNTERS[name] for name in STATE_COUNTERS}
-    counted_at = F.when(F.col("incident").isin(*codes.values()), F.col("event_ts")).alias("counted_at")
-    is_timed = F.col("event_ts").isNotNull()
-    changes = match_events(incidents).groupBy(*MATCH_ID, "match_minute", counted_at).agg(
-        F.min("event_ts").alias("event_ts"),
-        F.max("event_ts").alias("last_ts"),
-        *(F.count_if(is_timed & (F.col("incident") == code)).alias(name) for name, code in codes.items()),
-    )
-    return changes.where(is_timed).drop("counted_at")
+    codes = F.lit([COUNTERS[name] for name in STATE_COUNTERS])
+    counter = (F.zeroifnull(F.array_position(codes, F.col("incident"))) - 1).cast("tinyint").alias("counter")
+    # Passing the time through a generator keeps the filter from parsing it again.
+    timed = F.explode(F.array("event_ts")).alias("event_ts")
+    return match_events(incidents).select(*MATCH_ID, "match_minute", counter, timed).dropna(subset=["event_ts"])
 
 
 def quotes_with_state(quotes: DataFrame, changes: DataFrame, matches: DataFrame) -> DataFrame:
     """Each valid quote set from its match's kick-off to its last incident, once, with the state at ``quoted_at``."""
-    spans = matches.join(changes.groupBy(*MATCH_ID).agg(F.max("last_ts").alias("last_ts")), list(MATCH_ID))
+    logged = changes.groupBy(*MATCH_ID).agg(F.max("event_ts").alias("last_ts"), F.count("*").alias("n_changes"))
+    logged = materialize(logged)
+    spans = matches.join(logged.drop("n_changes"), list(MATCH_ID))
     offered = join_to_matches(valid_quotes(quotes).select(*QUOTE_COLUMNS), spans)
     in_play = offered.where(F.col("quoted_at").between(F.col("kickoff_ts"), F.col("last_ts")))
+    asked = materialize(in_play.drop("kickoff_ts", "last_ts").distinct())
     return as_of_join(
-        in_play.drop("kickoff_ts", "last_ts").distinct(),
+        asked,
         changes.withColumnRenamed("event_ts", "quoted_at"),
         MATCH_ID,
         "quoted_at",
-        sums=STATE_COUNTERS,
+        sums=_increments(),
         maxima=["match_minute"],
+        at_most=largest_group(asked, MATCH_ID) + (logged.agg(F.max("n_changes")).first()[0] or 0),
     )
 
 
+def _increments() -> dict[str, Column]:
+    """What a row of ``state_changes`` adds to each of the ``STATE_COUNTERS``."""
+    return {name: (F.col("counter") == n).cast("bigint") for n, name in enumerate(STATE_COUNTERS)}
+
+
 def _lead() -> Column:
     return F.col("home_goals") - F.col("away_goals")
 
@@ -122,7 +127,8 @@ def _endings_of(states: DataFrame, changes: DataFrame, results: DataFrame) -> Da
     A match enters the lead 0 before play, and at each goal leaves one lead for another. Those in a lead
     after some minute are the entries less the exits so far, which is an as-of join on the minute.
     """
-    swings = changes.where(_lead() != 0).groupBy(*MATCH_ID, "match_minute").agg(F.sum(_lead()).alias("swing"))
+    scored = changes.withColumns(_increments()).where(_lead() != 0)
+    swings = scored.groupBy(*MATCH_ID, "match_minute").agg(F.sum(_lead()).alias("swing"))
     leads = ordered(swings, MATCH_ID, ["match_minute"]).running({"after": F.col("swing")}).rows()
     both_ways = F.stack(F.lit(2), F.col("after"), F.lit(1), F.col("after") - F.col("swing"), F.lit(-1))
     goals = join_to_matches(leads, results).select("season_end", "result", "match_minute", both_ways.alias("lead", "n"))
