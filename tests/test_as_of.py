@@ -2,6 +2,7 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import KICKOFF, feed_time, frame, incident, quote
 from touchline.operators.as_of import as_of_join
@@ -140,3 +141,15 @@ def test_a_price_is_stale_from_the_next_goal_until_its_line_moves(spark):
         ("Acorn", 3, 2, 15, 30, pytest.approx(0.3)),
         ("Bramble", 1, 0, None, None, None),
     ]
+
+
+def test_a_long_log_is_sorted_in_tasks_of_bounded_size(spark, limit_groups):
+    limit_groups(2000)
+    n_rows = 2000 * (spark.sparkContext.defaultParallelism + 8)
+    rows = spark.range(n_rows // 2).selectExpr("id DIV 10 AS key", "id % 10 AS time")
+    log = rows.withColumn("code", F.col("time") % 2)
+    odd = {"odd": (F.col("code") == 1).cast("bigint")}
+    found = as_of_join(rows, log, ["key"], "time", odd, at_most=20, n_rows=n_rows)
+    found = found.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == n_rows // 2 and (found.odd == (found.time + 1) // 2).all()
+    assert found.task.value_counts().max() < 1500

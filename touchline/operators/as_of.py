@@ -24,6 +24,7 @@ def as_of_join(
     forward: bool = False,
     tolerance: timedelta | float | None = None,
     at_most: int | None = None,
+    n_rows: int = 0,
 ) -> DataFrame:
     """``rows`` with summaries of the ``log`` entries of equal ``keys`` whose ``time`` is not later than theirs.
 
@@ -38,7 +39,8 @@ def as_of_join(
 
     No row meets an entry: both go into one sequence per key, over which running aggregates are taken.
     So the cost is that of a sort, and a key too large for one task is cut into stretches of time.
-    A known bound ``at_most`` on the rows and entries of one key can spare the check of their sizes.
+    A known bound ``at_most`` on the rows and entries of one key can spare the check of their sizes, and
+    their known total ``n_rows`` keeps each task's share of the sort bounded.
     """
     if tolerance is not None and (sums or maxima):
         raise ValueError("A tolerance applies to the nearest entry only, not to sums or maxima")
@@ -57,7 +59,7 @@ def as_of_join(
         {"_key_no": F.xxhash64("_key"), "_turn": is_question == inclusive, "_lot": lot}
     )
     by_time = F.desc_nulls_first("_time") if forward else F.asc_nulls_first("_time")
-    in_order = ordered(merged, ["_key_no", "_key"], [by_time, "_turn", "_lot"], at_most)
+    in_order = ordered(merged, ["_key_no", "_key"], [by_time, "_turn", "_lot"], at_most).bounded(n_rows)
     peaks = {name: F.col(name) for name in maxima}
     closest = {"_entry": F.col("_entry")} if nearest else {}
     scanned = in_order.running(totals, peaks, minima=closest) if forward else in_order.running(totals, peaks | closest)

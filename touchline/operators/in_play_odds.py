@@ -17,7 +17,7 @@ from touchline.operators.in_match import LEADS
 from touchline.operators.matches import MATCH_ID, join_to_matches, match_events
 from touchline.operators.odds import PRICE_LINE, QUOTE_COLUMNS, valid_quotes
 from touchline.operators.ordered import ordered
-from touchline.operators.skew import broadcast_if_small, join_splittable, largest_group, sorted_aggregate
+from touchline.operators.skew import broadcast_if_small, join_splittable, sorted_aggregate
 from touchline.session import materialize, run_concurrently, save_step
 
 STATE_COUNTERS = tuple(f"{side}_{name}" for name in LEADS for side in SIDES)
@@ -95,12 +95,16 @@ def state_changes(incidents: DataFrame) -> DataFrame:
 
 def quotes_with_state(quotes: DataFrame, changes: DataFrame, matches: DataFrame) -> DataFrame:
     """Each valid quote set from its match's kick-off to its last incident, once, with the state at ``quoted_at``."""
-    logged = changes.groupBy(*MATCH_ID).agg(F.max("event_ts").alias("last_ts"), F.count("*").alias("n_changes"))
+    logged = changes.groupBy(*MATCH_ID).agg(F.max("event_ts").alias("last_ts"), F.count("*").alias("count"))
     logged = materialize(logged)
-    spans = matches.join(logged.drop("n_changes"), list(MATCH_ID))
+    spans = matches.join(logged.drop("count"), list(MATCH_ID))
     offered = join_to_matches(valid_quotes(quotes).select(*QUOTE_COLUMNS), spans)
     in_play = offered.where(F.col("quoted_at").between(F.col("kickoff_ts"), F.col("last_ts")))
     asked = materialize(in_play.drop("kickoff_ts", "last_ts").distinct())
+    (most_asked, n_asked), (most_logged, n_logged) = (
+        sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+        for sizes in (asked.groupBy(*MATCH_ID).count(), logged)
+    )
     return as_of_join(
         asked,
         changes.withColumnRenamed("event_ts", "quoted_at"),
@@ -108,7 +112,8 @@ def quotes_with_state(quotes: DataFrame, changes: DataFrame, matches: DataFrame)
         "quoted_at",
         sums=_increments(),
         maxima=["match_minute"],
-        at_most=largest_group(asked, MATCH_ID) + (logged.agg(F.max("n_changes")).first()[0] or 0),
+        at_most=most_asked + most_logged,
+        n_rows=n_asked + n_logged,
     )
 
 

@@ -14,7 +14,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import Transform, by_group_size, group_limit, join_splittable, split_by_size
+from touchline.operators.skew import (
+    Transform,
+    by_group_size,
+    group_limit,
+    in_bounded_tasks,
+    join_splittable,
+    split_by_size,
+)
 from touchline.session import materialize
 
 _SLICE = "_slice"
@@ -31,6 +38,10 @@ class OrderedGroups:
     whole: DataFrame
     sliced: DataFrame | None
 
+    def bounded(self, n_rows: int) -> OrderedGroups:
+        """Given about how many rows there are, deal the groups to enough tasks that their sorts need not spill."""
+        return replace(self, whole=in_bounded_tasks(self.whole, self.keys, n_rows))
+
     def running(
         self,
         sums: Mapping[str, Column] | None = None,

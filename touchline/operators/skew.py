@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ DEFAULT_GROUP_LIMIT = 1_000_000
 BROADCAST_LIMIT_SETTING = "spark.touchline.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 MAX_BROADCAST_KEYS = 100_000
+_MIN_TASK_ROWS = 2000
 _HASH = "_key_hash"
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -60,6 +62,17 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], whole: Transform, spread
     return whole(small) if large is None else whole(small).unionByName(spread(large))
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition about ``n_rows`` rows by ``keys`` such that a task's share does not grow with their number.
+
+    Spark sizes tasks by compressed bytes, and never makes more than the session's shuffle partitions.
+    Rows few enough for one task per core are left to it.
+    """
+    spark = rows.sparkSession
+    n_tasks = math.ceil(n_rows / max(group_limit(spark), _MIN_TASK_ROWS))
+    return rows.repartition(n_tasks, *keys) if n_tasks > spark.sparkContext.defaultParallelism else rows
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Measure ``lookup`` and mark it for broadcast if it is within the limit; else its join shuffles.
 
