@@ -15,40 +15,50 @@ from pyspark.sql import functions as F
 
 from touchline.functions.incidents import GOAL_STEMS, POSSESSION_STEMS, SIDE_SUFFIXES, SIDES, STATISTICS, is_incident
 from touchline.operators.features import FORM_MATCHES
-from touchline.operators.matches import KICKOFF_ORDER, LEAGUE_TEAM, MATCH_ID, match_events, team_sides
+from touchline.operators.matches import KICKOFF_ORDER, LEAGUE_TEAM, MATCH_ID, SCORE_COLUMNS, match_events, team_sides
 from touchline.operators.ordered import ordered
+from touchline.operators.skew import group_limit, largest_group
+from touchline.session import materialize
 
 # The states are these stems, then the goal, then the lost ball. A transition's cell is from * N_STATES + to.
 OPEN_STEMS = tuple(stem for stem in (*STATISTICS.values(), *POSSESSION_STEMS) if stem not in GOAL_STEMS)
 GOAL, LOST, N_STATES = range(len(OPEN_STEMS), len(OPEN_STEMS) + 3)
+N_CELLS = GOAL * N_STATES
 _STEMS = (*OPEN_STEMS, *GOAL_STEMS)
 THREAT_FEATURES = {f"{side}_{name}": (side, name) for side in SIDES for name in ("goal_threat", "threat_allowed")}
 
 
 def match_transitions(incidents: DataFrame) -> DataFrame:
-    """Per match with any, the ``home_transitions`` and ``away_transitions``: arrays of ``cell`` and ``count``.
+    """Per match with any, the ``home_transitions`` and ``away_transitions``: arrays of ``count * N_CELLS + cell``.
 
-    Incidents follow each other by time, number (unknown last) and code. Those that tie in all three are one
-    row from the start, since each but the last of them just leads to its own state.
+    Incidents follow each other by time, number (unknown last) and code. If a match is too large for one task,
+    those that tie in all three are one row from the start, since each but the last just leads to its own state.
     """
     events = match_events(incidents.where(is_incident(_STEMS)))
-    runs = events.groupBy(*MATCH_ID, "event_ts", "incident_number", "incident").count().dropna(subset=["event_ts"])
-    latest_first = [F.desc("event_ts"), F.desc_nulls_first("incident_number"), F.desc("incident")]
+    events = events.select(*MATCH_ID, "event_ts", "incident_number", "incident")
+    sizes = events.groupBy(*MATCH_ID).count().agg(F.max("count"), F.sum("count")).first()
+    at_most, n_events = (size or 0 for size in sizes)
+    fits = at_most <= group_limit(incidents.sparkSession)
+    runs = events.withColumn("count", F.lit(1).cast("bigint")) if fits else events.groupBy(*events.columns).count()
+    # Incidents without a time follow no other, so they are dropped afterwards; filtering first would parse twice.
+    latest_first = [F.desc_nulls_last("event_ts"), F.desc_nulls_first("incident_number"), F.desc("incident")]
     codes = F.lit([stem + suffix for stem in _STEMS for suffix in SIDE_SUFFIXES.values()])
     coded = runs.withColumn("code", F.array_position(codes, F.col("incident")).cast("int") - 1)
-    followed = ordered(coded, MATCH_ID, latest_first).trailing(1, {"next": F.max("code")}).rows()
+    in_order = ordered(coded, MATCH_ID, latest_first, at_most).bounded(n_events)
+    followed = in_order.trailing(1, {"next": F.max("code")}).rows()
 
     state, side = F.shiftright("code", 1), F.col("code") % 2
     onward = F.when(F.col("next") % 2 == side, F.shiftright("next", 1)).otherwise(LOST)
     steps = F.stack(F.lit(2), onward, F.lit(1).cast("bigint"), state, F.col("count") - 1).alias("to", "times")
     counted = (
-        followed.where(state != GOAL)
+        followed.where(F.col("event_ts").isNotNull() & (state != GOAL))
         .select(*MATCH_ID, side.alias("side"), state.alias("from"), steps)
         .where(F.col("times") > 0)
         .groupBy(*MATCH_ID, "side", (F.col("from") * N_STATES + F.col("to")).alias("cell"))
         .agg(F.sum("times").alias("count"))
     )
-    of_side = (F.collect_list(F.when(F.col("side") == n, F.struct("cell", "count"))) for n in range(len(SIDES)))
+    packed = F.col("count") * N_CELLS + F.col("cell")
+    of_side = (F.collect_list(F.when(F.col("side") == n, packed)) for n in range(len(SIDES)))
     return counted.groupBy(*MATCH_ID).agg(*(own.alias(f"{name}_transitions") for own, name in zip(of_side, SIDES)))
 
 
@@ -58,12 +68,14 @@ def goal_threat_features(incidents: DataFrame, usable: DataFrame, size: int = FO
     ``transitions`` counts the team's own, ``goal_threat`` is their threat, and ``threat_allowed`` is that of its
     opponents in those matches. A threat is null without transitions.
     """
+    usable = materialize(usable.select(*SCORE_COLUMNS))
+    at_most = largest_group(team_sides(usable), LEAGUE_TEAM)
     played = usable.join(match_transitions(incidents).hint("merge"), list(MATCH_ID), "left")
     sides = team_sides(played, ["transitions"]).select(
         *MATCH_ID, "side", "team", "kickoff_ts", "transitions_for", "transitions_against"
     )
     pooled = {"own": F.collect_list("transitions_for"), "allowed": F.collect_list("transitions_against")}
-    recent = ordered(sides, LEAGUE_TEAM, KICKOFF_ORDER).trailing(size, pooled).rows()
+    recent = ordered(sides, LEAGUE_TEAM, KICKOFF_ORDER, at_most).trailing(size, pooled).rows()
     solve = F.arrow_udf(_solve_chains, "transitions bigint, threat double")
     return recent.withColumns({name: solve(F.flatten(name)) for name in pooled}).select(
         *(*MATCH_ID, "side", "team", "own.transitions"),
@@ -80,10 +92,9 @@ def threats_by_match(threats: DataFrame) -> DataFrame:
 
 def _solve_chains(chains: pa.Array) -> pa.Array:
     """Every match ends, so each state in use leads to a goal or a lost ball and the systems are never singular."""
-    cells, amounts = (field.to_numpy() for field in chains.flatten().flatten())
+    amounts, cells = np.divmod(chains.flatten().to_numpy(), N_CELLS)
     chain = np.repeat(np.arange(len(chains)), chains.value_lengths().to_numpy())
-    counts = np.zeros((len(chains), GOAL, N_STATES))
-    np.add.at(counts, (chain, *np.divmod(cells, N_STATES)), amounts)
+    counts = np.bincount(chain * N_CELLS + cells, amounts, len(chains) * N_CELLS).reshape(-1, GOAL, N_STATES)
     visits = counts.sum(2)
     system = np.maximum(visits, 1)[:, :, None] * np.eye(GOAL) - counts[:, :, :GOAL]
     chances = np.linalg.solve(system, counts[:, :, [GOAL]])[:, :, 0].clip(0, 1)
