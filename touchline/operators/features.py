@@ -17,7 +17,7 @@ from touchline.functions.outcomes import home_score
 from touchline.operators.matches import KICKOFF_ORDER, LEAGUE_TEAM, MATCH_ID, TEAMS, team_sides
 from touchline.operators.ordered import ordered
 from touchline.operators.ratings import elo_ratings
-from touchline.operators.skew import join_splittable, largest_group
+from touchline.operators.skew import in_bounded_tasks, join_splittable
 from touchline.session import materialize
 
 FORM_MATCHES = 5
@@ -30,6 +30,8 @@ CONTEXT_FEATURES = (*(f"{side}_{name}" for name in TEAM_CONTEXT for side in SIDE
 
 _SIDE_ID = (*MATCH_ID, "side", "team")
 _CONSTANT_RANGE = 1e-9
+# A side with all its features takes about the memory of this many narrow rows.
+_SIDE_COST = 10
 
 
 def _form(statistics: Iterable[str] = ()) -> dict[str, Column]:
@@ -42,8 +44,10 @@ def _form(statistics: Iterable[str] = ()) -> dict[str, Column]:
     }
 
 
-def _with_form(sides: DataFrame, size: int, statistics: Iterable[str] = (), at_most: int | None = None) -> DataFrame:
-    looked_back = ordered(sides, LEAGUE_TEAM, KICKOFF_ORDER, at_most).trailing(size, _form(statistics))
+def _with_form(
+    sides: DataFrame, size: int, statistics: Iterable[str] = (), at_most: int | None = None, load: int = 0
+) -> DataFrame:
+    looked_back = ordered(sides, LEAGUE_TEAM, KICKOFF_ORDER, at_most).bounded(load).trailing(size, _form(statistics))
     return looked_back.rows().fillna(0, list(FORM_MEASURES))
 
 
@@ -58,11 +62,14 @@ def prematch_features(usable: DataFrame, size: int = FORM_MATCHES, params: EloPa
     labels = [*MATCH_ID, "season", "kickoff_ts", "result"]
     # One count serves the replay and the form, since no team has more matches than its league.
     usable = materialize(usable)
-    at_most = largest_group(usable, ["league"])
+    sizes = usable.groupBy("league").count().agg(F.max("count"), F.sum("count")).first()
+    at_most, n_matches = (count or 0 for count in sizes)
     sides = team_sides(elo_ratings(usable, params, KICKOFF_ORDER, at_most), [*STATISTICS, "elo"]).select(
         *labels, "side", "team", "points", "goal_diff", F.col("elo_for").alias("elo"), *(f"{s}_for" for s in STATISTICS)
     )
-    return _with_form(sides, size, STATISTICS, at_most).groupBy(*labels).agg(*_side_by_side(TEAM_FEATURES))
+    load = n_matches * len(SIDES) * _SIDE_COST
+    formed = _with_form(sides, size, STATISTICS, at_most, load)
+    return in_bounded_tasks(formed, MATCH_ID, load).groupBy(*labels).agg(*_side_by_side(TEAM_FEATURES))
 
 
 def _side_by_side(names: Iterable[str]) -> list[Column]:
