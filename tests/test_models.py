@@ -239,3 +239,13 @@ def test_one_model_takes_two_checkpoints(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(frame_type, "checkpoint", lambda rows: written.append(rows.columns) or checkpoint(rows))
     assert modelling.outcome_model(spark, str(awkward_dir)).count() > 0
     assert len(written) == 2
+
+
+def test_a_fold_is_scored_without_reading_the_other_seasons_again(spark, tmp_path, capsys):
+    columns = ["'AAA' AS league", "id AS match_id", "string(id % 4) AS season", "elt(1 + int(id % 3), 'H', 'D', 'A')"]
+    rows = spark.range(120).selectExpr(*columns).toDF("league", "match_id", "season", "result")
+    rows.withColumns(dict.fromkeys(FEATURES, rows.match_id / 120)).write.parquet(str(tmp_path / "features"))
+    fold = validation._Fold.of(spark.read.parquet(str(tmp_path / "features")), "2")
+    fold.test.explain()
+    assert "FileScan" not in capsys.readouterr().out
+    assert fold.run("logistic", None)[:2] == (60, 30)

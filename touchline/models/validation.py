@@ -16,7 +16,7 @@ from touchline.functions.outcomes import OUTCOMES, brier, likeliest, probability
 from touchline.models.classifiers import Settings, TrainingSet
 from touchline.models.ensemble import ENSEMBLE, OutcomeModels, one_row_per_kind, unpack
 from touchline.operators.matches import MATCH_ID, filter_season
-from touchline.session import map_concurrently, small_table
+from touchline.session import map_concurrently, materialize, small_table
 
 MIN_TRAINING_MATCHES = 100
 
@@ -37,7 +37,9 @@ class _Fold:
 
     @classmethod
     def of(cls, features: DataFrame, season: str) -> _Fold:
-        return cls(TrainingSet.of(features.where(F.col("season") < season)), filter_season(features, season))
+        """Both parts are stored, so that no fit and no scoring goes through all seasons again."""
+        training = TrainingSet.of(features.where(F.col("season") < season))
+        return cls(training, materialize(filter_season(features, season).hint("rebalance")))
 
     def run(self, kind: str, settings: Settings | None) -> Row:
         classifier = self.training.fit(kind, settings)
