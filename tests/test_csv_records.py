@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from tests.builders import HEADER, csv_line, frame, incident, write_files
 from tests.comparing import assert_same_rows
 from touchline.plans.folders import import_combined_tables, recover_combined_tables
-from touchline.session import shared_dir
+from touchline.session import save_step, shared_dir
 from touchline.sources import csv_records
-from touchline.sources.combined import load_leagues, parse_tables
+from touchline.sources.combined import load_leagues, parse_tables, set_rejects_aside
 from touchline.sources.sinks import OPEN_PARQUET_FILES, write_by_league
+from touchline.sources.task_files import open_file
 
 
 def record_at(text, at):
@@ -200,6 +201,16 @@ def test_only_an_archive_too_large_for_one_task_gets_an_unpacked_copy(spark, tmp
     assert [copy.read_bytes() for copy in copies] == [f"{HEADER}\n{bodies['BBB']}".encode()]
 
 
+def test_parsed_lines_are_stored_in_fewer_bytes_than_a_default_table(spark, tmp_path):
+    times = (f"01/{1 + n // 1440:02}/2020 {n // 60 % 24:02}:{n % 60:02}:{n * n % 59:02}" for n in range(20_000))
+    folder = write_files(tmp_path, {"AAA_combined.csv": "\n".join(["Timestamp", *times])})
+    parsed = parse_tables(spark, folder, ["AAA"])
+    stored, by_default = set_rejects_aside(parsed, folder), save_step(parsed)
+    assert_same_rows(stored, by_default)
+    sizes = [sum(open_file(path).size() for path in rows.inputFiles()) for rows in (stored, by_default)]
+    assert sizes[0] < 0.8 * sizes[1]
+
+
 def test_imported_rows_are_written_by_league_without_a_shuffle(spark, tmp_path, count_jobs):
     rows = frame(spark, "incidents", [incident(league=f"L{n}") for n in range(OPEN_PARQUET_FILES + 2)]).coalesce(1)
     assert count_jobs(lambda: write_by_league(rows.limit(3), str(tmp_path / "few"), clustered=True)) == 1
