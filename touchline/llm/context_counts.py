@@ -32,7 +32,7 @@ PAGES = f"bundle bigint, n_pairs bigint, {_COUNTS}"
 
 @dataclass(frozen=True)
 class Pairs:
-    """The different pairs of a bundle, ordered by shard. ``cells`` has a row per predictor with their numbers."""
+    """The different pairs of a bundle, by shard and value. ``cells`` has a row per predictor with their numbers."""
 
     pairs: np.ndarray
     shards: np.ndarray
@@ -43,7 +43,7 @@ class Pairs:
         """Predictor ``p`` has the ``n_shards`` shards from ``p * n_shards`` on."""
         pairs, shards, cells = [], [], []
         for predictor, values in enumerate(per_predictor):
-            different, own = numbered(values)
+            different, own = ranked(values)
             shard = (scramble(different >> 8) >> 32) * np.uint64(n_shards) >> 32
             order = np.argsort(shard.astype(np.min_scalar_type(n_shards)), kind="stable")
             place = np.empty(len(order), np.int64)
@@ -156,3 +156,26 @@ def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different values in order of appearance, and each value's place among them."""
     coded = pa.array(values.ravel()).dictionary_encode()
     return coded.dictionary.to_numpy(), coded.indices.to_numpy().reshape(values.shape)
+
+
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``numbered`` in ascending order. Where values seldom recur, sorting them is faster than hashing them."""
+    width = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + width > 64:
+        order = np.argsort(values)
+        ascending = values.take(order)
+    else:
+        # Positions that fit below their values are sorted along with them, which is faster than ``argsort``.
+        packed = values << width | np.arange(len(values), dtype=np.uint64)
+        packed.sort()
+        order, ascending = (packed & 2**width - 1).view(np.int64), packed >> width
+    bounds, places = run_bounds(ascending), np.empty(len(values), np.int32)
+    places[order] = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+    return ascending.take(bounds[:-1]), places
+
+
+def tallied(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in ascending order, and how often each occurs. Sorts ``values`` in place."""
+    values.sort()
+    bounds = run_bounds(values)
+    return values.take(bounds[:-1]), np.diff(bounds)

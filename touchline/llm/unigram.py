@@ -54,7 +54,7 @@ def unigram_scores(
         scored = step(_score_frequent_words(texts, frequent, smoothing))
 
         count, rare = F.zeroifnull("count"), scored.select(*ROW_KEY, F.explode("rare").alias("word"))
-        looked_up = rare.join(vocabulary.where(~is_frequent & (F.col("count") > 0)), "word", "left")
+        looked_up = _with_counts(rare, vocabulary.where(~is_frequent & (F.col("count") > 0)))
         # Means, unlike sums, do not change where a row is repeated.
         means = looked_up.groupBy(*ROW_KEY).agg(
             F.avg((count > 0).cast("int")).alias("rare_known"), F.avg(F.log10(count + smoothing)).alias("rare_logs")
@@ -72,6 +72,17 @@ def unigram_scores(
         )
 
 
+def _with_counts(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``words`` with the ``count`` of each ``word``, null where the vocabulary lacks it.
+
+    Spark sorts by a single number much faster than by bytes. So a hash is the only join key, and the
+    spellings are compared as a range, which does not become a second key.
+    """
+    word, known = F.col("word"), F.col("known")
+    same_word = (F.xxhash64(word) == F.xxhash64(known)) & word.between(known, known)
+    return words.join(vocabulary.select(word.alias("known"), "count"), same_word, "left").drop("known")
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and token, its ``uses`` in all rows and its ``count`` in the training rows."""
     for batch in bounded_batches(batches, max_bytes=BATCH_BYTES):
